@@ -1,0 +1,76 @@
+"""Detection for devices that send only the signal.
+
+Beats are found in the first lead and named by their shape and timing. The inferred annotations then go through
+the same windows and rules as those of an expert, so the alerts are of the same kinds.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pulseweave.functions.clock import MINUTE, SECOND
+from pulseweave.functions.numbers import finite_or_null
+from pulseweave.functions.peaks import MARGIN_S, find_peaks
+from pulseweave.operators.beats import LONGEST_INTERVAL_S
+from pulseweave.operators.sequences import with_halo
+from pulseweave.operators.sizing import shuffle_width
+from pulseweave.operators.windows import classify, window_figures
+from pulseweave.sources.topic import load_samples
+
+# A ventricular beat is wide and swings back: 50 ms before its peak the signal is already above this share of
+# the peak's height, and 100 ms after it below that one. Heights count from the level 100 ms before the peak.
+WIDE_SHOULDER = 0.2
+UNDERSHOOT = -0.08
+
+# An atrial beat breaks a steady rhythm by coming early, and a longer interval follows it.
+STEADY_WITHIN = 0.08
+EARLY_BELOW = 0.85
+PAUSE_ABOVE = 1.05
+
+_SPAN = 2 * MINUTE
+_MARGIN = (MARGIN_S + 3 * LONGEST_INTERVAL_S) * SECOND
+
+
+def _name_beats(times: np.ndarray, values: np.ndarray, peaks: np.ndarray) -> np.ndarray:
+    """The symbol V, A or N for each peak."""
+    at = times[peaks]
+    level, shoulder, tail = (np.interp(at + ms * 1000, times, values) for ms in (-100, -50, 100))
+    height = values[peaks] - level
+    ventricular = (shoulder - level > WIDE_SHOULDER * height) & (tail - level < UNDERSHOOT * height)
+
+    interval = pd.Series(at).diff().where(lambda step: step <= LONGEST_INTERVAL_S * SECOND)
+    usual = interval.shift(1)
+    steady = (interval.shift(2) / usual - 1).abs() < STEADY_WITHIN
+    atrial = steady & (interval < EARLY_BELOW * usual) & (interval.shift(-1) > PAUSE_ABOVE * usual)
+    return np.select([ventricular, atrial], ["V", "A"], "N")
+
+
+def infer_annotations(samples: DataFrame, span: int = _SPAN) -> DataFrame:
+    """Each patient's distinct samples, with an ``annotation`` and flag worked out from ``channel_0`` alone."""
+
+    def annotate_block(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("at", ignore_index=True).assign(annotation="")
+        measured = block.dropna(subset="channel_0")
+        times, values = measured["at"].to_numpy(), measured["channel_0"].to_numpy()
+        peaks = find_peaks(times, values, SECOND)
+        if len(peaks):
+            block.loc[measured.index[peaks], "annotation"] = _name_beats(times, values, peaks)
+        return block.loc[block["is_own"], ["patient_id", "at", "channel_0", "annotation"]]
+
+    signal = samples.groupBy("patient_id", F.unix_micros("event_time").alias("at")).agg(
+        F.max(finite_or_null(F.col("channel_0"))).alias("channel_0")
+    )
+    return (
+        with_halo(signal, F.col("at"), span, before=_MARGIN, after=_MARGIN)
+        .repartition(shuffle_width(samples), "patient_id", "block")
+        .groupBy("patient_id", "block")
+        .applyInPandas(annotate_block, "patient_id string, at long, channel_0 double, annotation string")
+        .withColumns({"event_time": F.timestamp_micros("at"), "is_arrhythmia": F.col("annotation").isin("V", "A")})
+        .drop("at")
+    )
+
+
+def detect_without_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classified windows from the raw signal alone, for devices that send no annotations or flags."""
+    return classify(window_figures(infer_annotations(load_samples(spark, data_dir, ("patient_id", "channel_0")))))
