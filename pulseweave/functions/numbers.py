@@ -10,7 +10,8 @@ LARGEST_DOUBLE = sys.float_info.max
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division towards minus infinity by a positive divisor, without a detour through doubles."""
-    return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
+    divisor = F.lit(divisor)
+    return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
 
 
 def is_finite(value: Column) -> Column:

@@ -1,12 +1,15 @@
 """The ordered detection rules. One table gives all five parts of a verdict, so they cannot drift apart."""
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from pulseweave import schemas
 from pulseweave.functions import symbols
 from pulseweave.functions.numbers import nan_to_null
 
@@ -110,12 +113,13 @@ def verdict(limits: Limits = STANDARD_LIMITS) -> Column:
 
     It reads the columns ``beat_count``, ``heart_rate_bpm``, ``rr_std_ms`` and ``arrhythmia_types``.
     """
-
-    def as_struct(outcome: Verdict) -> Column:
-        named = outcome._replace(triggered_rule=outcome.triggered_rule.format(**vars(limits)))
-        return F.struct(*[F.lit(value).alias(name) for name, value in named._asdict().items()])
-
-    return first_match([(condition, as_struct(outcome)) for condition, outcome in _rules(limits)])
+    rules = _rules(limits)
+    outcomes = [
+        outcome._replace(triggered_rule=outcome.triggered_rule.format(**vars(limits)))._asdict() for _, outcome in rules
+    ]
+    # The optimizer folds this into one constant array, so a window costs a lookup and builds no struct.
+    table = F.from_json(F.lit(json.dumps(outcomes)), ArrayType(schemas.VERDICT))
+    return table[first_match([(condition, number) for number, (condition, _) in enumerate(rules)])]
 
 
 def requires_alert(limits: Limits = STANDARD_LIMITS) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulseweave import schemas
 from pulseweave.functions.clock import utc_time_text
 from pulseweave.functions.rules import CRITICAL, finding_or_unknown
-from pulseweave.sinks.folders import read_folder
+from pulseweave.sinks.folders import read_newest
 from pulseweave.sources.tables import load_table, table_path
 
 WINDOW_LIMIT = 600
@@ -107,8 +107,9 @@ def refresh_dashboard(
     alert_limit: int = ALERT_LIMIT,
 ) -> Dashboard:
     """The dashboard over two folder tables. One that is missing or still empty shows as empty."""
-    lake = read_folder(spark, lake_path, schemas.LAKE_WINDOW)
-    return build_dashboard(lake, read_folder(spark, alerts_path, schemas.STORED_ALERT), window_limit, alert_limit)
+    lake = read_newest(spark, lake_path, schemas.LAKE_WINDOW, window_limit)
+    alerts = read_newest(spark, alerts_path, schemas.STORED_ALERT, alert_limit)
+    return build_dashboard(lake, alerts, window_limit, alert_limit)
 
 
 def monitor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,13 @@ def date_range_of(rows: DataFrame, instant: str) -> tuple[dt.date | None, dt.dat
     return first, last
 
 
+def alerts_between(alerts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The alerts of some dates, by filters that skip the other dates' folders, row groups or database rows."""
+    if "window_date" in alerts.columns:
+        alerts = alerts.where(F.col("window_date").between(first, last))
+    return alerts.where(on_dates(F.col("window_start"), first, last))
+
+
 def backfill_reports(
     alerts: DataFrame, store: ReportStore, first: dt.date | str | None = None, last: dt.date | str | None = None
 ) -> None:
@@ -89,9 +96,11 @@ def backfill_reports(
     if first is None or last is None:
         return
     first, last = as_date(first), as_date(last)
+    if last < first:
+        raise ValueError(f"the range of dates ends on {last}, before it begins on {first}")
     days = alerts.sparkSession.range((last - first).days + 1, numPartitions=1)
     dates = days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("report_date"))
-    store.upsert(build_reports(alerts.where(on_dates(F.col("window_start"), first, last)), dates))
+    store.upsert(build_reports(alerts_between(alerts, first, last), dates))
 
 
 def report_day(alerts: DataFrame, store: ReportStore, date: dt.date | str) -> None:
@@ -123,7 +132,7 @@ def refresh_stale_reports(alerts: DataFrame, store: ReportStore) -> DataFrame:
     stale = stage(stale_dates(alerts, store.read()), "stale-dates")
     first, last = stale.agg(F.min("report_date"), F.max("report_date")).first()
     if first is not None:
-        store.upsert(build_reports(alerts.where(on_dates(F.col("window_start"), first, last)), stale))
+        store.upsert(build_reports(alerts_between(alerts, first, last), stale))
     return stale
 
 

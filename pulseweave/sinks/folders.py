@@ -2,6 +2,7 @@
 
 import math
 import re
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulseweave import schemas
 from pulseweave.functions.clock import utc_date
 from pulseweave.operators.latest import latest_per_key
 from pulseweave.sources.filesystem import Folder, OwnFolder
@@ -40,23 +42,40 @@ class DatedTable:
     date_column: str = "window_date"
     file_format: str = "parquet"
 
-    def _load(self, *paths: str) -> DataFrame:
-        present = [path for path in paths if Folder(self.spark, path).names()]
-        if not present:
-            return no_rows(self.spark, self.schema)
+    @property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @property
+    def _dated_schema(self) -> StructType:
+        return schemas.struct_of(self.schema, **{self.date_column: schemas.DATE})
+
+    def _load(self, path: str) -> DataFrame:
         reader = self.spark.read.format(self.file_format)
         if self.file_format == "delta":
             # A Delta table knows its schema and files from its log and must be opened at its root.
-            return reader.load(self.path).select(*self.schema.names)
-        return reader.schema(self.schema).load(present).select(*self.schema.names)
+            return reader.load(self.path)
+        return reader.schema(self._dated_schema).option("basePath", self.path).load(path)
 
     def create(self) -> None:
         """Make the table's folder if it is absent."""
-        Folder(self.spark, self.path).create()
+        self._folder.create()
+
+    def is_empty(self) -> bool:
+        """Whether nothing has been written yet."""
+        return self._folder.is_empty()
 
     def read(self) -> DataFrame:
-        """All rows; none if nothing has been written yet."""
-        return self._load(self.path)
+        """All rows, with their date; none if nothing has been written yet."""
+        return no_rows(self.spark, self._dated_schema) if self.is_empty() else self._load(self.path)
+
+    def read_dates(self, dates: Sequence[str]) -> DataFrame:
+        """The rows of the given ISO dates. The folders of other dates are not even listed."""
+        pattern = f"{self.date_column}={{{','.join(dates)}}}"
+        if not self._folder.holds(pattern):
+            return no_rows(self.spark, self._dated_schema)
+        wanted = F.col(self.date_column).between(min(dates), max(dates))
+        return self._load(f"{self.path}/{pattern}").where(wanted)
 
     def unstored(self, rows: DataFrame) -> DataFrame:
         """Those of the rows that the table lacks. Only the dates and times that they cover are looked at."""
@@ -66,13 +85,8 @@ class DatedTable:
         ).first()
         if not dates:
             return rows
-        nearby = self._load(*[f"{self.path}/{self.date_column}={date}" for date in dates])
         covered = time.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        return without_stored(rows, nearby.where(covered), self.key)
-
-    def is_empty(self) -> bool:
-        """Whether nothing has been written yet."""
-        return not Folder(self.spark, self.path).names()
+        return without_stored(rows, self.read_dates(dates).where(covered), self.key)
 
     def append(self, rows: DataFrame, row_count: int, maybe_stored: bool = True) -> None:
         """Append ``row_count`` rows, leaving out those that an earlier attempt may already have stored."""
@@ -84,6 +98,8 @@ class DatedTable:
             rows.select(*self.schema.names, utc_date(self.time_column).alias(self.date_column))
             .coalesce(math.ceil(row_count / _ROWS_PER_TASK))
             .write.format(self.file_format)
+            # Under its own attempt number, a write cannot commit files that a killed one left pending.
+            .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
             .partitionBy(self.date_column)
             .mode("append")
             .save(self.path)
@@ -119,6 +135,8 @@ class VersionedTable:
     def _merge(self, newest_first: list[DataFrame]) -> DataFrame:
         if len(newest_first) < 2:
             return newest_first[0] if newest_first else no_rows(self.spark, self.schema)
+        if not self.key:
+            raise ValueError(f"{self._folder.path} holds upserts and cannot be read without its key")
         ranked = [
             rows.select(*self.schema.names, F.lit(-age).alias("_rank")) for age, rows in enumerate(newest_first)
         ]
@@ -173,11 +191,31 @@ def replace_by_date(table: VersionedTable, rows: DataFrame) -> None:
     table.replace(dated.sortWithinPartitions("window_date", "window_start"), partition_by=["window_date"])
 
 
-def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A table at a path, be it plain Parquet, dated, versioned or Delta. A missing or empty one has no rows."""
-    names = Folder(spark, path).names()
-    if not names or any(_VERSION.fullmatch(name) for name in names):
-        return VersionedTable(spark, path, schema).read()
-    if "_delta_log" in names:
+def read_folder(spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()) -> DataFrame:
+    """A table at a path, be it plain Parquet, dated, versioned or Delta. A missing or empty one has no rows.
+
+    Only a versioned table that was upserted needs its ``key``.
+    """
+    folder = Folder(spark, path)
+    if folder.is_empty() or folder.holds("[0-9]*-{full,changes}"):
+        return VersionedTable(spark, path, schema, key).read()
+    if folder.holds("_delta_log"):
         return spark.read.format("delta").load(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def read_newest(spark: SparkSession, path: str, schema: StructType, at_least: int) -> DataFrame:
+    """Enough of a table of windows or alerts to hold its ``at_least`` newest rows.
+
+    Of a table with a folder per date, only the last few dates are read, however long its history is.
+    """
+    folder = Folder(spark, path)
+    is_dated = folder.holds("window_date=*") and not folder.holds("_delta_log")
+    dates = folder.partition_values("window_date") if is_dated else []
+    taken = 1
+    while taken < len(dates):
+        recent = DatedTable(spark, path, schema, key=()).read_dates(dates[-taken:])
+        if recent.count() >= at_least:
+            return recent
+        taken *= 4
+    return read_folder(spark, path, schema)

@@ -30,6 +30,18 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._storage.listStatus(self._handle))
 
+    def is_empty(self) -> bool:
+        """Whether the folder is absent or holds nothing."""
+        return not self.exists() or not self._storage.listStatusIterator(self._handle).hasNext()
+
+    def holds(self, pattern: str) -> bool:
+        """Whether anything directly in the folder matches a glob pattern."""
+        return bool(self._storage.globStatus((self / pattern)._handle))
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the subfolders named ``column=value``, sorted as text."""
+        return [name.removeprefix(f"{column}=") for name in self.names() if name.startswith(f"{column}=")]
+
 
 class OwnFolder(Folder):
     """A folder that did not exist until this run claimed it. Only such a folder can be removed again."""

@@ -10,14 +10,27 @@ from pulseweave.sources.tables import stream_files
 from pulseweave.sources.workspace import scratch_folder
 
 # Like a live stream, a replay takes in a bounded amount at a time: a larger table makes more deliveries.
-ROWS_PER_DELIVERY = 50_000_000
+ROWS_PER_CORE = 5_000_000
+
+
+def equal_deliveries(rows: DataFrame, instant: str, at_least: int = 2, most_rows: int | None = None) -> Column:
+    """A delivery number that cuts the rows, in order of the column ``instant``, into parts of about equal size.
+
+    Rows with equal times stay together. By default a part may be as large as the cluster has cores for.
+    """
+    most_rows = most_rows or ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    deliveries = max(at_least, math.ceil(rows.count() / most_rows))
+    micros = F.unix_micros(instant)
+    shares = [part / deliveries for part in range(1, deliveries + 1)]
+    cuts = rows.agg(F.percentile_approx(micros, shares)).first()[0] or [0]
+    return F.size(F.filter(F.lit(cuts), lambda cut: cut < micros))
 
 
 class Replay:
-    """Rows sorted into numbered deliveries. Iterating puts them into ``inbox`` one by one, in order.
+    """Rows sorted into numbered deliveries. Iterating puts them into the inbox one by one, in order.
 
-    The table is read and written once, however many deliveries there are. Let the stream catch up with each
-    delivery before asking for the next.
+    The table is read and written once, however many deliveries there are. A delivery appears by a single rename,
+    so a running stream sees all of it or none. Let the stream catch up with each before asking for the next.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column) -> None:
@@ -25,28 +38,12 @@ class Replay:
         self._folder = scratch_folder(self._spark, "replay")
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{self._folder.path}/due")
         (self._folder / "inbox").create()
-        self.inbox = f"{self._folder.path}/inbox"
-
-    @classmethod
-    def in_order_of(cls, rows: DataFrame, instant: Column, deliveries: int = 2) -> "Replay":
-        """At least that many deliveries of about equal size, as far as equal times allow, which stay together.
-
-        Rows without a time come first.
-        """
-        deliveries = max(deliveries, math.ceil(rows.count() / ROWS_PER_DELIVERY))
-        micros = F.unix_micros(instant)
-        shares = [part / deliveries for part in range(1, deliveries)]
-        cuts = rows.agg(F.percentile_approx(micros, shares)).first()[0] or [0]
-        # Wrapping the time in an array evaluates it once, not once for every cut.
-        cuts_passed = F.transform(F.array(micros), lambda at: F.size(F.filter(F.lit(cuts), lambda cut: cut < at)))
-        return cls(rows, cuts_passed[0])
 
     def stream(self) -> DataFrame:
         """The inbox as a stream."""
-        return stream_files(self._spark, self.inbox, self._schema)
+        return stream_files(self._spark, f"{self._folder.path}/inbox", self._schema)
 
     def __iter__(self) -> Iterator[int]:
-        folders = [name.partition("=") for name in (self._folder / "due").names()]
-        for number in sorted(int(value) for column, _, value in folders if column == "delivery"):
+        for number in sorted(map(int, (self._folder / "due").partition_values("delivery"))):
             self._folder.move_inside(f"due/delivery={number}", f"inbox/{number}")
             yield number

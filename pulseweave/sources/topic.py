@@ -11,8 +11,12 @@ from pulseweave import schemas
 from pulseweave.functions.payload import SAMPLE_FIELDS
 from pulseweave.operators.decoding import to_samples
 from pulseweave.operators.sizing import leaves_cores_idle, over_all_cores
+from pulseweave.sources.filesystem import Folder
 from pulseweave.sources.tables import read_files, stream_files, table_path
 
+# The lower 33 bits of a monotonically increasing id count the rows of a task.
+_IDS_PER_TASK = 2**33
+
 
 class Topic(Protocol):
     """A log of device messages, with the columns of ``schemas.MESSAGE``."""
@@ -108,7 +112,20 @@ class FolderTopic:
         return self._ready_to_parse(messages, self._files(spark))
 
     def write(self, messages: DataFrame) -> None:
-        messages.write.mode("append").parquet(self.path)
+        """Append messages as a broker would: each writing task is a partition, whose offsets carry on."""
+        ends = {}
+        if not Folder(messages.sparkSession, self.path).is_empty():
+            by_partition = self._files(messages.sparkSession).groupBy("topic_partition")
+            ends = dict(by_partition.agg(F.max("log_offset") + 1).collect())
+        partition = F.spark_partition_id()
+        end = F.try_element_at(F.map_from_arrays(F.lit(list(ends)), F.lit(list(ends.values()))), partition)
+        place_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
+        positions = {
+            "log_offset": place_in_task + (F.coalesce(end, F.lit(0)) if ends else 0),
+            "topic_partition": partition,
+            "arrived_at": F.current_timestamp(),
+        }
+        messages.withColumns(positions).write.mode("append").parquet(self.path)
 
     def backlog(self, spark: SparkSession, source_progress: Mapping, consumed: int) -> int:
         return max(self._files(spark).count() - consumed, 0)
@@ -122,3 +139,8 @@ def archived_topic(data_dir: str) -> FolderTopic:
 def load_samples(spark: SparkSession, data_dir: str, fields: Sequence[str] = SAMPLE_FIELDS) -> DataFrame:
     """The samples of the archived topic, with the given payload fields."""
     return to_samples(archived_topic(data_dir).read(spark), fields)
+
+
+def stream_samples(spark: SparkSession, data_dir: str, fields: Sequence[str] = SAMPLE_FIELDS) -> DataFrame:
+    """The samples of ``load_samples`` as a stream."""
+    return to_samples(archived_topic(data_dir).stream(spark), fields)

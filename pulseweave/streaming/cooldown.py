@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulseweave.functions.clock import SECOND
-from pulseweave.sources.replay import Replay
+from pulseweave.sources.replay import Replay, equal_deliveries
 from pulseweave.sources.tables import load_table
 from pulseweave.sources.workspace import scratch_path
-from pulseweave.streaming.runner import TRIGGER_S, StreamJob, run_replay, start_files
+from pulseweave.streaming.runner import NO_PAUSE, TRIGGER_S, StreamJob, start_files
 
 COOLDOWN_S = 300
 
+# A replayed batch holds no more alerts than one task can sort, should they all belong to one key.
+_ALERTS_PER_DELIVERY = 5_000_000
+
 _FINDING = ["patient_id", "arrhythmia_type"]
 _NOTIFICATION = "alert_id long, patient_id string, arrhythmia_type string, at long, severity string, held_before long"
 _STATE = "quiet_until long, held long"
@@ -79,6 +82,6 @@ def start_notifications(
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notify staff once per finding and hold back its repeats for five minutes."""
-    replay = Replay.in_order_of(load_table(spark, data_dir, "alert_log"), F.col("window_start"))
-    folder = scratch_path(spark, "notifications")
-    return run_replay(replay, lambda: start_notifications(replay.stream(), folder, trigger_s=None))
+    alerts = load_table(spark, data_dir, "alert_log").select("alert_id", *_FINDING, "window_start", "severity")
+    replay = Replay(alerts, equal_deliveries(alerts, "window_start", most_rows=_ALERTS_PER_DELIVERY))
+    return start_notifications(replay.stream(), scratch_path(spark, "notifications"), NO_PAUSE).feed(replay)

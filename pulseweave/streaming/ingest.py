@@ -1,25 +1,68 @@
-"""Lands the device stream in a typed sample table, with bad messages in a quarantine."""
+"""Lands the device stream in a typed sample table, with bad messages in a quarantine.
+
+Both are folders of one file sink, ``output=samples`` and ``output=quarantine``, each divided by arrival date. So a
+message is parsed once and never cached, and a single commit covers both outputs: no stop can fall between them.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseweave import schemas
 from pulseweave.functions.clock import utc_date
-from pulseweave.operators.decoding import accepted, decode, rejected
-from pulseweave.operators.sizing import cached
-from pulseweave.sinks.folders import DatedTable
+from pulseweave.operators.decoding import decode
 from pulseweave.sources.topic import archived_topic
 from pulseweave.sources.workspace import scratch_path
-from pulseweave.streaming.runner import TRIGGER_S, Batch, StreamJob, start_batches
+from pulseweave.streaming.runner import TRIGGER_S, StreamJob, read_stream_files, start_files
+
+SAMPLES, QUARANTINE = "samples", "quarantine"
+
+_LANDED = schemas.struct_of(
+    schemas.SAMPLE,
+    msg_key=schemas.STRING,
+    msg_value=schemas.BINARY,
+    reason=schemas.STRING,
+    output=schemas.STRING,
+    arrival_date=schemas.DATE,
+)
+
+
+class Landed(NamedTuple):
+    """The two outputs of the ingest job. A filter on ``arrival_date`` reads only those dates."""
+
+    samples: DataFrame
+    quarantine: DataFrame
+
+
+def start_ingest(messages: DataFrame, folder: str, trigger_s: int | None = TRIGGER_S) -> StreamJob:
+    """Write each message exactly once: as a typed sample, or with its bytes and the reason to the quarantine."""
+    is_bad = F.col("reason").isNotNull()
+    routed = decode(messages).withColumns(
+        {
+            "msg_value": F.when(is_bad, F.col("msg_value")),
+            "output": F.when(is_bad, QUARANTINE).otherwise(SAMPLES),
+            "arrival_date": utc_date("arrived_at"),
+        }
+    )
+    return start_files(routed, folder, trigger_s, partition_by=["output", "arrival_date"])
+
 
-_POSITION = ("topic_partition", "log_offset")
+def read_landed(spark: SparkSession, folder: str) -> Landed:
+    """What the ingest job with this folder has committed so far."""
+    rows = read_stream_files(spark, folder, _LANDED)
+    return Landed(
+        rows.where(F.col("output") == SAMPLES).select(*schemas.SAMPLE.names, "arrival_date"),
+        rows.where(F.col("output") == QUARANTINE).select(*schemas.REJECTED_MESSAGE.names, "arrival_date"),
+    )
 
 
-def _outcomes(samples: DataFrame, rejects: DataFrame) -> DataFrame:
-    place = [utc_date("arrived_at").alias("arrival_date"), *_POSITION]
+def count_outcomes(landed: Landed) -> DataFrame:
+    """The landed messages and the range of their offsets, per date, topic partition and outcome."""
+    place = ["arrival_date", "topic_partition", "log_offset"]
     return (
-        samples.select(*place, F.lit("stored").alias("outcome"))
-        .union(rejects.select(*place, "reason"))
+        landed.samples.select(*place, F.lit("stored").alias("outcome"))
+        .union(landed.quarantine.select(*place, "reason"))
         .groupBy("arrival_date", "topic_partition", "outcome")
         .agg(
             F.count("*").alias("message_count"),
@@ -29,28 +72,8 @@ def _outcomes(samples: DataFrame, rejects: DataFrame) -> DataFrame:
     )
 
 
-def start_ingest(messages: DataFrame, folder: str, trigger_s: int | None = TRIGGER_S) -> StreamJob:
-    """Write each message once, to ``folder/samples`` or ``folder/quarantine``, both divided by arrival date.
-
-    The job's result counts the written messages per date, topic partition and outcome.
-    """
-    samples, quarantine = (
-        DatedTable(messages.sparkSession, f"{folder}/{name}", schema, _POSITION, "arrived_at", "arrival_date")
-        for name, schema in (("samples", schemas.SAMPLE), ("quarantine", schemas.REJECTED_MESSAGE))
-    )
-
-    def write(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            total, bad = rows.agg(F.count("*"), F.count("reason")).first()
-            samples.append(accepted(rows), total - bad, batch.maybe_repeated)
-            quarantine.append(rejected(rows), bad, batch.maybe_repeated)
-
-    decoded = decode(messages).withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
-    query = start_batches(decoded, write, folder, trigger_s)
-    return StreamJob(query, lambda: _outcomes(samples.read(), quarantine.read()))
-
-
 def stream_ingest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the device messages as samples and rejects, and count what was written."""
-    messages = archived_topic(data_dir).stream(spark)
-    return start_ingest(messages, scratch_path(spark, "ingest"), trigger_s=None).finish()
+    folder = scratch_path(spark, "ingest")
+    start_ingest(archived_topic(data_dir).stream(spark), folder, trigger_s=None).wait()
+    return count_outcomes(read_landed(spark, folder))

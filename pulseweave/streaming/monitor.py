@@ -8,10 +8,10 @@ their alerts. Both writes skip what is already stored, so the job may be stopped
 import logging
 import threading
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from pulseweave import schemas
 from pulseweave.functions.rules import STANDARD_LIMITS, Limits
@@ -31,8 +31,8 @@ from pulseweave.sinks.alert_stores import AlertStore, FolderAlertStore, outgoing
 from pulseweave.sinks.delivery import AlertDelivery, Receipt
 from pulseweave.sinks.folders import DatedTable
 from pulseweave.sources.topic import Topic
-from pulseweave.streaming.progress import ProgressTable, batch_figures, finished_batches
-from pulseweave.streaming.runner import TRIGGER_S, Batch, start_batches
+from pulseweave.streaming.progress import BatchWatcher, ProgressTable, batch_figures
+from pulseweave.streaming.runner import TRIGGER_S, Batch, StreamJob, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,9 @@ class MonitorSettings:
     trigger_s: int | None = TRIGGER_S
 
 
+STANDARD_SETTINGS = MonitorSettings()
+
+
 @dataclass(frozen=True)
 class MonitorOutputs:
     """Where the monitor writes.
@@ -65,73 +68,86 @@ class MonitorOutputs:
 
 
 class Monitor:
-    """The arrhythmia monitor for one topic. A new one with the same outputs resumes where the last left off."""
+    """The arrhythmia monitor over a stream of samples. A new one with the same outputs resumes the last one's work."""
 
     def __init__(
         self,
-        spark: SparkSession,
-        topic: Topic,
+        samples: DataFrame,
         outputs: MonitorOutputs,
-        settings: MonitorSettings = MonitorSettings(),
+        settings: MonitorSettings = STANDARD_SETTINGS,
+        progress: ProgressTable | None = None,
     ) -> None:
-        self._spark, self._topic, self._folder, self._settings = spark, topic, outputs.folder, settings
+        spark = samples.sparkSession
         lake_path = outputs.lake_path or f"{outputs.folder}/lake"
         store = outputs.alert_store or FolderAlertStore(spark, f"{outputs.folder}/alerts")
         self.lake = DatedTable(spark, lake_path, schemas.LAKE_WINDOW, WINDOW_KEY, file_format=outputs.lake_format)
         self.alerts = AlertDelivery(spark, store, outputs.folder)
-        self.progress = ProgressTable(spark, topic, outputs.progress_path) if outputs.progress_path else None
+        self.progress = progress
+        self._samples, self._folder, self._settings = samples, outputs.folder, settings
+        self._watcher: BatchWatcher | None = None
         self._unreported: dict[int, dict[str, int]] = {}
         self._stop_requested = threading.Event()
 
+    @classmethod
+    def on_topic(
+        cls, spark: SparkSession, topic: Topic, outputs: MonitorOutputs, settings: MonitorSettings = STANDARD_SETTINGS
+    ) -> "Monitor":
+        """A monitor that parses a topic from its start. Bad messages are skipped and never stop it."""
+        progress = None
+        if outputs.progress_path:
+            progress = ProgressTable(spark, outputs.progress_path, partial(topic.backlog, spark))
+        return cls(to_samples(topic.stream(spark), WINDOW_FIELDS), outputs, settings, progress)
+
+    def start(self) -> StreamJob:
+        """Start the stream and return at once. The job's output is the lake."""
+        settings = self._settings
+        self.alerts.prepare()
+        samples = self._samples.select("event_time", *WINDOW_FIELDS)
+        timely = samples.withWatermark("event_time", f"{settings.lateness_s} seconds")
+        parts = window_parts(timely, "patient_id", settings.shape.covering("event_time"))
+        query = start_batches(parts, self._write, self._folder, settings.trigger_s)
+        self._watcher = BatchWatcher(query)
+        return StreamJob(query, self.lake.read)
+
     def run(self) -> None:
         """Run until the stream has caught up or ``stop`` is called, reporting each batch."""
-        self.alerts.prepare()
-        query = self._start()
+        query = self.start().query
         try:
             while not query.awaitTermination(_POLL_S):
-                finished_one = self._report(query)
+                finished_one = self.report()
                 if self._stop_requested.is_set() and (finished_one or not query.status["isTriggerActive"]):
                     break
         finally:
             query.stop()
-            self._report(query)
+            self.report()
 
     def stop(self) -> None:
         """Ask ``run`` to end once the batch under way is in both outputs. Any thread may call this."""
         self._stop_requested.set()
 
-    def _start(self) -> StreamingQuery:
-        settings = self._settings
-        samples = to_samples(self._topic.stream(self._spark), WINDOW_FIELDS).select("event_time", *WINDOW_FIELDS)
-        timely = samples.withWatermark("event_time", f"{settings.lateness_s} seconds")
-        parts = window_parts(timely, "patient_id", settings.shape.covering("event_time"))
-        return start_batches(parts, self._write, self._folder, settings.trigger_s)
-
-    def _write(self, batch: Batch) -> None:
-        shape, receipt = self._settings.shape, Receipt()
-        # The rows must be counted even if there are none, since that is what commits the stream's state.
-        with cached(batch.rows) as parts:
-            window_count = parts.select("patient_id", "window").distinct().count()
-            if window_count:
-                finished = classify(merge_parts(parts, "patient_id", shape), self._settings.limits)
-                with cached(finished.withColumn("processing_ts", F.current_timestamp())) as windows:
-                    self.lake.append(windows, window_count, batch.maybe_repeated)
-                    receipt = self.alerts.screen_and_send(outgoing_alerts(windows), shape.length_s)
-        self._unreported[batch.number] = {
-            "windows_written": window_count,
-            **{f"alerts_{outcome}": count for outcome, count in vars(receipt).items()},
-        }
-
-    def _report(self, query: StreamingQuery) -> bool:
-        """Report the batches that have finished since the last call, and tell whether there were any."""
-        entries = finished_batches(query) if self._unreported else []
+    def report(self) -> bool:
+        """Log and record the batches that have finished since the last call, and tell whether there were any."""
         batches = [
-            (entry, batch_figures(entry) | self._unreported.pop(entry["batchId"]))
-            for entry in entries
-            if entry["batchId"] in self._unreported
+            (entry, batch_figures(entry) | self._unreported.pop(entry["batchId"], {}))
+            for entry in (self._watcher.newly_finished() if self._unreported else [])
         ]
         for _, figures in batches:
-            log.info(" ".join(f"{name}={value}" for name, value in figures.items()))
+            log.info("%s", " ".join(f"{name}={value}" for name, value in figures.items()))
         if batches and self.progress:
             self.progress.record(batches)
         return bool(batches)
+
+    def _write(self, batch: Batch) -> None:
+        shape, receipt = self._settings.shape, Receipt()
+        finished = classify(merge_parts(batch.rows, "patient_id", shape), self._settings.limits)
+        with cached(finished.withColumn("processing_ts", F.current_timestamp())) as windows:
+            window_count, alert_count = windows.agg(F.count("*"), F.count_if("requires_alert")).first()
+            self.lake.append(windows, window_count, batch.maybe_repeated)
+            if alert_count:
+                receipt = self.alerts.screen_and_send(outgoing_alerts(windows), shape.length_s)
+        self._unreported[batch.number] = {
+            "windows_written": window_count,
+            "alerts_written": receipt.written,
+            "alerts_set_aside": receipt.set_aside,
+            "alerts_parked": receipt.parked,
+        }

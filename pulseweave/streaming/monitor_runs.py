@@ -1,47 +1,45 @@
 """Runs the monitor over a stored topic: straight through, with a restart, in arrival order, or on to reports."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseweave import schemas
-from pulseweave.operators.decoding import decode
+from pulseweave.operators.decoding import to_samples
 from pulseweave.operators.latest import WINDOW_KEY
+from pulseweave.operators.windows import WINDOW_FIELDS
 from pulseweave.plans.reports.daily import backfill_reports, date_range_of
 from pulseweave.sinks.report_stores import FolderReportStore, ReportStore
-from pulseweave.sources.replay import Replay
+from pulseweave.sources.replay import Replay, equal_deliveries
 from pulseweave.sources.tables import load_table
-from pulseweave.sources.topic import FolderTopic, Topic, archived_topic
+from pulseweave.sources.topic import Topic, archived_topic, load_samples
 from pulseweave.sources.workspace import scratch_path, stage
-from pulseweave.streaming.monitor import Monitor, MonitorOutputs, MonitorSettings
-
-CATCH_UP = MonitorSettings(trigger_s=None)
+from pulseweave.streaming.monitor import STANDARD_SETTINGS, Monitor, MonitorOutputs, MonitorSettings
+from pulseweave.streaming.progress import ProgressTable
+from pulseweave.streaming.runner import NO_PAUSE
 
 _PROGRESS_DELIVERIES = 3
 
 
-@dataclass(frozen=True)
-class _ReplayedTopic(FolderTopic):
-    """The inbox of a replay. Its backlog includes the messages that are yet to be delivered."""
-
-    total_messages: int = 0
-
-    def backlog(self, spark: SparkSession, source_progress: Mapping, consumed: int) -> int:
-        return self.total_messages - consumed
-
-
-def catch_up(spark: SparkSession, topic: Topic, outputs: MonitorOutputs) -> Monitor:
+def catch_up(
+    spark: SparkSession, topic: Topic, outputs: MonitorOutputs, settings: MonitorSettings = STANDARD_SETTINGS
+) -> Monitor:
     """Start a monitor, let it work off the topic and stop it. Its outputs can be read from the result."""
-    monitor = Monitor(spark, topic, outputs, CATCH_UP)
+    monitor = Monitor.on_topic(spark, topic, outputs, replace(settings, trigger_s=None))
     monitor.run()
     return monitor
 
 
-def stream_then_report(spark: SparkSession, topic: Topic, outputs: MonitorOutputs, reports: ReportStore) -> None:
+def stream_then_report(
+    spark: SparkSession,
+    topic: Topic,
+    outputs: MonitorOutputs,
+    reports: ReportStore,
+    settings: MonitorSettings = STANDARD_SETTINGS,
+) -> None:
     """Both layers in order: stream the topic into lake and alerts, then report each day of its arrivals."""
-    alerts = catch_up(spark, topic, outputs).alerts.store.read()
+    alerts = catch_up(spark, topic, outputs, settings).alerts.store.read()
     backfill_reports(alerts, reports, *date_range_of(topic.read(spark), "arrived_at"))
 
 
@@ -64,8 +62,12 @@ def _scratch_outputs(spark: SparkSession) -> MonitorOutputs:
 
 
 def stream_arrhythmia_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the device messages into classified windows and alerts, and return the lake."""
-    return catch_up(spark, archived_topic(data_dir), _scratch_outputs(spark)).lake.read().drop("processing_ts")
+    """Stream the device messages into classified windows and alerts, and return the lake.
+
+    The last windows, which end less than the lateness limit before the newest sample, are still open and not in it.
+    """
+    lake = catch_up(spark, archived_topic(data_dir), _scratch_outputs(spark)).lake.read()
+    return lake.select(*schemas.WINDOW_FIGURES.names, *schemas.VERDICT.names)
 
 
 def stream_alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,28 +77,33 @@ def stream_alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the monitor halfway through the event times, restart it, and return the lake with alert counts."""
-    timed = decode(archived_topic(data_dir).read(spark), fields=()).drop("reason")
-    replay = Replay.in_order_of(stage(timed, "timed-messages"), F.col("event_time"))
-    topic, outputs = FolderTopic(replay.inbox), _scratch_outputs(spark)
+    """Stop the monitor halfway through the event times, restart it, and return the lake with alert counts.
+
+    Every delivery gets a new monitor, which knows only what the checkpoint and the outputs tell it.
+    """
+    samples = stage(load_samples(spark, data_dir, WINDOW_FIELDS).select("event_time", *WINDOW_FIELDS), "samples")
+    replay, outputs = Replay(samples, equal_deliveries(samples, "event_time")), _scratch_outputs(spark)
+
+    def new_monitor() -> Monitor:
+        return Monitor(replay.stream(), outputs, MonitorSettings(trigger_s=None))
+
     for _ in replay:
-        catch_up(spark, topic, outputs)
-    return lake_with_alert_counts(Monitor(spark, topic, outputs)).select(
+        new_monitor().run()
+    return lake_with_alert_counts(new_monitor()).select(
         *WINDOW_KEY, "sample_count", "beat_count", "arrhythmia_type", "severity", "requires_alert", "alert_rows"
     )
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the messages as they arrived; return each batch's intake, backlog, watermark, losses and alerts."""
-    messages = load_table(spark, data_dir, "sample_messages")
-    replay = Replay.in_order_of(messages, F.col("arrived_at"), _PROGRESS_DELIVERIES)
-    folder = scratch_path(spark, "monitor")
-    topic = _ReplayedTopic(replay.inbox, total_messages=messages.count())
-    outputs = MonitorOutputs(folder, progress_path=f"{folder}/progress")
-    monitor = Monitor(spark, topic, outputs, CATCH_UP)
-    for _ in replay:
-        monitor.run()
-    return monitor.progress.read()
+    messages, outputs = load_table(spark, data_dir, "sample_messages"), _scratch_outputs(spark)
+    total, delivery = messages.count(), equal_deliveries(messages, "arrived_at", _PROGRESS_DELIVERIES)
+    replay = Replay(archived_topic(data_dir).read(spark), delivery)
+    progress = ProgressTable(spark, f"{outputs.folder}/progress", backlog=lambda _, consumed: total - consumed)
+    samples = to_samples(replay.stream(), WINDOW_FIELDS)
+    monitor = Monitor(samples, outputs, MonitorSettings(trigger_s=NO_PAUSE), progress)
+    monitor.start().feed(replay, after_each=monitor.report)
+    return progress.read()
 
 
 def messages_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:

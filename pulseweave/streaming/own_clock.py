@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 from pulseweave import schemas
 from pulseweave.functions.clock import SECOND, shifted
 from pulseweave.operators.arrival import arrival_clocks
-from pulseweave.operators.decoding import to_samples
 from pulseweave.operators.latest import WINDOW_KEY, latest_per_key
 from pulseweave.operators.sizing import cached, lookup_join
 from pulseweave.operators.windows import LATENESS_S, STANDARD_WINDOW, WindowShape, is_annotated
 from pulseweave.sinks.folders import DatedTable
-from pulseweave.sources.replay import Replay
+from pulseweave.sources.replay import Replay, equal_deliveries
 from pulseweave.sources.tables import load_table
-from pulseweave.sources.topic import FolderTopic
+from pulseweave.sources.topic import load_samples
 from pulseweave.sources.workspace import scratch_path
 from pulseweave.streaming.carried_state import CarriedState
-from pulseweave.streaming.runner import TRIGGER_S, Batch, StreamJob, run_replay, start_batches
+from pulseweave.streaming.runner import NO_PAUSE, TRIGGER_S, Batch, StreamJob, start_batches
 
 _COUNTS = schemas.struct_of(
     patient_id=schemas.STRING, window_start=schemas.TIMESTAMP, sample_count=schemas.BIGINT, beat_count=schemas.BIGINT
@@ -87,13 +86,13 @@ def _advanced_windows(carried: DataFrame, added: DataFrame, clocks: DataFrame, w
 
 
 def start_own_clock_windows(
-    messages: DataFrame,
+    samples: DataFrame,
     folder: str,
     trigger_s: int | None = TRIGGER_S,
     shape: WindowShape = STANDARD_WINDOW,
     lateness_s: int = LATENESS_S,
 ) -> StreamJob:
-    """Write each patient's windows as that patient's own event time closes them. Messages come in arrival order."""
+    """Write each patient's windows as that patient's own event time closes them. Samples come in arrival order."""
     spark = messages.sparkSession
     clocks = CarriedState(spark, f"{folder}/clocks", _CLOCK)
     windows = CarriedState(spark, f"{folder}/open_windows", _OPEN_WINDOW)
@@ -109,17 +108,14 @@ def start_own_clock_windows(
         due = windows.after(now).where("due").withColumn("heart_rate_bpm", shape.heart_rate(F.col("beat_count")))
         output.append(due, due.count(), batch.maybe_repeated)
 
-    samples = (
-        to_samples(messages, ("patient_id", "annotation"))
-        .where(F.col("patient_id").isNotNull())
-        .select("patient_id", "arrived_at", "event_time", is_annotated().alias("is_beat"))
-    )
-    query = start_batches(samples, advance, folder, trigger_s)
-    return StreamJob(query, lambda: latest_per_key(output.read(), WINDOW_KEY, "sample_count"))
+    known = samples.where(F.col("patient_id").isNotNull())
+    timed = known.select("patient_id", "arrived_at", "event_time", is_annotated().alias("is_beat"))
+    query = start_batches(timed, advance, folder, trigger_s)
+    return StreamJob(query, lambda: latest_per_key(output.read().drop("window_date"), WINDOW_KEY, "sample_count"))
 
 
 def stream_per_patient_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge lateness by each patient's own clock, so that one device cannot cost others their windows."""
-    replay = Replay.in_order_of(load_table(spark, data_dir, "sample_messages"), F.col("arrived_at"))
-    topic, folder = FolderTopic(replay.inbox), scratch_path(spark, "own-clock")
-    return run_replay(replay, lambda: start_own_clock_windows(topic.stream(spark), folder, trigger_s=None))
+    delivery = equal_deliveries(load_table(spark, data_dir, "sample_messages"), "arrived_at")
+    replay = Replay(load_samples(spark, data_dir, ("patient_id", "annotation")), delivery)
+    return start_own_clock_windows(replay.stream(), scratch_path(spark, "own-clock"), NO_PAUSE).feed(replay)

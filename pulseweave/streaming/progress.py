@@ -2,7 +2,7 @@
 
 import datetime as dt
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseweave import schemas
 from pulseweave.sinks.folders import DatedTable
-from pulseweave.sources.topic import Topic
 
 BATCH_PROGRESS = schemas.struct_of(
     batch_id=schemas.BIGINT,
@@ -30,10 +29,19 @@ BATCH_PROGRESS = schemas.struct_of(
 )
 
 
-def finished_batches(query: StreamingQuery) -> list[dict]:
-    """Spark's progress entries for the recent batches of a stream, without those of idle triggers."""
-    entries = [json.loads(progress.json) for progress in query.recentProgress]
-    return [entry for entry in entries if "addBatch" in entry["durationMs"]]
+class BatchWatcher:
+    """Hands out Spark's progress entry for each batch of a stream once. Idle triggers are left out."""
+
+    def __init__(self, query: StreamingQuery) -> None:
+        self._query, self._last_seen = query, -1
+
+    def newly_finished(self) -> list[dict]:
+        """The entries of the batches that have finished since the last call, oldest first."""
+        entries = [json.loads(progress.json) for progress in self._query.recentProgress]
+        new = [entry for entry in entries if "addBatch" in entry["durationMs"] and entry["batchId"] > self._last_seen]
+        if new:
+            self._last_seen = new[-1]["batchId"]
+        return new
 
 
 def batch_figures(entry: Mapping) -> dict:
@@ -54,23 +62,25 @@ def batch_figures(entry: Mapping) -> dict:
 
 
 class ProgressTable:
-    """A row for each batch of the stream that reads ``topic``, kept across restarts."""
+    """A row for each batch of a stream, kept across restarts.
+
+    ``backlog`` tells how many messages wait, given a batch's source progress and the number read so far.
+    """
 
-    def __init__(self, spark: SparkSession, topic: Topic, path: str) -> None:
-        self._spark, self._topic = spark, topic
+    def __init__(self, spark: SparkSession, path: str, backlog: Callable[[Mapping, int], int]) -> None:
+        self._spark, self._backlog = spark, backlog
         self._table = DatedTable(spark, path, BATCH_PROGRESS, ["batch_id"], "started_at", "run_date")
         self._consumed = 0 if self._table.is_empty() else self.read().agg(F.sum("messages_read")).first()[0] or 0
 
     def read(self) -> DataFrame:
         """The recorded batches."""
-        return self._table.read()
+        return self._table.read().select(*BATCH_PROGRESS.names)
 
     def record(self, batches: Sequence[tuple[Mapping, Mapping]]) -> None:
         """Store batches, each given as Spark's progress entry and its figures, with the backlog that they left."""
         rows = []
         for entry, figures in batches:
             self._consumed += figures["messages_read"]
-            backlog = self._topic.backlog(self._spark, entry["sources"][0], self._consumed)
-            rows.append({**figures, "backlog_messages": backlog})
+            rows.append({**figures, "backlog_messages": self._backlog(entry["sources"][0], self._consumed)})
         recorded = self._spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(BATCH_PROGRESS)))
         self._table.append(recorded, len(rows), maybe_stored=False)

@@ -5,23 +5,26 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseweave.functions.clock import utc_date
-from pulseweave.operators.decoding import to_samples
+from pulseweave.functions.clock import SECOND, utc_date
+from pulseweave.functions.numbers import floor_div
 from pulseweave.operators.windows import LATENESS_S, STANDARD_WINDOW, WindowShape, is_annotated
 from pulseweave.sources.replay import Replay
-from pulseweave.sources.tables import load_table
-from pulseweave.sources.topic import FolderTopic, archived_topic
+from pulseweave.sources.topic import load_samples, stream_samples
 from pulseweave.sources.workspace import scratch_path
-from pulseweave.streaming.progress import batch_figures, finished_batches
-from pulseweave.streaming.runner import TRIGGER_S, StreamJob, run_replay, start_files
+from pulseweave.streaming.progress import BatchWatcher, batch_figures
+from pulseweave.streaming.runner import NO_PAUSE, TRIGGER_S, StreamJob, start_files
 
 log = logging.getLogger(__name__)
 
+# The samples that a pane has seen are kept in sets of this many sample indexes, so no set grows with a flood.
+_INDEXES_PER_SET = 1024
 
-def _closed_windows(rows: DataFrame, is_sample: Column, is_beat: Column, shape: WindowShape) -> DataFrame:
+
+def _closed_windows(rows: DataFrame, time: str, samples: Column, beats: Column, shape: WindowShape) -> DataFrame:
+    """Each patient's windows over the column ``time``, given the aggregates that count samples and beats."""
     return (
-        rows.groupBy("patient_id", shape.covering("event_time"))
-        .agg(F.count_if(is_sample).alias("sample_count"), F.count_if(is_beat).alias("beat_count"))
+        rows.groupBy("patient_id", shape.covering(time))
+        .agg(samples.alias("sample_count"), beats.alias("beat_count"))
         .select(
             "patient_id",
             F.col("window.start").alias("window_start"),
@@ -33,19 +36,20 @@ def _closed_windows(rows: DataFrame, is_sample: Column, is_beat: Column, shape:
 
 
 def start_rate_windows(
-    messages: DataFrame,
+    samples: DataFrame,
     folder: str,
     trigger_s: int | None = TRIGGER_S,
     shape: WindowShape = STANDARD_WINDOW,
     lateness_s: int = LATENESS_S,
 ) -> StreamJob:
     """Write each window once it has closed. A late sample counts only in its windows that are still open."""
-    samples = to_samples(messages, ("patient_id", "annotation")).withWatermark("event_time", f"{lateness_s} seconds")
-    return start_files(_closed_windows(samples, F.lit(True), is_annotated(), shape), folder, trigger_s)
+    timely = samples.withWatermark("event_time", f"{lateness_s} seconds")
+    windows = _closed_windows(timely, "event_time", F.count("*"), F.count_if(is_annotated()), shape)
+    return start_files(windows, folder, trigger_s)
 
 
 def start_deduplicated_windows(
-    messages: DataFrame,
+    samples: DataFrame,
     folder: str,
     trigger_s: int | None = TRIGGER_S,
     shape: WindowShape = STANDARD_WINDOW,
@@ -53,37 +57,44 @@ def start_deduplicated_windows(
 ) -> StreamJob:
     """Write closed windows in which each sample counts once, and as a beat if any of its copies is annotated.
 
-    A copy stands for up to two facts: that there was a sample, and that it was a beat. Each is let through the
-    first time it is seen, so a correction can still add the beat. The watermark clears old facts from the state.
+    Each open pane remembers which samples and beats it has seen, and passes on only their numbers when it closes.
+    Unlike ``dropDuplicates``, this merges copies before the shuffle, lets a correction still add its beat, and
+    needs a row of state for a thousand samples instead of one for each.
     """
-    key = ["patient_id", "event_time", "sample_index"]
-    kinds = F.when(is_annotated(), F.lit([False, True])).otherwise(F.lit([False]))
-    facts = (
-        to_samples(messages, ("patient_id", "sample_index", "annotation"))
-        .select(*key, F.explode(kinds).alias("is_beat"))
-        .withWatermark("event_time", f"{lateness_s} seconds")
-        .dropDuplicates()
+    index = F.col("sample_index")
+    time_in_pane = F.pmod(F.unix_micros("event_time"), F.lit(shape.pane_s * SECOND))
+    identity = time_in_pane * _INDEXES_PER_SET + F.coalesce(F.pmod(index, F.lit(_INDEXES_PER_SET)), F.lit(0))
+    panes = (
+        samples.withWatermark("event_time", f"{lateness_s} seconds")
+        .withColumns({"index_range": floor_div(index, _INDEXES_PER_SET), "identity": identity})
+        .groupBy("patient_id", F.window("event_time", f"{shape.pane_s} seconds"), "index_range")
+        .agg(
+            F.size(F.collect_set("identity")).alias("samples"),
+            F.size(F.collect_set(F.when(is_annotated(), F.col("identity")))).alias("beats"),
+        )
     )
-    return start_files(_closed_windows(facts, ~F.col("is_beat"), F.col("is_beat"), shape), folder, trigger_s)
+    return start_files(_closed_windows(panes, "window", F.sum("samples"), F.sum("beats"), shape), folder, trigger_s)
 
 
-def _reported(job: StreamJob) -> StreamJob:
-    """Wait for a delivery to be worked off, and log the watermark and whether late data was dropped."""
-    batches = [batch_figures(entry) for entry in finished_batches(job.wait().query)]
+def _log_delivery(watcher: BatchWatcher) -> None:
+    batches = [batch_figures(entry) for entry in watcher.newly_finished()]
     if batches:
         dropped = any(batch["late_rows_dropped"] for batch in batches)
         log.info("delivery done: watermark=%s late_data_dropped=%s", batches[-1]["watermark"], dropped)
-    return job
 
 
 def stream_late_data_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the messages day by day under the lateness limit, so that late samples reopen no window."""
-    replay = Replay(load_table(spark, data_dir, "sample_messages"), F.unix_date(utc_date("arrived_at")))
-    topic, folder = FolderTopic(replay.inbox), scratch_path(spark, "cutoff")
-    return run_replay(replay, lambda: _reported(start_rate_windows(topic.stream(spark), folder, trigger_s=None)))
+    """Replay the samples day by day under the lateness limit, so that late ones reopen no window.
+
+    After each day's delivery, the log tells the watermark and whether any data was dropped.
+    """
+    replay = Replay(load_samples(spark, data_dir, ("patient_id", "annotation")), F.unix_date(utc_date("arrived_at")))
+    job = start_rate_windows(replay.stream(), scratch_path(spark, "cutoff"), NO_PAUSE)
+    watcher = BatchWatcher(job.query)
+    return job.feed(replay, after_each=lambda: _log_delivery(watcher))
 
 
 def stream_deduplicated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window the stream with resent messages counted once, so that retries cannot raise the heart rate."""
-    messages = archived_topic(data_dir).stream(spark)
-    return start_deduplicated_windows(messages, scratch_path(spark, "deduplicated"), trigger_s=None).finish()
+    samples = stream_samples(spark, data_dir, ("patient_id", "sample_index", "annotation"))
+    return start_deduplicated_windows(samples, scratch_path(spark, "deduplicated"), trigger_s=None).finish()

@@ -1,16 +1,19 @@
 """Starts streams with a checkpoint, a trigger and state settings that suit many patients."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from pulseweave.sinks.folders import read_folder
 from pulseweave.sources.replay import Replay
 
+# Seconds between batches: the usual pace, and none at all. With None, a job ends once it has caught up.
 TRIGGER_S = 10
+NO_PAUSE = 0
 
 _STATE_SETTINGS = {
     # State lives off the heap, and a batch uploads only its changes.
@@ -51,6 +54,17 @@ class StreamJob:
         """Wait for the stream to end and return its output."""
         return self.wait().read()
 
+    def feed(self, replay: Replay, after_each: Callable[[], object] | None = None) -> DataFrame:
+        """Let the running stream work off a replay, one delivery at a time, then stop it and return its output."""
+        try:
+            for _ in replay:
+                self.query.processAllAvailable()
+                if after_each:
+                    after_each()
+        finally:
+            self.query.stop()
+        return self.read()
+
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
@@ -86,16 +100,13 @@ def start_batches(
     return _start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(call), folder, trigger_s)
 
 
-def start_files(rows: DataFrame, folder: str, trigger_s: int | None) -> StreamJob:
+def start_files(rows: DataFrame, folder: str, trigger_s: int | None, partition_by: Sequence[str] = ()) -> StreamJob:
     """Start a stream that appends each row exactly once to Parquet files in ``folder/rows``."""
-    spark, path = rows.sparkSession, f"{folder}/rows"
-    query = _start(spark, rows.writeStream.format("parquet").option("path", path), folder, trigger_s)
-    return StreamJob(query, lambda: read_folder(spark, path, rows.schema))
+    spark, writer = rows.sparkSession, rows.writeStream.format("parquet").option("path", f"{folder}/rows")
+    query = _start(spark, writer.partitionBy(*partition_by), folder, trigger_s)
+    return StreamJob(query, lambda: read_stream_files(spark, folder, rows.schema))
 
 
-def run_replay(replay: Replay, start: Callable[[], StreamJob]) -> DataFrame:
-    """Restart a job from its checkpoint for each delivery of a replay, and return its final output."""
-    job = None
-    for _ in replay:
-        job = start().wait()
-    return (job or start()).finish()
+def read_stream_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows that a stream from ``start_files`` has committed in this folder."""
+    return read_folder(spark, f"{folder}/rows", schema)

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseweave.functions.clock import SECOND, shifted
-from pulseweave.operators.decoding import to_samples
 from pulseweave.operators.windows import LATENESS_S, is_annotated
 from pulseweave.sources.tables import stream_table
-from pulseweave.sources.topic import archived_topic
+from pulseweave.sources.topic import stream_samples
 from pulseweave.sources.workspace import scratch_path
 from pulseweave.streaming.runner import TRIGGER_S, StreamJob, start_files
 
@@ -36,7 +35,7 @@ def _ended_sessions(rows: DataFrame, key: str, time: str, gap: int, wait: int, *
 
 
 def start_wearing_sessions(
-    messages: DataFrame,
+    samples: DataFrame,
     folder: str,
     trigger_s: int | None = TRIGGER_S,
     gap_s: int = SESSION_GAP_S,
@@ -44,7 +43,7 @@ def start_wearing_sessions(
 ) -> StreamJob:
     """Write each patient's sessions, once each, when no timely sample can extend them any more."""
     sessions = _ended_sessions(
-        to_samples(messages, ("patient_id", "annotation", "is_arrhythmia")),
+        samples,
         "patient_id",
         "event_time",
         gap_s * SECOND,
@@ -78,8 +77,8 @@ def start_silence_alarms(
 
 def stream_monitoring_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each patient's stream into wearing sessions and report each once it has ended."""
-    messages = archived_topic(data_dir).stream(spark)
-    return start_wearing_sessions(messages, scratch_path(spark, "sessions"), trigger_s=None).finish()
+    samples = stream_samples(spark, data_dir, ("patient_id", "annotation", "is_arrhythmia"))
+    return start_wearing_sessions(samples, scratch_path(spark, "sessions"), trigger_s=None).finish()
 
 
 def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
