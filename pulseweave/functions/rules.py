@@ -1,6 +1,8 @@
 """The ordered detection rules. One table gives all five parts of a verdict, so they cannot drift apart."""
 
 import json
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -54,22 +56,26 @@ class Verdict(NamedTuple):
     requires_alert: bool
 
 
+def _flagged_any(group: Sequence[str]) -> Column:
+    """Whether one of the symbols is, exactly, an entry of the comma-joined ``arrhythmia_types``."""
+    return reduce(operator.or_, [F.find_in_set(F.lit(symbol), "arrhythmia_types") > 0 for symbol in group])
+
+
 def _rules(limits: Limits) -> list[tuple[Column, Verdict]]:
     """Each rule's condition and verdict, in order of priority."""
     rate = nan_to_null(F.col("heart_rate_bpm"))
     variability = nan_to_null(F.col("rr_std_ms"))
-    flagged = F.split("arrhythmia_types", ",")
     return [
         (
             F.coalesce("beat_count", F.lit(0)) < limits.min_beats,
             Verdict(POOR_SIGNAL, LOW, "insufficient_beats_for_analysis", 0.3, False),
         ),
         (
-            F.arrays_overlap(flagged, F.lit(list(symbols.VENTRICULAR))),
+            _flagged_any(symbols.VENTRICULAR),
             Verdict(VENTRICULAR_BEAT, HIGH, "annotation_ventricular_ectopic_V_E_F", 0.95, True),
         ),
         (
-            F.arrays_overlap(flagged, F.lit(list(symbols.ATRIAL))),
+            _flagged_any(symbols.ATRIAL),
             Verdict(ATRIAL_BEAT, MEDIUM, "annotation_atrial_ectopic_A_a_J_S", 0.9, True),
         ),
         (

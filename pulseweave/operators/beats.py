@@ -1,8 +1,9 @@
 """Turns a recording's raw annotations into beats and the intervals between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseweave.operators.latest import latest_per_key
 from pulseweave.operators.sequences import with_halo
 from pulseweave.operators.sizing import lookup_join
 from pulseweave.sources.archive import Archive
@@ -13,6 +14,14 @@ BEAT_SPAN = 2**18
 # A longer interval is a pause or a hole in the annotations and says nothing about the rhythm.
 LONGEST_INTERVAL_S = 2
 
+# The shortest and longest time that is plausible between two sinus beats.
+NORMAL_INTERVAL_MS = (300, 2000)
+
+
+def is_plausible(interval: Column) -> Column:
+    """Whether an interval, in samples at the rate ``fs``, may lie between two sinus beats."""
+    return (interval * 1000).between(*(F.col("fs").cast("long") * limit for limit in NORMAL_INTERVAL_MS))
+
 
 def with_header(rows: DataFrame, archive: Archive, *columns: str, salt_by: str = "sample_index") -> DataFrame:
     """Keep the rows of known recordings and add the given columns of their headers."""
@@ -21,7 +30,7 @@ def with_header(rows: DataFrame, archive: Archive, *columns: str, salt_by: str =
 
 def final_marks(annotations: DataFrame) -> DataFrame:
     """One symbol per annotated sample: a later entry of the annotation file corrects the earlier ones."""
-    return annotations.groupBy("record_id", "sample_index").agg(F.max_by("symbol", "ann_seq").alias("symbol"))
+    return latest_per_key(annotations, ["record_id", "sample_index"], "ann_seq").drop("ann_seq")
 
 
 def all_beats(archive: Archive) -> DataFrame:

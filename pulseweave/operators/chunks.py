@@ -136,20 +136,20 @@ def values_around(chunks: DataFrame, marks: DataFrame, centiseconds: Sequence[in
 
 
 def summarise_pieces(
-    samples: DataFrame, by: list[Column | str], counts: Mapping[str, Column], extremes: list[Column]
+    samples: DataFrame, by: list[Column | str], counts: Mapping[str, Column], figures: list[Column]
 ) -> DataFrame:
     """Summarise unpacked chunks, copies included, per chunk and stretch of sample indexes named in ``by``.
 
-    Gives ``sample_count``, how many samples meet each condition in ``counts``, and the ``extremes``. Copies of
-    a chunk change no extreme and multiply every count by a known factor, so they cancel out here and the
-    waveform itself is never shuffled.
+    Gives ``sample_count``, how many samples meet each condition in ``counts``, and the ``figures``, which must
+    be extremes or means. Copies of a chunk change no such figure and multiply every count by a known factor, so
+    they cancel out here and the waveform itself is never shuffled.
     """
     sample_count = F.max("sample_index") - F.min("sample_index") + 1
     copies = floor_div(F.count("*"), sample_count)
     return samples.groupBy(*CHUNK_KEY, *by).agg(
         sample_count.alias("sample_count"),
         *[floor_div(F.count_if(condition), copies).alias(name) for name, condition in counts.items()],
-        *extremes,
+        *figures,
     )
 
 

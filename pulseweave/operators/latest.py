@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseweave.functions.numbers import is_finite
@@ -18,10 +18,10 @@ USABLE_WINDOW_SAMPLES = 9_720
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key, the row with the greatest ``order``; rows that tie in it must be copies.
 
-    This is an aggregate, so versions collapse before the shuffle and unused columns are never read.
+    Each task passes on only its own best row per key, so even a key with very many versions is no burden.
     """
-    others = [F.max_by(name, order).alias(name) for name in rows.columns if name not in (*keys, order)]
-    return rows.groupBy(*keys).agg(F.max(order).alias(order), *others).select(*rows.columns)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(order)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def current_windows(lake: DataFrame) -> DataFrame:

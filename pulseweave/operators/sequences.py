@@ -58,6 +58,8 @@ def accumulate(
 
     Each block gets one extra row that sums up the blocks before and after it. A measure is null where there
     is nothing to measure. ``position`` is a whole number and never null; null keys form a group.
+
+    The rows are read twice, once for the summaries, so stage them first if they are costly to make.
     """
     later = later or {}
     measures = {**earlier, **later}

@@ -1,6 +1,6 @@
 """Choices that depend on how large an input is: how to join it and whether to spread it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -32,18 +32,21 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
     """Join rows, of which many may share a key, to a table with one row per key.
 
     The table is broadcast only if it is within the session's broadcast threshold. Otherwise both sides are
     shuffled on the key and a salt taken from the column ``salt_by``. The salt splits hot keys, and it keeps
     later steps from settling for a partitioning by the key alone, so adaptive execution may split further.
     """
+    columns = [key] if isinstance(key, str) else list(key)
     if estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), columns, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*columns, "_salt"], how).drop("_salt")
 
 
 @contextmanager

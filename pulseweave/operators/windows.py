@@ -144,5 +144,8 @@ def window_figures(
 
 
 def classify(figures: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
-    """Add the five verdict columns to any table of window figures."""
-    return figures.withColumn("verdict", verdict(limits)).select(*figures.columns, "verdict.*")
+    """Add the five verdict columns to any table of window figures.
+
+    They come out of a generator, so that later filters do not each get their own copy of the rules.
+    """
+    return figures.select("*", F.inline(F.array(verdict(limits))))

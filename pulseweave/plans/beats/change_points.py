@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseweave.functions.numbers import floor_div
 from pulseweave.operators.beats import BEAT_SPAN, beat_intervals
 from pulseweave.operators.sequences import Measure, accumulate
 from pulseweave.operators.sizing import lookup_join
@@ -23,9 +24,14 @@ from pulseweave.sources.workspace import stage
 SHORTEST_STRETCH = 30
 SMALLEST_GAIN = 0.25
 
-MOST_INTERVALS_IN_A_TASK = 200_000
+# About five days of beats.
+MOST_INTERVALS_IN_A_TASK = 500_000
 
-_STRETCHES = "array<struct<first_index: bigint, last_index: bigint, interval_count: bigint, total: bigint>>"
+# In a distributed pass, stretches find their intervals through an equi-join on blocks of this many.
+_INTERVALS_PER_BLOCK = 4096
+
+_STRETCH = ("record_id", "fs", "count_before", "total_before", "interval_count", "total")
+_FINISHED = "array<struct<first_index: bigint, last_index: bigint, interval_count: bigint, total: bigint>>"
 _EXACT = "decimal(38, 0)"
 
 
@@ -36,10 +42,10 @@ def _best_cut(intervals: np.ndarray, fs: int) -> int | None:
     imbalance = np.cumsum(intervals)[sizes - 1] * count - total * sizes
     if not imbalance.any():
         return None
-    weight = count * sizes * (count - sizes)
+    weight = sizes * (count - sizes)
     gains = imbalance.astype(float) ** 2 / weight
     close = np.flatnonzero(gains >= gains.max() * (1 - 1e-12))
-    exact = {int(sizes[at]): Fraction(int(imbalance[at]) ** 2, int(weight[at])) for at in close}
+    exact = {int(sizes[at]): Fraction(int(imbalance[at]) ** 2, count * int(weight[at])) for at in close}
     size = max(exact, key=exact.get)
     return size if exact[size] > Fraction(SMALLEST_GAIN) * fs**2 else None
 
@@ -63,72 +69,91 @@ def _segment(ends: np.ndarray, intervals: np.ndarray, fs: int) -> list[dict[str,
     return finished
 
 
-def _finish_in_tasks(intervals: DataFrame) -> DataFrame:
-    @F.pandas_udf(_STRETCHES)
+def _finish_in_tasks(intervals: DataFrame, *stretch: str) -> DataFrame:
+    """The final parts of each recording, or of each of its stretches that the given columns tell apart."""
+
+    @F.pandas_udf(_FINISHED)
     def segment(ends: pd.Series, lengths: pd.Series, fs: pd.Series) -> pd.Series:
         return pd.Series(map(_segment, ends, lengths, fs), dtype=object)
 
     return (
-        intervals.groupBy("stretch")
+        intervals.groupBy("record_id", "fs", *stretch)
         .agg(F.sort_array(F.collect_list(F.struct("sample_index", "interval"))).alias("beats"))
-        .select("stretch", F.inline(segment("beats.sample_index", "beats.interval", "stretch.fs")))
+        .select("record_id", "fs", F.inline(segment("beats.sample_index", "beats.interval", "fs")))
     )
 
 
-def _describe(intervals: DataFrame) -> DataFrame:
-    return intervals.groupBy("stretch").agg(
-        F.min(F.col("sample_index") - F.col("interval")).alias("first_index"),
-        F.max("sample_index").alias("last_index"),
-        F.count("*").alias("interval_count"),
-        F.sum("interval").alias("total"),
+def _members(stretches: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The stretches' intervals, each with the ``size`` and ``subtotal`` of those before it in its stretch."""
+    first, count = F.col("count_before"), F.col("interval_count")
+    blocks = F.sequence(floor_div(first, _INTERVALS_PER_BLOCK), floor_div(first + count - 1, _INTERVALS_PER_BLOCK))
+    return (
+        numbered.withColumn("block", floor_div(F.col("number"), _INTERVALS_PER_BLOCK))
+        .join(stretches.select(*_STRETCH, F.explode(blocks).alias("block")), ["record_id", "block"])
+        .withColumns({"size": F.col("number") - first, "subtotal": F.col("elapsed") - F.col("total_before")})
+        .where(F.col("size").between(0, count - 1))
     )
 
 
-def _best_cuts(intervals: DataFrame) -> DataFrame:
-    """For described stretches worth cutting, the ``cut``: where the first interval of the second side ends."""
-    earlier = {"size": Measure(F.sum, F.lit(1)), "subtotal": Measure(F.sum, F.col("interval"))}
-    sides = accumulate(intervals, ["stretch"], F.col("sample_index"), BEAT_SPAN, earlier)
+def _cut_once(stretches: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Both sides of each stretch that is worth cutting. Any other stays whole and is marked as ``steady``."""
     size, count = F.col("size"), F.col("interval_count")
     imbalance = (F.col("subtotal").cast(_EXACT) * count - F.col("total").cast(_EXACT) * size).cast("double")
     gain = F.try_divide(imbalance * imbalance, size.cast("double") * (count - size) * count)
-    return (
-        sides.where(size.between(SHORTEST_STRETCH, count - SHORTEST_STRETCH))
-        .where(gain > SMALLEST_GAIN * F.col("stretch.fs") ** 2)
-        .groupBy("stretch")
-        .agg(F.min(F.struct((-gain).alias("loss"), "sample_index"))["sample_index"].alias("cut"))
+    is_worth = size.between(SHORTEST_STRETCH, count - SHORTEST_STRETCH) & (gain > SMALLEST_GAIN * F.col("fs") ** 2)
+    judged = (
+        _members(stretches, numbered)
+        .groupBy(*_STRETCH)
+        .agg(
+            F.min(F.when(is_worth, F.struct((-gain).alias("loss"), "size", "subtotal"))).alias("cut"),
+            F.min(F.col("sample_index") - F.col("interval")).alias("first_index"),
+            F.max("sample_index").alias("last_index"),
+        )
+        .withColumn("steady", F.col("cut").isNull())
     )
+    sides = F.when(F.col("steady"), F.lit([False])).otherwise(F.lit([False, True]))
+    is_second, cut = F.col("is_second"), F.col("cut")
+    parts = {
+        "count_before": F.col("count_before") + F.when(is_second, cut["size"]).otherwise(0),
+        "total_before": F.col("total_before") + F.when(is_second, cut["subtotal"]).otherwise(0),
+        "interval_count": F.when(is_second, count - cut["size"]).otherwise(F.coalesce(cut["size"], count)),
+        "total": F.when(is_second, F.col("total") - cut["subtotal"]).otherwise(F.coalesce(cut["subtotal"], "total")),
+    }
+    return judged.withColumn("is_second", F.explode(sides)).withColumns(parts).drop("cut", "is_second")
+
+
+def _finish_in_passes(stretches: DataFrame, intervals: DataFrame, most_intervals: int) -> DataFrame:
+    """The final parts of recordings that are too long for a task. A pass rewrites only the list of stretches."""
+    earlier = {"number": Measure(F.sum, F.lit(1)), "elapsed": Measure(F.sum, F.col("interval"))}
+    running = accumulate(intervals.drop("fs"), ["record_id"], F.col("sample_index"), BEAT_SPAN, earlier)
+    numbered = stage(running.fillna(0), "numbered-intervals")
+    is_open = ~F.col("steady") & (F.col("interval_count") > most_intervals)
+    while not stretches.where(is_open).isEmpty():
+        parts = _cut_once(stretches.where(is_open), numbered)
+        stretches = stage(parts.unionByName(stretches.where(~is_open), allowMissingColumns=True), "stretches")
+    finished = _finish_in_tasks(_members(stretches.where(~F.col("steady")), numbered), "count_before")
+    return finished.union(stretches.where("steady").select(*finished.columns))
 
 
 def steady_stretches(archive: Archive, most_intervals: int = MOST_INTERVALS_IN_A_TASK) -> DataFrame:
     """The final stretches of every recording, with their bounds, size and mean heart rate."""
-    index, stretch = F.col("sample_index"), F.col("stretch")
-    whole = F.struct("record_id", "fs", F.lit("").alias("sides")).alias("stretch")
-    intervals = beat_intervals(archive).select(whole, index, "interval")
-    finished = []
-    while True:
-        intervals = stage(intervals, "intervals")
-        too_long = _describe(intervals).where(F.col("interval_count") > most_intervals)
-        if too_long.isEmpty():
-            break
-        too_long = stage(too_long, "long-stretches")
-        sized = lookup_join(intervals, too_long, "stretch", salt_by="sample_index", how="left")
-        cuts = stage(_best_cuts(sized.where(F.col("total").isNotNull())), "cuts")
-        finished += [
-            _finish_in_tasks(sized.where(F.col("total").isNull())),
-            too_long.join(cuts, "stretch", "left_anti"),
-        ]
-        sides = F.concat("stretch.sides", F.when(index < F.col("cut"), "<").otherwise(">"))
-        intervals = lookup_join(intervals, cuts, "stretch", salt_by="sample_index").select(
-            stretch.withField("sides", sides).alias("stretch"), index, "interval"
-        )
-
-    stretches = _finish_in_tasks(intervals)
-    for more in finished:
-        stretches = stretches.unionByName(more)
-    mean_bpm = 60.0 * F.col("stretch.fs") * F.col("interval_count") / F.col("total")
-    return stretches.select(
-        "stretch.record_id", "first_index", "last_index", "interval_count", mean_bpm.alias("mean_bpm")
+    intervals = stage(beat_intervals(archive).select("record_id", "fs", "sample_index", "interval"), "intervals")
+    too_long = (
+        intervals.groupBy("record_id", "fs")
+        .agg(F.count("*").alias("interval_count"), F.sum("interval").alias("total"))
+        .where(F.col("interval_count") > most_intervals)
+        .withColumns({"count_before": F.lit(0), "total_before": F.lit(0), "steady": F.lit(False)})
     )
+    if too_long.isEmpty():
+        stretches = _finish_in_tasks(intervals)
+    else:
+        too_long = stage(too_long, "stretches")
+        of_short, of_long = (
+            lookup_join(intervals, too_long, "record_id", "sample_index", how) for how in ("left_anti", "left_semi")
+        )
+        stretches = _finish_in_tasks(of_short).union(_finish_in_passes(too_long, of_long, most_intervals))
+    mean_bpm = 60.0 * F.col("fs") * F.col("interval_count") / F.col("total")
+    return stretches.select("record_id", "first_index", "last_index", "interval_count", mean_bpm.alias("mean_bpm"))
 
 
 def heart_rate_change_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from pulseweave.functions import symbols
 from pulseweave.functions.numbers import floor_div
-from pulseweave.operators.beats import BEAT_SPAN, LONGEST_INTERVAL_S, all_beats, beat_intervals, with_header
+from pulseweave.operators.beats import (
+    BEAT_SPAN,
+    LONGEST_INTERVAL_S,
+    all_beats,
+    beat_intervals,
+    is_plausible,
+    with_header,
+)
 from pulseweave.operators.sequences import Measure, accumulate
 from pulseweave.operators.sizing import lookup_join
 from pulseweave.sources.archive import Archive
 
-# The customary settings for short-term variability: five-minute segments, plausible intervals, a 50 ms step.
+# The customary settings for short-term variability: five-minute segments and a 50 ms step.
 SEGMENT_S = 300
-NORMAL_INTERVAL_MS = (300, 2000)
 LARGE_STEP_MS = 50
 
 
@@ -38,8 +44,7 @@ def variability(archive: Archive) -> DataFrame:
     fs, index, interval = F.col("fs").cast("long"), F.col("sample_index"), F.col("interval")
 
     def is_normal(length: Column, from_symbol: str, to_symbol: str) -> Column:
-        plausible = (length * 1000).between(*(fs * limit for limit in NORMAL_INTERVAL_MS))
-        return plausible & F.col(from_symbol).isin(*symbols.SINUS) & F.col(to_symbol).isin(*symbols.SINUS)
+        return is_plausible(length) & F.col(from_symbol).isin(*symbols.SINUS) & F.col(to_symbol).isin(*symbols.SINUS)
 
     def segment_of(beat: Column) -> Column:
         return floor_div(beat, fs * SEGMENT_S)

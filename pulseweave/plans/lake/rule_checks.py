@@ -1,17 +1,17 @@
 """Checks the rules and the windowing against the history that they produced."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseweave.functions.clock import SECOND
-from pulseweave.functions.rules import BRADYCARDIA, STANDARD_LIMITS, Limits, requires_alert, verdict
+from pulseweave.functions.rules import BRADYCARDIA, STANDARD_LIMITS, Limits, requires_alert
 from pulseweave.operators.episodes import overlapping_episodes
 from pulseweave.operators.latest import FULL_WINDOW_SAMPLES, WINDOW_KEY, current_windows
 from pulseweave.operators.sequences import Measure
-from pulseweave.operators.windows import STANDARD_WINDOW
+from pulseweave.operators.windows import STANDARD_WINDOW, classify
 from pulseweave.sources.tables import load_table
 
 _VERDICT_PARTS = {"type": "arrhythmia_type", "severity": "severity", "alert": "requires_alert"}
@@ -19,12 +19,26 @@ _VERDICT_PARTS = {"type": "arrhythmia_type", "severity": "severity", "alert": "r
 
 def changed_verdicts(lake: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:
     """The rows whose stored verdict is not the one that the rules give now, with both verdicts."""
-    stored = [F.col(column).alias(f"stored_{part}") for part, column in _VERDICT_PARTS.items()]
-    new = [F.col(f"new.{column}").alias(f"new_{part}") for part, column in _VERDICT_PARTS.items()]
+    stored = {column: f"stored_{part}" for part, column in _VERDICT_PARTS.items()}
+    new = {column: f"new_{part}" for part, column in _VERDICT_PARTS.items()}
     return (
-        lake.withColumn("new", verdict(limits))
-        .where(F.struct(*stored) != F.struct(*new))
-        .select(*WINDOW_KEY, "processing_ts", *stored, *new)
+        classify(lake.withColumnsRenamed(stored), limits)
+        .withColumnsRenamed(new)
+        .where(F.struct(*stored.values()) != F.struct(*new.values()))
+        .select(*WINDOW_KEY, "processing_ts", *stored.values(), *new.values())
+    )
+
+
+def _alike_windows(
+    windows: DataFrame, rate_limits: Iterable[float], variability_limits: Iterable[float], min_beats: int
+) -> DataFrame:
+    """One row for those of a patient's ``windows`` that none of the limits can tell apart, with their number."""
+    limits = {"heart_rate_bpm": rate_limits, "rr_std_ms": variability_limits, "beat_count": [min_beats]}
+    sides = [F.signum(F.col(figure) - limit) for figure, values in limits.items() for limit in sorted(set(values))]
+    return (
+        windows.groupBy("patient_id", "arrhythmia_types", *sides)
+        .agg(F.count("*").alias("windows"), *[F.min(figure).alias(figure) for figure in limits])
+        .select("patient_id", "arrhythmia_types", "windows", *limits)
     )
 
 
@@ -33,6 +47,7 @@ def alert_load(
     slow_bpm: Sequence[int] = (45, 50, 55, 60),
     fast_bpm: Sequence[int] = (100, 110, 120),
     rr_limit: Sequence[int] = (100, 150),
+    today: Limits = STANDARD_LIMITS,
 ) -> DataFrame:
     """Per combination of limits: windows and patients that would alert, and today's alerts that would not."""
     candidates = {"slow_bpm": slow_bpm, "fast_bpm": fast_bpm, "rr_limit": rr_limit}
@@ -42,22 +57,22 @@ def alert_load(
             rows = rows.withColumn(name, F.explode(F.lit(list(values))))
         return rows
 
-    tried = replace(
-        STANDARD_LIMITS, slow_bpm=F.col("slow_bpm"), fast_bpm=F.col("fast_bpm"), very_irregular_ms=F.col("rr_limit")
+    alike = _alike_windows(
+        current_windows(lake),
+        [*slow_bpm, *fast_bpm, today.very_slow_bpm, today.slow_bpm, today.fast_bpm, today.very_fast_bpm],
+        [*rr_limit, today.very_irregular_ms],
+        today.min_beats,
     )
+    tried = replace(today, slow_bpm=F.col("slow_bpm"), fast_bpm=F.col("fast_bpm"), very_irregular_ms=F.col("rr_limit"))
+    would_alert, windows = F.col("would_alert"), F.col("windows")
     load = (
-        with_combinations(current_windows(lake).withColumn("alerts_today", requires_alert()))
+        with_combinations(alike.withColumn("alerts_today", requires_alert(today)))
         .withColumn("would_alert", requires_alert(tried))
-        .groupBy(*candidates, "patient_id")
-        .agg(
-            F.count_if("would_alert").alias("alerts"),
-            F.count_if(F.col("alerts_today") & ~F.col("would_alert")).alias("silenced"),
-        )
         .groupBy(*candidates)
         .agg(
-            F.sum("alerts").alias("alert_windows"),
-            F.count_if(F.col("alerts") > 0).alias("alerted_patients"),
-            F.sum("silenced").alias("silenced_windows"),
+            F.sum(F.when(would_alert, windows)).alias("alert_windows"),
+            F.count_distinct(F.when(would_alert, F.col("patient_id"))).alias("alerted_patients"),
+            F.sum(F.when(F.col("alerts_today") & ~would_alert, windows)).alias("silenced_windows"),
         )
     )
     combinations = with_combinations(lake.sparkSession.range(1)).drop("id")

@@ -7,9 +7,10 @@ from pulseweave import schemas
 from pulseweave.functions.clock import MINUTE, utc_date
 from pulseweave.operators.latest import WINDOW_KEY, latest_per_key
 from pulseweave.operators.sequences import Measure, accumulate
+from pulseweave.operators.sizing import lookup_join
 from pulseweave.sinks.folders import VersionedTable, replace_by_date
 from pulseweave.sources.tables import load_table
-from pulseweave.sources.workspace import scratch_path
+from pulseweave.sources.workspace import scratch_path, stage
 
 
 def compact(lake: DataFrame, target_path: str) -> DataFrame:
@@ -35,10 +36,10 @@ def compact(lake: DataFrame, target_path: str) -> DataFrame:
 
 def version_history(lake: DataFrame) -> DataFrame:
     """Every version of every rewritten window, with the time it held and whether it changed the verdict."""
-    rewritten = lake.groupBy(*WINDOW_KEY).count().where(F.col("count") > 1)
+    rewritten = stage(lake.groupBy(*WINDOW_KEY).count().where(F.col("count") > 1), "rewritten-windows")
     written_at, outcome = F.col("processing_ts"), F.struct("arrhythmia_type", "severity")
     versions = accumulate(
-        lake.join(rewritten, list(WINDOW_KEY), "left_semi"),
+        lookup_join(lake, rewritten, WINDOW_KEY, salt_by="processing_ts", how="left_semi"),
         WINDOW_KEY,
         F.unix_micros(written_at),
         MINUTE,

@@ -1,11 +1,11 @@
 """Faults on the way from device to topic: lost offsets, dropouts in the signal and flooding senders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseweave.functions.clock import MINUTE, SECOND
+from pulseweave.functions.clock import HOUR, MINUTE, SECOND
 from pulseweave.functions.numbers import floor_div
-from pulseweave.operators.sequences import Measure, accumulate
+from pulseweave.operators.sequences import Measure, accumulate, with_halo
 from pulseweave.sources.tables import load_table
 from pulseweave.sources.topic import load_samples
 
@@ -14,49 +14,73 @@ USUAL_SAMPLING_RATE = 360
 # A longer break is a new wearing session, not a dropout.
 LONGEST_DROPOUT = 10 * MINUTE
 
-_OFFSET_SPAN = 2**18
-_SAMPLE_SPAN = 5 * MINUTE
+_OFFSETS_PER_MASK = 64
+_OFFSET_SPAN = 2**22
 
 
 def audit_offsets(messages: DataFrame) -> DataFrame:
-    """Per topic partition, the range of its offsets and the holes in it."""
-    offset = F.col("log_offset")
-    stepped = accumulate(
-        messages.select("topic_partition", offset),
-        ["topic_partition"],
-        offset,
-        _OFFSET_SPAN,
-        earlier={"previous": Measure(F.max, offset)},
+    """Per topic partition, the range of its offsets and the holes in it.
+
+    Offsets are shuffled as bit masks, 64 to a row. A hole is a run of zeros inside a mask, or lies between two.
+    """
+    offset, first, last = F.col("log_offset"), F.col("first"), F.col("last")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(offset, F.lit(_OFFSETS_PER_MASK)).cast("int"))
+    masks = messages.groupBy("topic_partition", floor_div(offset, _OFFSETS_PER_MASK).alias("mask_number")).agg(
+        F.bit_or(bit).alias("mask"), F.min(offset).alias("first"), F.max(offset).alias("last")
     )
-    lost = F.coalesce(offset - F.col("previous") - 1, F.lit(0))
-    return stepped.groupBy("topic_partition").agg(
-        F.min(offset).alias("first_offset"),
-        F.max(offset).alias("last_offset"),
-        F.count("*").alias("message_count"),
-        F.count_if(lost > 0).alias("gap_count"),
-        F.sum(lost).alias("lost_offsets"),
-        F.max(lost).alias("largest_gap"),
+    present = F.bit_count("mask")
+    inner_holes = F.when(present <= last - first, F.regexp_extract_all(F.bin("mask"), F.lit("(0+)1")))
+    lost_before = F.coalesce(first - F.col("previous") - 1, F.lit(0))
+    return (
+        accumulate(masks, ["topic_partition"], first, _OFFSET_SPAN, earlier={"previous": Measure(F.max, last)})
+        .withColumn("holes", F.coalesce(inner_holes, F.array()))
+        .groupBy("topic_partition")
+        .agg(
+            F.min(first).alias("first_offset"),
+            F.max(last).alias("last_offset"),
+            F.sum(present).alias("message_count"),
+            (F.count_if(lost_before > 0) + F.sum(F.size("holes"))).alias("gap_count"),
+            (F.max(last) - F.min(first) + 1 - F.sum(present)).alias("lost_offsets"),
+            F.max(F.greatest(lost_before, F.length(F.array_max("holes")))).alias("largest_gap"),
+        )
     )
 
 
+def _micro_periods() -> Column:
+    """The step from ``at`` to ``next`` in millionths of a sampling period; null if it is too long for a dropout."""
+    step = F.col("next") - F.col("at")
+    rate = F.when(F.col("rate") > 0, F.col("rate")).otherwise(USUAL_SAMPLING_RATE)
+    return F.when(step <= LONGEST_DROPOUT, step * rate)
+
+
 def find_dropouts(samples: DataFrame) -> DataFrame:
-    """The breaks of over one and a half sampling periods in each patient's signal."""
-    rate = F.col("sampling_rate").cast("long")
-    moments = (
+    """The breaks of over one and a half sampling periods in each patient's signal.
+
+    Each second of signal is put in order by itself. Only its two ends and its dropouts go on to meet other seconds.
+    Of samples that share a time, the one with the greatest rate comes last, so it is the one that takes the step.
+    """
+    at, is_dropout = F.col("at"), _micro_periods() > 3 * SECOND // 2
+    moment = F.struct(F.unix_micros("event_time").alias("at"), F.col("sampling_rate").alias("rate"))
+    edges = (
         samples.where(F.col("patient_id").isNotNull())
-        .groupBy("patient_id", F.unix_micros("event_time").alias("at"))
-        .agg(F.coalesce(F.max(F.when(rate > 0, rate)), F.lit(USUAL_SAMPLING_RATE)).alias("rate"))
+        .groupBy("patient_id", F.unix_seconds("event_time"))
+        .agg(F.sort_array(F.collect_set(moment)).alias("moments"))
+        .select("*", F.posexplode("moments").alias("place", "moment"))
+        .select("patient_id", "place", "moment.*", F.get("moments", F.col("place") + 1)["at"].alias("next"))
+        .where((F.col("place") == 0) | F.col("next").isNull() | is_dropout)
     )
-    at = F.col("at")
-    stepped = accumulate(moments, ["patient_id"], at, _SAMPLE_SPAN, {}, later={"next": Measure(F.min, at)})
-    gap = F.col("next") - at
-    micro_periods = F.when(gap <= LONGEST_DROPOUT, gap * F.col("rate"))
-    return stepped.where(micro_periods > 3 * SECOND // 2).select(
-        "patient_id",
-        F.timestamp_micros(at).alias("gap_start"),
-        F.timestamp_micros("next").alias("gap_end"),
-        (gap / SECOND).alias("gap_seconds"),
-        (floor_div(micro_periods + SECOND // 2, SECOND) - 1).alias("missing_samples"),
+    in_order = Window.partitionBy("patient_id", "block").orderBy(at, "place")
+    return (
+        with_halo(edges, at, HOUR, after=LONGEST_DROPOUT)
+        .withColumn("next", F.coalesce("next", F.lead(at).over(in_order)))
+        .where(F.col("is_own") & is_dropout)
+        .select(
+            "patient_id",
+            F.timestamp_micros(at).alias("gap_start"),
+            F.timestamp_micros("next").alias("gap_end"),
+            ((F.col("next") - at) / SECOND).alias("gap_seconds"),
+            (floor_div(_micro_periods() + SECOND // 2, SECOND) - 1).alias("missing_samples"),
+        )
     )
 
 

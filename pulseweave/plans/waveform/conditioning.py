@@ -25,7 +25,7 @@ def judge_seconds(archive: Archive) -> DataFrame:
         unpack(first_lead(archive)),
         by=["fs", floor_div(F.col("sample_index"), F.col("fs")).alias("time_s")],
         counts={"invalid_count": value.isNull(), "clipped_count": (value <= LOWEST_MV) | (value >= HIGHEST_MV)},
-        extremes=[F.min(value).alias("min_mv"), F.max(value).alias("max_mv")],
+        figures=[F.min(value).alias("min_mv"), F.max(value).alias("max_mv")],
     )
     seconds = pieces.groupBy("record_id", "time_s", "fs").agg(
         *[F.sum(name).alias(name) for name in ("sample_count", "invalid_count", "clipped_count")],
@@ -54,7 +54,7 @@ def envelopes(chunks: DataFrame, bucket_sizes: Sequence[int] = ZOOM_LEVELS) -> D
         unpack(chunks),
         by=[(floor_div(F.col("sample_index"), finest) * finest).alias("first_index")],
         counts={},
-        extremes=[extreme(finite_or_null(value)).alias(name) for name, (extreme, value) in extremes.items()],
+        figures=[extreme(finite_or_null(value)).alias(name) for name, (extreme, value) in extremes.items()],
     )
     return (
         pieces.withColumn("bucket_size", F.explode(F.lit(list(bucket_sizes))))

@@ -15,9 +15,9 @@ from pulseweave import schemas
 from pulseweave.functions.clock import utc_date
 from pulseweave.operators.latest import latest_per_key
 from pulseweave.sources.filesystem import Folder, OwnFolder
-from pulseweave.sources.tables import no_rows
+from pulseweave.sources.tables import no_rows, stream_files
 
-# A small batch is written by fewer tasks, one for this many rows, so that streams leave fewer tiny files.
+# A batch is written by one task for this many rows, each with a range of times, so that streams leave few files.
 _ROWS_PER_TASK = 100_000
 
 _VERSION = re.compile(r"(\d{9})-(full|changes)")
@@ -94,9 +94,10 @@ class DatedTable:
             return
         if maybe_stored and not self.is_empty():
             rows = self.unstored(rows)
+        tasks = math.ceil(row_count / _ROWS_PER_TASK)
+        rows = rows.coalesce(1) if tasks == 1 else rows.repartitionByRange(tasks, self.time_column, *self.key)
         (
             rows.select(*self.schema.names, utc_date(self.time_column).alias(self.date_column))
-            .coalesce(math.ceil(row_count / _ROWS_PER_TASK))
             .write.format(self.file_format)
             # Under its own attempt number, a write cannot commit files that a killed one left pending.
             .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
@@ -204,6 +205,13 @@ def read_folder(spark: SparkSession, path: str, schema: StructType, key: Sequenc
     return spark.read.schema(schema).parquet(path)
 
 
+def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of an append-only table as they are added, be it plain Parquet, dated or Delta."""
+    if Folder(spark, path).holds("_delta_log"):
+        return spark.readStream.format("delta").load(path).select(*schema.names)
+    return stream_files(spark, path, schema)
+
+
 def read_newest(spark: SparkSession, path: str, schema: StructType, at_least: int) -> DataFrame:
     """Enough of a table of windows or alerts to hold its ``at_least`` newest rows.
 

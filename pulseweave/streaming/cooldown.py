@@ -2,7 +2,8 @@
 
 Whether an alert notifies depends on the last one that did, so each patient and finding is followed in order, in
 keyed state. Alerts for the same window collapse before the shuffle; what is left of even the busiest key is a
-row per window of the time that one batch covers.
+row per window of the time that one batch covers. Keys are hashed into lanes, and one call serves a whole lane,
+because handing a group to Python costs far more than the few alerts of a typical key do.
 """
 
 from collections.abc import Iterator
@@ -22,12 +23,18 @@ from pulseweave.streaming.runner import NO_PAUSE, TRIGGER_S, StreamJob, start_fi
 
 COOLDOWN_S = 300
 
+# A checkpoint can be resumed only with the number of lanes that it began with.
+LANES = 1024
+
 # A replayed batch holds no more alerts than one task can sort, should they all belong to one key.
 _ALERTS_PER_DELIVERY = 5_000_000
 
 _FINDING = ["patient_id", "arrhythmia_type"]
 _NOTIFICATION = "alert_id long, patient_id string, arrhythmia_type string, at long, severity string, held_before long"
-_STATE = "quiet_until long, held long"
+_STATE = "waits array<struct<patient_id: string, arrhythmia_type: string, quiet_until: long, held: long>>"
+
+# Until when a key stays quiet, and how many alerts it has held back since it last notified.
+_Wait = tuple[int, int]
 
 
 def _first_per_window(alerts: pd.DataFrame) -> pd.DataFrame:
@@ -42,12 +49,9 @@ def _collapse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return map(_first_per_window, frames)
 
 
-def _notify(cooldown: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    alerts = pd.concat(frames)
-    order = np.lexsort((alerts["alert_id"], alerts["at"]))
-    times, counts = alerts["at"].to_numpy()[order], alerts["alerts"].to_numpy()[order]
-    quiet_until, held = state.get if state.exists else (times[0], 0)
-
+def _follow(times: np.ndarray, counts: np.ndarray, wait: _Wait, cooldown: int) -> tuple[list[int], np.ndarray, _Wait]:
+    """Which of one key's ordered rows notify, how many alerts were held back before each, and the new wait."""
+    quiet_until, held = wait
     notifying = []
     while (position := times.searchsorted(quiet_until)) < len(times):
         notifying.append(position)
@@ -56,12 +60,30 @@ def _notify(cooldown: int, key: tuple, frames: Iterator[pd.DataFrame], state: Gr
     # Number the alerts from the last notification on; those between two notifications were held back.
     numbers = held + np.concatenate([[0], counts.cumsum()])
     between = np.diff(numbers[[*notifying, len(times)]], prepend=-1) - 1
-    state.update((int(quiet_until), int(between[-1])))
-    yield alerts.iloc[order[notifying]].drop(columns="alerts").assign(held_before=between[:-1])
+    return notifying, between[:-1], (int(quiet_until), int(between[-1]))
+
+
+def _notify(cooldown: int, lane: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    alerts = pd.concat(frames).drop(columns="lane")
+    alerts = alerts.iloc[np.lexsort((alerts["alert_id"], alerts["at"]))]
+    times, counts = alerts["at"].to_numpy(), alerts.pop("alerts").to_numpy()
+    waits = {tuple(row[:2]): tuple(row[2:]) for row in (state.get[0] if state.exists else [])}
+
+    held_before = np.full(len(alerts), -1)
+    for key, rows in alerts.groupby(_FINDING, sort=False).indices.items():
+        wait = waits.get(key, (times[rows[0]], 0))
+        notifying, held, waits[key] = _follow(times[rows], counts[rows], wait, cooldown)
+        held_before[rows[notifying]] = held
+    state.update(([(*key, *wait) for key, wait in waits.items()],))
+    yield alerts.assign(held_before=held_before)[held_before >= 0]
 
 
 def start_notifications(
-    alerts: DataFrame, folder: str, trigger_s: int | None = TRIGGER_S, cooldown_s: int = COOLDOWN_S
+    alerts: DataFrame,
+    folder: str,
+    trigger_s: int | None = TRIGGER_S,
+    cooldown_s: int = COOLDOWN_S,
+    lanes: int = LANES,
 ) -> StreamJob:
     """Write the alerts that notify, each with the number held back before it. Batches come in time order."""
     if cooldown_s <= 0:
@@ -71,7 +93,8 @@ def start_notifications(
     )
     notifications = (
         timed.mapInPandas(_collapse, timed.schema)
-        .groupBy(*_FINDING)
+        .withColumn("lane", F.pmod(F.xxhash64(*_FINDING), F.lit(lanes)))
+        .groupBy("lane")
         .applyInPandasWithState(
             partial(_notify, cooldown_s * SECOND), _NOTIFICATION, _STATE, "append", GroupStateTimeout.NoTimeout
         )
