@@ -15,6 +15,9 @@ from pulseweave.sources.archive import Archive
 
 CHARTED_SYMBOLS = 12
 
+# The seconds at which the usual strip of signal starts and ends.
+STRIP_S = (0, 10)
+
 # A long recording's empty windows are laid out by several tasks, this many by each.
 _WINDOWS_PER_BLOCK = 4096
 
@@ -123,7 +126,7 @@ def count_symbols(archive: Archive) -> DataFrame:
     )
 
 
-def strips(archive: Archive, start_s: int = 0, end_s: int = 10) -> DataFrame:
+def strips(archive: Archive, start_s: int, end_s: int) -> DataFrame:
     """The first lead of every recording from ``start_s`` to before ``end_s``, with all its annotations."""
     fs, index = F.col("fs").cast("long"), F.col("sample_index")
     start, end = fs * start_s, fs * end_s
@@ -148,11 +151,13 @@ def strips(archive: Archive, start_s: int = 0, end_s: int = 10) -> DataFrame:
     )
 
 
-def explore(archive: Archive, record_names: Sequence[str] | None = None) -> Exploration:
+def explore(
+    archive: Archive, record_names: Sequence[str] | None = None, strip_s: Sequence[int] = STRIP_S
+) -> Exploration:
     """Explore the named recordings, by default all. Unknown names are logged and skipped."""
     if record_names is not None:
         archive = archive.only(record_names)
-    return Exploration(overview(archive), count_symbols(archive), heart_rates(archive), strips(archive))
+    return Exploration(overview(archive), count_symbols(archive), heart_rates(archive), strips(archive, *strip_s))
 
 
 def explore_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,4 +177,4 @@ def annotation_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_strip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening ten seconds of each recording's first lead with its annotations, ready for plotting."""
-    return strips(Archive.load(spark, data_dir))
+    return strips(Archive.load(spark, data_dir), *STRIP_S)

@@ -13,6 +13,16 @@ log = logging.getLogger(__name__)
 EXTENSIONS = ("dat", "hea", "atr")
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A download folder in the form of the table ``raw_files``. No file is opened; empty ones are not listed."""
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return listing.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
 def check_files(recordings: DataFrame, files: DataFrame) -> DataFrame:
     """Per recording, whether it is ``complete``, which files are ``missing`` and the others' sizes in KB."""
     name, pattern = F.col("file_name"), rf"(?s)\A(.*)\.(?:{'|'.join(EXTENSIONS)})\z"

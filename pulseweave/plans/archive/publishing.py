@@ -1,6 +1,8 @@
 """Publishes stored recordings to the topic, one message per sample, as if a device were sending them."""
 
+import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,19 @@ _REQUESTS_PER_LANE = 4
 _NAMES_IN_LOG = 20
 
 
+def requests_for(
+    spark: SparkSession, record_names: Sequence[str], start: dt.datetime, max_samples: int | None = None
+) -> DataFrame:
+    """A request for each of the named recordings. Sample 0 of each is given the time ``start``."""
+    named = spark.range(1).select(F.posexplode(F.lit(list(record_names))).alias("place", "record_name"))
+    return named.select(
+        (F.col("place") + 1).cast("long").alias("request_id"),
+        "record_name",
+        F.lit(max_samples).cast("long").alias("max_samples"),
+        F.lit(start).alias("requested_at"),
+    )
+
+
 def _matched(requests: DataFrame, archive: Archive, how: str) -> DataFrame:
     """Requests with the header of the recording of exactly their name, and the ``cap`` on the sample index."""
     headers = archive.recordings.select("record_name", "record_id", "patient_id", "fs", "sig_len")

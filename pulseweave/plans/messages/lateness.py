@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseweave.functions.clock import DAY, SECOND
+from pulseweave.functions.clock import DAY, SECOND, utc_date
 from pulseweave.operators.arrival import arrival_clocks
 from pulseweave.operators.windows import LATENESS_S, STANDARD_WINDOW, WindowShape
 from pulseweave.sources.topic import load_samples
@@ -13,6 +13,9 @@ from pulseweave.sources.workspace import stage
 
 CANDIDATE_DELAYS_S = (0, 5, 15, 30, 60, 300, 3600)
 
+# How far a device's clock may run ahead of the broker's before it needs setting.
+CLOCK_TOLERANCE_S = 1
+
 
 def count_late_samples(samples: DataFrame, lateness_s: int = LATENESS_S) -> DataFrame:
     """Per patient, the samples that were late by the clock that all share, and by the patient's own."""
@@ -69,6 +72,26 @@ def sweep_delays(
     return delays.join(losses, "delay_s", "left").fillna(0)
 
 
+def judge_clocks(samples: DataFrame, lateness_s: int = LATENESS_S) -> DataFrame:
+    """Per device and date of arrival, the delays from event time to arrival and what they say about its clock.
+
+    No packet arrives before it was sent, so the smallest delay bounds the clock's error. A device that is ``ahead``
+    pushes the shared watermark and costs others their samples. One that is ``behind`` got none through in time.
+    """
+    delay, smallest = (F.unix_micros("arrived_at") - F.unix_micros("event_time")) / SECOND, F.col("min_delay_s")
+    clock = F.when(smallest < -CLOCK_TOLERANCE_S, "ahead").when(smallest > lateness_s, "behind").otherwise("in_step")
+    return (
+        samples.groupBy("device_id", utc_date("arrived_at").alias("arrival_date"))
+        .agg(
+            F.count("*").alias("sample_count"),
+            F.count_if(delay > lateness_s).alias("delayed_samples"),
+            F.min(delay).alias("min_delay_s"),
+            F.max(delay).alias("max_delay_s"),
+        )
+        .withColumn("clock", clock)
+    )
+
+
 def late_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whose samples arrive behind the shared lateness limit, and how many would by their own clock."""
     return count_late_samples(load_samples(spark, data_dir, ("patient_id",)))
@@ -77,3 +100,8 @@ def late_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Help choose the lateness limit: how many samples each candidate would cost."""
     return sweep_delays(load_samples(spark, data_dir, ("patient_id",)))
+
+
+def device_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the devices whose clocks run ahead or behind, since one fast clock makes everybody else late."""
+    return judge_clocks(load_samples(spark, data_dir, ("device_id",)))

@@ -11,7 +11,7 @@ from pulseweave.functions.constraints import MAX_LENGTHS, REQUIRED
 from pulseweave.operators.latest import WINDOW_KEY
 from pulseweave.operators.numbering import number_rows
 from pulseweave.operators.sizing import cached
-from pulseweave.sinks.database import Database, column_definitions
+from pulseweave.sinks.database import Database, column_definitions, table_name
 from pulseweave.sinks.folders import DatedTable, without_stored
 
 # An alert on its way to a store also tells when its window was written and whether it had to be replayed.
@@ -92,7 +92,7 @@ class DatabaseAlertStore:
     key = WINDOW_KEY
 
     def __init__(self, database: Database, table: str = "alert_log") -> None:
-        self._database, self._table = database, table
+        self._database, self._table = database, table_name(table)
 
     def create(self) -> None:
         if self._database.has_table(self._table):

@@ -1,5 +1,6 @@
 """Tables in a relational database, reached through JDBC. The statements are standard SQL."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -19,6 +20,13 @@ _SQL_TYPES = {
 }
 
 
+def table_name(name: str) -> str:
+    """The name, once it is certain that it can stand in a statement as it is."""
+    if not re.fullmatch(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", name, re.ASCII):
+        raise ValueError(f"not a plain table name: {name!r}")
+    return name
+
+
 def column_definitions(schema: StructType, widths: Mapping[str, int], required: Sequence[str]) -> list[str]:
     """The schema's columns as in CREATE TABLE. Every text column needs a width."""
     return [

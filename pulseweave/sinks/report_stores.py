@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulseweave import schemas
 from pulseweave.functions.constraints import MAX_LENGTHS
-from pulseweave.sinks.database import Database, column_definitions
+from pulseweave.sinks.database import Database, column_definitions, table_name
 from pulseweave.sinks.folders import VersionedTable
 
 
@@ -54,7 +54,7 @@ class DatabaseReportStore:
     """Reports in a database table, upserted by a MERGE from a staging table that Spark fills."""
 
     def __init__(self, database: Database, table: str = "daily_reports") -> None:
-        self._database, self._table = database, table
+        self._database, self._table = database, table_name(table)
         self._columns = column_definitions(
             schemas.REPORT, {"top_patient": MAX_LENGTHS["patient_id"]}, required=["report_date"]
         )

@@ -14,6 +14,9 @@ from pulseweave.operators.sizing import leaves_cores_idle, over_all_cores
 from pulseweave.sources.filesystem import Folder
 from pulseweave.sources.tables import read_files, stream_files, table_path
 
+# Enough for a dozen devices at the usual trigger. A larger service needs a larger cap, or none.
+MESSAGES_PER_BATCH = 50_000
+
 # The lower 33 bits of a monotonically increasing id count the rows of a task.
 _IDS_PER_TASK = 2**33
 
@@ -40,7 +43,7 @@ class KafkaTopic:
 
     servers: str
     name: str
-    max_messages_per_batch: int | None = 50_000
+    max_messages_per_batch: int | None = MESSAGES_PER_BATCH
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self, spark: SparkSession) -> dict[str, str]:

@@ -68,6 +68,12 @@ def start_delivery_watch(
     return start_files(undelivered, folder, trigger_s)
 
 
+def clock_ticks(spark: SparkSession, lag_s: int = DEADLINE_S) -> DataFrame:
+    """For tables that are still growing: a tick each second, for tables that show a row within ``lag_s`` seconds."""
+    seconds = spark.readStream.format("rate").option("numPartitions", 1).load()
+    return seconds.select(shifted("timestamp", -lag_s * SECOND).alias("at"))
+
+
 def closing_tick(lake: DataFrame, path: str, wait_s: int = 2 * DEADLINE_S + LATENESS_S) -> DataFrame:
     """For tables that have stopped growing: a stream of one tick, late enough for every deadline to pass."""
     lake.agg(shifted(F.max("processing_ts"), wait_s * SECOND).alias("at")).dropna().write.parquet(path)

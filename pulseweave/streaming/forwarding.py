@@ -47,10 +47,15 @@ class StoreWithDowntime:
 def start_forwarding(
     windows: DataFrame, delivery: AlertDelivery, folder: str, trigger_s: int | None = TRIGGER_S
 ) -> StreamJob:
-    """Send an alert for each alerting window of a known patient. What the store refuses is parked."""
+    """Send an alert for each alerting window of a known patient. What the store refuses is parked.
+
+    A store that does not tell a window's versions apart gets only the last of those in a batch.
+    """
+    key = delivery.store.key
 
     def send(batch: Batch) -> None:
-        with cached(batch.rows) as alerts:
+        one_per_key = batch.rows if "processing_ts" in key else latest_per_key(batch.rows, key, "processing_ts")
+        with cached(one_per_key) as alerts:
             delivery.send(alerts)
 
     delivery.prepare()

@@ -32,12 +32,10 @@ from pulseweave.sinks.delivery import AlertDelivery, Receipt
 from pulseweave.sinks.folders import DatedTable
 from pulseweave.sources.topic import Topic
 from pulseweave.streaming.progress import BatchWatcher, ProgressTable, batch_figures
-from pulseweave.streaming.runner import TRIGGER_S, Batch, StreamJob, start_batches
+from pulseweave.streaming.runner import POLL_S, TRIGGER_S, Batch, StreamJob, start_batches
 
 log = logging.getLogger(__name__)
 
-_POLL_S = 1
-
 
 @dataclass(frozen=True)
 class MonitorSettings:
@@ -113,7 +111,7 @@ class Monitor:
         """Run until the stream has caught up or ``stop`` is called, reporting each batch."""
         query = self.start().query
         try:
-            while not query.awaitTermination(_POLL_S):
+            while not query.awaitTermination(POLL_S):
                 finished_one = self.report()
                 if self._stop_requested.is_set() and (finished_one or not query.status["isTriggerActive"]):
                     break

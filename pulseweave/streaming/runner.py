@@ -1,5 +1,6 @@
 """Starts streams with a checkpoint, a trigger and state settings that suit many patients."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,9 @@ from pulseweave.sources.replay import Replay
 TRIGGER_S = 10
 NO_PAUSE = 0
 
+# How often a waiting caller looks whether it has been asked to stop.
+POLL_S = 1
+
 _STATE_SETTINGS = {
     # State lives off the heap, and a batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,10 +46,12 @@ class StreamJob:
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
-    def wait(self) -> "StreamJob":
-        """Wait for the stream to end. If the wait is interrupted, the stream is stopped."""
+    def wait(self, stop: threading.Event | None = None) -> "StreamJob":
+        """Wait for the stream to end. It is stopped if the wait is interrupted or ``stop`` is set."""
         try:
-            self.query.awaitTermination()
+            while not self.query.awaitTermination(POLL_S):
+                if stop and stop.is_set():
+                    break
         finally:
             self.query.stop()
         return self
