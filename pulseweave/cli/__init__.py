@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from pulseweave.catalog import find_queries, purpose
 from pulseweave.cli import batches, streams
 from pulseweave.cli.options import name_and_value
 from pulseweave.session import build_session
@@ -26,6 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(action=action)
         for flag, settings in options:
             subcommand.add_argument(flag, **settings)
+    subcommands.add_parser("list", help="List the queries with their purposes.")
     return parser
 
 
@@ -37,6 +39,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command in a session of its own and return its exit status."""
     arguments = build_parser().parse_args(argv)
+    if arguments.command == "list":
+        print(*(f"{name}: {purpose(query)}" for name, query in sorted(find_queries().items())), sep="\n")
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pulseweave").setLevel(logging.INFO)
     with build_session(f"pulseweave-{arguments.command}", arguments.master, dict(arguments.conf)) as spark:

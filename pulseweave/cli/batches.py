@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseweave import schemas
-from pulseweave.catalog import find_queries, purpose
+from pulseweave.catalog import find_queries
 from pulseweave.cli import options
 from pulseweave.cli.options import ALERT_TABLE, ALERTS, DATA, LAKE, LIMITS, REPORT_TABLE, TOPIC, Command, option
 from pulseweave.plans.alerts.integrity import repair_copy
@@ -156,12 +156,6 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
     _hand_over(find_queries()[arguments.name](spark, arguments.data), arguments.output)
 
 
-def _list(spark: SparkSession, arguments: Namespace) -> None:
-    """List the queries with their purposes."""
-    for name, query in sorted(find_queries().items()):
-        print(f"{name}: {purpose(query)}")
-
-
 _DATE = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _RESULT = option("--output", "a new folder for the result; without it, the first rows are shown")
 _TARGET = option("--output", "the folder to write to", required=True)
@@ -183,7 +177,7 @@ _REFRESH = (
 )
 _EXPLORED = (
     option("--records", "the recordings' names, if not all", nargs="+"),
-    option("--strip", "the seconds that the strip covers", type=int, nargs=2, metavar=("START", "END"), default=STRIP_S),
+    option("--strip", "the seconds that a strip covers", type=int, nargs=2, metavar=("START", "END"), default=STRIP_S),
 )
 _DOWNLOADS = option("--downloads", "the download folder, if not the listing in the table raw_files")
 _MODEL = (
@@ -192,7 +186,7 @@ _MODEL = (
     option("--held-out-from", "the first date that is not trained on", default=HELD_OUT_FROM, **_DATE),
     _RESULT,
 )
-_QUERY = option("name", "a name from the command list", choices=find_queries(), metavar="NAME")
+_QUERY = option("name", "one of the names that the command list prints", choices=find_queries(), metavar="NAME")
 
 COMMANDS = {
     "reprocess": Command(_reprocess, [TOPIC, _TARGET, *options.WINDOWING, LIMITS]),
@@ -208,5 +202,4 @@ COMMANDS = {
     "classify-beats": Command(_classify_beats, [DATA, *_MODEL]),
     "early-warning": Command(_early_warning, [LAKE, *_MODEL]),
     "query": Command(_query, [_QUERY, DATA, _RESULT]),
-    "list": Command(_list, []),
 }

@@ -25,7 +25,11 @@ from pulseweave.streaming.rate_windows import start_deduplicated_windows, start_
 from pulseweave.streaming.runner import TRIGGER_S, StreamJob
 from pulseweave.streaming.sessions import SESSION_GAP_S, SILENCE_S, start_silence_alarms, start_wearing_sessions
 
-_RATE_JOBS = {"plain": start_rate_windows, "no-copies": start_deduplicated_windows, "own-clock": start_own_clock_windows}
+_RATE_JOBS = {
+    "plain": start_rate_windows,
+    "no-copies": start_deduplicated_windows,
+    "own-clock": start_own_clock_windows,
+}
 
 
 def _trigger(arguments: Namespace) -> int | None:
@@ -132,16 +136,13 @@ def _watch_delivery(spark: SparkSession, arguments: Namespace) -> None:
     """Write the alerting windows whose alert does not reach the alert table in time."""
     windows = stream_folder(spark, arguments.lake, schemas.LAKE_WINDOW)
     alerts = stream_folder(spark, arguments.alerts, schemas.STORED_ALERT)
-    ticks, trigger_s = clock_ticks(spark), _trigger(arguments)
-    _keep_running(start_delivery_watch(windows, alerts, ticks, arguments.output, trigger_s, arguments.deadline))
+    ticks = clock_ticks(spark)
+    _keep_running(start_delivery_watch(windows, alerts, ticks, arguments.output, arguments.trigger, arguments.deadline))
 
 
 _OUTPUT = option("--output", "the job's own folder, with its checkpoint and results", required=True)
-_PACED = (
-    _OUTPUT,
-    option("--trigger", "the seconds from one batch to the next", type=int, default=TRIGGER_S),
-    option("--once", "work off what has arrived, then end", action="store_true"),
-)
+_TRIGGER = option("--trigger", "the seconds from one batch to the next", type=int, default=TRIGGER_S)
+_PACED = (_OUTPUT, _TRIGGER, option("--once", "work off what has arrived, then end", action="store_true"))
 _FROM_TOPIC = (TOPIC, option("--max-per-batch", "the most messages, or files, in a batch; 0 for no cap", type=int))
 _LATENESS = option("--lateness", "the seconds to wait for late samples", type=int, default=LATENESS_S)
 _ALERT_FILES = option("--alerts", "the path of the alert table", required=True)
@@ -174,5 +175,5 @@ COMMANDS = {
     "forward-alerts": Command(_forward_alerts, [LAKE, ALERTS, ALERT_TABLE, *_PACED]),
     "daily-counts": Command(_daily_counts, [_ALERT_FILES, *_PACED]),
     "notify": Command(_notify, [_ALERT_FILES, *_PACED, _COOLDOWN]),
-    "watch-delivery": Command(_watch_delivery, [LAKE, _ALERT_FILES, *_PACED, _DEADLINE]),
+    "watch-delivery": Command(_watch_delivery, [LAKE, _ALERT_FILES, _OUTPUT, _TRIGGER, _DEADLINE]),
 }

@@ -21,8 +21,8 @@ def _over_ranges(extreme: np.ufunc, values: np.ndarray, starts: np.ndarray, stop
 
 
 def _highest_nearby(values: np.ndarray, ticks: np.ndarray, reach: float) -> np.ndarray:
-    reach = int(reach)
-    return _over_ranges(np.maximum, values, ticks.searchsorted(ticks - reach), ticks.searchsorted(ticks + reach, "right"))
+    starts, stops = ticks.searchsorted(ticks - int(reach)), ticks.searchsorted(ticks + int(reach), "right")
+    return _over_ranges(np.maximum, values, starts, stops)
 
 
 def find_peaks(ticks: np.ndarray, values: np.ndarray, ticks_per_second: int) -> np.ndarray:

@@ -1,5 +1,6 @@
 WITH checks AS (
-    SELECT unnest(['required', 'length', 'type', 'severity', 'window', 'confidence', 'counts', 'repeated']) AS check_name),
+    SELECT unnest(['required', 'length', 'type', 'severity', 'window', 'confidence', 'counts', 'repeated'])
+        AS check_name),
 judged AS (
     SELECT alert_id,
         patient_id IS NULL OR window_start IS NULL OR window_end IS NULL OR arrhythmia_type IS NULL

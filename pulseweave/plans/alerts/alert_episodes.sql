@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT *, window_start - lag(window_start) OVER (PARTITION BY patient_id, arrhythmia_type ORDER BY window_start) AS gap
+    SELECT *,
+        window_start - lag(window_start) OVER (PARTITION BY patient_id, arrhythmia_type ORDER BY window_start) AS gap
     FROM (${distinct_alerts})),
 numbered AS (
     SELECT *, count(*) FILTER (gap > INTERVAL 30 SECOND)

@@ -92,7 +92,8 @@ def repair(table: VersionedTable, lake: DataFrame) -> None:
     merged = stage(
         _side(_due_alerts(lake), "due")
         .join(_side(distinct_alerts(alerts), "stored"), list(WINDOW_KEY), "full")
-        .select("stored.alert_id", *WINDOW_KEY, *figures, "stored.created_at", action.otherwise("kept").alias("action")),
+        .withColumn("action", action.otherwise("kept"))
+        .select("stored.alert_id", *WINDOW_KEY, *figures, "stored.created_at", "action"),
         "merged-alerts",
     )
     is_new = F.col("alert_id").isNull()

@@ -1,7 +1,8 @@
 WITH normal AS (
     SELECT record_id, beat_no, fs, gap, floor(sample_index / (300 * fs))::BIGINT AS segment
     FROM (${known_beats})
-    WHERE symbol IN ('N', 'L', 'R') AND previous_symbol IN ('N', 'L', 'R') AND gap * 1000 BETWEEN 300 * fs AND 2000 * fs),
+    WHERE symbol IN ('N', 'L', 'R') AND previous_symbol IN ('N', 'L', 'R')
+        AND gap * 1000 BETWEEN 300 * fs AND 2000 * fs),
 stepped AS (
     SELECT later.*, abs(later.gap - earlier.gap) AS step
     FROM normal later LEFT JOIN normal earlier

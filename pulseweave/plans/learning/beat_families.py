@@ -79,7 +79,9 @@ def group_shapes(shapes: DataFrame, families: int = FAMILIES) -> DataFrame:
     shapes = stage(shapes, "beat-shapes")
     if shapes.isEmpty():
         return shapes.withColumn("cluster", F.lit(0)).drop("shape")
-    start = KMeans(k=families, maxIter=25, seed=1).fit(shapes.select(array_to_vector("shape").alias("features")))
+    # The other solver fails where there are fewer distinct shapes than families.
+    k_means = KMeans(k=families, maxIter=25, seed=1, solver="row")
+    start = k_means.fit(shapes.select(array_to_vector("shape").alias("features")))
     centres = settle(shapes, [centre.tolist() for centre in start.clusterCenters()], families)
     return shapes.withColumn("cluster", _nearest(centres)["cluster"]).drop("shape")
 

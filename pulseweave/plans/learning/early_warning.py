@@ -54,9 +54,8 @@ def onset_examples(lake: DataFrame, held_out_from: dt.date = HELD_OUT_FROM) -> D
             }
         )
         .where(F.col("is_own") & ~F.col("requires_alert"))
-        .select(
-            *_NOT_FEATURES, *[F.coalesce(finite_or_null(F.col(name)), F.lit(_UNMEASURED)).alias(name) for name in features]
-        )
+        .select(*_NOT_FEATURES, *[finite_or_null(F.col(name)).alias(name) for name in features])
+        .fillna(_UNMEASURED)
     )
 
 

@@ -26,6 +26,8 @@ def fit_forest(
     """A random forest that adds the ``predicted`` label as text; None without examples.
 
     The examples are laid out by their key first, so the same ones give the same forest however they were stored.
+    The trees differ in the features that they may ask about, but each sees every example: a tree that misses the
+    outermost example of a class would draw its border inside that class.
     """
     laid_out = examples.repartition(shuffle_width(examples), *key).sortWithinPartitions(*key)
     with cached(laid_out.select(*features, F.col(label).cast("string").alias("label"))) as training:
@@ -35,7 +37,12 @@ def fit_forest(
             return None
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         forest = RandomForestClassifier(
-            labelCol="class", maxDepth=depth, minInstancesPerNode=leaf_size, featureSubsetStrategy="0.5", seed=1
+            labelCol="class",
+            maxDepth=depth,
+            minInstancesPerNode=leaf_size,
+            featureSubsetStrategy="0.5",
+            bootstrap=False,
+            seed=1,
         ).fit(assembler.transform(indexer.transform(training)))
     namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return PipelineModel([assembler, forest, namer])

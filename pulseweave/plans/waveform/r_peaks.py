@@ -57,7 +57,7 @@ def peak_accuracy(peaks: DataFrame, archive: Archive) -> PeakAccuracy:
     index = F.col("sample_index")
     beat_symbols = archive.symbols.where("is_beat").select("symbol")
     marked = lookup_join(archive.annotations, beat_symbols, "symbol", "sample_index").select("record_id", index)
-    annotated = locate_marks(first_lead(archive), marked).withColumn("block", floor_div(index, _MATCH_SPAN))
+    annotated = locate_marks(first_lead(archive), marked.distinct()).withColumn("block", floor_div(index, _MATCH_SPAN))
 
     tolerance = floor_div(F.col("fs").cast("long") * MATCH_TOLERANCE_MS, 1000)
     nearby = with_halo(with_header(peaks, archive, "fs"), index, _MATCH_SPAN, tolerance, tolerance)

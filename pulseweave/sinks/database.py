@@ -77,7 +77,8 @@ class Database:
                     connection.createStatement().executeUpdate(statement)
                 connection.commit()
             finally:
-                connection.rollback()
+                if not connection.isClosed():
+                    connection.rollback()
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """A table, fetched over several connections in ranges of the numeric column ``split_by``."""

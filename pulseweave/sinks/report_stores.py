@@ -51,7 +51,7 @@ class FolderReportStore:
 
 
 class DatabaseReportStore:
-    """Reports in a database table, upserted by a MERGE from a staging table that Spark fills."""
+    """Reports in a database table, upserted in one transaction from a staging table that Spark fills."""
 
     def __init__(self, database: Database, table: str = "daily_reports") -> None:
         self._database, self._table = database, table_name(table)
@@ -70,14 +70,17 @@ class DatabaseReportStore:
         ]
         self._database.execute(self._table, f"CREATE TABLE {self._table} ({', '.join(definitions)})")
 
-    def _merge_statement(self, staging: str) -> str:
+    def _upsert_statements(self, staging: str) -> tuple[str, str]:
+        """An update and an insert, since MERGE is missing or unreliable in many databases."""
+        table, date = self._table, '"report_date"'
         names = [f'"{name}"' for name in schemas.REPORT.names]
-        updates = ", ".join(f"{name} = fresh.{name}" for name in names if name != '"report_date"')
+        same_date, listed = f"{staging}.{date} = {table}.{date}", ", ".join(names)
+        figures = [f"{name} = (SELECT {name} FROM {staging} WHERE {same_date})" for name in names if name != date]
         return (
-            f'MERGE INTO {self._table} kept USING {staging} fresh ON kept."report_date" = fresh."report_date" '
-            f'WHEN MATCHED THEN UPDATE SET {updates}, "generated_at" = CURRENT_TIMESTAMP '
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) "
-            f"VALUES ({', '.join(f'fresh.{name}' for name in names)})"
+            f'UPDATE {table} SET {", ".join(figures)}, "generated_at" = CURRENT_TIMESTAMP '
+            f"WHERE {date} IN (SELECT {date} FROM {staging})",
+            f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {staging} "
+            f"WHERE {date} NOT IN (SELECT {date} FROM {table})",
         )
 
     def read(self) -> DataFrame:
@@ -90,6 +93,6 @@ class DatabaseReportStore:
         self._database.execute(staging, f"CREATE TABLE {staging} ({', '.join(self._columns)})")
         try:
             self._database.append(reports.select(*schemas.REPORT.names), staging)
-            self._database.execute(self._table, self._merge_statement(staging))
+            self._database.execute(self._table, *self._upsert_statements(staging))
         finally:
             self._database.execute(staging, f"DROP TABLE {staging}")

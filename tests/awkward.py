@@ -19,9 +19,11 @@ FINDINGS = ["Normal", "Bradycardia", "Bradycardia", "Tachycardia", "Possible_AFi
 SEVERITIES = ["Low", "Medium", "High", "Critical", "Critical", "CRITICAL", "High "]
 RATES = [0.0, 39.9, 40.0, 59.9, 60.0, 72.25, 72.75, 100.0, 100.1, 150.0, 150.1, NAN, INF, -INF]
 SYMBOL_LISTS = ["", "", "", "", "V", "e", "A,V", "e, V", "v", "VT", ",j"]
+FILE_NAMES = ["r0.dat", "r0.hea", "r0.atr", "r1.DAT", "r1.hea", "r2.atr.tmp", "r2.dat\n", " r3.hea", "r4.atr", ".dat"]
 
-# Deliberately corrupted payloads.
-BROKEN = [None, b"", b"  ", b"ok", b"[1]", b"{}", b"null", b'{"a": 1', b"\xff{}", b'{"timestamp": "2026-02-30T00:00:00"}']
+# Deliberately corrupted payloads, made up for the tests.
+NO_SUCH_DAY = b'{"timestamp": "2026-02-30T00:00:00"}'
+BROKEN = [None, b"", b"  ", b"ok", b"[1]", b"{}", b"null", b'{"a": 1', b"\xff{}", NO_SUCH_DAY]
 
 
 def _messages(rng: random.Random) -> list[dict]:
@@ -84,8 +86,13 @@ def _archive(rng: random.Random) -> dict[str, list[dict]]:
             for _ in range(14):
                 pace = rng.choice([0.3, 0.6, 0.6, 1])
                 for symbol in rng.choice(["N" * 25, "NLR" * 4, "VEFV", "NVNVNVNNVNNV", "V~VV", "AaJ/|", [None]]):
-                    index += rng.choices([round(pace * fs) + rng.randint(0, fs // 10), 0, 2 * fs, 2 * fs + 1], [40, 1, 1, 1])[0]
+                    usual = round(pace * fs) + rng.randint(0, fs // 10)
+                    index += rng.choices([usual, 0, 2 * fs, 2 * fs + 1], [40, 1, 1, 1])[0]
                     placed.append((index, symbol))
+        # A single premature beat on a block's last sample, with a rhythm that slows down after its pause.
+        premature = 5 * BEAT_SPAN - 1
+        seconds_from_it = [-2.5, -1.5, -0.5, *(1.5 + 0.9 * beat + 0.01 * beat**2 for beat in range(16))]
+        placed += [(premature, "V"), *((premature + round(second * fs), "N") for second in seconds_from_it)]
         listed = marks(record_id, placed)
         annotations += listed + rng.sample(listed, 20)
 
@@ -96,7 +103,7 @@ def _archive(rng: random.Random) -> dict[str, list[dict]]:
     ]
     files = [
         {"file_name": name, "size_bytes": rng.choice([0, 256, 768, 1280, 99_999]), "modified_at": at(0)}
-        for name in ["r0.dat", "r0.hea", "r0.atr", "r1.DAT", "r1.hea", "r2.atr.tmp", "r2.dat\n", " r3.hea", "r4.atr", ".dat"]
+        for name in FILE_NAMES
     ]
     return {
         "recordings": recordings,

@@ -5,15 +5,17 @@ import json
 import uuid
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pulseweave import schemas
 from pulseweave.sources.archive import Archive
-from pulseweave.sources.tables import table_path
+from pulseweave.sources.tables import stream_files, table_path
 
 START = dt.datetime(2026, 3, 1)
+UTC_START = START.replace(tzinfo=dt.UTC)
 
 SYMBOLS = [
     {
@@ -42,9 +44,23 @@ def frame(spark, schema, rows: list[dict]):
 
 
 def add_file(folder: Path, schema, rows: list[dict]) -> None:
-    """Drop a further Parquet file into a folder that a stream watches."""
+    """Drop a further Parquet file into a folder that a stream watches. It stays hidden until it is complete."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    name = f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(schema, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
+
+
+class Inbox:
+    """A folder that a test fills file by file, and the stream of its rows."""
+
+    def __init__(self, spark, folder: Path, schema) -> None:
+        folder.mkdir(parents=True)
+        self.folder, self.schema = folder, schema
+        self.stream = stream_files(spark, str(folder), schema)
+
+    def add(self, rows: list[dict]) -> None:
+        add_file(self.folder, self.schema, rows)
 
 
 def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:
@@ -67,6 +83,11 @@ def messages(values: list[bytes | None], arrived: float = 0, key: str | None = "
     return [packet | {"log_offset": offset, "msg_value": value} for offset, value in enumerate(values, first_offset)]
 
 
+def heartbeats(first_s: int, last_s: int, patient_id: str | None = "a", every_s: int = 1) -> list[bytes]:
+    """The payloads of a device that sends only its normal beats."""
+    return [payload(second, patient_id, annotation="N") for second in range(first_s, last_s + 1, every_s)]
+
+
 def window(seconds: float, patient_id: str | None = "a", **columns) -> dict:
     """A full, normal lake window, unless the columns say otherwise."""
     return {
@@ -114,6 +135,16 @@ def chunks(record_id: int, values, start: int = 0, size: int = 720) -> list[dict
     ]
 
 
+def waveform(beats: list[tuple[float, str]], fs: int, seconds: int, seed: int = 0) -> np.ndarray:
+    """A lead with noise, drift and beats at the given seconds. A V is wide and swings back; any other is narrow."""
+    times = np.arange(seconds * fs) / fs
+    values = np.random.default_rng(seed).normal(0, 0.01, len(times)) + 0.2 * np.sin(times)
+    for second, symbol in beats:
+        waves = [(0, 0.04, 1.5), (0.11, 0.04, -0.6)] if symbol == "V" else [(0, 0.012, 1.2), (0.26, 0.06, 0.25)]
+        values += sum(height * np.exp(-(((times - second - lag) / width) ** 2) / 2) for lag, width, height in waves)
+    return values
+
+
 def marks(record_id: int, placed) -> list[dict]:
     """Annotations from pairs of sample index and symbol, in file order."""
     return [

@@ -1,6 +1,8 @@
 """Compares tables without regard to row order, and runs SQL over a folder of tables in DuckDB."""
 
 import math
+import time
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -49,6 +51,14 @@ def assert_same_table(actual, expected) -> None:
     assert_rows(actual, tuples(expected))
 
 
+def wait_until(condition: Callable[[], object], most_seconds: int = 120) -> None:
+    """Wait for something that a running stream should bring about."""
+    deadline = time.monotonic() + most_seconds
+    while not condition():
+        assert time.monotonic() < deadline, f"still waiting after {most_seconds} seconds"
+        time.sleep(0.2)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over those of the tables that the folder holds."""
     with duckdb.connect() as connection:

@@ -1,3 +1,4 @@
+import logging
 import os
 from pathlib import Path
 
@@ -7,13 +8,19 @@ from pulseweave.session import build_session
 from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
 
+# The jobs are many and tiny, so it pays more for the JVM to compile quickly than to compile well.
+QUICK_COMPILING = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"{QUICK_COMPILING} -Dderby.stream.error.file={os.devnull}",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with a half-hour offset, and a clock change within the data, exposes any use of local time.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -58,3 +65,19 @@ def no_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def two_partitions(spark):
+    """Keep streams with many small batches quick, since each partition commits its state in every batch."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+@pytest.fixture
+def job_log(caplog):
+    """What the jobs report while the test runs."""
+    caplog.set_level(logging.INFO, "pulseweave")
+    return caplog
