@@ -65,17 +65,18 @@ def turbulence(archive: Archive) -> DataFrame:
     onset = ((F.col("after_1") + F.col("after_2")) / (F.col("before_2") + F.col("before_1")) - 1) * 100
     weights = [place - (SLOPE_INTERVALS - 1) / 2 for place in range(SLOPE_INTERVALS)]
     rises = [
-        F.avg(sum(F.col(name) * weight for name, weight in zip(_AFTER[first:], weights)))
+        sum(F.col(name) * weight for name, weight in zip(_AFTER[first:], weights))
         for first in range(INTERVALS_AFTER - SLOPE_INTERVALS + 1)
     ]
-    slope = F.greatest(*rises) / sum(weight**2 for weight in weights) * 1000 / F.col("fs")
+    slope = F.greatest(*rises) / F.col("premature_beats") / sum(weight**2 for weight in weights) * 1000 / F.col("fs")
     abnormal = [F.col("onset_percent") >= NORMAL_ONSET_PERCENT, F.col("slope_ms") <= NORMAL_SLOPE_MS]
+    totals = [F.sum(name).alias(name) for name in _AFTER]
     return (
         isolated_beats(archive)
         .groupBy("record_id", "fs")
-        .agg(F.count("*").alias("premature_beats"), F.avg(onset).alias("onset_percent"), slope.alias("slope_ms"))
+        .agg(F.count("*").alias("premature_beats"), F.avg(onset).alias("onset_percent"), *totals)
+        .select("record_id", "premature_beats", "onset_percent", slope.alias("slope_ms"))
         .withColumn("risk_class", sum(sign.cast("int") for sign in abnormal))
-        .drop("fs")
     )
 
 

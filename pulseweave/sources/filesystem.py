@@ -20,6 +20,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._storage.exists(self._handle)
 
+    def is_mounted(self) -> bool:
+        """Whether the path is one of the operating system, and not of a distributed store."""
+        return self._storage.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         self._storage.mkdirs(self._handle)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pulseweave.sinks.folders import read_folder
+from pulseweave.sources.filesystem import Folder
 from pulseweave.sources.replay import Replay
 
 # Seconds between batches: the usual pace, and none at all. With None, a job ends once it has caught up.
@@ -29,6 +30,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# In a mounted folder, the usual manager may start several processes for each checkpoint file that it renames.
+_MOUNTED_FOLDER_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -73,9 +81,11 @@ class StreamJob:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession, folder: str) -> Iterator[None]:
     """Apply defaults that the session has not chosen itself, just long enough for a stream to copy them."""
     defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if Folder(spark, folder).is_mounted():
+        defaults |= _MOUNTED_FOLDER_SETTINGS
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
@@ -88,7 +98,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, trigger_s: int | None) -> StreamingQuery:
     trigger = {"availableNow": True} if trigger_s is None else {"processingTime": f"{trigger_s} seconds"}
-    with _stream_defaults(spark):
+    with _stream_defaults(spark, folder):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 

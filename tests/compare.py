@@ -1,8 +1,10 @@
-"""Compares tables without regard to row order, and runs SQL over a folder of tables in DuckDB."""
+"""Ways to look at results: as rows in any order, as plans, and beside what DuckDB makes of the same tables."""
 
+import io
 import math
 import time
 from collections.abc import Callable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,6 +53,13 @@ def assert_same_table(actual, expected) -> None:
     assert_rows(actual, tuples(expected))
 
 
+def plan_of(rows) -> str:
+    """The physical plan of a DataFrame, with the details of each step."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def wait_until(condition: Callable[[], object], most_seconds: int = 120) -> None:
     """Wait for something that a running stream should bring about."""
     deadline = time.monotonic() + most_seconds

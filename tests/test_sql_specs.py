@@ -1,18 +1,24 @@
 """Every query whose result SQL can state gives that result: on ordinary data, on awkward data and on none."""
 
+import re
+
 import pytest
 
 from pulseweave.catalog import find_queries
 from pulseweave.sql_specs import SQL_FILES, load_sql
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, plan_of, run_sql
 
 QUERIES = find_queries()
 SPECIFIED = [name for name in QUERIES if name in SQL_FILES]
 
+# Steps that pair all rows with all others, or call Python for each row.
+COSTLY_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
 
-def check(spark, name, data_dir):
-    expected = run_sql(load_sql(name), data_dir)
-    assert_same_table(QUERIES[name](spark, data_dir), expected)
+def check(spark, name, data_dir, unwanted_steps=COSTLY_STEPS):
+    result, expected = QUERIES[name](spark, data_dir), run_sql(load_sql(name), data_dir)
+    assert_same_table(result, expected)
+    assert not re.findall("|".join(unwanted_steps), plan_of(result))
     return expected.num_rows
 
 
@@ -23,7 +29,7 @@ def test_on_ordinary_data(spark, medium_data, name):
 
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_on_awkward_data_without_broadcasts(spark, no_broadcasts, awkward_data, name):
-    assert check(spark, name, awkward_data) > 0
+    assert check(spark, name, awkward_data, [*COSTLY_STEPS, "BroadcastExchange"]) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
