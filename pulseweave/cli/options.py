@@ -73,10 +73,9 @@ LIMITS = option(
     type=_limit,
     metavar="NAME=VALUE",
 )
-WINDOWING = (
-    option("--window", "the seconds that a window lasts", type=int, default=STANDARD_WINDOW.length_s),
-    option("--slide", "the seconds from one window to the next", type=int, default=STANDARD_WINDOW.slide_s),
-)
+WINDOW = option("--window", "the seconds that a window lasts", type=int, default=STANDARD_WINDOW.length_s)
+SLIDE = option("--slide", "the seconds from one window to the next", type=int, default=STANDARD_WINDOW.slide_s)
+WINDOWING = (WINDOW, SLIDE)
 
 
 def window_shape(arguments: Namespace) -> WindowShape:

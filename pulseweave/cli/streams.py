@@ -12,11 +12,11 @@ from pulseweave.operators.decoding import to_samples
 from pulseweave.operators.windows import LATENESS_S
 from pulseweave.sinks.alert_stores import AlertStore
 from pulseweave.sinks.delivery import AlertDelivery
-from pulseweave.sinks.folders import stream_folder
+from pulseweave.sinks.folders import read_folder, stream_folder
 from pulseweave.streaming.boards import start_daily_counts, start_ward_board
 from pulseweave.streaming.cooldown import COOLDOWN_S, start_notifications
-from pulseweave.streaming.delivery_watch import DEADLINE_S, clock_ticks, start_delivery_watch
-from pulseweave.streaming.forwarding import start_forwarding
+from pulseweave.streaming.delivery_watch import DEADLINE_S, clock_ticks, closing_tick, start_delivery_watch
+from pulseweave.streaming.forwarding import StoreWithDowntime, start_forwarding
 from pulseweave.streaming.ingest import start_ingest
 from pulseweave.streaming.monitor import Monitor, MonitorOutputs, MonitorSettings
 from pulseweave.streaming.monitor_runs import stream_then_report
@@ -116,8 +116,11 @@ def _ward_board(spark: SparkSession, arguments: Namespace) -> None:
 def _forward_alerts(spark: SparkSession, arguments: Namespace) -> None:
     """Feed a further alert table from the lake, parking what it refuses."""
     windows = stream_folder(spark, arguments.lake, schemas.LAKE_WINDOW)
-    delivery = AlertDelivery(spark, _alert_store(spark, arguments), arguments.output)
-    _keep_running(start_forwarding(windows, delivery, arguments.output, _trigger(arguments)))
+    store = _alert_store(spark, arguments)
+    if arguments.downtime is not None:
+        store = StoreWithDowntime(store, arguments.downtime)
+    delivery = AlertDelivery(spark, store, arguments.output)
+    _keep_running(start_forwarding(windows, delivery, arguments.output, _trigger(arguments), arguments.window))
 
 
 def _daily_counts(spark: SparkSession, arguments: Namespace) -> None:
@@ -133,16 +136,26 @@ def _notify(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _watch_delivery(spark: SparkSession, arguments: Namespace) -> None:
-    """Write the alerting windows whose alert does not reach the alert table in time."""
+    """Write the alerting windows whose alert does not reach the alert table in time.
+
+    With --once, both tables are taken to be complete, so every deadline passes. Such a run needs its own folder.
+    """
     windows = stream_folder(spark, arguments.lake, schemas.LAKE_WINDOW)
     alerts = stream_folder(spark, arguments.alerts, schemas.STORED_ALERT)
-    ticks = clock_ticks(spark)
-    _keep_running(start_delivery_watch(windows, alerts, ticks, arguments.output, arguments.trigger, arguments.deadline))
+    folder, deadline_s = arguments.output, arguments.deadline
+    if arguments.once:
+        ticks = closing_tick(read_folder(spark, arguments.lake, schemas.LAKE_WINDOW), f"{folder}/ticks", deadline_s)
+    else:
+        ticks = clock_ticks(spark)
+    _keep_running(start_delivery_watch(windows, alerts, ticks, folder, _trigger(arguments), deadline_s))
 
 
 _OUTPUT = option("--output", "the job's own folder, with its checkpoint and results", required=True)
-_TRIGGER = option("--trigger", "the seconds from one batch to the next", type=int, default=TRIGGER_S)
-_PACED = (_OUTPUT, _TRIGGER, option("--once", "work off what has arrived, then end", action="store_true"))
+_PACED = (
+    _OUTPUT,
+    option("--trigger", "the seconds from one batch to the next", type=int, default=TRIGGER_S),
+    option("--once", "work off what has arrived, then end", action="store_true"),
+)
 _FROM_TOPIC = (TOPIC, option("--max-per-batch", "the most messages, or files, in a batch; 0 for no cap", type=int))
 _LATENESS = option("--lateness", "the seconds to wait for late samples", type=int, default=LATENESS_S)
 _ALERT_FILES = option("--alerts", "the path of the alert table", required=True)
@@ -161,6 +174,7 @@ _COUNTING = option("--counting", "which samples count", choices=list(_RATE_JOBS)
 _GAP = option("--gap", "the longest break within a session, in seconds", type=int, default=SESSION_GAP_S)
 _SILENCE = option("--silence", "the seconds without a message that raise an alarm", type=int, default=SILENCE_S)
 _COOLDOWN = option("--cooldown", "the seconds for which repeats are held back", type=int, default=COOLDOWN_S)
+_DOWNTIME = option("--downtime", "a UTC hour in which the table is closed", type=int, choices=range(24), metavar="HOUR")
 _DEADLINE = option("--deadline", "the seconds within which an alert is due", type=int, default=DEADLINE_S)
 
 COMMANDS = {
@@ -172,8 +186,8 @@ COMMANDS = {
     "sessions": Command(_sessions, [*_FROM_TOPIC, *_PACED, _GAP, _LATENESS]),
     "silences": Command(_silences, [*_FROM_TOPIC, *_PACED, _SILENCE]),
     "ward-board": Command(_ward_board, [LAKE, *_PACED]),
-    "forward-alerts": Command(_forward_alerts, [LAKE, ALERTS, ALERT_TABLE, *_PACED]),
+    "forward-alerts": Command(_forward_alerts, [LAKE, ALERTS, ALERT_TABLE, *_PACED, options.WINDOW, _DOWNTIME]),
     "daily-counts": Command(_daily_counts, [_ALERT_FILES, *_PACED]),
     "notify": Command(_notify, [_ALERT_FILES, *_PACED, _COOLDOWN]),
-    "watch-delivery": Command(_watch_delivery, [LAKE, _ALERT_FILES, _OUTPUT, _TRIGGER, _DEADLINE]),
+    "watch-delivery": Command(_watch_delivery, [LAKE, _ALERT_FILES, *_PACED, _DEADLINE]),
 }

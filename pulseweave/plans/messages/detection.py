@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pulseweave import schemas
 from pulseweave.functions.rules import STANDARD_LIMITS, Limits
-from pulseweave.operators.decoding import to_samples
 from pulseweave.operators.latest import WINDOW_KEY
 from pulseweave.operators.sizing import lookup_join
 from pulseweave.operators.windows import (
@@ -23,24 +22,24 @@ from pulseweave.operators.windows import (
 from pulseweave.sinks.alert_stores import outgoing_alerts, with_ids
 from pulseweave.sinks.folders import VersionedTable, replace_by_date
 from pulseweave.sources.tables import load_table
-from pulseweave.sources.topic import archived_topic, load_samples
+from pulseweave.sources.topic import load_samples
 from pulseweave.sources.workspace import scratch_path
 
 
 def reprocess(
-    messages: DataFrame,
+    samples: DataFrame,
     lake_path: str,
     alerts_path: str,
     shape: WindowShape = STANDARD_WINDOW,
     limits: Limits = STANDARD_LIMITS,
 ) -> DataFrame:
-    """Classify all windows of a message log into a lake, and the alerting ones into an alert table.
+    """Classify all windows of some samples into a lake, and the alerting ones into an alert table.
 
     Each run replaces the rows of the one before. Returns the written lake.
     """
-    spark = messages.sparkSession
+    spark = samples.sparkSession
     lake = VersionedTable(spark, lake_path, schemas.LAKE_WINDOW)
-    windows = classify(window_figures(to_samples(messages, WINDOW_FIELDS), shape=shape), limits)
+    windows = classify(window_figures(samples, shape=shape), limits)
     replace_by_date(lake, windows.withColumn("processing_ts", F.current_timestamp()))
 
     written = lake.read().select(*schemas.LAKE_WINDOW.names)
@@ -98,7 +97,7 @@ def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocess the whole message log into a lake of classified windows and an alert table."""
     output = scratch_path(spark, "detection")
-    lake = reprocess(archived_topic(data_dir).read(spark), f"{output}/lake", f"{output}/alerts")
+    lake = reprocess(load_samples(spark, data_dir, WINDOW_FIELDS), f"{output}/lake", f"{output}/alerts")
     return lake.drop("processing_ts")
 
 

@@ -15,8 +15,9 @@ from pulseweave.functions.peaks import MARGIN_S, find_peaks
 from pulseweave.operators.beats import LONGEST_INTERVAL_S
 from pulseweave.operators.sequences import with_halo
 from pulseweave.operators.sizing import shuffle_width
-from pulseweave.operators.windows import classify, window_figures
+from pulseweave.plans.messages.detection import reprocess
 from pulseweave.sources.topic import load_samples
+from pulseweave.sources.workspace import scratch_path
 
 # A ventricular beat is wide and swings back: 50 ms before its peak the signal is already above this share of
 # the peak's height, and 100 ms after it below that one. Heights count from the level 100 ms before the peak.
@@ -72,5 +73,6 @@ def infer_annotations(samples: DataFrame, span: int = _SPAN) -> DataFrame:
 
 
 def detect_without_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classified windows from the raw signal alone, for devices that send no annotations or flags."""
-    return classify(window_figures(infer_annotations(load_samples(spark, data_dir, ("patient_id", "channel_0")))))
+    """Write classified windows and alerts from the raw signal alone, for devices that send no annotations."""
+    samples, output = load_samples(spark, data_dir, ("patient_id", "channel_0")), scratch_path(spark, "detection")
+    return reprocess(infer_annotations(samples), f"{output}/lake", f"{output}/alerts").drop("processing_ts")

@@ -26,7 +26,8 @@ _CHANGES_BETWEEN_FULL_VERSIONS = 16
 
 def without_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not among the stored ones; null equals null."""
-    taken = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in key])
+    # Keys compress so well that Spark, going by the size of the files, would broadcast millions of them.
+    taken = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in key]).hint("merge")
     return rows.join(taken, [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key], "left_anti")
 
 

@@ -112,7 +112,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         messages = stream_files(spark, self.path, schemas.MESSAGE, self.max_files_per_batch)
-        return self._ready_to_parse(messages, self._files(spark))
+        return messages if Folder(spark, self.path).is_empty() else self._ready_to_parse(messages, self._files(spark))
 
     def write(self, messages: DataFrame) -> None:
         """Append messages as a broker would: each writing task is a partition, whose offsets carry on."""

@@ -1,110 +1,170 @@
 """Notifies staff once per patient and finding, and holds back the repeats for a while.
 
-Whether an alert notifies depends on the last one that did, so each patient and finding is followed in order, in
-keyed state. Alerts for the same window collapse before the shuffle; what is left of even the busiest key is a
-row per window of the time that one batch covers. Keys are hashed into lanes, and one call serves a whole lane,
-because handing a group to Python costs far more than the few alerts of a typical key do.
+Whether an alert notifies depends on the last one that did, which would tie all of a key's alerts to one task.
+Instead, they are cut into blocks of time. Only a few of a block's alerts can be its first to notify, so each block
+works out, by itself, the wait that it would leave in each of those cases. Chaining these short summaries tells the
+wait with which every block really begins, and from that the blocks pick their notifications, again side by side.
+
+A wait is the time ``quiet_until`` which a key stays quiet, and the alerts that it has ``held`` since it notified.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pulseweave.functions.clock import SECOND
+from pulseweave import schemas
+from pulseweave.functions.clock import HOUR, SECOND
+from pulseweave.functions.numbers import floor_div
+from pulseweave.operators.sizing import cached, lookup_join
+from pulseweave.sinks.folders import DatedTable
 from pulseweave.sources.replay import Replay, equal_deliveries
 from pulseweave.sources.tables import load_table
 from pulseweave.sources.workspace import scratch_path
-from pulseweave.streaming.runner import NO_PAUSE, TRIGGER_S, StreamJob, start_files
+from pulseweave.streaming.carried_state import CarriedState
+from pulseweave.streaming.runner import NO_PAUSE, TRIGGER_S, Batch, StreamJob, start_batches
 
 COOLDOWN_S = 300
 
-# A checkpoint can be resumed only with the number of lanes that it began with.
-LANES = 1024
-
-# A replayed batch holds no more alerts than one task can sort, should they all belong to one key.
-_ALERTS_PER_DELIVERY = 5_000_000
+NOTIFICATION = schemas.struct_of(
+    alert_id=schemas.BIGINT,
+    patient_id=schemas.STRING,
+    arrhythmia_type=schemas.STRING,
+    window_start=schemas.TIMESTAMP,
+    severity=schemas.STRING,
+    held_before=schemas.BIGINT,
+)
 
 _FINDING = ["patient_id", "arrhythmia_type"]
-_NOTIFICATION = "alert_id long, patient_id string, arrhythmia_type string, at long, severity string, held_before long"
-_STATE = "waits array<struct<patient_id: string, arrhythmia_type: string, quiet_until: long, held: long>>"
-
-# Until when a key stays quiet, and how many alerts it has held back since it last notified.
-_Wait = tuple[int, int]
+_ALERT_COLUMNS = ["alert_id", *_FINDING, "window_start", "severity"]
+_SPAN = 6 * HOUR
+_LONG_AGO = -(2**62)
+
+# A key's wait before each of a batch's blocks and, where ``block`` is null, after them all.
+_WAITS = schemas.struct_of(
+    patient_id=schemas.STRING,
+    arrhythmia_type=schemas.STRING,
+    block=schemas.BIGINT,
+    wait=schemas.struct_of(quiet_until=schemas.BIGINT, held=schemas.BIGINT),
+)
+
+
+def _notifying(times: np.ndarray, quiet_until: int, cooldown: int) -> list[int]:
+    """The places of those among the ascending times that notify."""
+    places = []
+    while (place := times.searchsorted(quiet_until)) < len(times):
+        places.append(place)
+        quiet_until = times[place] + cooldown
+    return places
+
+
+def _outcomes(times: np.ndarray, counts: np.ndarray, start: int, carried_until: int, cooldown: int) -> list[dict]:
+    """For each time ``at`` which a block may first notify, the wait that it then leaves.
+
+    It begins with the wait that the last batch left, or with one that ends within a cooldown of its ``start``.
+    """
+    openings = {*range(times.searchsorted(start + cooldown) + 1), times.searchsorted(carried_until)} - {len(times)}
+    outcomes = []
+    for at in times[sorted(openings)]:
+        last = _notifying(times, at, cooldown)[-1]
+        outcomes.append({"at": at, "quiet_until": times[last] + cooldown, "held": counts[last:].sum() - 1})
+    return outcomes
+
+
+def _picks(times: np.ndarray, counts: np.ndarray, quiet_until: int, held: int, cooldown: int) -> list[dict]:
+    """The places at which a block notifies, given its wait, and how many alerts were held back before each."""
+    places = _notifying(times, quiet_until, cooldown)
+    numbers = held + (counts.cumsum() - counts)[places]
+    return [{"place": place, "held_before": step - 1} for place, step in zip(places, np.diff(numbers, prepend=-1))]
+
+
+def _pack_blocks(alerts: DataFrame, span: int = _SPAN) -> DataFrame:
+    """Per key and ``block``, named by its start, the ordered ``windows``: each one's first alert and its count."""
+    return (
+        alerts.groupBy(*_FINDING, F.unix_micros("window_start").alias("at"))
+        .agg(F.min(F.struct("alert_id", "severity")).alias("first"), F.count("*").alias("count"))
+        .groupBy(*_FINDING, (floor_div(F.col("at"), span) * span).alias("block"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("at", "count", "first.alert_id", "first.severity"))).alias("windows"),
+            F.sum("count").alias("count"),
+        )
+    )
 
 
-def _first_per_window(alerts: pd.DataFrame) -> pd.DataFrame:
-    """In time order, each window's first alert, with the number of ``alerts`` that it stands for."""
-    window = [*_FINDING, "at"]
-    ordered = alerts.iloc[np.lexsort((alerts["alert_id"], alerts["at"]))]
-    totals = ordered.groupby(window, sort=False)["alerts"].transform("sum")
-    return ordered.assign(alerts=totals).drop_duplicates(window)
+def _wait_after(wait: Column, block: Column) -> Column:
+    outcome = F.get(F.filter(block["outcomes"], lambda outcome: outcome["at"] >= wait["quiet_until"]), 0)
+    return F.coalesce(outcome.dropFields("at"), wait.withField("held", wait["held"] + block["count"]))
 
 
-def _collapse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return map(_first_per_window, frames)
+def _chain_waits(blocks: DataFrame, earlier_waits: DataFrame, cooldown: int) -> DataFrame:
+    """Each key's wait before each of its blocks and after the last, carrying on from those of the batch before."""
 
+    @F.pandas_udf("array<struct<at: long, quiet_until: long, held: long>>")
+    def outcomes(times: pd.Series, counts: pd.Series, start: pd.Series, carried_until: pd.Series) -> pd.Series:
+        return pd.Series(map(_outcomes, times, counts, start, carried_until, repeat(cooldown)), dtype=object)
 
-def _follow(times: np.ndarray, counts: np.ndarray, wait: _Wait, cooldown: int) -> tuple[list[int], np.ndarray, _Wait]:
-    """Which of one key's ordered rows notify, how many alerts were held back before each, and the new wait."""
-    quiet_until, held = wait
-    notifying = []
-    while (position := times.searchsorted(quiet_until)) < len(times):
-        notifying.append(position)
-        quiet_until = times[position] + cooldown
+    carried = earlier_waits.where(F.col("block").isNull()).drop("block")
+    no_wait = F.struct(F.lit(_LONG_AGO), F.lit(0)).cast(_WAITS["wait"].dataType)
+    summaries = (
+        lookup_join(blocks, carried, _FINDING, salt_by="block", how="left")
+        .withColumn("wait", F.coalesce("wait", no_wait))
+        .withColumn("outcomes", outcomes("windows.at", "windows.count", "block", "wait.quiet_until"))
+        .select(*_FINDING, "wait", F.struct("block", "count", "outcomes").alias("summary"))
+    )
+    waits = F.aggregate(
+        "summaries",
+        F.array("wait"),
+        lambda so_far, block: F.array_append(so_far, _wait_after(F.element_at(so_far, -1), block)),
+    )
+    return (
+        summaries.unionByName(carried, allowMissingColumns=True)
+        .groupBy(*_FINDING)
+        .agg(F.any_value("wait").alias("wait"), F.sort_array(F.collect_list("summary")).alias("summaries"))
+        .select(*_FINDING, F.inline(F.arrays_zip("summaries.block", waits)).alias("block", "wait"))
+    )
 
-    # Number the alerts from the last notification on; those between two notifications were held back.
-    numbers = held + np.concatenate([[0], counts.cumsum()])
-    between = np.diff(numbers[[*notifying, len(times)]], prepend=-1) - 1
-    return notifying, between[:-1], (int(quiet_until), int(between[-1]))
 
+def _pick_notifications(blocks: DataFrame, waits: DataFrame, cooldown: int) -> DataFrame:
+    """The blocks' alerts that notify, each with the number held back before it."""
 
-def _notify(cooldown: int, lane: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    alerts = pd.concat(frames).drop(columns="lane")
-    alerts = alerts.iloc[np.lexsort((alerts["alert_id"], alerts["at"]))]
-    times, counts = alerts["at"].to_numpy(), alerts.pop("alerts").to_numpy()
-    waits = {tuple(row[:2]): tuple(row[2:]) for row in (state.get[0] if state.exists else [])}
+    @F.pandas_udf("array<struct<place: int, held_before: long>>")
+    def picks(times: pd.Series, counts: pd.Series, quiet_until: pd.Series, held: pd.Series) -> pd.Series:
+        return pd.Series(map(_picks, times, counts, quiet_until, held, repeat(cooldown)), dtype=object)
 
-    held_before = np.full(len(alerts), -1)
-    for key, rows in alerts.groupby(_FINDING, sort=False).indices.items():
-        wait = waits.get(key, (times[rows[0]], 0))
-        notifying, held, waits[key] = _follow(times[rows], counts[rows], wait, cooldown)
-        held_before[rows[notifying]] = held
-    state.update(([(*key, *wait) for key, wait in waits.items()],))
-    yield alerts.assign(held_before=held_before)[held_before >= 0]
+    return (
+        blocks.hint("merge")
+        .join(waits, [*_FINDING, "block"])
+        .select(*_FINDING, "windows", F.inline(picks("windows.at", "windows.count", "wait.quiet_until", "wait.held")))
+        .withColumn("window", F.get("windows", "place"))
+        .select(*_FINDING, "window.*", F.timestamp_micros("window.at").alias("window_start"), "held_before")
+        .select(*NOTIFICATION.names)
+    )
 
 
 def start_notifications(
-    alerts: DataFrame,
-    folder: str,
-    trigger_s: int | None = TRIGGER_S,
-    cooldown_s: int = COOLDOWN_S,
-    lanes: int = LANES,
+    alerts: DataFrame, folder: str, trigger_s: int | None = TRIGGER_S, cooldown_s: int = COOLDOWN_S, span: int = _SPAN
 ) -> StreamJob:
-    """Write the alerts that notify, each with the number held back before it. Batches come in time order."""
+    """Write each alert that notifies, once. An alert from before its key's last notification is held back."""
     if cooldown_s <= 0:
         raise ValueError("the cooldown must be positive")
-    timed = alerts.select(
-        "alert_id", *_FINDING, F.unix_micros("window_start").alias("at"), "severity", F.lit(1).alias("alerts")
-    )
-    notifications = (
-        timed.mapInPandas(_collapse, timed.schema)
-        .withColumn("lane", F.pmod(F.xxhash64(*_FINDING), F.lit(lanes)))
-        .groupBy("lane")
-        .applyInPandasWithState(
-            partial(_notify, cooldown_s * SECOND), _NOTIFICATION, _STATE, "append", GroupStateTimeout.NoTimeout
-        )
-        .select("alert_id", *_FINDING, F.timestamp_micros("at").alias("window_start"), "severity", "held_before")
-    )
-    return start_files(notifications, folder, trigger_s)
+    spark, cooldown = alerts.sparkSession, cooldown_s * SECOND
+    waits = CarriedState(spark, f"{folder}/waits", _WAITS)
+    output = DatedTable(spark, f"{folder}/rows", NOTIFICATION, ["alert_id"])
+
+    def advance(batch: Batch) -> None:
+        with cached(_pack_blocks(batch.rows, span)) as blocks:
+            waits.save(batch.number, _chain_waits(blocks, waits.after(batch.number - 1), cooldown))
+            with cached(_pick_notifications(blocks, waits.after(batch.number), cooldown)) as notifications:
+                output.append(notifications, notifications.count(), batch.maybe_repeated)
+
+    query = start_batches(alerts.select(*_ALERT_COLUMNS), advance, folder, trigger_s)
+    return StreamJob(query, lambda: output.read().select(*NOTIFICATION.names))
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notify staff once per finding and hold back its repeats for five minutes."""
-    alerts = load_table(spark, data_dir, "alert_log").select("alert_id", *_FINDING, "window_start", "severity")
-    replay = Replay(alerts, equal_deliveries(alerts, "window_start", most_rows=_ALERTS_PER_DELIVERY))
+    alerts = load_table(spark, data_dir, "alert_log").select(*_ALERT_COLUMNS)
+    replay = Replay(alerts, equal_deliveries(alerts, "window_start"))
     return start_notifications(replay.stream(), scratch_path(spark, "notifications"), NO_PAUSE).feed(replay)

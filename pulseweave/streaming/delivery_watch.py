@@ -74,9 +74,10 @@ def clock_ticks(spark: SparkSession, lag_s: int = DEADLINE_S) -> DataFrame:
     return seconds.select(shifted("timestamp", -lag_s * SECOND).alias("at"))
 
 
-def closing_tick(lake: DataFrame, path: str, wait_s: int = 2 * DEADLINE_S + LATENESS_S) -> DataFrame:
+def closing_tick(lake: DataFrame, path: str, deadline_s: int = DEADLINE_S, lateness_s: int = LATENESS_S) -> DataFrame:
     """For tables that have stopped growing: a stream of one tick, late enough for every deadline to pass."""
-    lake.agg(shifted(F.max("processing_ts"), wait_s * SECOND).alias("at")).dropna().write.parquet(path)
+    last_tick = shifted(F.max("processing_ts"), (2 * deadline_s + lateness_s) * SECOND)
+    lake.agg(last_tick.alias("at")).dropna().write.parquet(path, mode="append")
     return stream_files(lake.sparkSession, path, TICK)
 
 

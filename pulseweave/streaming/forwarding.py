@@ -21,7 +21,7 @@ VERSION_KEY = (*WINDOW_KEY, "processing_ts")
 
 @dataclass(frozen=True)
 class StoreWithDowntime:
-    """An alert store that takes no alerts raised during one UTC hour of each day."""
+    """An alert store that is closed for maintenance in one UTC hour of each day, and refuses alerts raised then."""
 
     store: AlertStore
     hour: int = 0
@@ -45,18 +45,26 @@ class StoreWithDowntime:
 
 
 def start_forwarding(
-    windows: DataFrame, delivery: AlertDelivery, folder: str, trigger_s: int | None = TRIGGER_S
+    windows: DataFrame,
+    delivery: AlertDelivery,
+    folder: str,
+    trigger_s: int | None = TRIGGER_S,
+    window_s: int | None = None,
 ) -> StreamJob:
     """Send an alert for each alerting window of a known patient. What the store refuses is parked.
 
-    A store that does not tell a window's versions apart gets only the last of those in a batch.
+    A store that does not tell a window's versions apart gets only the last of those in a batch. Given the length
+    of the windows, alerts are first screened against the alert table's constraints.
     """
     key = delivery.store.key
 
     def send(batch: Batch) -> None:
         one_per_key = batch.rows if "processing_ts" in key else latest_per_key(batch.rows, key, "processing_ts")
         with cached(one_per_key) as alerts:
-            delivery.send(alerts)
+            if window_s is None:
+                delivery.send(alerts)
+            else:
+                delivery.screen_and_send(alerts, window_s)
 
     delivery.prepare()
     alerts = outgoing_alerts(windows.where(F.col("patient_id").isNotNull()))

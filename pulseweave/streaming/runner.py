@@ -37,6 +37,9 @@ _MOUNTED_FOLDER_SETTINGS = {
     ),
 }
 
+# Streams take their settings from the session, so threads must start theirs one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -98,7 +101,7 @@ def _stream_defaults(spark: SparkSession, folder: str) -> Iterator[None]:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, trigger_s: int | None) -> StreamingQuery:
     trigger = {"availableNow": True} if trigger_s is None else {"processingTime": f"{trigger_s} seconds"}
-    with _stream_defaults(spark, folder):
+    with _STARTING, _stream_defaults(spark, folder):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 

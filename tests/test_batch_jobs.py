@@ -38,7 +38,7 @@ from tests.compare import assert_rows, tuples
 def test_reprocessing_replaces_the_last_run_and_feeds_the_dashboard(spark, tmp_path):
     lake_path, alerts_path = str(tmp_path / "lake"), str(tmp_path / "alerts")
     for values in (heartbeats(86_400, 86_460, "first"), heartbeats(0, 119, "second", every_s=2)):
-        lake = reprocess(frame(spark, schemas.MESSAGE, messages(values)), lake_path, alerts_path)
+        lake = reprocess(to_samples(frame(spark, schemas.MESSAGE, messages(values))), lake_path, alerts_path)
     alerts = read_folder(spark, alerts_path, schemas.STORED_ALERT)
     assert tuples(read_folder(spark, lake_path, schemas.LAKE_WINDOW), "patient_id") == [("second",)] * 29
     assert_rows(alerts.select("window_start"), tuples(lake.where("requires_alert"), "window_start"))

@@ -59,10 +59,11 @@ def test_from_a_recording_to_alerts_a_report_and_the_dashboard(spark, tmp_path,
         (f"sessions {TOPIC} --output {{out}} --once", "rows"),
         (f"silences {TOPIC} --output {{out}} --once", "rows"),
         (f"ward-board {LAKE} --output {{out}} --once", "status"),
-        (f"forward-alerts {LAKE} --alerts {{out}}/copy --output {{out}} --once", "copy"),
         (f"daily-counts {ALERTS} --output {{out}} --once", "days"),
         (f"notify {ALERTS} --output {{out}} --once", "rows"),
+        (f"watch-delivery {LAKE} {ALERTS} --output {{out}} --once --deadline 1", "rows"),
         (f"reprocess {TOPIC} --output {{out}}", "alerts"),
+        (f"reprocess {TOPIC} --output {{out}} --infer-beats", "alerts"),
         (f"report {ALERTS} --reports {{out}}", ""),
         (f"refresh-reports {ALERTS} --reports {{out}}", ""),
         (f"compact {LAKE} --output {{out}}", ""),
@@ -85,6 +86,19 @@ def test_a_saved_model_scores_as_it_did_when_it_was_trained(spark, small_data, t
     assert_rows(spark.read.parquet(f"{tmp_path}/loaded"), tuples(spark.read.parquet(f"{tmp_path}/trained")))
 
 
+def test_alerts_of_the_downtime_arrive_with_the_replay(spark, tmp_path):
+    data = write_tables(tmp_path / "data", window_history=[alerting_window(0), alerting_window(3600)])
+    places = f"--alerts {tmp_path}/alerts --output {tmp_path}"
+
+    def stored():
+        return read_folder(spark, f"{tmp_path}/alerts", schemas.STORED_ALERT).select("window_start")
+
+    command(spark, f"forward-alerts {LAKE.format(data=data)} {places} --once --downtime 1")
+    assert_rows(stored(), [(at(0),)])
+    command(spark, f"replay-alerts {places}")
+    assert_rows(stored(), [(at(0),), (at(3600),)])
+
+
 def test_missing_files_give_a_failing_exit_status(spark, tmp_path):
     assert command(spark, f"verify-files --data {write_tables(tmp_path / 'none')}") == 0
     assert command(spark, f"verify-files --data {write_tables(tmp_path / 'one', recordings=[recording(1)])}") == 1

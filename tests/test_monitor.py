@@ -1,6 +1,7 @@
 """The main stream through restarts, crashes, outages, late data and a request to stop."""
 
 import threading
+from contextlib import nullcontext
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,7 +23,6 @@ pytestmark = pytest.mark.usefixtures("two_partitions")
 
 @pytest.fixture
 def topic(tmp_path):
-    (tmp_path / "topic").mkdir()
     return FolderTopic(str(tmp_path / "topic"))
 
 
@@ -74,6 +74,14 @@ def test_a_crash_after_the_lake_write_loses_and_doubles_nothing(
     assert_equals_batch_run(spark, catch_up(spark, topic, outputs), topic, watermark_s=45)
 
 
+def test_a_batch_whose_cached_rows_are_lost_is_worked_out_again(spark, topic, send, outputs, monkeypatch):
+    monkeypatch.setattr("pulseweave.streaming.monitor.cached", nullcontext)
+    send(heartbeats(0, 60))
+    catch_up(spark, topic, outputs)
+    send(heartbeats(61, 70))
+    assert_equals_batch_run(spark, catch_up(spark, topic, outputs), topic, watermark_s=55)
+
+
 def test_a_failing_alert_table_does_not_stop_the_stream(spark, topic, send, outputs, monkeypatch):
     def refuse(store, alerts):
         raise OSError("disk full")

@@ -9,8 +9,10 @@ from pulseweave.catalog import find_queries
 from pulseweave.operators.sequences import Measure, accumulate, merge_runs
 from pulseweave.operators.sizing import lookup_join
 from pulseweave.operators.windows import window_figures
+from pulseweave.plans.messages.unannotated import infer_annotations
 from pulseweave.plans.reports.daily import alerts_between
 from pulseweave.sources.tables import load_table
+from pulseweave.sources.topic import load_samples
 from tests.builders import START
 from tests.compare import plan_of, tuples
 
@@ -35,13 +37,15 @@ def assert_spread(rows) -> None:
     assert max(sizes) < sum(sizes) / 3
 
 
-@pytest.mark.parametrize(
-    "name", ["parse_messages", "window_stats", "sample_gaps", "true_rr_variability", "detect_without_annotations"]
-)
+@pytest.mark.parametrize("name", ["parse_messages", "window_stats", "sample_gaps", "true_rr_variability"])
 def test_each_message_is_parsed_once(plan, name):
     assert plan(name).count("from_json") == 1
 
 
+def test_inferring_beats_needs_no_second_parse(spark, small_data):
+    assert plan_of(window_figures(infer_annotations(load_samples(spark, small_data)))).count("from_json") == 1
+
+
 @pytest.mark.parametrize("name", ["signal_strip", "beat_templates", "remove_baseline_wander", "mains_hum"])
 def test_jobs_on_the_first_lead_do_not_read_the_second(plan, name):
     assert "channel_1" not in "".join(re.findall("ReadSchema: .*", plan(name)))

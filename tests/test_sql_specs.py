@@ -1,6 +1,10 @@
-"""Every query whose result SQL can state gives that result: on ordinary data, on awkward data and on none."""
+"""Every query whose result SQL can state gives that result: on ordinary tables, on awkward ones and on empty ones.
+
+The awkward tables count as too large to broadcast, so that they take the paths of a full-sized archive.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,32 +13,45 @@ from pulseweave.sql_specs import SQL_FILES, load_sql
 from tests.compare import assert_same_table, plan_of, run_sql
 
 QUERIES = find_queries()
-SPECIFIED = [name for name in QUERIES if name in SQL_FILES]
+CASES = [
+    (name, tables)
+    for name in QUERIES
+    for tables in (("ordinary", "awkward", "empty") if name in SQL_FILES else ("empty",))
+]
 
 # Steps that pair all rows with all others, or call Python for each row.
-COSTLY_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+COSTLY_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 
-def check(spark, name, data_dir, unwanted_steps=COSTLY_STEPS):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(load_sql(name), data_dir)
-    assert_same_table(result, expected)
-    assert not re.findall("|".join(unwanted_steps), plan_of(result))
-    return expected.num_rows
+@pytest.fixture(scope="module")
+def folders(medium_data, awkward_data, empty_data):
+    return {"ordinary": medium_data, "awkward": awkward_data, "empty": empty_data}
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_ordinary_data(spark, medium_data, name):
-    assert check(spark, name, medium_data) > 0
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """Each selected case's result and its rows. They run side by side, since each mostly waits for small jobs."""
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
+    def run(name, tables):
+        result = QUERIES[name](without_broadcasts if tables == "awkward" else spark, folders[tables])
+        return result, result.toArrow()
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_data_without_broadcasts(spark, no_broadcasts, awkward_data, name):
-    assert check(spark, name, awkward_data, [*COSTLY_STEPS, "BroadcastExchange"]) > 0
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_data, name):
-    if name in SPECIFIED:
-        check(spark, name, empty_data)
+@pytest.mark.parametrize("name, tables", CASES)
+def test_query(runs, folders, name, tables):
+    result, rows = runs[name, tables].result()
+    if name in SQL_FILES:
+        assert_same_table(rows, run_sql(load_sql(name), folders[tables]))
+        assert rows.num_rows > 0 or tables == "empty"
     else:
-        assert QUERIES[name](spark, empty_data).isEmpty()
+        assert rows.num_rows == 0
+    plan = plan_of(result)
+    assert not re.findall(COSTLY_STEPS, plan)
+    assert "BroadcastExchange" not in plan or tables != "awkward"

@@ -1,9 +1,14 @@
 """The other streams. Each is restarted after every delivery, and must still give what its SQL states."""
 
+import math
+import random
+from itertools import accumulate
+
 import pyarrow.parquet as pq
 import pytest
 
 from pulseweave import schemas
+from pulseweave.functions.clock import SECOND
 from pulseweave.operators.decoding import to_samples
 from pulseweave.sinks.alert_stores import FolderAlertStore
 from pulseweave.sinks.delivery import AlertDelivery
@@ -84,6 +89,25 @@ def test_ingest_lands_every_message_once(spark, awkward_data, tmp_path):
     assert set(tuples(landed.quarantine, "topic_partition", "log_offset", "msg_value")) <= sent
 
 
+@pytest.mark.parametrize("span_s", [100, 1000])
+def test_a_flood_of_alerts_notifies_as_if_followed_one_by_one(spark, tmp_path, span_s):
+    rng = random.Random(span_s)
+    seconds = list(accumulate(rng.choices([0, 5, 7, 299, 300, 2000], [30, 200, 30, 1, 1, 1], k=1500)))
+    expected, quiet_until, held = [], -math.inf, 0
+    for alert_id, second in enumerate(seconds):
+        if second >= quiet_until:
+            expected.append((alert_id, held))
+            quiet_until, held = second + 300, 0
+        else:
+            held += 1
+
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.STORED_ALERT)
+    for delivery in in_thirds([alert(alert_id, second) for alert_id, second in enumerate(seconds)], []):
+        inbox.add(delivery[::-1])
+        job = start_notifications(inbox.stream, str(tmp_path), None, span=span_s * SECOND).wait()
+    assert_rows(job.read().select("alert_id", "held_before"), expected)
+
+
 def test_a_copy_in_a_later_batch_counts_once_but_can_add_its_beat(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", schemas.MESSAGE)
     originals = [payload(1, sample_index=1), payload(1, sample_index=2), payload(2)]
