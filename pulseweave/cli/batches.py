@@ -12,6 +12,7 @@ from pulseweave.catalog import find_queries
 from pulseweave.cli import options
 from pulseweave.cli.options import ALERT_TABLE, ALERTS, DATA, LAKE, LIMITS, REPORT_TABLE, TOPIC, Command, option
 from pulseweave.operators.decoding import to_samples
+from pulseweave.operators.inference import infer_annotations
 from pulseweave.operators.windows import WINDOW_FIELDS
 from pulseweave.plans.alerts.integrity import repair_copy
 from pulseweave.plans.archive.exploration import STRIP_S, explore
@@ -23,7 +24,6 @@ from pulseweave.plans.learning.beat_classes import beat_examples, score_beats, t
 from pulseweave.plans.learning.early_warning import onset_examples, score_onset, train_onset_model
 from pulseweave.plans.learning.fitting import HELD_OUT_FROM
 from pulseweave.plans.messages.detection import reprocess
-from pulseweave.plans.messages.unannotated import infer_annotations
 from pulseweave.plans.reports.daily import backfill_reports, refresh_stale_reports, report_day
 from pulseweave.sinks.folders import read_folder, read_newest
 from pulseweave.sinks.report_stores import ReportStore
@@ -164,7 +164,6 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
 _DATE = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _RESULT = option("--output", "a new folder for the result; without it, the first rows are shown")
 _TARGET = option("--output", "the folder to write to", required=True)
-_INFER_BEATS = option("--infer-beats", "find the beats in the signal and ignore annotations", action="store_true")
 _REPORTS = option("--reports", "the report table: a path or a JDBC URL", required=True)
 _REPORTING = (ALERTS, ALERT_TABLE, _REPORTS, REPORT_TABLE)
 _DAY = option("--date", "the UTC date, if not yesterday", **_DATE)
@@ -195,7 +194,7 @@ _MODEL = (
 _QUERY = option("name", "one of the names that the command list prints", choices=find_queries(), metavar="NAME")
 
 COMMANDS = {
-    "reprocess": Command(_reprocess, [TOPIC, _TARGET, *options.WINDOWING, LIMITS, _INFER_BEATS]),
+    "reprocess": Command(_reprocess, [TOPIC, _TARGET, *options.WINDOWING, LIMITS, options.INFER_BEATS]),
     "report": Command(_report, [*_REPORTING, _DAY]),
     "backfill": Command(_backfill, [*_REPORTING, *_DAYS]),
     "refresh-reports": Command(_refresh_reports, _REPORTING),

@@ -73,6 +73,7 @@ LIMITS = option(
     type=_limit,
     metavar="NAME=VALUE",
 )
+INFER_BEATS = option("--infer-beats", "find the beats in the signal and ignore annotations", action="store_true")
 WINDOW = option("--window", "the seconds that a window lasts", type=int, default=STANDARD_WINDOW.length_s)
 SLIDE = option("--slide", "the seconds from one window to the next", type=int, default=STANDARD_WINDOW.slide_s)
 WINDOWING = (WINDOW, SLIDE)

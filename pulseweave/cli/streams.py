@@ -52,7 +52,7 @@ def _monitor_outputs(spark: SparkSession, arguments: Namespace) -> MonitorOutput
 
 def _monitor_settings(arguments: Namespace, trigger_s: int | None) -> MonitorSettings:
     shape, limits = options.window_shape(arguments), options.rule_limits(arguments)
-    return MonitorSettings(shape, arguments.lateness, limits, trigger_s)
+    return MonitorSettings(shape, arguments.lateness, limits, trigger_s, arguments.infer_beats)
 
 
 def _keep_running(job: StreamJob) -> None:
@@ -168,6 +168,7 @@ _MONITORING = (
     *WINDOWING,
     _LATENESS,
     LIMITS,
+    options.INFER_BEATS,
 )
 _OWN_REPORTS = (option("--reports", "the report table, if not OUTPUT/reports: a path or a JDBC URL"), REPORT_TABLE)
 _COUNTING = option("--counting", "which samples count", choices=list(_RATE_JOBS), default="plain")

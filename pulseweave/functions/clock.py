@@ -14,6 +14,9 @@ DAY = 24 * HOUR
 
 EPOCH_DATE = dt.date(1970, 1, 1)
 
+# Earlier than any real time, with room left for arithmetic.
+LONG_AGO = -(2**62)
+
 _ISO_DATE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 

@@ -11,6 +11,9 @@ SMALLEST_PEAK_MV = 0.25
 SHARE_OF_TALLEST = 0.35
 CONTEXT_S = 1.0
 
+# A longer step from one sample to the next is a hole, and says nothing about the signal's course.
+LONGEST_STEP_S = 0.5
+
 # A block that sees this far beyond its borders finds just the peaks that the whole signal has there.
 MARGIN_S = 2
 
@@ -31,7 +34,8 @@ def find_peaks(ticks: np.ndarray, values: np.ndarray, ticks_per_second: int) ->
     Holes and uneven spacing are fine. Every decision looks only a bounded time around the sample, and any two
     peaks are more than ``REFRACTORY_S`` apart.
     """
-    tops = np.flatnonzero((values[1:-1] > values[:-2]) & (values[1:-1] >= values[2:])) + 1
+    unbroken, rises = np.diff(ticks) <= LONGEST_STEP_S * ticks_per_second, values[1:] > values[:-1]
+    tops = np.flatnonzero((unbroken & rises)[:-1] & (unbroken & ~rises)[1:]) + 1
     if not len(tops):
         return tops
     at, flank = ticks[tops], int(FLANK_S * ticks_per_second)

@@ -47,9 +47,7 @@ def _last_index() -> Column:
     return F.col("start_index") + F.size("samples") - 1
 
 
-def locate_marks(
-    chunks: DataFrame, marks: DataFrame, before: Column | int = 0, after: Column | int = 0
-) -> DataFrame:
+def locate_marks(chunks: DataFrame, marks: DataFrame, before: Column | int = 0, after: Column | int = 0) -> DataFrame:
     """Repeat each mark with the ``start_index`` of every chunk that has a sample within its reach.
 
     The reach runs from ``before`` samples before the mark to ``after`` samples after it; both may be
@@ -98,9 +96,7 @@ def attach_annotations(chunks: DataFrame, archive: Archive) -> DataFrame:
     """Attach the final annotations, with their labels and flags from the symbol list, to the chunks."""
     listed = archive.symbols.select("symbol", "label", "is_arrhythmia")
     labelled = lookup_join(final_marks(archive.annotations), listed, "symbol", "sample_index", how="left")
-    return attach_marks(
-        chunks, labelled.select("record_id", "sample_index", F.struct(*listed.columns).alias("mark"))
-    )
+    return attach_marks(chunks, labelled.select("record_id", "sample_index", F.struct(*listed.columns).alias("mark")))
 
 
 def unpack_annotated(chunks: DataFrame) -> DataFrame:

@@ -13,9 +13,7 @@ _LENGTH = STANDARD_WINDOW.length_s * SECOND
 _SLIDE = STANDARD_WINDOW.slide_s * SECOND
 
 
-def _episodes(
-    windows: DataFrame, finding: str, linked: Callable[[Column], Column], measures: Measures
-) -> DataFrame:
+def _episodes(windows: DataFrame, finding: str, linked: Callable[[Column], Column], measures: Measures) -> DataFrame:
     keys = ["patient_id", finding]
     runs = merge_runs(windows, keys, F.unix_micros("window_start"), HOUR, linked, measures=measures)
     return runs.select(

@@ -1,4 +1,4 @@
-"""Detection for devices that send only the signal.
+"""Annotations for devices that send only the signal.
 
 Beats are found in the first lead and named by their shape and timing. The inferred annotations then go through
 the same windows and rules as those of an expert, so the alerts are of the same kinds.
@@ -6,18 +6,15 @@ the same windows and rules as those of an expert, so the alerts are of the same
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseweave.functions.clock import MINUTE, SECOND
 from pulseweave.functions.numbers import finite_or_null
-from pulseweave.functions.peaks import MARGIN_S, find_peaks
+from pulseweave.functions.peaks import LONGEST_STEP_S, MARGIN_S, find_peaks
 from pulseweave.operators.beats import LONGEST_INTERVAL_S
 from pulseweave.operators.sequences import with_halo
 from pulseweave.operators.sizing import shuffle_width
-from pulseweave.plans.messages.detection import reprocess
-from pulseweave.sources.topic import load_samples
-from pulseweave.sources.workspace import scratch_path
 
 # A ventricular beat is wide and swings back: 50 ms before its peak the signal is already above this share of
 # the peak's height, and 100 ms after it below that one. Heights count from the level 100 ms before the peak.
@@ -29,14 +26,24 @@ STEADY_WITHIN = 0.08
 EARLY_BELOW = 0.85
 PAUSE_ABOVE = 1.05
 
+# A sample's annotation depends on no sample that is more microseconds away than this.
+REACH = (MARGIN_S + 3 * LONGEST_INTERVAL_S) * SECOND
+
 _SPAN = 2 * MINUTE
-_MARGIN = (MARGIN_S + 3 * LONGEST_INTERVAL_S) * SECOND
+
+
+def _read_at(moments: np.ndarray, times: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The signal at any moments: on the line between two samples, or in a hole as at its nearer edge."""
+    after = times.searchsorted(moments).clip(1, len(times) - 1)
+    nearer = np.where(moments - times[after - 1] <= times[after] - moments, after - 1, after)
+    in_hole = times[after] - times[after - 1] > LONGEST_STEP_S * SECOND
+    return np.where(in_hole, values[nearer], np.interp(moments, times, values))
 
 
 def _name_beats(times: np.ndarray, values: np.ndarray, peaks: np.ndarray) -> np.ndarray:
     """The symbol V, A or N for each peak."""
     at = times[peaks]
-    level, shoulder, tail = (np.interp(at + ms * 1000, times, values) for ms in (-100, -50, 100))
+    level, shoulder, tail = (_read_at(at + ms * 1000, times, values) for ms in (-100, -50, 100))
     height = values[peaks] - level
     ventricular = (shoulder - level > WIDE_SHOULDER * height) & (tail - level < UNDERSHOOT * height)
 
@@ -63,16 +70,10 @@ def infer_annotations(samples: DataFrame, span: int = _SPAN) -> DataFrame:
         F.max(finite_or_null(F.col("channel_0"))).alias("channel_0")
     )
     return (
-        with_halo(signal, F.col("at"), span, before=_MARGIN, after=_MARGIN)
+        with_halo(signal, F.col("at"), span, before=REACH, after=REACH)
         .repartition(shuffle_width(samples), "patient_id", "block")
         .groupBy("patient_id", "block")
         .applyInPandas(annotate_block, "patient_id string, at long, channel_0 double, annotation string")
         .withColumns({"event_time": F.timestamp_micros("at"), "is_arrhythmia": F.col("annotation").isin("V", "A")})
         .drop("at")
     )
-
-
-def detect_without_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write classified windows and alerts from the raw signal alone, for devices that send no annotations."""
-    samples, output = load_samples(spark, data_dir, ("patient_id", "channel_0")), scratch_path(spark, "detection")
-    return reprocess(infer_annotations(samples), f"{output}/lake", f"{output}/alerts").drop("processing_ts")

@@ -131,9 +131,7 @@ def merge_parts(parts: DataFrame, key: str, shape: WindowShape) -> DataFrame:
     )
 
 
-def window_figures(
-    samples: DataFrame, key: str = "patient_id", shape: WindowShape = STANDARD_WINDOW
-) -> DataFrame:
+def window_figures(samples: DataFrame, key: str = "patient_id", shape: WindowShape = STANDARD_WINDOW) -> DataFrame:
     """Figures of every window that holds a sample, in batch.
 
     A sample is aggregated once, into its pane; only the panes are repeated for the overlapping windows.

@@ -154,7 +154,11 @@ def to_messages(requests: DataFrame, archive: Archive) -> DataFrame:
 
 
 def publish(requests: DataFrame, archive: Archive, destination: Topic) -> DataFrame:
-    """Publish the requested recordings, and return each request's status with the samples published for it."""
+    """Publish the requested recordings, and return each request's status with the samples published for it.
+
+    A recording's blocks of about three minutes are sent side by side, so a live stream would find some of a longer
+    one late. Reprocess such recordings in batch.
+    """
     destination.write(to_messages(requests, archive))
     receipt = stage(request_status(requests, archive), "receipt").withColumnRenamed("stored_samples", "published")
     is_unknown = F.col("status") == "not_found"

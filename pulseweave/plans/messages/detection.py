@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseweave import schemas
 from pulseweave.functions.rules import STANDARD_LIMITS, Limits
+from pulseweave.operators.inference import infer_annotations
 from pulseweave.operators.latest import WINDOW_KEY
 from pulseweave.operators.sizing import lookup_join
 from pulseweave.operators.windows import (
@@ -94,11 +95,19 @@ def window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_figures(load_samples(spark, data_dir, WINDOW_FIELDS))
 
 
+def _reprocess_in_scratch(samples: DataFrame) -> DataFrame:
+    output = scratch_path(samples.sparkSession, "detection")
+    return reprocess(samples, f"{output}/lake", f"{output}/alerts").drop("processing_ts")
+
+
 def detect_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocess the whole message log into a lake of classified windows and an alert table."""
-    output = scratch_path(spark, "detection")
-    lake = reprocess(load_samples(spark, data_dir, WINDOW_FIELDS), f"{output}/lake", f"{output}/alerts")
-    return lake.drop("processing_ts")
+    return _reprocess_in_scratch(load_samples(spark, data_dir, WINDOW_FIELDS))
+
+
+def detect_without_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write classified windows and alerts from the raw signal alone, for devices that send no annotations."""
+    return _reprocess_in_scratch(infer_annotations(load_samples(spark, data_dir, ("patient_id", "channel_0"))))
 
 
 def classify_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

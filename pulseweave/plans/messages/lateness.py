@@ -41,9 +41,7 @@ def count_late_samples(samples: DataFrame, lateness_s: int = LATENESS_S) -> Data
     )
 
 
-def sweep_delays(
-    samples: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELAYS_S, trigger_s: int = 10
-) -> DataFrame:
+def sweep_delays(samples: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELAYS_S, trigger_s: int = 10) -> DataFrame:
     """Per candidate lateness limit, the samples that would miss some, or all, of their standard windows."""
     shape, batches = STANDARD_WINDOW, WindowShape(trigger_s, trigger_s)
     cells = stage(

@@ -40,9 +40,7 @@ def last_copies(samples: DataFrame) -> DataFrame:
 
 def audit_flags(samples: DataFrame, symbols: DataFrame) -> DataFrame:
     """Per annotation, how many samples carry a flag or label that the symbol list contradicts."""
-    expected = symbols.select(
-        F.col("symbol").alias("annotation"), "label", F.col("is_arrhythmia").alias("listed_flag")
-    )
+    expected = symbols.select(F.col("symbol").alias("annotation"), "label", F.col("is_arrhythmia").alias("listed_flag"))
     variants = samples.groupBy(*_ANNOTATION_FIELDS).count()
     faults = {
         "wrong_flags": F.col("is_arrhythmia") != F.coalesce("listed_flag", F.lit(False)),

@@ -31,9 +31,7 @@ PAYLOAD = struct_of(
     is_arrhythmia=BOOLEAN,
 )
 
-MESSAGE = struct_of(
-    log_offset=BIGINT, topic_partition=INT, arrived_at=TIMESTAMP, msg_key=STRING, msg_value=BINARY
-)
+MESSAGE = struct_of(log_offset=BIGINT, topic_partition=INT, arrived_at=TIMESTAMP, msg_key=STRING, msg_value=BINARY)
 
 SAMPLE = struct_of(
     struct_of(topic_partition=INT, log_offset=BIGINT, arrived_at=TIMESTAMP, event_time=TIMESTAMP),

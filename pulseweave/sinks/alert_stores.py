@@ -26,9 +26,7 @@ def alert_columns() -> list[Column]:
 
 def outgoing_alerts(windows: DataFrame) -> DataFrame:
     """An alert for each of the lake's windows that requires one."""
-    return windows.where("requires_alert").select(
-        *alert_columns(), "processing_ts", F.lit(False).alias("replayed")
-    )
+    return windows.where("requires_alert").select(*alert_columns(), "processing_ts", F.lit(False).alias("replayed"))
 
 
 def with_ids(alerts: DataFrame, key: Sequence[str], after: int) -> tuple[DataFrame, int]:

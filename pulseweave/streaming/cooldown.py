@@ -5,7 +5,7 @@ Instead, they are cut into blocks of time. Only a few of a block's alerts can be
 works out, by itself, the wait that it would leave in each of those cases. Chaining these short summaries tells the
 wait with which every block really begins, and from that the blocks pick their notifications, again side by side.
 
-A wait is the time ``quiet_until`` which a key stays quiet, and the alerts that it has ``held`` since it notified.
+A key's wait has two parts: ``quiet_until``, when it may notify again, and ``held``, its alerts since it last did.
 """
 
 from itertools import repeat
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseweave import schemas
-from pulseweave.functions.clock import HOUR, SECOND
+from pulseweave.functions.clock import HOUR, LONG_AGO, SECOND
 from pulseweave.functions.numbers import floor_div
 from pulseweave.operators.sizing import cached, lookup_join
 from pulseweave.sinks.folders import DatedTable
@@ -40,7 +40,6 @@ NOTIFICATION = schemas.struct_of(
 _FINDING = ["patient_id", "arrhythmia_type"]
 _ALERT_COLUMNS = ["alert_id", *_FINDING, "window_start", "severity"]
 _SPAN = 6 * HOUR
-_LONG_AGO = -(2**62)
 
 # A key's wait before each of a batch's blocks and, where ``block`` is null, after them all.
 _WAITS = schemas.struct_of(
@@ -61,7 +60,7 @@ def _notifying(times: np.ndarray, quiet_until: int, cooldown: int) -> list[int]:
 
 
 def _outcomes(times: np.ndarray, counts: np.ndarray, start: int, carried_until: int, cooldown: int) -> list[dict]:
-    """For each time ``at`` which a block may first notify, the wait that it then leaves.
+    """Each time at which a block may first notify, as ``at``, with the wait that it then leaves.
 
     It begins with the wait that the last batch left, or with one that ends within a cooldown of its ``start``.
     """
@@ -106,7 +105,7 @@ def _chain_waits(blocks: DataFrame, earlier_waits: DataFrame, cooldown: int) ->
         return pd.Series(map(_outcomes, times, counts, start, carried_until, repeat(cooldown)), dtype=object)
 
     carried = earlier_waits.where(F.col("block").isNull()).drop("block")
-    no_wait = F.struct(F.lit(_LONG_AGO), F.lit(0)).cast(_WAITS["wait"].dataType)
+    no_wait = F.struct(F.lit(LONG_AGO), F.lit(0)).cast(_WAITS["wait"].dataType)
     summaries = (
         lookup_join(blocks, carried, _FINDING, salt_by="block", how="left")
         .withColumn("wait", F.coalesce("wait", no_wait))

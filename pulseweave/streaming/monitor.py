@@ -1,8 +1,8 @@
 """The main job: device messages become classified windows in the lake, and abnormal windows become alerts.
 
-One stream feeds both outputs, so they always see the same windows. Its state holds only the fixed-width parts
-of open windows. Each batch finishes the windows that have closed, appends them to the lake and then delivers
-their alerts. Both writes skip what is already stored, so the job may be stopped at any moment.
+One stream feeds both outputs, so they always see the same windows. Each batch finishes the windows that have
+closed, appends them to the lake and then delivers their alerts. Both writes skip what is already stored, so the
+job may be stopped at any moment.
 """
 
 import logging
@@ -18,33 +18,31 @@ from pulseweave.functions.rules import STANDARD_LIMITS, Limits
 from pulseweave.operators.decoding import to_samples
 from pulseweave.operators.latest import WINDOW_KEY
 from pulseweave.operators.sizing import cached
-from pulseweave.operators.windows import (
-    LATENESS_S,
-    STANDARD_WINDOW,
-    WINDOW_FIELDS,
-    WindowShape,
-    classify,
-    merge_parts,
-    window_parts,
-)
+from pulseweave.operators.windows import LATENESS_S, STANDARD_WINDOW, WINDOW_FIELDS, WindowShape, classify
 from pulseweave.sinks.alert_stores import AlertStore, FolderAlertStore, outgoing_alerts
 from pulseweave.sinks.delivery import AlertDelivery, Receipt
 from pulseweave.sinks.folders import DatedTable
 from pulseweave.sources.topic import Topic
 from pulseweave.streaming.progress import BatchWatcher, ProgressTable, batch_figures
 from pulseweave.streaming.runner import POLL_S, TRIGGER_S, Batch, StreamJob, start_batches
+from pulseweave.streaming.windowing import AnnotatedWindowing, RawSignalWindowing, Windowing
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class MonitorSettings:
-    """How the monitor windows, waits, judges and paces. Without a trigger it ends once it has caught up."""
+    """How the monitor windows, waits, judges and paces. Without a trigger it ends once it has caught up.
+
+    With ``infer_beats`` it ignores annotations and finds the beats in the signal. Neither that nor the shape can
+    be changed for an existing checkpoint.
+    """
 
     shape: WindowShape = STANDARD_WINDOW
     lateness_s: int = LATENESS_S
     limits: Limits = STANDARD_LIMITS
     trigger_s: int | None = TRIGGER_S
+    infer_beats: bool = False
 
 
 STANDARD_SETTINGS = MonitorSettings()
@@ -98,12 +96,12 @@ class Monitor:
 
     def start(self) -> StreamJob:
         """Start the stream and return at once. The job's output is the lake."""
-        settings = self._settings
+        settings, windowing = self._settings, self._windowing()
         self.alerts.prepare()
         samples = self._samples.select("event_time", *WINDOW_FIELDS)
         timely = samples.withWatermark("event_time", f"{settings.lateness_s} seconds")
-        parts = window_parts(timely, "patient_id", settings.shape.covering("event_time"))
-        query = start_batches(parts, self._write, self._folder, settings.trigger_s)
+        write = partial(self._write, windowing)
+        query = start_batches(windowing.aggregate(timely), write, self._folder, settings.trigger_s)
         self._watcher = BatchWatcher(query)
         return StreamJob(query, self.lake.read)
 
@@ -135,9 +133,14 @@ class Monitor:
             self.progress.record(batches)
         return bool(batches)
 
-    def _write(self, batch: Batch) -> None:
+    def _windowing(self) -> Windowing:
+        if self._settings.infer_beats:
+            return RawSignalWindowing(self._samples.sparkSession, self._settings.shape, f"{self._folder}/closed_panes")
+        return AnnotatedWindowing(self._settings.shape)
+
+    def _write(self, windowing: Windowing, batch: Batch) -> None:
         shape, receipt = self._settings.shape, Receipt()
-        finished = classify(merge_parts(batch.rows, "patient_id", shape), self._settings.limits)
+        finished = classify(windowing.finish(batch), self._settings.limits)
         with cached(finished.withColumn("processing_ts", F.current_timestamp())) as windows:
             window_count, alert_count = windows.agg(F.count("*"), F.count_if("requires_alert")).first()
             self.lake.append(windows, window_count, batch.maybe_repeated)

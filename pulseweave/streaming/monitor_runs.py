@@ -70,6 +70,12 @@ def stream_arrhythmia_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.select(*schemas.WINDOW_FIGURES.names, *schemas.VERDICT.names)
 
 
+def stream_raw_signal_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the device messages into windows and alerts without their annotations, and return the lake."""
+    monitor = catch_up(spark, archived_topic(data_dir), _scratch_outputs(spark), MonitorSettings(infer_beats=True))
+    return monitor.lake.read().select(*schemas.WINDOW_FIGURES.names, *schemas.VERDICT.names)
+
+
 def stream_alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the device messages and return the alert table, which holds only alerts that fit it."""
     monitor = catch_up(spark, archived_topic(data_dir), _scratch_outputs(spark))

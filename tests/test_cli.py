@@ -45,8 +45,8 @@ def test_from_a_recording_to_alerts_a_report_and_the_dashboard(spark, tmp_path,
 
     alerts = tuples(read_folder(spark, f"{out}/alerts", schemas.STORED_ALERT), "beat_count")
     reports = tuples(FolderReportStore(spark, f"{tmp_path}/reports").read(), "vpc_count")
-    assert alerts and all(20 <= beats <= 25 for beats, in alerts)
-    assert sum(count for count, in reports) == len(alerts)
+    assert alerts and all(20 <= beats <= 25 for (beats,) in alerts)
+    assert sum(count for (count,) in reports) == len(alerts)
     assert "Ventricular_Premature_Contraction" in capsys.readouterr().out
 
 

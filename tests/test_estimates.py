@@ -91,7 +91,7 @@ def test_each_alert_of_a_stratum_is_equally_likely(spark):
     rows = [alert(number, 5 * number, triggered_rule=str(number // size)) for number in range(strata * size)]
     alerts = frame(spark, schemas.STORED_ALERT, rows)
     drawn = tuples(sample_per_rule(alerts, size=3), "alert_id")
-    times_drawn = Counter(alert_id % size for alert_id, in drawn)
+    times_drawn = Counter(alert_id % size for (alert_id,) in drawn)
     spread = math.sqrt(strata * 0.3 * 0.7)
     assert all(abs(times_drawn[place] - strata * 0.3) < 4 * spread for place in range(size))
     assert set(drawn) != set(tuples(sample_per_rule(alerts, size=3, seed=1), "alert_id"))

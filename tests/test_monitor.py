@@ -9,13 +9,20 @@ from pyspark.errors import StreamingQueryException
 from pulseweave import schemas
 from pulseweave.functions.rules import Limits
 from pulseweave.operators.decoding import to_samples
+from pulseweave.operators.inference import infer_annotations
 from pulseweave.operators.windows import WindowShape, classify, window_figures
+from pulseweave.plans.messages.detection import detect_without_annotations
 from pulseweave.sinks.alert_stores import FolderAlertStore
 from pulseweave.sinks.delivery import AlertDelivery
 from pulseweave.sources.topic import FolderTopic
 from pulseweave.streaming.monitor import STANDARD_SETTINGS, Monitor, MonitorOutputs, MonitorSettings
-from pulseweave.streaming.monitor_runs import catch_up, lake_with_alert_counts, stream_progress_report
-from tests.builders import add_file, at, heartbeats, messages, write_tables
+from pulseweave.streaming.monitor_runs import (
+    catch_up,
+    lake_with_alert_counts,
+    stream_progress_report,
+    stream_raw_signal_monitor,
+)
+from tests.builders import add_file, at, heartbeats, messages, payload, waveform, write_tables
 from tests.compare import assert_rows, tuples, wait_until
 
 pytestmark = pytest.mark.usefixtures("two_partitions")
@@ -36,21 +43,23 @@ def outputs(tmp_path):
     return MonitorOutputs(str(tmp_path / "monitor"), progress_path=str(tmp_path / "progress"))
 
 
-def assert_equals_batch_run(spark, monitor, topic, watermark_s, settings=STANDARD_SETTINGS):
+def assert_equals_batch_run(spark, monitor, topic, closed_s, settings=STANDARD_SETTINGS):
     """The lake holds just the closed windows of a batch run, and the alerting ones have one alert each."""
-    batch = classify(window_figures(to_samples(topic.read(spark)), shape=settings.shape), settings.limits)
-    closed = [(*row, int(row[-1])) for row in tuples(batch) if row[2] <= at(watermark_s)]
+    samples = to_samples(topic.read(spark))
+    annotated = infer_annotations(samples) if settings.infer_beats else samples
+    batch = classify(window_figures(annotated, shape=settings.shape), settings.limits)
+    closed = [(*row, int(row[-1])) for row in tuples(batch) if row[2] <= at(closed_s)]
     assert any(row[-1] for row in closed)
     assert_rows(lake_with_alert_counts(monitor).select(*batch.columns, "alert_rows"), closed)
 
 
 def test_open_windows_survive_a_restart_and_an_idle_restart_changes_nothing(spark, topic, send, outputs):
     send([*heartbeats(0, 52), *heartbeats(0, 52, None), b"not a sample"])
-    assert_equals_batch_run(spark, catch_up(spark, topic, outputs), topic, watermark_s=37)
+    assert_equals_batch_run(spark, catch_up(spark, topic, outputs), topic, closed_s=37)
     send(heartbeats(53, 120, every_s=2))
     catch_up(spark, topic, outputs)
     monitor = catch_up(spark, topic, outputs)
-    assert_equals_batch_run(spark, monitor, topic, watermark_s=104)
+    assert_equals_batch_run(spark, monitor, topic, closed_s=104)
     ids = tuples(monitor.alerts.store.read(), "alert_id")
     assert len(set(ids)) == len(ids)
     assert sorted(tuples(monitor.progress.read(), "batch_id", "messages_read")) == [(0, 107), (1, 0), (2, 34), (3, 0)]
@@ -71,7 +80,7 @@ def test_a_crash_after_the_lake_write_loses_and_doubles_nothing(
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
         patched.setattr(AlertDelivery, "screen_and_send", crash)
         catch_up(spark, topic, outputs)
-    assert_equals_batch_run(spark, catch_up(spark, topic, outputs), topic, watermark_s=45)
+    assert_equals_batch_run(spark, catch_up(spark, topic, outputs), topic, closed_s=45)
 
 
 def test_a_batch_whose_cached_rows_are_lost_is_worked_out_again(spark, topic, send, outputs, monkeypatch):
@@ -79,7 +88,7 @@ def test_a_batch_whose_cached_rows_are_lost_is_worked_out_again(spark, topic, se
     send(heartbeats(0, 60))
     catch_up(spark, topic, outputs)
     send(heartbeats(61, 70))
-    assert_equals_batch_run(spark, catch_up(spark, topic, outputs), topic, watermark_s=55)
+    assert_equals_batch_run(spark, catch_up(spark, topic, outputs), topic, closed_s=55)
 
 
 def test_a_failing_alert_table_does_not_stop_the_stream(spark, topic, send, outputs, monkeypatch):
@@ -92,7 +101,7 @@ def test_a_failing_alert_table_does_not_stop_the_stream(spark, topic, send, outp
         monitor = catch_up(spark, topic, outputs)
     assert max(tuples(monitor.progress.read(), "windows_written", "alerts_written", "alerts_parked")) == (9, 0, 5)
     assert monitor.alerts.replay() == 5
-    assert_equals_batch_run(spark, monitor, topic, watermark_s=45)
+    assert_equals_batch_run(spark, monitor, topic, closed_s=45)
 
 
 def test_window_lateness_limits_and_intake_cap_are_settings(spark, topic, send, outputs):
@@ -100,11 +109,30 @@ def test_window_lateness_limits_and_intake_cap_are_settings(spark, topic, send,
     send(heartbeats(0, 30))
     send(heartbeats(0, 30, "b"))
     monitor = catch_up(spark, FolderTopic(topic.path, max_files_per_batch=1), outputs, settings)
-    assert_equals_batch_run(spark, monitor, topic, watermark_s=28, settings=settings)
+    assert_equals_batch_run(spark, monitor, topic, closed_s=28, settings=settings)
     intake = tuples(monitor.progress.read().orderBy("batch_id"), "messages_read", "backlog_messages")
     assert intake == [(31, 31), (31, 0)]
 
 
+def test_beats_are_found_across_batches_holes_and_restarts(spark, topic, send, outputs):
+    beats = [(0.8 * number + 0.4, "V" if number in (50, 170) else "N") for number in range(200)]
+    signal = [payload(index / 100, channel_0=mv) for index, mv in enumerate(waveform(beats, 100, 160))]
+    settings = MonitorSettings(infer_beats=True)
+    for values in (signal[:6000], signal[5500:9002] + signal[10_038:12_000], signal[12_000:]):
+        send(values[::-1])
+        monitor = catch_up(spark, topic, outputs, settings)
+    assert_equals_batch_run(spark, monitor, topic, closed_s=130, settings=settings)
+    ventricular = monitor.alerts.store.read().where("arrhythmia_type = 'Ventricular_Premature_Contraction'")
+    assert_rows(ventricular.select("window_start"), [(at(start),) for start in range(15, 45, 5)])
+
+
+def test_stored_raw_signals_give_the_same_windows_live_as_in_batch(spark, medium_data):
+    live, batch = stream_raw_signal_monitor(spark, medium_data), tuples(detect_without_annotations(spark, medium_data))
+    last_end = max(end for (end,) in tuples(live, "window_end"))
+    assert_rows(live, [row for row in batch if row[2] <= last_end])
+    assert live.count() > 0.9 * len(batch)
+
+
 def test_a_running_monitor_takes_new_messages_and_stops_on_request(spark, topic, send, outputs, job_log):
     monitor = Monitor.on_topic(spark, topic, outputs, MonitorSettings(trigger_s=1))
     running = threading.Thread(target=monitor.run)
@@ -116,7 +144,7 @@ def test_a_running_monitor_takes_new_messages_and_stops_on_request(spark, topic,
         monitor.stop()
         running.join(120)
     assert not running.is_alive() and not spark.streams.active
-    assert_equals_batch_run(spark, monitor, topic, watermark_s=45)
+    assert_equals_batch_run(spark, monitor, topic, closed_s=45)
 
 
 def test_the_progress_report_accounts_for_every_message(spark, tmp_path):

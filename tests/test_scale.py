@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseweave.catalog import find_queries
+from pulseweave.operators.inference import infer_annotations
 from pulseweave.operators.sequences import Measure, accumulate, merge_runs
 from pulseweave.operators.sizing import lookup_join
 from pulseweave.operators.windows import window_figures
-from pulseweave.plans.messages.unannotated import infer_annotations
 from pulseweave.plans.reports.daily import alerts_between
 from pulseweave.sources.tables import load_table
 from pulseweave.sources.topic import load_samples
@@ -33,7 +33,7 @@ def hot_rows(spark, no_broadcasts):
 
 
 def assert_spread(rows) -> None:
-    sizes = [size for size, in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]
+    sizes = [size for (size,) in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]
     assert max(sizes) < sum(sizes) / 3
 
 

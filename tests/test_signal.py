@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from pulseweave import schemas
+from pulseweave.operators.inference import infer_annotations
 from pulseweave.plans.beats.fibrillation import fibrillation_episodes
-from pulseweave.plans.messages.detection import window_stats
-from pulseweave.plans.messages.unannotated import detect_without_annotations, infer_annotations
+from pulseweave.plans.messages.detection import detect_without_annotations, window_stats
 from pulseweave.plans.waveform.hum import hum_levels
 from pulseweave.plans.waveform.r_peaks import PeakAccuracy, detect_r_peaks, peak_accuracy, r_peaks
 from pulseweave.sources.archive import Archive

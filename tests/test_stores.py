@@ -65,7 +65,7 @@ def test_alerts_for_an_unreachable_database_are_parked_and_replayed_once(spark,
     down.prepare()
     assert down.send(alerts_for(spark, alerting_window(0), alerting_window(5))) == Receipt(parked=2)
     assert "did not take 2 alerts" in job_log.text
-    assert all("absent" in error for error, in tuples(down.dead_letters.read(), "error"))
+    assert all("absent" in error for (error,) in tuples(down.dead_letters.read(), "error"))
 
     restored = AlertDelivery(spark, open_alerts(spark, address, "alerts"), str(tmp_path))
     assert [restored.replay(), restored.replay()] == [2, 0]
