@@ -28,8 +28,9 @@ def over_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, for rows that will swell and must not be coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to give rows that will swell and must not be coalesced: as set, or one per core."""
+    spark = rows.sparkSession
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def lookup_join(

@@ -1,5 +1,6 @@
 """The command line, from publishing a recording to the day's report."""
 
+import re
 import signal
 import subprocess
 import sys
@@ -104,10 +105,11 @@ def test_missing_files_give_a_failing_exit_status(spark, tmp_path):
     assert command(spark, f"verify-files --data {write_tables(tmp_path / 'one', recordings=[recording(1)])}") == 1
 
 
-def test_the_list_names_every_query():
+def test_the_list_and_the_documentation_name_every_query():
     root = Path(pulseweave.__file__).parents[1]
-    listed = subprocess.run([sys.executable, "-m", "pulseweave", "list"], cwd=root, capture_output=True, check=True)
-    assert [line.partition(":")[0] for line in listed.stdout.decode().splitlines()] == sorted(find_queries())
+    listed = subprocess.check_output([sys.executable, "-m", "pulseweave", "list"], cwd=root, text=True)
+    documented = re.findall(r"^- `(\w+)`", (root / "docs" / "queries.md").read_text(encoding="utf-8"), re.MULTILINE)
+    assert re.findall(r"^\w+", listed, re.MULTILINE) == sorted(documented) == sorted(find_queries())
 
 
 @pytest.mark.parametrize(
