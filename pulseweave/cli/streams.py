@@ -52,7 +52,7 @@ def _monitor_outputs(spark: SparkSession, arguments: Namespace) -> MonitorOutput
 
 def _monitor_settings(arguments: Namespace, trigger_s: int | None) -> MonitorSettings:
     shape, limits = options.window_shape(arguments), options.rule_limits(arguments)
-    return MonitorSettings(shape, arguments.lateness, limits, trigger_s, arguments.infer_beats)
+    return MonitorSettings(shape, arguments.lateness, limits, trigger_s, arguments.infer_beats, arguments.max_lead)
 
 
 def _keep_running(job: StreamJob) -> None:
@@ -167,6 +167,7 @@ _MONITORING = (
     *_OWN_ALERTS,
     *WINDOWING,
     _LATENESS,
+    option("--max-lead", "skip samples dated more than this many seconds after their arrival", type=int),
     LIMITS,
     options.INFER_BEATS,
 )

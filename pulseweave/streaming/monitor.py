@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseweave import schemas
+from pulseweave.functions.clock import SECOND, shifted
 from pulseweave.functions.rules import STANDARD_LIMITS, Limits
 from pulseweave.operators.decoding import to_samples
 from pulseweave.operators.latest import WINDOW_KEY
@@ -35,7 +36,8 @@ class MonitorSettings:
     """How the monitor windows, waits, judges and paces. Without a trigger it ends once it has caught up.
 
     With ``infer_beats`` it ignores annotations and finds the beats in the signal. Neither that nor the shape can
-    be changed for an existing checkpoint.
+    be changed for an existing checkpoint. With ``max_lead_s`` it skips samples dated more than that after their
+    arrival; otherwise a single clock set years ahead would close every window until then.
     """
 
     shape: WindowShape = STANDARD_WINDOW
@@ -43,6 +45,7 @@ class MonitorSettings:
     limits: Limits = STANDARD_LIMITS
     trigger_s: int | None = TRIGGER_S
     infer_beats: bool = False
+    max_lead_s: int | None = None
 
 
 STANDARD_SETTINGS = MonitorSettings()
@@ -96,12 +99,10 @@ class Monitor:
 
     def start(self) -> StreamJob:
         """Start the stream and return at once. The job's output is the lake."""
-        settings, windowing = self._settings, self._windowing()
         self.alerts.prepare()
-        samples = self._samples.select("event_time", *WINDOW_FIELDS)
-        timely = samples.withWatermark("event_time", f"{settings.lateness_s} seconds")
-        write = partial(self._write, windowing)
-        query = start_batches(windowing.aggregate(timely), write, self._folder, settings.trigger_s)
+        windowing = self._windowing()
+        state = windowing.aggregate(self._timely_samples())
+        query = start_batches(state, partial(self._write, windowing), self._folder, self._settings.trigger_s)
         self._watcher = BatchWatcher(query)
         return StreamJob(query, self.lake.read)
 
@@ -133,6 +134,12 @@ class Monitor:
             self.progress.record(batches)
         return bool(batches)
 
+    def _timely_samples(self) -> DataFrame:
+        samples, lead_s, lateness_s = self._samples, self._settings.max_lead_s, self._settings.lateness_s
+        if lead_s is not None:
+            samples = samples.where(F.col("event_time") <= shifted("arrived_at", lead_s * SECOND))
+        return samples.select("event_time", *WINDOW_FIELDS).withWatermark("event_time", f"{lateness_s} seconds")
+
     def _windowing(self) -> Windowing:
         if self._settings.infer_beats:
             return RawSignalWindowing(self._samples.sparkSession, self._settings.shape, f"{self._folder}/closed_panes")

@@ -1,14 +1,12 @@
 """What each micro-batch took in, left waiting, dropped and wrote, for the people who run the job."""
 
-import datetime as dt
 import json
 from collections.abc import Callable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from pulseweave import schemas
 from pulseweave.sinks.folders import DatedTable
@@ -28,6 +26,8 @@ BATCH_PROGRESS = schemas.struct_of(
     alerts_parked=schemas.BIGINT,
 )
 
+_NO_WATERMARK_YET = "1970-01-01T00:00:00.000Z"
+
 
 class BatchWatcher:
     """Hands out Spark's progress entry for each batch of a stream once. Idle triggers are left out."""
@@ -47,15 +47,16 @@ class BatchWatcher:
 def batch_figures(entry: Mapping) -> dict:
     """The figures of a progress entry.
 
-    ``late_rows_dropped`` counts partly aggregated rows for closed windows, not the samples behind them.
+    ``late_rows_dropped`` counts partly aggregated rows for closed windows, not the samples behind them. Times stay
+    ISO-8601 text, since a wrong clock can push the watermark beyond the years that Python knows.
     """
-    watermark = dt.datetime.fromisoformat(entry["eventTime"]["watermark"])
+    watermark = entry["eventTime"]["watermark"]
     return {
         "batch_id": entry["batchId"],
-        "started_at": dt.datetime.fromisoformat(entry["timestamp"]),
+        "started_at": entry["timestamp"],
         "duration_ms": entry["durationMs"]["triggerExecution"],
         "messages_read": sum(source["numInputRows"] for source in entry["sources"]),
-        "watermark": watermark if watermark.timestamp() else None,
+        "watermark": None if watermark == _NO_WATERMARK_YET else watermark,
         "state_rows": sum(state["numRowsTotal"] for state in entry["stateOperators"]),
         "late_rows_dropped": sum(state["numRowsDroppedByWatermark"] for state in entry["stateOperators"]),
     }
@@ -82,5 +83,5 @@ class ProgressTable:
         for entry, figures in batches:
             self._consumed += figures["messages_read"]
             rows.append({**figures, "backlog_messages": self._backlog(entry["sources"][0], self._consumed)})
-        recorded = self._spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(BATCH_PROGRESS)))
-        self._table.append(recorded, len(rows), maybe_stored=False)
+        typed = F.from_json(F.lit(json.dumps(rows)), ArrayType(BATCH_PROGRESS))
+        self._table.append(self._spark.range(1).select(F.inline(typed)), len(rows), maybe_stored=False)

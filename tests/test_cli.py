@@ -13,13 +13,14 @@ import pulseweave
 from pulseweave import schemas
 from pulseweave.catalog import find_queries
 from pulseweave.cli import build_parser, run
-from pulseweave.cli.options import on_stop_signal, open_topic
+from pulseweave.cli.options import on_stop_signal, open_alerts, open_reports, open_topic
 from pulseweave.sinks.folders import read_folder
 from pulseweave.sinks.report_stores import FolderReportStore
 from pulseweave.sources.topic import KafkaTopic
+from pulseweave.sql_specs import load_sql
 from pulseweave.streaming.runner import read_stream_files
 from tests.builders import alerting_window, at, chunks, frame, marks, messages, recording, write_tables
-from tests.compare import assert_rows, tuples, wait_until
+from tests.compare import assert_rows, assert_same_table, run_sql, tuples, wait_until
 
 pytestmark = pytest.mark.usefixtures("two_partitions")
 
@@ -87,6 +88,19 @@ def test_a_saved_model_scores_as_it_did_when_it_was_trained(spark, small_data, t
     assert_rows(spark.read.parquet(f"{tmp_path}/loaded"), tuples(spark.read.parquet(f"{tmp_path}/trained")))
 
 
+def test_both_layers_run_against_a_database(spark, small_data, tmp_path, capsys):
+    url = "jdbc:derby:memory:layers;create=true"
+    for _ in range(2):
+        command(spark, f"catch-up {TOPIC.format(data=small_data)} --output {tmp_path} --alerts {url} --reports {url}")
+    alerts = open_alerts(spark, url, "alert_log").read().select(*schemas.ALERT.names)
+    reports = open_reports(spark, url, "daily_reports").read().select(*schemas.REPORT.names)
+    assert_same_table(alerts, run_sql(load_sql("stream_alert_delivery"), small_data))
+    assert_same_table(reports, run_sql(load_sql("messages_to_daily_report"), small_data))
+
+    command(spark, f"dashboard --lake {tmp_path}/lake --alerts {url} --alert-limit 7")
+    assert re.search(r"kpi *\|alerts *\|7 ", capsys.readouterr().out)
+
+
 def test_alerts_of_the_downtime_arrive_with_the_replay(spark, tmp_path):
     data = write_tables(tmp_path / "data", window_history=[alerting_window(0), alerting_window(3600)])
     places = f"--alerts {tmp_path}/alerts --output {tmp_path}"

@@ -1,5 +1,6 @@
 """The main stream through restarts, crashes, outages, late data and a request to stop."""
 
+import sys
 import threading
 from contextlib import nullcontext
 
@@ -104,6 +105,21 @@ def test_a_failing_alert_table_does_not_stop_the_stream(spark, topic, send, outp
     assert_equals_batch_run(spark, monitor, topic, closed_s=45)
 
 
+def test_extreme_but_valid_messages_do_not_stop_the_stream(spark, topic, send, outputs):
+    # Made-up readings from a device that has gone haywire.
+    haywire = [payload(second, "b", channel_0=sys.float_info.max * sign) for second in (1, 2, 7) for sign in (1, 1, -1)]
+    haywire += [payload(0, "b", timestamp=text) for text in ("0001-01-01T00:00:00+18:00", "9999-12-31T23:59:59-18:00")]
+    send(heartbeats(0, 60) + haywire)
+    monitor = catch_up(spark, topic, outputs)
+    assert dict(tuples(monitor.lake.read().groupBy("patient_id").count())) == {"a": 18, "b": 7}
+    assert monitor.progress.read().where("year(watermark) = 10000").count() == 1
+
+
+def test_a_clock_far_ahead_can_be_kept_from_closing_everybodys_windows(spark, topic, send, outputs):
+    send([*heartbeats(0, 60), payload(10**8, "ahead")])
+    assert_equals_batch_run(spark, catch_up(spark, topic, outputs, MonitorSettings(max_lead_s=60)), topic, closed_s=45)
+
+
 def test_window_lateness_limits_and_intake_cap_are_settings(spark, topic, send, outputs):
     settings = MonitorSettings(WindowShape(10, 4), lateness_s=2, limits=Limits(fast_bpm=55.0, slow_bpm=45.0))
     send(heartbeats(0, 30))

@@ -130,8 +130,8 @@ def test_each_delivery_reports_its_watermark_and_its_losses(spark, tmp_path, job
     log = messages(heartbeats(0, 100)) + messages([payload(0), payload(200)], arrived=86_400, first_offset=200)
     stream_late_data_cutoff(spark, write_tables(tmp_path, sample_messages=log))
     assert [line for line in job_log.messages if line.startswith("delivery done")] == [
-        "delivery done: watermark=2026-03-01 00:01:25+00:00 late_data_dropped=False",
-        "delivery done: watermark=2026-03-01 00:03:05+00:00 late_data_dropped=True",
+        "delivery done: watermark=2026-03-01T00:01:25.000Z late_data_dropped=False",
+        "delivery done: watermark=2026-03-01T00:03:05.000Z late_data_dropped=True",
     ]
 
 
