@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseweave.sources.filesystem import OwnFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a session that runs on a single machine may fall back to a local one."""
@@ -35,7 +39,31 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows that are needed more than once to shared storage, where no lost executor takes them along."""
-    spark = rows.sparkSession
-    path = f"{scratch_path(spark, purpose)}/rows"
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A form of ``stage`` for the steps of a job: its tables are removed when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: _written(rows, folder)
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, for steps that hand on nothing but written tables."""
+    usual = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, usual)
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    path = f"{folder.path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
