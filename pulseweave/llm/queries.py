@@ -1,18 +1,27 @@
 """Each corpus operator applied to a whole table with its usual parameters, as a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseweave.llm import quality
-from pulseweave.llm.corpus import bytes_of, load
+from pulseweave.llm.corpus import bytes_of, load, tokenizer_file
 from pulseweave.llm.mixing import plan_mix, repeating_weights
+from pulseweave.llm.packing import plan_sequences
+from pulseweave.llm.secret_scan import find_secrets
 from pulseweave.llm.sharding import write_shards
 from pulseweave.llm.simhash import near_duplicate_groups
 from pulseweave.llm.substring_dedup import remove_repeated_passages
+from pulseweave.llm.token_counts import Vocabulary, count_tokens
+from pulseweave.llm.tokenizing import token_pieces
 from pulseweave.llm.top_k import quantized, top_k
+from pulseweave.llm.toxicity import learn_lexicon, score_toxicity
 from pulseweave.sources.workspace import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
+SEQUENCE_TOKENS = 4096
+PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+BASE_SECRET_KINDS = ("assign", "access", "hex")
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +30,12 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies, once all are packed into sequences of 4,096 tokens."""
+    pieces = token_pieces(_texts(spark, data_dir), tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, end_id=1)
+    return plan_sequences(pieces, SEQUENCE_TOKENS)
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failure bits, with the verdicts of the base and the standard policy."""
     ledger = quality.apply_policy(quality.build_ledger(_texts(spark, data_dir)), quality.STANDARD)
@@ -47,12 +62,43 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a lexicon learned from the labels, of which a fifth is held out to judge it."""
+    docs = _texts(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = score_toxicity(docs, learn_lexicon(docs, load(spark, data_dir, "labels").where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_hits")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint over three-word shingles, and its group of fingerprints linked within two bits."""
     groups = near_duplicate_groups(_texts(spark, data_dir), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with the pieces and scores of the 32k vocabulary as a unigram model."""
+    vocabulary = Vocabulary.from_sentencepiece(tokenizer_file(COUNTING_VOCABULARY))
+    return count_tokens(_texts(spark, data_dir), vocabulary).select("doc_id", "n_tokens")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain secrets of the three base kinds, counted and digested, and the spans of all its secrets."""
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    def plain(*kinds: str) -> Column:
+        return F.filter("secrets", lambda one: one.kind.isin(*kinds) & (one.layers == ""))
+
+    return find_secrets(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(plain(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_SECRET_KINDS),
+        F.sha2(listed(plain(*BASE_SECRET_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document gives to a mix of 150% of the corpus, with sources weighing 5, 2 and 1 in turn."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text", "source")

@@ -26,9 +26,9 @@ def per_worker(spark: SparkSession, build: Callable[[], Helper]) -> Callable[[],
 
 
 class Memo(dict):
-    """The results of a function for short keys. When it is full, the newer and so mostly rarer half is forgotten."""
+    """The results of a function, but for long keys. When full, it forgets the newer and so mostly rarer half."""
 
-    def __init__(self, compute: Callable, capacity: int = 2**20, longest_key: int = 48) -> None:
+    def __init__(self, compute: Callable, capacity: int = 2**20, longest_key: int | None = 48) -> None:
         super().__init__()
         self.compute, self.capacity, self.longest_key = compute, capacity, longest_key
 
@@ -37,6 +37,6 @@ class Memo(dict):
         if len(self) >= self.capacity:
             while len(self) > self.capacity // 2:
                 self.popitem()
-        if len(key) <= self.longest_key:
+        if self.longest_key is None or len(key) <= self.longest_key:
             self[key] = value
         return value
