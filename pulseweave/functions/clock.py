@@ -19,6 +19,12 @@ LONG_AGO = -(2**62)
 
 _ISO_DATE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# The standard also allows leaving out the separators, the seconds or even the minutes, and a comma before the fraction.
+_ISO_ANY_FORM = (
+    r"\A(?=\d{8}|\d{4}-\d\d-)(\d{4})-?(\d\d)-?(\d\d)"
+    r"T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d++))?)?)?"
+    rf"({_ISO_ZONE})?\z"
+)
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -61,12 +67,19 @@ def sample_time(first_sample_at: Column, sample_index: Column, fs: Column) -> Co
     return shifted(first_sample_at, floor_div(sample_index * (2 * SECOND) + rate, 2 * rate))
 
 
+def first_sample_from(instant: Column, first_sample_at: Column, fs: Column) -> Column:
+    """The index of the first sample whose ``sample_time`` is the instant or later."""
+    elapsed = F.unix_micros(instant) - F.unix_micros(first_sample_at)
+    return -floor_div(fs * (1 - 2 * elapsed), 2 * SECOND)
+
+
 def parse_iso_instant(text: Column) -> Column:
     """The instant that an ISO-8601 date and time names, in UTC if it has no zone; else null.
 
-    The patterns keep out what a plain cast would also take, such as a bare year or a time without a date.
+    The patterns keep out what a plain cast would also take, such as a bare year or a time without a date. Nearly
+    all times come in the first form; any other is spelled out in it.
     """
-    zoned = F.when(text.rlike(rf"{_ISO_DATE_TIME}{_ISO_ZONE}\z"), text).when(
-        text.rlike(rf"{_ISO_DATE_TIME}\z"), F.concat(text, F.lit("Z"))
-    )
+    in_parts = F.regexp_replace(text, _ISO_ANY_FORM, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+    spelled_out = F.regexp_replace(F.regexp_replace(in_parts, ":(?=[:.])", ":00"), r"\.\d++\z", "$0Z")
+    zoned = F.when(text.rlike(rf"{_ISO_DATE_TIME}{_ISO_ZONE}\z"), text).when(text.rlike(_ISO_ANY_FORM), spelled_out)
     return zoned.try_cast("timestamp")

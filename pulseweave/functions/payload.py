@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from pulseweave import schemas
 
@@ -22,13 +23,26 @@ _WRITE_OPTIONS = {
 }
 
 
+def _is_text(name: str) -> bool:
+    return schemas.PAYLOAD[name].dataType == schemas.STRING
+
+
 def read_payload(value: Column, fields: Sequence[str]) -> Column:
-    """The timestamp text and the given fields of a payload, as a struct; null where missing or mistyped."""
-    wanted = {name: schemas.PAYLOAD[name].dataType for name in ("timestamp", *fields)}
-    schema = schemas.struct_of(**wanted, **{_FAULT: schemas.STRING})
+    """The timestamp text and the given fields of a payload, as a struct for ``payload_field``.
+
+    The reader would turn any JSON value into text, so text fields are read as variants, which keep their type.
+    """
+    wanted = {name: VariantType() if _is_text(name) else schemas.PAYLOAD[name].dataType for name in fields}
+    schema = schemas.struct_of(timestamp=schemas.STRING, **wanted, **{_FAULT: schemas.STRING})
     return F.from_json(value.cast("string"), schema, _READ_OPTIONS)
 
 
+def payload_field(payload: Column, name: str) -> Column:
+    """A field of ``read_payload`` in its declared type; null where it is missing or mistyped."""
+    value = payload[name]
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if _is_text(name) else value
+
+
 def is_whole_object(value: Column, payload: Column) -> Column:
     """Whether the bytes that ``read_payload`` turned into ``payload`` are one UTF-8 JSON object and no more.
 

@@ -6,8 +6,11 @@ objects AS (
     SELECT *, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END AS payload FROM texts),
 stamped AS (
     SELECT *, regexp_extract(json_extract_string(payload, '/timestamp'),
-        '^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(Z|[+-]\d\d(?::?\d\d)?)?\z', ['clock', 'zone']) AS stamp
+        '^(\d{4}-\d\d-\d\d|\d{8})T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z',
+        ['day', 'hour', 'minute', 'second', 'fraction', 'zone']) AS stamp
     FROM objects)
 SELECT * EXCLUDE (body, stamp),
-    try_cast(stamp.clock || coalesce(nullif(stamp.zone, ''), 'Z') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS event_time
+    try_cast(format('{}T{}:{:0>2}:{:0>2}.{:0<1}{:Z<1}', regexp_replace(stamp.day, '^(\d{4})(\d\d)', '\1-\2-'),
+        stamp.hour, stamp.minute, stamp.second, stamp.fraction, stamp.zone) AS TIMESTAMPTZ)
+        AT TIME ZONE 'UTC' AS event_time
 FROM stamped

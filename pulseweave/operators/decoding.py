@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulseweave import schemas
 from pulseweave.functions.clock import parse_iso_instant
-from pulseweave.functions.payload import SAMPLE_FIELDS, is_whole_object, read_payload
+from pulseweave.functions.payload import SAMPLE_FIELDS, is_whole_object, payload_field, read_payload
 
 BAD_JSON = "bad_json"
 BAD_TIMESTAMP = "bad_timestamp"
@@ -20,7 +20,7 @@ def decode(messages: DataFrame, fields: Sequence[str] = SAMPLE_FIELDS) -> DataFr
     """
     value, payload = F.col("msg_value"), F.col("payload")
     contents = F.struct(
-        *[payload[name].alias(name) for name in fields],
+        *[payload_field(payload, name).alias(name) for name in fields],
         is_whole_object(value, payload).alias("whole"),
         parse_iso_instant(payload["timestamp"]).alias("instant"),
     )

@@ -4,9 +4,10 @@ import pytest
 
 from pulseweave import schemas
 from pulseweave.operators.decoding import decode
-from pulseweave.plans.messages.parsing import quarantine
-from tests.builders import at, frame, messages, payload
-from tests.compare import assert_rows, tuples
+from pulseweave.plans.messages.parsing import parse_messages, quarantine
+from pulseweave.sql_specs import load_sql
+from tests.builders import at, frame, messages, payload, write_tables
+from tests.compare import assert_rows, assert_same_table, run_sql, tuples
 
 GOOD = payload(1)
 
@@ -26,13 +27,19 @@ NOT_ONE_OBJECT = [
     GOOD.decode().encode("utf-16"),
 ]
 INCOMPLETE_TIMES = [None, 5, "", "soon", "now", "2026", "2026-03-01", "00:00:01"]
-IMPOSSIBLE_TIMES = ["2026-02-30T00:00:00", "2026-03-01T25:00:00"]
+IMPOSSIBLE_TIMES = ["2026-02-30T00:00:00", "2026-03-01T25:00:00", "20260301T0061Z", "2026-0301T00:00Z"]
 SPELLINGS = {
     "2026-03-01T00:00:01": 1,
     "2026-03-01T00:00:01Z": 1,
     "2026-03-01T00:00:01.5+00:00": 1.5,
     "2026-03-01T05:30:01.002778+05:30": 1.002778,
     "2026-02-28T23:00:01-01:00": 1,
+    "2026-03-01T00:00:01.25": 1.25,
+    "2026-03-01T00:01Z": 60,
+    "2026-03-01T01": 3600,
+    "2026-03-01T00:00:01,5Z": 1.5,
+    "20260301T000001Z": 1,
+    "20260301T0531+0530": 60,
 }
 
 
@@ -68,6 +75,20 @@ def test_other_faults_cost_at_most_their_own_field(spark, value, expected):
     assert decoded(spark, [value], "event_time", "patient_id", "channel_0", "sample_index") == [(at(1), *expected)]
 
 
+def test_a_text_field_takes_nothing_but_text(spark):
+    fields = ("patient_id", "device_id", "annotation", "annotation_label")
+    mistyped, texts = [17, 1.5, False, ["N"], {"symbol": "N"}], ["17", "false", '["N"]', "null", "", 'é"\n']
+    values = [payload(1, **dict.fromkeys(fields, value)) for value in mistyped + texts]
+    expected = [(at(1), 0.0, *[value] * 4) for value in [None] * len(mistyped) + texts]
+    assert decoded(spark, values, "event_time", "channel_0", *fields) == expected
+
+
+def test_the_sql_reads_mistyped_fields_and_rare_spellings_alike(spark, tmp_path):
+    values = [payload(0, 17, annotation=False, timestamp=text) for text in [*SPELLINGS, *IMPOSSIBLE_TIMES]]
+    data = write_tables(tmp_path, sample_messages=messages(values))
+    assert_same_table(parse_messages(spark, data), run_sql(load_sql("parse_messages"), data))
+
+
 def test_the_quarantine_keeps_the_original_bytes_and_a_rerun_replaces_it(spark, tmp_path):
     log = frame(spark, schemas.MESSAGE, messages([GOOD, b"\xff\x00", b"{}"]))
     quarantine(log, str(tmp_path))
