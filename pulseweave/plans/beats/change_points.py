@@ -18,7 +18,7 @@ from pulseweave.operators.beats import BEAT_SPAN, beat_intervals
 from pulseweave.operators.sequences import Measure, accumulate
 from pulseweave.operators.sizing import lookup_join
 from pulseweave.sources.archive import Archive
-from pulseweave.sources.workspace import stage
+from pulseweave.sources.workspace import stage, staging
 
 # A cut leaves at least this many intervals on each side and must gain more than this, in seconds squared.
 SHORTEST_STRETCH = 30
@@ -32,22 +32,27 @@ _INTERVALS_PER_BLOCK = 4096
 
 _STRETCH = ("record_id", "fs", "count_before", "total_before", "interval_count", "total")
 _FINISHED = "array<struct<first_index: bigint, last_index: bigint, interval_count: bigint, total: bigint>>"
-_EXACT = "decimal(38, 0)"
 
 
-def _best_cut(intervals: np.ndarray, fs: int) -> int | None:
-    """After how many intervals to cut, if at all. Doubles narrow the choice down and fractions decide it."""
-    count, total = len(intervals), int(intervals.sum())
-    sizes = np.arange(SHORTEST_STRETCH, count - SHORTEST_STRETCH + 1)
-    imbalance = np.cumsum(intervals)[sizes - 1] * count - total * sizes
+def _best_of(sizes: np.ndarray, subtotals: np.ndarray, count: int, total: int, fs: int) -> int | None:
+    """The place of the best of some ascending cuts, if it is worth making. Doubles preselect, fractions decide."""
+    count, total, whole = int(count), int(total), np.int64 if int(count) * int(total) < 2**63 else object
+    sizes = sizes.astype(whole)
+    imbalance, weight = subtotals.astype(whole) * count - total * sizes, sizes * (count - sizes)
     if not imbalance.any():
         return None
-    weight = sizes * (count - sizes)
-    gains = imbalance.astype(float) ** 2 / weight
-    close = np.flatnonzero(gains >= gains.max() * (1 - 1e-12))
-    exact = {int(sizes[at]): Fraction(int(imbalance[at]) ** 2, count * int(weight[at])) for at in close}
-    size = max(exact, key=exact.get)
-    return size if exact[size] > Fraction(SMALLEST_GAIN) * fs**2 else None
+    gains = imbalance.astype(float) ** 2 / weight.astype(float)
+    close = np.flatnonzero(gains >= gains.max() * (1 - 1e-12)).tolist()
+    exact = {at: Fraction(int(imbalance[at]) ** 2, count * int(weight[at])) for at in close}
+    best = max(exact, key=exact.get)
+    return best if exact[best] > Fraction(SMALLEST_GAIN) * int(fs) ** 2 else None
+
+
+def _best_cut(intervals: np.ndarray, fs: int) -> int | None:
+    """After how many intervals to cut, if at all."""
+    sizes = np.arange(SHORTEST_STRETCH, len(intervals) - SHORTEST_STRETCH + 1)
+    best = _best_of(sizes, np.cumsum(intervals)[sizes - 1], len(intervals), intervals.sum(), fs)
+    return None if best is None else int(sizes[best])
 
 
 def _segment(ends: np.ndarray, intervals: np.ndarray, fs: int) -> list[dict[str, int]]:
@@ -95,22 +100,37 @@ def _members(stretches: DataFrame, numbered: DataFrame) -> DataFrame:
     )
 
 
+def _best_cuts(rows: DataFrame, *within: str) -> DataFrame:
+    """Per stretch, or per part of it, the best of the rows' ``cut`` values that is worth making, and their bounds."""
+
+    @F.pandas_udf("int")
+    def best_of(sizes: pd.Series, subtotals: pd.Series, count: pd.Series, total: pd.Series, fs: pd.Series) -> pd.Series:
+        return pd.Series(map(_best_of, sizes, subtotals, count, total, fs), dtype="Int32")
+
+    gathered = rows.groupBy(*_STRETCH, *within).agg(
+        F.sort_array(F.collect_list("cut")).alias("cuts"),
+        F.min("first_index").alias("first_index"),
+        F.max("last_index").alias("last_index"),
+    )
+    best = best_of("cuts.size", "cuts.subtotal", "interval_count", "total", "fs")
+    return gathered.withColumn("cut", F.get("cuts", best)).drop("cuts")
+
+
 def _cut_once(stretches: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Both sides of each stretch that is worth cutting. Any other stays whole and is marked as ``steady``."""
-    size, count = F.col("size"), F.col("interval_count")
-    imbalance = (F.col("subtotal").cast(_EXACT) * count - F.col("total").cast(_EXACT) * size).cast("double")
-    gain = F.try_divide(imbalance * imbalance, size.cast("double") * (count - size) * count)
-    is_worth = size.between(SHORTEST_STRETCH, count - SHORTEST_STRETCH) & (gain > SMALLEST_GAIN * F.col("fs") ** 2)
-    judged = (
-        _members(stretches, numbered)
-        .groupBy(*_STRETCH)
-        .agg(
-            F.min(F.when(is_worth, F.struct((-gain).alias("loss"), "size", "subtotal"))).alias("cut"),
-            F.min(F.col("sample_index") - F.col("interval")).alias("first_index"),
-            F.max("sample_index").alias("last_index"),
-        )
-        .withColumn("steady", F.col("cut").isNull())
+    """Both sides of each stretch that is worth cutting. Any other stays whole and is marked as ``steady``.
+
+    Each block names its best cut and the best of those wins, both by the very arithmetic that a task uses.
+    """
+    count = F.col("interval_count")
+    is_allowed = F.col("size").between(SHORTEST_STRETCH, count - SHORTEST_STRETCH)
+    candidates = _members(stretches, numbered).withColumns(
+        {
+            "cut": F.when(is_allowed, F.struct("size", "subtotal")),
+            "first_index": F.col("sample_index") - F.col("interval"),
+            "last_index": F.col("sample_index"),
+        }
     )
+    judged = _best_cuts(_best_cuts(candidates, "block")).withColumn("steady", F.col("cut").isNull())
     sides = F.when(F.col("steady"), F.lit([False])).otherwise(F.lit([False, True]))
     is_second, cut = F.col("is_second"), F.col("cut")
     parts = {
@@ -128,9 +148,11 @@ def _finish_in_passes(stretches: DataFrame, intervals: DataFrame, most_intervals
     running = accumulate(intervals.drop("fs"), ["record_id"], F.col("sample_index"), BEAT_SPAN, earlier)
     numbered = stage(running.fillna(0), "numbered-intervals")
     is_open = ~F.col("steady") & (F.col("interval_count") > most_intervals)
-    while not stretches.where(is_open).isEmpty():
-        parts = _cut_once(stretches.where(is_open), numbered)
-        stretches = stage(parts.unionByName(stretches.where(~is_open), allowMissingColumns=True), "stretches")
+    with staging(stretches.sparkSession, "cutting") as keep:
+        while not stretches.where(is_open).isEmpty():
+            parts = _cut_once(stretches.where(is_open), numbered)
+            stretches = keep(parts.unionByName(stretches.where(~is_open), allowMissingColumns=True))
+        stretches = stage(stretches, "stretches")
     finished = _finish_in_tasks(_members(stretches.where(~F.col("steady")), numbered), "count_before")
     return finished.union(stretches.where("steady").select(*finished.columns))
 

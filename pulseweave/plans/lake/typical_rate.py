@@ -5,6 +5,9 @@ a histogram is trimmed to the end inside one task. A patient with too many disti
 repeated distributed passes instead, with the same result.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +17,7 @@ from pulseweave import schemas
 from pulseweave.operators.latest import current_windows, has_rate
 from pulseweave.operators.sizing import lookup_join
 from pulseweave.sources.tables import load_table
-from pulseweave.sources.workspace import stage
+from pulseweave.sources.workspace import stage, staging
 
 # A rate is an outlier beyond this many standard deviations from the mean, plus a margin for rounding errors.
 OUTLIER_DEVIATIONS = 2.5
@@ -54,35 +57,33 @@ def _trim_in_tasks(bins: DataFrame) -> DataFrame:
     )
 
 
-def _moments(bins: DataFrame) -> DataFrame:
-    """Count, mean and deviation per patient, taken about the ``centre`` that the bins carry."""
-    offset, count = F.col("rate") - F.col("centre"), F.sum("windows")
-    shift = F.sum(offset * F.col("windows")) / count
-    squares = F.greatest(F.sum(offset**2 * F.col("windows")) - count * shift**2, F.lit(0.0))
-    return bins.groupBy("patient_id").agg(
-        count.alias("kept_windows"),
-        (F.max("centre") + shift).alias("typical_bpm"),
-        F.sqrt(F.try_divide(squares, count - 1)).alias("spread_bpm"),
-        F.min("rate").alias("lowest"),
-        F.max("rate").alias("highest"),
+def _moments(bins: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Count, mean and deviation per patient. As in a task, the squares are taken about the mean of these very bins."""
+    rate, windows = F.col("rate"), F.col("windows")
+    means = bins.groupBy("patient_id").agg(
+        F.sum(windows).alias("kept_windows"),
+        (F.sum(rate * windows) / F.sum(windows)).alias("typical_bpm"),
+        F.min(rate).alias("lowest"),
+        F.max(rate).alias("highest"),
     )
+    squares = F.sum((rate - F.col("typical_bpm")) ** 2 * windows)
+    centred = lookup_join(bins, keep(means), "patient_id", salt_by="rate").groupBy(*means.columns)
+    return centred.agg(F.sqrt(F.try_divide(squares, F.col("kept_windows") - 1)).alias("spread_bpm"))
 
 
-def _trim_in_passes(bins: DataFrame) -> list[DataFrame]:
-    """The patients that settle in each pass."""
-    mean = F.col("typical_bpm")
+def _trim_in_passes(bins: DataFrame) -> DataFrame:
+    mean, columns = F.col("typical_bpm"), ("patient_id", "rate", "windows")
     reach = OUTLIER_DEVIATIONS * F.coalesce("spread_bpm", F.lit(float("inf"))) + OUTLIER_MARGIN
     has_outlier = F.greatest(F.col("highest") - mean, mean - F.col("lowest")) > reach
     settled: list[DataFrame] = []
-    while True:
-        moments = stage(_moments(bins), "rate-moments")
-        done = moments.where(~has_outlier).withColumn("rounds", F.lit(len(settled)))
-        settled.append(done.select("patient_id", *_TRIMMED.names))
-        unsettled = moments.where(has_outlier)
-        if unsettled.isEmpty():
-            return settled
-        kept = lookup_join(bins, unsettled, "patient_id", salt_by="rate").where(F.abs(F.col("rate") - mean) <= reach)
-        bins = stage(kept.select("patient_id", "rate", "windows", mean.alias("centre")), "rate-bins")
+    with staging(bins.sparkSession, "trimming") as keep:
+        while not (bins := keep(bins.select(*columns))).isEmpty():
+            moments = keep(_moments(bins, keep))
+            done = moments.where(~has_outlier).withColumn("rounds", F.lit(len(settled)))
+            settled.append(done.select("patient_id", *_TRIMMED.names))
+            unsettled = lookup_join(bins, moments.where(has_outlier), "patient_id", salt_by="rate")
+            bins = unsettled.where(F.abs(F.col("rate") - mean) <= reach)
+        return stage(reduce(DataFrame.union, settled), "trimmed")
 
 
 def typical_rates(lake: DataFrame, most_bins: int = MOST_BINS_IN_A_TASK) -> DataFrame:
@@ -94,16 +95,13 @@ def typical_rates(lake: DataFrame, most_bins: int = MOST_BINS_IN_A_TASK) -> Data
         .agg(F.count("*").alias("windows")),
         "rate-bins",
     )
-    patients = bins.groupBy("patient_id").agg(
-        F.sum("windows").alias("window_count"), F.count("*").alias("bins"), F.avg("rate").alias("centre")
-    )
+    patients = bins.groupBy("patient_id").agg(F.sum("windows").alias("window_count"), F.count("*").alias("bins"))
     if patients.where(F.col("bins") > most_bins).isEmpty():
         trimmed = _trim_in_tasks(bins)
     else:
         sized = lookup_join(bins, patients, "patient_id", salt_by="rate")
-        trimmed = _trim_in_tasks(sized.where(F.col("bins") <= most_bins))
-        for settled in _trim_in_passes(sized.where(F.col("bins") > most_bins)):
-            trimmed = trimmed.unionByName(settled)
+        fits = F.col("bins") <= most_bins
+        trimmed = _trim_in_tasks(sized.where(fits)).unionByName(_trim_in_passes(sized.where(~fits)))
     return patients.select("patient_id", "window_count").join(trimmed, "patient_id")
 
 

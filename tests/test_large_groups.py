@@ -38,3 +38,20 @@ def test_typical_rates(spark):
     in_tasks = tuples(typical_rates(lake))
     assert sorted(row[:4] for row in in_tasks) == [("hot", 62, 60, 2), ("one", 1, 1, 0), ("steady", 10, 9, 1)]
     assert_rows(typical_rates(lake, most_bins=1), in_tasks)
+
+
+def test_a_removed_outlier_leaves_no_trace_in_the_spread(spark):
+    rates = [60.0] * 50 + [70.0] + [80.0] * 50 + [1e15]
+    lake = frame(spark, schemas.LAKE_WINDOW, [window(5 * at, heart_rate_bpm=rate) for at, rate in enumerate(rates)])
+    for most_bins in (1, 10):
+        assert_rows(typical_rates(lake, most_bins), [("a", 102, 101, 1, 70.0, 10.0)])
+
+
+def test_a_tie_between_cuts_goes_to_the_earliest_and_a_gain_on_the_limit_is_too_little(spark):
+    # The cuts after 30 and after 50 gain alike. In the second recording, the best gains 25 * 0.1 ** 2 = 0.25.
+    steps = {1: [300] * 30 + [600] * 20 + [300] * 30, 2: [300] * 50 + [336] * 50}
+    annotations = [row for key in steps for row in marks(key, [(index, "N") for index in accumulate([0, *steps[key]])])]
+    beats = archive(spark, map(recording, steps), annotations=annotations)
+    for most_intervals in (60, 1000):
+        stretches = steady_stretches(beats, most_intervals).select("record_id", "first_index", "interval_count")
+        assert_rows(stretches, [(1, 0, 30), (1, 9000, 50), (2, 0, 100)])
