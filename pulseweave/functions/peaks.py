@@ -6,11 +6,15 @@ import numpy as np
 FLANK_S = 0.075
 REFRACTORY_S = 0.2
 
-# It stands out by SMALLEST_PEAK_MV or more, and by a fair share of the tallest peak within CONTEXT_S.
-SMALLEST_PEAK_MV = 0.25
+# It stands out by a fair share of the tallest peak within CONTEXT_S.
 SHARE_OF_TALLEST = 0.35
 CONTEXT_S = 1.0
 
+# Below CLEAR_PEAK_MV it must also be this many times the usual wiggle within CONTEXT_S, and FAINTEST_PEAK_MV.
+CLEAR_PEAK_MV = 0.25
+TIMES_THE_NOISE = 3.5
+FAINTEST_PEAK_MV = 0.08
+
 # A longer step from one sample to the next is a hole, and says nothing about the signal's course.
 LONGEST_STEP_S = 0.5
 
@@ -18,32 +22,42 @@ LONGEST_STEP_S = 0.5
 MARGIN_S = 2
 
 
-def _over_ranges(extreme: np.ufunc, values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The extreme of ``values[start:stop]`` for each of many non-empty ranges."""
-    return extreme.reduceat(np.append(values, 0), np.column_stack([starts, stops]).ravel())[::2]
-
+def _over_ranges(combine: np.ufunc, values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The extreme or sum of ``values[start:stop]`` for each of many non-empty ranges."""
+    return combine.reduceat(np.append(values, 0), np.column_stack([starts, stops]).ravel())[::2]
 
-def _highest_nearby(values: np.ndarray, ticks: np.ndarray, reach: float) -> np.ndarray:
-    starts, stops = ticks.searchsorted(ticks - int(reach)), ticks.searchsorted(ticks + int(reach), "right")
-    return _over_ranges(np.maximum, values, starts, stops)
 
+def _nearby(ticks: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    return ticks.searchsorted(ticks - int(reach)), ticks.searchsorted(ticks + int(reach), "right")
 
-def find_peaks(ticks: np.ndarray, values: np.ndarray, ticks_per_second: int) -> np.ndarray:
-    """The positions of the upright main peaks among finite ``values``, taken at ascending whole ``ticks``.
 
-    Holes and uneven spacing are fine. Every decision looks only a bounded time around the sample, and any two
-    peaks are more than ``REFRACTORY_S`` apart.
-    """
+def _prominences(ticks: np.ndarray, values: np.ndarray, ticks_per_second: int) -> np.ndarray:
+    """How far each local maximum stands above the lower ends of both its flanks; zero for any other sample."""
     unbroken, rises = np.diff(ticks) <= LONGEST_STEP_S * ticks_per_second, values[1:] > values[:-1]
     tops = np.flatnonzero((unbroken & rises)[:-1] & (unbroken & ~rises)[1:]) + 1
-    if not len(tops):
-        return tops
     at, flank = ticks[tops], int(FLANK_S * ticks_per_second)
     left = _over_ranges(np.minimum, values, np.minimum(ticks.searchsorted(at - flank), tops - 1), tops)
     right = _over_ranges(np.minimum, values, tops, np.maximum(ticks.searchsorted(at + flank, "right"), tops + 2))
-    prominence = values[tops] - np.maximum(left, right)
+    prominences = np.zeros(len(values))
+    prominences[tops] = values[tops] - np.maximum(left, right)
+    return prominences
 
+
+def find_peaks(ticks: np.ndarray, values: np.ndarray, ticks_per_second: int) -> np.ndarray:
+    """The positions of the main peaks, upright or inverted, among finite ``values`` at ascending whole ``ticks``.
+
+    Holes and uneven spacing are fine. Every decision looks only a bounded time around the sample, and any two
+    peaks are more than ``REFRACTORY_S`` apart.
+    """
+    either_way = _prominences(ticks, values, ticks_per_second) + _prominences(ticks, -values, ticks_per_second)
+    turns = np.flatnonzero(either_way)
+    at, prominence = ticks[turns], either_way[turns]
     rank = prominence.argsort(kind="stable").argsort()
-    is_main = rank == _highest_nearby(rank, at, REFRACTORY_S * ticks_per_second)
-    needed = SHARE_OF_TALLEST * _highest_nearby(prominence, at, CONTEXT_S * ticks_per_second)
-    return tops[is_main & (prominence >= np.maximum(needed, SMALLEST_PEAK_MV))]
+    is_main = rank == _over_ranges(np.maximum, rank, *_nearby(at, REFRACTORY_S * ticks_per_second))
+
+    starts, stops = _nearby(at, CONTEXT_S * ticks_per_second)
+    # A geometric mean follows the many small turns of the noise, and hardly the few beats.
+    noise = np.exp(_over_ranges(np.add, np.log(prominence), starts, stops) / (stops - starts))
+    floor = np.clip(TIMES_THE_NOISE * noise, FAINTEST_PEAK_MV, CLEAR_PEAK_MV)
+    needed = np.maximum(SHARE_OF_TALLEST * _over_ranges(np.maximum, prominence, starts, stops), floor)
+    return turns[is_main & (prominence >= needed)]

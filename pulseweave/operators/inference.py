@@ -4,30 +4,36 @@ Beats are found in the first lead and named by their shape and timing. The infer
 the same windows and rules as those of an expert, so the alerts are of the same kinds.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseweave.functions.clock import MINUTE, SECOND
 from pulseweave.functions.numbers import finite_or_null
-from pulseweave.functions.peaks import LONGEST_STEP_S, MARGIN_S, find_peaks
+from pulseweave.functions.peaks import LONGEST_STEP_S, MARGIN_S, REFRACTORY_S, find_peaks
 from pulseweave.operators.beats import LONGEST_INTERVAL_S
 from pulseweave.operators.sequences import with_halo
-from pulseweave.operators.sizing import shuffle_width
 
 # A ventricular beat is wide and swings back: 50 ms before its peak the signal is already above this share of
 # the peak's height, and 100 ms after it below that one. Heights count from the level 100 ms before the peak.
 WIDE_SHOULDER = 0.2
 UNDERSHOOT = -0.08
 
+# The rhythm around a beat is steady if half the intervals within RHYTHM_S lie this close to their median.
+RHYTHM_S = 6
+STEADY_WITHIN = 0.07
+FEWEST_INTERVALS = 5
+
 # An atrial beat breaks a steady rhythm by coming early, and a longer interval follows it.
-STEADY_WITHIN = 0.08
-EARLY_BELOW = 0.85
-PAUSE_ABOVE = 1.05
+EARLY_BELOW = 0.88
+PAUSE_ABOVE = 1.1
 
 # A sample's annotation depends on no sample that is more microseconds away than this.
-REACH = (MARGIN_S + 3 * LONGEST_INTERVAL_S) * SECOND
+REACH = (MARGIN_S + RHYTHM_S) * SECOND
 
 _SPAN = 2 * MINUTE
 
@@ -40,40 +46,63 @@ def _read_at(moments: np.ndarray, times: np.ndarray, values: np.ndarray) -> np.n
     return np.where(in_hole, values[nearer], np.interp(moments, times, values))
 
 
+def _steady_interval(at: pd.Series, interval: pd.Series) -> pd.Series:
+    """The median of the intervals around each beat, without its own two; NaN where the rhythm is not steady."""
+    most = int(RHYTHM_S / REFRACTORY_S)
+    earlier = (interval.shift(step).where(at.diff(step + 1) <= RHYTHM_S * SECOND) for step in range(1, most))
+    later = (interval.shift(-step).where(-at.diff(-step) <= RHYTHM_S * SECOND) for step in range(2, most))
+    around = pd.concat([*earlier, *later], axis=1).dropna(thresh=FEWEST_INTERVALS)
+    usual = around.median(axis=1)
+    is_steady = around.sub(usual, axis=0).abs().median(axis=1) <= STEADY_WITHIN * usual
+    return usual.where(is_steady).reindex(at.index)
+
+
 def _name_beats(times: np.ndarray, values: np.ndarray, peaks: np.ndarray) -> np.ndarray:
     """The symbol V, A or N for each peak."""
     at = times[peaks]
     level, shoulder, tail = (_read_at(at + ms * 1000, times, values) for ms in (-100, -50, 100))
     height = values[peaks] - level
-    ventricular = (shoulder - level > WIDE_SHOULDER * height) & (tail - level < UNDERSHOOT * height)
+    is_wide = (shoulder - level) * height > WIDE_SHOULDER * height**2
+    ventricular = is_wide & ((tail - level) * height < UNDERSHOOT * height**2)
 
     interval = pd.Series(at).diff().where(lambda step: step <= LONGEST_INTERVAL_S * SECOND)
-    usual = interval.shift(1)
-    steady = (interval.shift(2) / usual - 1).abs() < STEADY_WITHIN
-    atrial = steady & (interval < EARLY_BELOW * usual) & (interval.shift(-1) > PAUSE_ABOVE * usual)
+    usual = _steady_interval(pd.Series(at), interval)
+    atrial = (interval < EARLY_BELOW * usual) & (interval.shift(-1) > PAUSE_ABOVE * usual)
     return np.select([ventricular, atrial], ["V", "A"], "N")
 
 
+def _annotated_block(patient_id: pa.Scalar, readings: pa.StructArray, start: int, end: int) -> pa.RecordBatch:
+    """The readings from ``start`` to before ``end`` with their annotations; at one time the highest counts."""
+    times, values = (field.to_numpy(zero_copy_only=False) for field in readings.sort(by="at").flatten())
+    times, firsts = np.unique(times, return_index=True)
+    values = np.fmax.reduceat(values, firsts)
+    measured, names = np.flatnonzero(~np.isnan(values)), np.full(len(times), "")
+    peaks = find_peaks(times[measured], values[measured], SECOND)
+    if len(peaks):
+        names[measured[peaks]] = _name_beats(times[measured], values[measured], peaks)
+    columns = {"at": times, "channel_0": pa.array(values, from_pandas=True), "annotation": names}
+    block = pa.record_batch({"patient_id": pa.repeat(patient_id, len(times)), **columns})
+    return block.filter((times >= start) & (times < end))
+
+
 def infer_annotations(samples: DataFrame, span: int = _SPAN) -> DataFrame:
-    """Each patient's distinct samples, with an ``annotation`` and flag worked out from ``channel_0`` alone."""
-
-    def annotate_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("at", ignore_index=True).assign(annotation="")
-        measured = block.dropna(subset="channel_0")
-        times, values = measured["at"].to_numpy(), measured["channel_0"].to_numpy()
-        peaks = find_peaks(times, values, SECOND)
-        if len(peaks):
-            block.loc[measured.index[peaks], "annotation"] = _name_beats(times, values, peaks)
-        return block.loc[block["is_own"], ["patient_id", "at", "channel_0", "annotation"]]
-
-    signal = samples.groupBy("patient_id", F.unix_micros("event_time").alias("at")).agg(
-        F.max(finite_or_null(F.col("channel_0"))).alias("channel_0")
-    )
+    """Each patient's distinct samples, with an ``annotation`` and flag worked out from ``channel_0`` alone.
+
+    Samples move once, packed by block and without their copies, in partitions that Spark sizes by their bytes.
+    """
+
+    def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for patient_id, block, readings in zip(batch["patient_id"], batch["block"].to_pylist(), batch["readings"]):
+                yield _annotated_block(patient_id, readings.values, block * span, (block + 1) * span)
+
+    at = F.unix_micros("event_time")
+    reading = F.struct(at.alias("at"), finite_or_null(F.col("channel_0")).alias("channel_0"))
     return (
-        with_halo(signal, F.col("at"), span, before=REACH, after=REACH)
-        .repartition(shuffle_width(samples), "patient_id", "block")
+        with_halo(samples, at, span, before=REACH, after=REACH)
         .groupBy("patient_id", "block")
-        .applyInPandas(annotate_block, "patient_id string, at long, channel_0 double, annotation string")
+        .agg(F.collect_set(reading).alias("readings"))
+        .mapInArrow(annotate, "patient_id string, at long, channel_0 double, annotation string")
         .withColumns({"event_time": F.timestamp_micros("at"), "is_arrhythmia": F.col("annotation").isin("V", "A")})
         .drop("at")
     )

@@ -1,12 +1,16 @@
 """Jobs that find beats in a waveform, tried on made-up signals whose beats are known and on the stored ones."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pulseweave import schemas
+from pulseweave.functions.peaks import find_peaks
 from pulseweave.operators.inference import infer_annotations
+from pulseweave.operators.windows import classify
 from pulseweave.plans.beats.fibrillation import fibrillation_episodes
 from pulseweave.plans.messages.detection import detect_without_annotations, window_stats
 from pulseweave.plans.waveform.hum import hum_levels
@@ -20,10 +24,10 @@ def steady_beats(bpm: int, seconds: int) -> list[tuple[float, str]]:
     return [(second, "N") for second in np.arange(0.2, seconds - 0.2, 60 / bpm)]
 
 
-@pytest.mark.parametrize("fs", [128, 360])
-def test_peaks_are_found_despite_holes_copies_bad_values_and_block_borders(spark, fs):
+@pytest.mark.parametrize("fs, gain", [(128, 1), (360, 1), (360, -1), (250, 0.18)])
+def test_peaks_are_found_despite_holes_copies_bad_values_and_block_borders(spark, fs, gain):
     beats = [(second, "V" if number % 7 == 3 else "N") for number, (second, _) in enumerate(steady_beats(75, 40))]
-    values = waveform(beats, fs, 40).tolist()
+    values = (gain * waveform(beats, fs, 40)).tolist()
     values[int(1.4 * fs) : int(1.4 * fs) + 4] = [None, math.nan, math.inf, -math.inf]
     signal = chunks(1, values[: 12 * fs], size=100) * 2 + chunks(1, values[20 * fs :], 20 * fs) + chunks(9, values)
     stored = archive(spark, [recording(1, fs), recording(2, fs)], signal + chunks(2, [0.5] * 500 + [None] * 900))
@@ -49,10 +53,23 @@ def test_peaks_in_stored_recordings_agree_with_the_annotations(spark, medium_dat
     assert str(accuracy) in job_log.text
 
 
-def test_beats_are_named_by_shape_and_timing_whatever_the_blocks(spark):
+@pytest.mark.parametrize("gain", [-1.0, 0.2])
+def test_inverted_and_weak_leads_keep_the_bound(spark, medium_data, gain):
+    stored = Archive.load(spark, medium_data)
+    scaled = F.transform("samples", lambda sample: sample.withField("channel_0", sample.channel_0 * gain))
+    accuracy = peak_accuracy(r_peaks(replace(stored, chunks=stored.chunks.withColumn("samples", scaled))), stored)
+    assert accuracy.missed < 0.1 * accuracy.annotated and accuracy.false < 0.1 * accuracy.found
+
+
+def test_noise_alone_has_no_beats():
+    assert not len(find_peaks(np.arange(21_600), np.random.default_rng(0).normal(0, 0.02, 21_600), 360))
+
+
+@pytest.mark.parametrize("gain", [1, -0.2])
+def test_beats_are_named_by_shape_and_timing_whatever_the_blocks(spark, gain):
     beats = [(second + 0.5, "N") for second in range(30)]
     beats[9], beats[20] = (9.1, "A"), (20.2, "V")
-    signal = waveform(beats, 200, 30)
+    signal = gain * waveform(beats, 200, 30)
     rows = [{"patient_id": "a", "event_time": at(index / 200), "channel_0": mv} for index, mv in enumerate(signal)]
     samples = frame(spark, schemas.SAMPLE, [*rows, *rows[:999], {"event_time": at(0)}])
     for span in (3_000_000, 10**9):
@@ -81,6 +98,14 @@ def test_rates_from_stored_raw_signals_agree_with_the_annotated_ones(spark, medi
     assert np.mean([abs(inferred[key] - rate) <= max(4, 0.1 * rate) for key, rate in annotated.items()]) > 0.8
 
 
+def test_each_finding_is_recalled_from_stored_raw_signals(spark, large_data):
+    key = ["patient_id", "window_start"]
+    annotated = classify(window_stats(spark, large_data)).select(*key, F.col("arrhythmia_type").alias("finding"))
+    both = annotated.join(detect_without_annotations(spark, large_data), key)
+    recall = dict(both.groupBy("finding").agg(F.expr("avg(int(finding = arrhythmia_type))")).collect())
+    assert len(recall) == 7 and recall.pop("Atrial_Premature_Beat") > 0.6 and min(recall.values()) > 0.7, recall
+
+
 def test_hum_is_measured_at_its_own_frequency(spark):
     values = 0.3 + 0.05 * np.sin(2 * np.pi * 60 * np.arange(900) / 250 + 1)
     levels = hum_levels(archive(spark, [recording(1, 250)], chunks(1, values.tolist(), size=333) * 2))
