@@ -4,6 +4,7 @@ A chunk holds hundreds of samples in one row. Copies are removed and annotations
 so the waveform crosses the network as compact arrays and is unpacked only after the last join.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,16 +12,18 @@ from pyspark.sql import functions as F
 
 from pulseweave.functions.numbers import finite_or_null, floor_div
 from pulseweave.operators.beats import final_marks, with_header
-from pulseweave.operators.sizing import lookup_join, shuffle_width
+from pulseweave.operators.sizing import fits_broadcast, lookup_join, shuffle_width
 from pulseweave.sources.archive import Archive
 
 CHUNK_KEY = ["record_id", "start_index"]
+BLOCK_KEY = ["record_id", "block"]
 
 # Marks find their chunks through an equi-join on tiles of this many samples, about the length of a chunk.
 _TILE = 1024
 
 # Samples per block in filters that run along the signal: 45 seconds at 360 Hz.
 SIGNAL_SPAN = 2**14
+_MARGINS_PER_BLOCK = 8
 
 
 def distinct_chunks(chunks: DataFrame) -> DataFrame:
@@ -77,14 +80,15 @@ def join_chunks(chunks: DataFrame, by_chunk: DataFrame, how: str = "inner") -> D
     return distinct_chunks(chunks).hint("merge").join(by_chunk, CHUNK_KEY, how)
 
 
+def marks_by_chunk(chunks: DataFrame, marks: DataFrame) -> DataFrame:
+    """For each chunk that has any, ``marks``: a map from sample index to ``mark``, given at most one per sample."""
+    gathered = F.map_from_entries(F.collect_list(F.struct("sample_index", "mark")))
+    return locate_marks(chunks, marks).groupBy(*CHUNK_KEY).agg(gathered.alias("marks"))
+
+
 def attach_marks(chunks: DataFrame, marks: DataFrame) -> DataFrame:
-    """Each distinct chunk with ``marks``, a map from sample index to ``mark``, given at most one per sample."""
-    by_chunk = (
-        locate_marks(chunks, marks)
-        .groupBy(*CHUNK_KEY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("sample_index", "mark"))).alias("marks"))
-    )
-    return join_chunks(chunks, by_chunk, "left")
+    """Each distinct chunk with its ``marks_by_chunk``."""
+    return join_chunks(chunks, marks_by_chunk(chunks, marks), "left")
 
 
 def unpack_marked(chunks: DataFrame) -> DataFrame:
@@ -92,11 +96,16 @@ def unpack_marked(chunks: DataFrame) -> DataFrame:
     return unpack(chunks).withColumn("mark", F.try_element_at("marks", "sample_index")).drop("marks")
 
 
-def attach_annotations(chunks: DataFrame, archive: Archive) -> DataFrame:
-    """Attach the final annotations, with their labels and flags from the symbol list, to the chunks."""
+def labelled_marks(archive: Archive) -> DataFrame:
+    """The final annotations, each as a ``mark`` with its label and flag from the symbol list."""
     listed = archive.symbols.select("symbol", "label", "is_arrhythmia")
     labelled = lookup_join(final_marks(archive.annotations), listed, "symbol", "sample_index", how="left")
-    return attach_marks(chunks, labelled.select("record_id", "sample_index", F.struct(*listed.columns).alias("mark")))
+    return labelled.select("record_id", "sample_index", F.struct(*listed.columns).alias("mark"))
+
+
+def attach_annotations(chunks: DataFrame, archive: Archive) -> DataFrame:
+    """Attach the ``labelled_marks`` to the chunks."""
+    return attach_marks(chunks, labelled_marks(archive))
 
 
 def unpack_annotated(chunks: DataFrame) -> DataFrame:
@@ -138,7 +147,7 @@ def summarise_pieces(
 
     Gives ``sample_count``, how many samples meet each condition in ``counts``, and the ``figures``, which must
     be extremes or means. Copies of a chunk change no such figure and multiply every count by a known factor, so
-    they cancel out here and the waveform itself is never shuffled.
+    they cancel out here and need no shuffle of the waveform.
     """
     sample_count = F.max("sample_index") - F.min("sample_index") + 1
     copies = floor_div(F.count("*"), sample_count)
@@ -149,14 +158,29 @@ def summarise_pieces(
     )
 
 
-def signal_blocks(chunks: DataFrame, margin: Column, span: int = SIGNAL_SPAN) -> DataFrame:
-    """Partition the distinct chunks by recording and ``block`` of ``span`` samples.
+def rate_range(archive: Archive) -> tuple[int, int]:
+    """The lowest and highest sampling rate. They bound work on chunks before each has met its own header."""
+    lowest, highest = archive.recordings.agg(F.min("fs"), F.max("fs")).first()
+    return lowest or 1, highest or 1
+
+
+def signal_blocks(archive: Archive, margin_s: float, span: int | None = None) -> DataFrame:
+    """The distinct chunks of ``first_lead``, partitioned by recording and ``block`` of ``span`` samples.
 
-    A block also gets the chunks within ``margin`` samples of it, so a filter sees across its borders.
+    A block is named by its first sample and lasts until ``block_end``. It also gets the chunks within ``margin_s``
+    of it, so a filter sees across its borders. The waveform moves once: copies are removed where they land, and
+    headers that are too many to broadcast are brought to the blocks.
     """
-    blocks = F.sequence(floor_div(F.col("start_index") - margin, span), floor_div(_last_index() + margin, span))
-    return (
-        distinct_chunks(chunks.where(F.size("samples") > 0))
-        .withColumn("block", F.explode(blocks))
-        .repartition(shuffle_width(chunks), "record_id", "block")
-    )
+    margin = math.ceil(margin_s * rate_range(archive)[1])
+    span = span or max(SIGNAL_SPAN, _MARGINS_PER_BLOCK * margin)
+    first, last = (floor_div(edge, span) * span for edge in (F.col("start_index") - margin, _last_index() + margin))
+    chunks = archive.chunks.withColumn("samples", F.col("samples.channel_0")).where(F.size("samples") > 0)
+    placed = chunks.withColumn("block", F.explode(F.sequence(first, last, F.lit(span))))
+    blocks = placed.repartition(shuffle_width(chunks), *BLOCK_KEY).dropDuplicates([*BLOCK_KEY, "start_index"])
+    headers = archive.recordings.select("record_id", "fs")
+    if fits_broadcast(headers):
+        blocks = blocks.join(F.broadcast(headers), "record_id")
+    else:
+        headers = with_header(placed.select(*BLOCK_KEY).distinct(), archive, "fs", salt_by="block")
+        blocks = blocks.join(headers, BLOCK_KEY)
+    return blocks.withColumn("block_end", F.col("block") + span)

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseweave.operators.sizing import shuffle_width
+from pulseweave.operators.sizing import session_width
 
 
 def number_rows(rows: DataFrame, key: Sequence[str], name: str, after: int) -> tuple[DataFrame, int]:
@@ -15,7 +15,7 @@ def number_rows(rows: DataFrame, key: Sequence[str], name: str, after: int) -> t
     Rows are hashed by their unique key into one bucket per shuffle partition, and each bucket gets a range of
     ids. Only the bucket sizes are collected, and a retried task hands out the same ids again.
     """
-    buckets = shuffle_width(rows)
+    buckets = session_width(rows)
     bucketed = rows.withColumn("_bucket", F.pmod(F.hash(*key), F.lit(buckets)))
     sizes = dict(bucketed.groupBy("_bucket").count().collect())
     starts = accumulate((sizes.get(bucket, 0) for bucket in range(buckets)), initial=after)

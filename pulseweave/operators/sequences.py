@@ -53,22 +53,27 @@ def accumulate(
     span: int,
     earlier: Measures,
     later: Measures | None = None,
+    outer_span: int | None = None,
 ) -> DataFrame:
     """Add measures over all of a key's rows at strictly earlier, or strictly later, positions.
 
     Each block gets one extra row that sums up the blocks before and after it. A measure is null where there
-    is nothing to measure. ``position`` is a whole number and never null; null keys form a group.
+    is nothing to measure. ``position`` is a whole number and never null; null keys form a group. A key's
+    summaries meet in one task, unless ``outer_span`` says how many of them make a block in their turn.
 
     The rows are read twice, once for the summaries, so stage them first if they are costly to make.
     """
     later = later or {}
     measures = {**earlier, **later}
     placed = rows.withColumns({"_position": position, "_block": floor_div(position, span), **_values(measures)})
-    other_blocks = (
-        placed.groupBy(*keys, "_block")
-        .agg(*_combined(measures))
-        .withColumns(_running(Window.partitionBy(*keys), "_block", earlier, later))
-    )
+    summaries = placed.groupBy(*keys, "_block").agg(*_combined(measures))
+    if outer_span is None:
+        other_blocks = summaries.withColumns(_running(Window.partitionBy(*keys), "_block", earlier, later))
+    else:
+        again = ({name: Measure(one.combine, F.col(name)) for name, one in side.items()} for side in (earlier, later))
+        numbered = summaries.withColumnRenamed("_block", "_inner")
+        other_blocks = accumulate(numbered, keys, F.col("_inner"), outer_span, *again)
+        other_blocks = other_blocks.withColumnRenamed("_inner", "_block")
     return (
         placed.unionByName(other_blocks, allowMissingColumns=True)
         .withColumns(_running(Window.partitionBy(*keys, "_block"), "_position", earlier, later))
@@ -90,19 +95,47 @@ def with_halo(
     return copied.withColumn("is_own", F.col("block") == floor_div(position, span))
 
 
-def moving_total(total: Column, in_order: WindowSpec, above: int, up_to: int) -> Column:
-    """A sum or count over the rows whose distance from the current one is ``above`` one and ``up_to`` another.
+def moving_count(counted: Column, in_order: WindowSpec, first: int, last: int) -> Column:
+    """How many rows meet a condition, of those from ``first`` to ``last`` whole positions past the current one.
 
-    Spark adds up a sliding frame anew for every row. The difference of two running totals costs the same per
+    Spark adds up a sliding frame anew for every row. The difference of two running counts costs the same per
     row however wide the frame is.
     """
     upper, lower = (
-        F.coalesce(total.over(in_order.rangeBetween(Window.unboundedPreceding, bound)), F.lit(0))
-        for bound in (up_to, above)
+        F.count_if(counted).over(in_order.rangeBetween(Window.unboundedPreceding, bound)) for bound in (last, first - 1)
     )
     return upper - lower
 
 
+def with_moving_sums(
+    rows: DataFrame, keys: Sequence[str], position: Column, values: Mapping[str, Column], first: int, last: int
+) -> DataFrame:
+    """Add the sums of some values over the key's rows from ``first`` to ``last`` positions past the current one.
+
+    A difference of running sums would let one huge double spoil frames that do not hold it. So the positions are
+    cut into pieces as long as the frame, which then consists of the end of one piece and the start of the next:
+    nothing is subtracted, and the cost per row is still constant. Partition the rows by ``keys`` beforehand.
+    """
+    width, at, piece = last - first, F.col("_at"), F.col("_piece")
+
+    def piece_of(place: Column) -> Column:
+        return place - F.pmod(place, F.lit(width))
+
+    def running(window: WindowSpec, order: Column, bound: int = Window.currentRow) -> WindowSpec:
+        return window.orderBy(order).rangeBetween(Window.unboundedPreceding, bound)
+
+    summed = rows.withColumns({"_at": position, "_piece": piece_of(position), **values})
+    for side, order, bound in (("_head", at.asc(), last), ("_tail", at.desc(), -first)):
+        in_piece = running(Window.partitionBy(*keys, piece), order)
+        sums = F.struct(piece, *(F.sum(name).over(in_piece).alias(name) for name in values))
+        at_edge = F.last(side).over(running(Window.partitionBy(*keys), order, bound))
+        summed = summed.withColumn(side, sums).withColumn(side, at_edge)
+    head = F.when(F.col("_head._piece") > at + first, F.col("_head"))
+    tail = F.when(F.col("_tail._piece") <= at + first, F.col("_tail"))
+    totals = {name: F.coalesce(tail[name], F.lit(0)) + F.coalesce(head[name], F.lit(0)) for name in values}
+    return summed.withColumns(totals).drop("_at", "_piece", "_head", "_tail")
+
+
 def merge_runs(
     rows: DataFrame,
     keys: Sequence[str],

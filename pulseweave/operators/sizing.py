@@ -6,17 +6,33 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
+_FEWEST_SALTS, _MOST_SALTS = 16, 4096
 
 # Spark does not cut a scan into pieces smaller than this, however costly its rows are to process.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# This much of a file is enough for a task whose rows swell, as packed samples do.
+_STORED_BYTES_PER_TASK = 16 * 1024 * 1024
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which comes from file sizes and runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows stem from. Unlike the optimizer's estimate, joins do not multiply it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether a scan is too small to be cut into one task per core."""
     return estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
@@ -27,12 +43,17 @@ def over_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """How many partitions to give rows that will swell and must not be coalesced: as set, or one per core."""
+def session_width(rows: DataFrame) -> int:
+    """The number of shuffle partitions that the session sets, or else one per core."""
     spark = rows.sparkSession
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """How many partitions to give rows that will swell and must not be coalesced. It grows with their files."""
+    return max(session_width(rows), stored_bytes(rows) // _STORED_BYTES_PER_TASK)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -41,12 +62,15 @@ def lookup_join(
     The table is broadcast only if it is within the session's broadcast threshold. Otherwise both sides are
     shuffled on the key and a salt taken from the column ``salt_by``. The salt splits hot keys, and it keeps
     later steps from settling for a partitioning by the key alone, so adaptive execution may split further.
+    There is a salt for each task's worth of rows, as long as the table's copies do not outweigh the rows.
     """
     columns = [key] if isinstance(key, str) else list(key)
-    if estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), columns, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    affordable = stored_bytes(rows) // max(stored_bytes(lookup), _STORED_BYTES_PER_TASK)
+    salts = min(max(affordable, _FEWEST_SALTS), _MOST_SALTS)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*columns, "_salt"], how).drop("_salt")
 
 

@@ -1,7 +1,7 @@
 """A first look at recordings: their size, heart rate, kinds of annotation and opening seconds."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pulseweave.functions.numbers import finite_or_null, floor_div
 from pulseweave.functions.symbols import RATE_BEATS
 from pulseweave.operators.beats import with_header
-from pulseweave.operators.chunks import attach_marks, first_lead, unpack_marked
+from pulseweave.operators.chunks import CHUNK_KEY, attach_marks, rate_range, unpack_marked
 from pulseweave.operators.windows import STANDARD_WINDOW, WindowShape
 from pulseweave.sources.archive import Archive
 
@@ -127,8 +127,14 @@ def count_symbols(archive: Archive) -> DataFrame:
 
 
 def strips(archive: Archive, start_s: int, end_s: int) -> DataFrame:
-    """The first lead of every recording from ``start_s`` to before ``end_s``, with all its annotations."""
+    """The first lead of every recording from ``start_s`` to before ``end_s``, with all its annotations.
+
+    The highest sampling rate gives a bound that reaches the scans, so the rest of a long recording is skipped.
+    """
     fs, index = F.col("fs").cast("long"), F.col("sample_index")
+    bound = max(rate * end_s for rate in rate_range(archive))
+    chunks, annotations = archive.chunks.where(F.col("start_index") < bound), archive.annotations.where(index < bound)
+    archive = replace(archive, chunks=chunks, annotations=annotations)
     start, end = fs * start_s, fs * end_s
     in_strip = (index >= start) & (index < end)
     marks = (
@@ -137,9 +143,11 @@ def strips(archive: Archive, start_s: int, end_s: int) -> DataFrame:
         .groupBy("record_id", "sample_index")
         .agg(F.array_join(F.sort_array(F.collect_set(F.struct("ann_seq", "symbol")))["symbol"], ",").alias("mark"))
     )
+    lead = chunks.withColumn("samples", F.col("samples.channel_0"))
+    rates = with_header(chunks.select(*CHUNK_KEY).distinct(), archive, "fs", salt_by="start_index")
     touches_strip = (F.col("start_index") < end) & (F.col("start_index") + F.size("samples") > start)
     return (
-        unpack_marked(attach_marks(first_lead(archive).where(touches_strip), marks))
+        unpack_marked(attach_marks(lead, marks).join(rates, CHUNK_KEY).where(touches_strip))
         .where(in_strip)
         .select(
             "record_id",
@@ -162,7 +170,7 @@ def explore(
 
 def explore_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording's metadata and its mean, lowest and highest heart rate."""
-    return explore(Archive.load(spark, data_dir)).overview
+    return overview(Archive.load(spark, data_dir))
 
 
 def record_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Heart rate over more than one window: rates that last, and rates that are unusual for the patient."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseweave.functions.clock import DAY, SECOND
 from pulseweave.functions.rules import BRADYCARDIA, STANDARD_LIMITS, TACHYCARDIA, Limits
 from pulseweave.operators.episodes import unbroken_episodes
 from pulseweave.operators.latest import WINDOW_KEY, usable_windows
-from pulseweave.operators.sequences import Measure, moving_total, with_halo
+from pulseweave.operators.sequences import Measure, with_halo, with_moving_sums
 from pulseweave.operators.windows import STANDARD_WINDOW
 from pulseweave.sources.tables import load_table
 
@@ -33,16 +33,12 @@ def lasting_rates(lake: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFram
 def against_baseline(lake: DataFrame) -> DataFrame:
     """Each usable window's rate beside the mean of the patient's windows of the 24 hours before it."""
     start, rate = F.unix_micros("window_start"), F.col("heart_rate_bpm")
-    in_order = Window.partitionBy("patient_id", "block").orderBy(start)
-
-    def over_baseline(total: Column) -> Column:
-        return moving_total(total, in_order, above=-DAY - 1, up_to=-STANDARD_WINDOW.length_s * SECOND)
-
-    count = F.col("baseline_windows")
+    count, block = F.col("baseline_windows"), ["patient_id", "block"]
     baseline = F.when(count >= FEWEST_BASELINE_WINDOWS, F.try_divide("baseline_sum", count))
+    blocks = with_halo(usable_windows(lake), start, DAY, before=DAY).repartition(*block)
+    summed = {"baseline_windows": F.lit(1), "baseline_sum": rate}
     return (
-        with_halo(usable_windows(lake), start, DAY, before=DAY)
-        .withColumns({"baseline_windows": over_baseline(F.count("*")), "baseline_sum": over_baseline(F.sum(rate))})
+        with_moving_sums(blocks, block, start, summed, first=-DAY, last=-STANDARD_WINDOW.length_s * SECOND)
         .where("is_own")
         .select(
             *WINDOW_KEY, rate, count, baseline.alias("baseline_bpm"), F.try_divide(rate, baseline).alias("rate_ratio")

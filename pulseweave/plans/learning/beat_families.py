@@ -1,5 +1,7 @@
 """Groups the archive's beats into families of like shape, so that a clinician can check families, not beats."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,39 +41,46 @@ def beat_shapes(archive: Archive) -> DataFrame:
 def _nearest(centres: Centres) -> Column:
     """The squared ``distance`` from ``shape`` to its nearest centre, and that centre's number as ``cluster``."""
 
-    def measured(centre: Column, number: Column) -> Column:
-        squares = F.zip_with("shape", centre, lambda value, mean: (value - mean) * (value - mean))
-        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.struct(distance.alias("distance"), number.alias("cluster"))
+    @F.arrow_udf("distance double, cluster int")
+    def nearest(shapes: pa.Array) -> pa.Array:
+        points = shapes.flatten().to_numpy().reshape(len(shapes), len(centres[0]))
+        distances = np.array([np.square(points - centre).sum(axis=1) for centre in centres])
+        found = distances.min(axis=0), distances.argmin(axis=0).astype(np.int32)
+        return pa.StructArray.from_arrays(found, ["distance", "cluster"])
 
-    return F.array_min(F.transform(F.lit(centres), measured))
+    return nearest("shape")
 
 
 def settle(shapes: DataFrame, centres: Centres, families: int) -> Centres:
     """Take k-means steps until the centres' grouping has settled and uses as many families as it can.
 
-    An empty or missing family is founded anew on the shape that lies farthest from any centre.
+    One pass gives the next centres and tells how many beats the last step moved. An empty or missing family is
+    founded anew on the shape that lies farthest from any centre.
     """
+    candidate: Centres | None = None
     while True:
+        moved = F.col("nearest.cluster") != _nearest(candidate)["cluster"] if candidate else F.lit(True)
         groups = (
             shapes.withColumn("nearest", _nearest(centres))
+            .withColumn("moved", moved)
             .groupBy("nearest.cluster")
             .agg(
                 F.array(*[F.avg(F.col("shape")[position]) for position in range(len(centres[0]))]).alias("mean"),
                 F.max(F.struct("nearest.distance", "shape")).alias("farthest"),
                 (F.min("shape") != F.max("shape")).alias("is_mixed"),
+                F.count_if("moved").alias("moved"),
+                F.count("*").alias("beats"),
             )
             .collect()
         )
+        if sum(group.moved for group in groups) <= SETTLED_SHARE * sum(group.beats for group in groups):
+            return candidate
         means = [group.mean for group in sorted(groups)]
         outliers = [group.farthest for group in groups if group.is_mixed]
         if len(means) < families and outliers:
-            means.append(max(outliers).shape)
-        elif len(means) == len(centres):
-            moves = _nearest(means)["cluster"] != _nearest(centres)["cluster"]
-            if shapes.agg(F.avg(moves.cast("double"))).first()[0] <= SETTLED_SHARE:
-                return centres
-        centres = means
+            candidate, centres = None, [*means, max(outliers).shape]
+        else:
+            candidate, centres = centres if len(means) == len(centres) else None, means
 
 
 def group_shapes(shapes: DataFrame, families: int = FAMILIES) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pulseweave.functions.clock import HOUR, MINUTE, SECOND, start_of
 from pulseweave.functions.numbers import finite_or_null
 from pulseweave.operators.latest import WINDOW_KEY, usable_windows
-from pulseweave.operators.sequences import moving_total, with_halo
+from pulseweave.operators.sequences import moving_count, with_halo, with_moving_sums
 from pulseweave.plans.learning.fitting import HELD_OUT_FROM, fit_forest, with_chance
 from pulseweave.sources.tables import load_table
 from pulseweave.sources.workspace import scratch_path, stage
@@ -29,26 +29,30 @@ _UNMEASURED = -1.0
 def onset_examples(lake: DataFrame, held_out_from: dt.date = HELD_OUT_FROM) -> DataFrame:
     """Each usable quiet window, whether an alert follows, and features of it and the patient's past hour."""
     start, rate = F.unix_micros("window_start"), F.col("heart_rate_bpm")
-    in_order = Window.partitionBy("patient_id", "block").orderBy(start)
+    block, alerting = ["patient_id", "block"], F.col("requires_alert")
+    in_order = Window.partitionBy(*block).orderBy(start)
+    windows = with_halo(usable_windows(lake), start, _SPAN, before=_HISTORY, after=LATEST).repartition(*block)
+    summed = {"windows": F.lit(1), "rates": rate, "alerts": alerting.cast("int"), "ectopic": F.col("arrhythmia_count")}
+    for period, reach in (("recent", _RECENT), ("past", _HISTORY)):
+        of_period = {f"{period}_{name}": value for name, value in summed.items()}
+        windows = with_moving_sums(windows, block, start, of_period, first=1 - reach, last=-1)
 
-    def mean_of_past(value: Column, reach: int) -> Column:
-        total, count = (moving_total(of, in_order, -reach, -1) for of in (F.sum(value.cast("double")), F.count("*")))
-        return F.try_divide(total, count)
+    def mean(period: str, name: str) -> Column:
+        return F.try_divide(f"{period}_{name}", f"{period}_windows")
 
     features = {
         "rate": rate,
         "variability": F.col("rr_std_ms"),
-        "recent_rate_ratio": F.try_divide(rate, mean_of_past(rate, _RECENT)),
-        "recent_alert_share": mean_of_past(F.col("requires_alert"), _RECENT),
-        "past_rate": mean_of_past(rate, _HISTORY),
-        "past_alert_share": mean_of_past(F.col("requires_alert"), _HISTORY),
-        "past_ectopic_beats": mean_of_past(F.col("arrhythmia_count"), _HISTORY),
+        "recent_rate_ratio": F.try_divide(rate, mean("recent", "rates")),
+        "recent_alert_share": mean("recent", "alerts"),
+        "past_rate": mean("past", "rates"),
+        "past_alert_share": mean("past", "alerts"),
+        "past_ectopic_beats": mean("past", "ectopic"),
     }
     return (
-        with_halo(usable_windows(lake), start, _SPAN, before=_HISTORY, after=LATEST)
-        .withColumns(
+        windows.withColumns(
             {
-                "alert_follows": moving_total(F.count_if("requires_alert"), in_order, SOONEST - 1, LATEST) > 0,
+                "alert_follows": moving_count(alerting, in_order, SOONEST, LATEST) > 0,
                 "held_out": F.col("window_start") >= start_of(held_out_from),
                 **features,
             }

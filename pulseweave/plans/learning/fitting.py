@@ -12,10 +12,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseweave.operators.sizing import cached, shuffle_width
+from pulseweave.operators.sizing import cached
 
 HELD_OUT_FROM = dt.date(2026, 2, 15)
 
+_EXAMPLES_PER_TASK = 250_000
+_FEWEST_TASKS = 8
+
 # Below this eigenvalue of the correlation matrix, features count as linearly dependent.
 _SMALLEST_EIGENVALUE = 1e-11
 
@@ -25,11 +28,12 @@ def fit_forest(
 ) -> PipelineModel | None:
     """A random forest that adds the ``predicted`` label as text; None without examples.
 
-    The examples are laid out by their key first, so the same ones give the same forest however they were stored.
+    The examples are laid out by their key first, so the same ones give the same forest on any cluster.
     The trees differ in the features that they may ask about, but each sees every example: a tree that misses the
     outermost example of a class would draw its border inside that class.
     """
-    laid_out = examples.repartition(shuffle_width(examples), *key).sortWithinPartitions(*key)
+    tasks = max(examples.count() // _EXAMPLES_PER_TASK, _FEWEST_TASKS)
+    laid_out = examples.repartition(tasks, *key).sortWithinPartitions(*key)
     with cached(laid_out.select(*features, F.col(label).cast("string").alias("label"))) as training:
         # The spare class for unknown labels lets a forest grow even where all examples agree.
         indexer = StringIndexer(inputCol="label", outputCol="class", handleInvalid="keep").fit(training)

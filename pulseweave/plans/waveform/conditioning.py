@@ -3,12 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseweave.functions.numbers import finite_or_null, floor_div, is_finite
-from pulseweave.operators.chunks import SIGNAL_SPAN, first_lead, signal_blocks, summarise_pieces, unpack
-from pulseweave.operators.sequences import moving_total
+from pulseweave.operators.chunks import BLOCK_KEY, first_lead, signal_blocks, summarise_pieces, unpack
+from pulseweave.operators.sequences import with_moving_sums
 from pulseweave.sources.archive import Archive
 from pulseweave.sources.tables import load_table
 
@@ -66,29 +66,25 @@ def envelopes(chunks: DataFrame, bucket_sizes: Sequence[int] = ZOOM_LEVELS) -> D
     )
 
 
-def without_drift(archive: Archive, span: int = SIGNAL_SPAN) -> DataFrame:
+def without_drift(archive: Archive, span: int | None = None) -> DataFrame:
     """The first lead's finite samples less their baseline: the mean of those within half a second."""
-    index, value = F.col("sample_index"), F.col("sample")
+    index, value, count = F.col("sample_index"), F.col("sample"), F.col("neighbours")
     reach = floor_div(F.col("fs"), 2)
-    offset = index - F.col("block") * span
+    samples = unpack(signal_blocks(archive, margin_s=0.5, span=span))
+    samples = samples.where(is_finite(value) & index.between(F.col("block") - reach, F.col("block_end") + reach))
 
     # A frame's bounds must be constants. In units of half a sample more than the reach, a neighbour is less than
     # 1 away at any sampling rate, and no sample lies on the bound.
-    in_order = Window.partitionBy("record_id", "block").orderBy("distance")
-
-    def nearby(total: Column) -> Column:
-        return moving_total(total, in_order, above=-1, up_to=1)
-
-    baseline = F.col("nearby_sum") / F.col("neighbours")
+    distance = (index - F.col("block") + reach) / (reach + 0.5)
+    # Whole millivolts add up exactly, so even a large constant offset costs no precision.
+    summed = {"neighbours": F.lit(1), "wholes": F.rint(value), "fractions": value - F.rint(value)}
+    baseline = F.col("wholes") / count + F.col("fractions") / count
     return (
-        unpack(signal_blocks(first_lead(archive), reach, span))
-        .where(is_finite(value) & offset.between(-reach, span + reach))
-        .withColumn("distance", offset / (reach + 0.5))
-        .withColumns({"neighbours": nearby(F.count("*")).cast("int"), "nearby_sum": nearby(F.sum(value))})
-        .where(offset.between(0, span - 1))
-        .select(
-            "record_id", index, "neighbours", baseline.alias("baseline_mv"), (value - baseline).alias("corrected_mv")
-        )
+        with_moving_sums(samples, BLOCK_KEY, distance, summed, first=-1, last=1)
+        .where(index.between(F.col("block"), F.col("block_end") - 1))
+        .select("record_id", index, count.cast("int"), baseline.alias("baseline_mv"), value)
+        .withColumn("corrected_mv", value - F.col("baseline_mv"))
+        .drop("sample")
     )
 
 

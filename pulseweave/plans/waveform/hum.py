@@ -20,7 +20,7 @@ def hum_levels(archive: Archive, frequencies_hz: Sequence[int] = MAINS_HZ) -> Da
     """Per recording and frequency below half its sampling rate, the amplitude over its complete, finite seconds.
 
     A second's amplitude is one term of its Fourier series. That takes just two sums, so chunks contribute their
-    share where they lie and the waveform is never shuffled.
+    share one by one, and move only if the headers are too many to broadcast.
     """
     index, fs, value = F.col("sample_index"), F.col("fs"), finite_or_null(F.col("sample"))
     turn = 2 * math.pi * F.pmod(index, fs) / fs

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pulseweave.functions.numbers import floor_div
 from pulseweave.functions.peaks import MARGIN_S, find_peaks
 from pulseweave.operators.beats import with_header
-from pulseweave.operators.chunks import SIGNAL_SPAN, first_lead, locate_marks, signal_blocks
+from pulseweave.operators.chunks import BLOCK_KEY, locate_marks, signal_blocks
 from pulseweave.operators.sequences import with_halo
 from pulseweave.operators.sizing import lookup_join
 from pulseweave.sources.archive import Archive
@@ -34,7 +34,7 @@ class PeakAccuracy(NamedTuple):
     false: int
 
 
-def r_peaks(archive: Archive, span: int = SIGNAL_SPAN) -> DataFrame:
+def r_peaks(archive: Archive, span: int | None = None) -> DataFrame:
     """The ``sample_index`` of each beat's main peak in the first lead. Annotations play no part."""
 
     def peaks_of_block(key: tuple[int, int], chunks: pd.DataFrame) -> pd.DataFrame:
@@ -46,10 +46,11 @@ def r_peaks(archive: Archive, span: int = SIGNAL_SPAN) -> DataFrame:
         )
         finite = np.isfinite(values)
         found = indexes[finite][find_peaks(indexes[finite], values[finite], chunks["fs"].iloc[0])]
-        return pd.DataFrame({"record_id": record_id, "sample_index": found[found // span == block]})
+        own = found[(found >= block) & (found < chunks["block_end"].iloc[0])]
+        return pd.DataFrame({"record_id": record_id, "sample_index": own})
 
-    blocks = signal_blocks(first_lead(archive), F.col("fs").cast("long") * MARGIN_S, span)
-    return blocks.groupBy("record_id", "block").applyInPandas(peaks_of_block, "record_id long, sample_index long")
+    blocks = signal_blocks(archive, MARGIN_S, span)
+    return blocks.groupBy(*BLOCK_KEY).applyInPandas(peaks_of_block, "record_id long, sample_index long")
 
 
 def peak_accuracy(peaks: DataFrame, archive: Archive) -> PeakAccuracy:
@@ -57,7 +58,9 @@ def peak_accuracy(peaks: DataFrame, archive: Archive) -> PeakAccuracy:
     index = F.col("sample_index")
     beat_symbols = archive.symbols.where("is_beat").select("symbol")
     marked = lookup_join(archive.annotations, beat_symbols, "symbol", "sample_index").select("record_id", index)
-    annotated = locate_marks(first_lead(archive), marked.distinct()).withColumn("block", floor_div(index, _MATCH_SPAN))
+    lead = archive.chunks.withColumn("samples", F.col("samples.channel_0"))
+    annotated = locate_marks(lead, with_header(marked.distinct(), archive))
+    annotated = annotated.withColumn("block", floor_div(index, _MATCH_SPAN))
 
     tolerance = floor_div(F.col("fs").cast("long") * MATCH_TOLERANCE_MS, 1000)
     nearby = with_halo(with_header(peaks, archive, "fs"), index, _MATCH_SPAN, tolerance, tolerance)

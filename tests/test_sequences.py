@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulseweave import schemas
 from pulseweave.operators.numbering import number_rows
-from pulseweave.operators.sequences import Measure, accumulate, merge_runs, moving_total, with_halo
+from pulseweave.operators.sequences import Measure, accumulate, merge_runs, moving_count, with_halo, with_moving_sums
 from tests.builders import frame
 from tests.compare import assert_rows, tuples
 
@@ -49,22 +49,25 @@ def test_accumulate_sees_all_earlier_and_later_rows(rows, sequences, span):
         for position, value in items
     ]
     assert_rows(accumulate(rows, ["key"], F.col(POSITION), span, earlier, later), expected)
+    assert_rows(accumulate(rows, ["key"], F.col(POSITION), span, earlier, later, outer_span=3), expected)
 
 
 @every_span
 def test_a_halo_completes_each_neighbourhood(rows, sequences, span):
     in_order = Window.partitionBy("key", "block").orderBy(POSITION)
+    blocks = with_halo(rows, F.col(POSITION), span, before=10, after=3)
     found = (
-        with_halo(rows, F.col(POSITION), span, before=10, after=3)
-        .withColumn("nearby", moving_total(F.sum(VALUE), in_order, above=-11, up_to=3))
+        with_moving_sums(blocks, ["key", "block"], F.col(POSITION), {"nearby": F.col(VALUE)}, first=-10, last=3)
+        .withColumn("twos", moving_count(F.col(VALUE) == 2, in_order, first=-10, last=3))
         .where("is_own")
     )
-    expected = [
-        (key, position, sum(value for at, value in items if -10 <= at - position <= 3))
+    frames = [
+        (key, position, [value for at, value in items if -10 <= at - position <= 3])
         for key, items in sequences.items()
         for position, _ in items
     ]
-    assert_rows(found.select("key", POSITION, "nearby"), expected)
+    expected = [(key, position, sum(values), values.count(2)) for key, position, values in frames]
+    assert_rows(found.select("key", POSITION, "nearby", "twos"), expected)
 
 
 @every_span
