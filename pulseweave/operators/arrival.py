@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseweave.functions.clock import MINUTE
+from pulseweave.functions.clock import DAY, MINUTE, SECOND
 from pulseweave.operators.sequences import Measure, accumulate
 
 
-def arrival_clocks(samples: DataFrame, keys: Sequence[str], name: str, span: int = MINUTE) -> DataFrame:
+def arrival_clocks(samples: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """One row per key and ``arrived_at``, with the newest event time of all strictly earlier arrivals.
 
     That time is in the column ``name``, in microseconds, and is null for a key's first arrival. The arrival's own
-    newest event time is in ``newest``.
+    newest event time is in ``newest``. A task gets a minute of one key's arrivals. Without keys it gets a second of
+    everybody's, or one row for each second of a day, and only one row for each day meets all the others.
     """
     arrivals = samples.groupBy(*keys, "arrived_at").agg(F.max("event_time").alias("newest"))
     clock = {name: Measure(F.max, F.unix_micros("newest"))}
-    return accumulate(arrivals, keys, F.unix_micros("arrived_at"), span, clock)
+    span, outer_span = (MINUTE, None) if keys else (SECOND, DAY // SECOND)
+    return accumulate(arrivals, keys, F.unix_micros("arrived_at"), span, clock, outer_span=outer_span)

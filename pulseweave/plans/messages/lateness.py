@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseweave.functions.clock import DAY, SECOND, utc_date
+from pulseweave.functions.clock import SECOND, utc_date
+from pulseweave.functions.numbers import floor_div
 from pulseweave.operators.arrival import arrival_clocks
 from pulseweave.operators.windows import LATENESS_S, STANDARD_WINDOW, WindowShape
 from pulseweave.sources.topic import load_samples
@@ -16,27 +17,38 @@ CANDIDATE_DELAYS_S = (0, 5, 15, 30, 60, 300, 3600)
 # How far a device's clock may run ahead of the broker's before it needs setting.
 CLOCK_TOLERANCE_S = 1
 
+# No offset comes twice, so cutting a packet by offsets bounds its rows even in a flood.
+_MOST_SAMPLES_IN_A_ROW = 8192
+
 
 def count_late_samples(samples: DataFrame, lateness_s: int = LATENESS_S) -> DataFrame:
-    """Per patient, the samples that were late by the clock that all share, and by the patient's own."""
-    timed = stage(samples.select("patient_id", "arrived_at", "event_time"), "arrivals")
-    clocks = (
-        arrival_clocks(timed, ["patient_id"], "own_clock")
-        .join(arrival_clocks(timed, [], "shared_clock"), "arrived_at")
-        .withColumnsRenamed({"patient_id": "sender", "arrived_at": "arrival"})
-    )
-    same_packet = [F.col("patient_id").eqNullSafe(F.col("sender")), F.col("arrived_at") == F.col("arrival")]
-    shared_lag, own_lag = (
-        F.greatest(F.col(clock) - F.unix_micros("event_time"), F.lit(0)) for clock in ("shared_clock", "own_clock")
+    """Per patient, the samples that were late by the clock that all share, and by the patient's own.
+
+    Samples are packed into one row per packet before anything moves, and both clocks follow from each packet's
+    newest time. Only a packet that straddles a limit is looked into.
+    """
+    part = floor_div(F.col("log_offset"), _MOST_SAMPLES_IN_A_ROW).alias("part")
+    packets = samples.groupBy("patient_id", "arrived_at", "topic_partition", part).agg(
+        F.min(F.unix_micros("event_time")).alias("oldest"),
+        F.max("event_time").alias("event_time"),
+        F.collect_list(F.unix_micros("event_time")).alias("times"),
     )
+    packets = stage(packets.withColumn("sender", F.struct("patient_id")), "packets")
+    own, shared = arrival_clocks(packets, ["sender"], "own_clock"), arrival_clocks(packets, [], "shared_clock")
+
+    def late_by(clock: str) -> Column:
+        limit = F.col(clock) - lateness_s * SECOND
+        some = F.when(F.col("oldest") < limit, F.size(F.filter("times", lambda time: time < limit))).otherwise(0)
+        return F.sum(F.when(F.unix_micros("event_time") < limit, F.size("times")).otherwise(some))
+
     return (
-        timed.join(clocks, same_packet)
+        packets.join(own.join(shared, "arrived_at"), ["sender", "arrived_at"])
         .groupBy("patient_id")
         .agg(
-            F.count("*").alias("sample_count"),
-            F.count_if(shared_lag > lateness_s * SECOND).alias("late_shared"),
-            F.count_if(own_lag > lateness_s * SECOND).alias("late_own"),
-            (F.max(shared_lag) / SECOND).alias("max_shared_lag_s"),
+            F.sum(F.size("times")).alias("sample_count"),
+            late_by("shared_clock").alias("late_shared"),
+            late_by("own_clock").alias("late_own"),
+            (F.max(F.greatest(F.col("shared_clock") - F.col("oldest"), F.lit(0))) / SECOND).alias("max_shared_lag_s"),
         )
     )
 
@@ -56,7 +68,7 @@ def sweep_delays(samples: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELAYS_
         return F.sum(F.when(behind >= ending_after_s * SECOND, F.col("samples")))
 
     losses = (
-        cells.join(arrival_clocks(cells, [], "clock", span=DAY), "arrived_at")
+        cells.join(arrival_clocks(cells, [], "clock"), "arrived_at")
         .withColumn("delay_s", F.explode(F.lit(list(delays_s))))
         .where(behind >= shape.slide_s * SECOND)
         .groupBy("delay_s")
