@@ -4,6 +4,8 @@ A healthy heart speeds up for a few beats and then slows down again; a blunted a
 The figures and limits are those of Schmidt et al., The Lancet 353 (1999).
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ EARLY_PERCENT = 80
 PAUSE_PERCENT = 120
 LONGEST_PAUSE_S = 4
 
+# A sinus interval that jumps this far from its neighbour, or from that mean, betrays an artefact or a missed beat.
+LARGEST_JUMP_MS = 200
+LARGEST_DEPARTURE_PERCENT = 20
+
+# With fewer beats than this, ordinary variability drowns the answer, and no risk is stated.
+FEWEST_BEATS = 5
+
 # The answer is normal if the onset is below the first limit and the slope above the second.
 NORMAL_ONSET_PERCENT = 0.0
 NORMAL_SLOPE_MS = 2.5
@@ -42,6 +51,9 @@ def isolated_beats(archive: Archive) -> DataFrame:
         **{name: sinus_beat(place + 1) - sinus_beat(place) for place, name in enumerate(_AFTER, 1)},
     }
     before, pause = F.col("before_2") + F.col("before_1"), F.col("pause")
+    neighbours = [("before_2", "before_1"), *pairwise(_AFTER)]
+    jump = F.greatest(*(F.abs(F.col(one) - F.col(other)) for one, other in neighbours))
+    departure = F.greatest(2 * F.greatest(*intervals) - before, before - 2 * F.least(*intervals))
     reach_back, reach_ahead = 3 * LONGEST_INTERVAL_S, LONGEST_PAUSE_S + INTERVALS_AFTER * LONGEST_INTERVAL_S
     return (
         with_halo(known_beats(archive), index, BEAT_SPAN, before=fs * reach_back, after=fs * reach_ahead)
@@ -50,6 +62,7 @@ def isolated_beats(archive: Archive) -> DataFrame:
         .where(F.col("is_own") & (F.col("symbol") == symbols.PREMATURE_VENTRICULAR))
         .dropna(subset=list(intervals))
         .where(is_plausible(F.least(*intervals)) & is_plausible(F.greatest(*intervals)))
+        .where((jump * 1000 <= fs * LARGEST_JUMP_MS) & (departure * 100 <= before * LARGEST_DEPARTURE_PERCENT))
         .where(F.col("coupling") * 200 <= before * EARLY_PERCENT)
         .where((pause * 200 >= before * PAUSE_PERCENT) & (pause <= fs * LONGEST_PAUSE_S))
         .select("record_id", "fs", index, *intervals)
@@ -60,7 +73,8 @@ def turbulence(archive: Archive) -> DataFrame:
     """Per recording with isolated beats: onset, slope, and how many of the two are abnormal as ``risk_class``.
 
     The onset is the mean relative change from the two intervals before a beat to the two after its pause. The
-    slope, in milliseconds a beat, is the steepest rise of the averaged intervals after the pause.
+    slope, in milliseconds a beat, is the steepest rise of the averaged intervals after the pause. The class is null
+    for fewer than ``FEWEST_BEATS``.
     """
     onset = ((F.col("after_1") + F.col("after_2")) / (F.col("before_2") + F.col("before_1")) - 1) * 100
     weights = [place - (SLOPE_INTERVALS - 1) / 2 for place in range(SLOPE_INTERVALS)]
@@ -70,13 +84,14 @@ def turbulence(archive: Archive) -> DataFrame:
     ]
     slope = F.greatest(*rises) / F.col("premature_beats") / sum(weight**2 for weight in weights) * 1000 / F.col("fs")
     abnormal = [F.col("onset_percent") >= NORMAL_ONSET_PERCENT, F.col("slope_ms") <= NORMAL_SLOPE_MS]
+    risk = F.when(F.col("premature_beats") >= FEWEST_BEATS, sum(sign.cast("int") for sign in abnormal))
     totals = [F.sum(name).alias(name) for name in _AFTER]
     return (
         isolated_beats(archive)
         .groupBy("record_id", "fs")
         .agg(F.count("*").alias("premature_beats"), F.avg(onset).alias("onset_percent"), *totals)
         .select("record_id", "premature_beats", "onset_percent", slope.alias("slope_ms"))
-        .withColumn("risk_class", sum(sign.cast("int") for sign in abnormal))
+        .withColumn("risk_class", risk)
     )
 
 
