@@ -109,13 +109,13 @@ def _silences(spark: SparkSession, arguments: Namespace) -> None:
 
 def _ward_board(spark: SparkSession, arguments: Namespace) -> None:
     """Keep one row per patient with the newest verdict in the lake."""
-    windows = stream_folder(spark, arguments.lake, schemas.LAKE_WINDOW)
+    windows = stream_folder(spark, arguments.lake, schemas.LAKE_WINDOW, arguments.output)
     _keep_running(start_ward_board(windows, arguments.output, _trigger(arguments)))
 
 
 def _forward_alerts(spark: SparkSession, arguments: Namespace) -> None:
     """Feed a further alert table from the lake, parking what it refuses."""
-    windows = stream_folder(spark, arguments.lake, schemas.LAKE_WINDOW)
+    windows = stream_folder(spark, arguments.lake, schemas.LAKE_WINDOW, arguments.output)
     store = _alert_store(spark, arguments)
     if arguments.downtime is not None:
         store = StoreWithDowntime(store, arguments.downtime)
@@ -125,13 +125,13 @@ def _forward_alerts(spark: SparkSession, arguments: Namespace) -> None:
 
 def _daily_counts(spark: SparkSession, arguments: Namespace) -> None:
     """Keep each day's alert counts current."""
-    alerts = stream_folder(spark, arguments.alerts, schemas.STORED_ALERT)
+    alerts = stream_folder(spark, arguments.alerts, schemas.STORED_ALERT, arguments.output)
     _keep_running(start_daily_counts(alerts, arguments.output, _trigger(arguments)))
 
 
 def _notify(spark: SparkSession, arguments: Namespace) -> None:
     """Write one notification per patient and finding, and hold back its repeats."""
-    alerts = stream_folder(spark, arguments.alerts, schemas.STORED_ALERT)
+    alerts = stream_folder(spark, arguments.alerts, schemas.STORED_ALERT, arguments.output)
     _keep_running(start_notifications(alerts, arguments.output, _trigger(arguments), arguments.cooldown))
 
 
@@ -140,8 +140,8 @@ def _watch_delivery(spark: SparkSession, arguments: Namespace) -> None:
 
     With --once, both tables are taken to be complete, so every deadline passes. Such a run needs its own folder.
     """
-    windows = stream_folder(spark, arguments.lake, schemas.LAKE_WINDOW)
-    alerts = stream_folder(spark, arguments.alerts, schemas.STORED_ALERT)
+    windows = stream_folder(spark, arguments.lake, schemas.LAKE_WINDOW, arguments.output)
+    alerts = stream_folder(spark, arguments.alerts, schemas.STORED_ALERT, arguments.output)
     folder, deadline_s = arguments.output, arguments.deadline
     if arguments.once:
         ticks = closing_tick(read_folder(spark, arguments.lake, schemas.LAKE_WINDOW), f"{folder}/ticks", deadline_s)
@@ -167,7 +167,7 @@ _MONITORING = (
     *_OWN_ALERTS,
     *WINDOWING,
     _LATENESS,
-    option("--max-lead", "skip samples dated more than this many seconds after their arrival", type=int),
+    option("--max-lead", "skip and count samples dated over this many seconds after their arrival", type=int),
     LIMITS,
     options.INFER_BEATS,
 )

@@ -8,7 +8,7 @@ from pulseweave.functions.constraints import alert_violations
 from pulseweave.operators.latest import WINDOW_KEY, current_windows, distinct_alerts
 from pulseweave.operators.windows import STANDARD_WINDOW
 from pulseweave.sinks.alert_stores import alert_columns, with_ids
-from pulseweave.sinks.folders import VersionedTable
+from pulseweave.sinks.folders import VersionedTable, replace_by_date
 from pulseweave.sources.tables import load_table
 from pulseweave.sources.workspace import scratch_path, stage
 
@@ -99,11 +99,14 @@ def repair(table: VersionedTable, lake: DataFrame) -> None:
     is_new = F.col("alert_id").isNull()
     highest_id = alerts.agg(F.max("alert_id")).first()[0] or 0
     inserted, _ = with_ids(merged.where(is_new), WINDOW_KEY, after=highest_id)
-    table.replace(merged.where(~is_new).unionByName(inserted))
+    replace_by_date(table, merged.where(~is_new).unionByName(inserted))
 
 
 def repair_copy(alerts: DataFrame, lake: DataFrame, target_path: str) -> DataFrame:
-    """Copy an alert table to ``target_path``, repair the copy and return it. The copy stays as its history."""
+    """Copy an alert table to ``target_path``, repair the copy and return it. The copy stays as its history.
+
+    The repaired table is divided by date, so the monitor and all readers can go on with it.
+    """
     table = VersionedTable(alerts.sparkSession, target_path, REPAIRED_ALERT)
     table.replace(alerts.withColumn("action", F.lit(None).cast("string")))
     repair(table, lake)

@@ -49,14 +49,18 @@ def _urgent_alerts() -> Column:
 
 
 def build_reports(alerts: DataFrame, dates: DataFrame) -> DataFrame:
-    """The report for each ``report_date`` in ``dates``, from one pass over the alerts; zeros where none fall."""
-    by_risk = F.when(_urgent_alerts() > 0, F.struct((-_urgent_alerts()).alias("risk"), "patient_id"))
+    """The report for each ``report_date`` in ``dates``, from one pass over the alerts; zeros where none fall.
+
+    Alerts without a patient are counted, but they make no patient, let alone the one at highest risk.
+    """
+    is_at_risk = F.col("patient_id").isNotNull() & (_urgent_alerts() > 0)
+    by_risk = F.when(is_at_risk, F.struct((-_urgent_alerts()).alias("risk"), "patient_id"))
     totals = (
         count_per_patient_day(alerts)
         .groupBy("report_date")
         .agg(
             *[F.sum(name).cast("int").alias(name) for name in alert_counters()],
-            F.count("*").cast("int").alias("unique_patients"),
+            F.count("patient_id").cast("int").alias("unique_patients"),
             F.min(by_risk)["patient_id"].alias("top_patient"),
         )
     )
@@ -139,8 +143,9 @@ def refresh_stale_reports(alerts: DataFrame, store: ReportStore) -> DataFrame:
 def patients_at_risk(alerts: DataFrame, count: int = TOP_PATIENTS) -> DataFrame:
     """Each day's ``count`` patients with the most Critical and High alerts, ties to the smallest id."""
     by_risk = Window.partitionBy("report_date").orderBy(_urgent_alerts().desc(), "patient_id")
+    is_urgent = F.col("severity").isin(rules.CRITICAL, rules.HIGH)
     return (
-        count_per_patient_day(alerts.where(F.col("severity").isin(rules.CRITICAL, rules.HIGH)))
+        count_per_patient_day(alerts.where(is_urgent & F.col("patient_id").isNotNull()))
         .select(
             "report_date",
             F.row_number().over(by_risk).alias("place"),

@@ -12,7 +12,8 @@ from pulseweave.operators.latest import WINDOW_KEY
 from pulseweave.operators.numbering import number_rows
 from pulseweave.operators.sizing import cached
 from pulseweave.sinks.database import Database, column_definitions, table_name
-from pulseweave.sinks.folders import DatedTable, without_stored
+from pulseweave.sinks.folders import DatedTable, read_newest, without_stored
+from pulseweave.sources.tables import no_rows
 
 # An alert on its way to a store also tells when its window was written and whether it had to be replayed.
 _ORIGIN = schemas.struct_of(processing_ts=schemas.TIMESTAMP, replayed=schemas.BOOLEAN)
@@ -52,7 +53,10 @@ class AlertStore(Protocol):
         """Create the table if it is absent."""
 
     def read(self) -> DataFrame:
-        """The stored alerts, each with its ``alert_id`` and ``created_at``."""
+        """The stored alerts, each with its ``alert_id`` and ``created_at``. An absent table has none."""
+
+    def read_newest(self, count: int) -> DataFrame:
+        """Enough of the stored alerts to hold the ``count`` newest, without fetching the whole history."""
 
     def add(self, alerts: DataFrame) -> int:
         """Store those of the outgoing alerts, one per key, that are new, and return their number."""
@@ -72,6 +76,9 @@ class FolderAlertStore:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def read_newest(self, count: int) -> DataFrame:
+        return read_newest(self._table.spark, self._table.path, schemas.STORED_ALERT, count)
+
     def add(self, alerts: DataFrame) -> int:
         if not self._table.is_empty():
             alerts = self._table.unstored(alerts)
@@ -104,14 +111,21 @@ class DatabaseAlertStore:
         self._database.execute(self._table, f"CREATE TABLE {self._table} ({', '.join(definitions)})")
 
     def read(self) -> DataFrame:
-        self.create()
+        if not self._database.has_table(self._table):
+            return no_rows(self._database.spark, schemas.STORED_ALERT)
         return self._database.read(self._table, split_by="alert_id")
 
+    def read_newest(self, count: int) -> DataFrame:
+        if not self._database.has_table(self._table):
+            return no_rows(self._database.spark, schemas.STORED_ALERT)
+        return self._database.read_first(self._table, '"window_start" DESC, "patient_id", "alert_id"', count)
+
     def add(self, alerts: DataFrame) -> int:
         start = F.col("window_start")
         first, last = alerts.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(start))).first()
         if first is None:
             return 0
+        self.create()
         nearby = self.read().where(start.between(*(F.timestamp_micros(F.lit(at)) for at in (first, last))))
         with cached(without_stored(alerts, nearby, self.key).select(*schemas.ALERT.names)) as new:
             count = new.count()

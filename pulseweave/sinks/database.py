@@ -89,6 +89,11 @@ class Database:
             self.url, table, split_by, lowest or 0, (highest or 0) + 1, self.max_connections, properties=properties
         )
 
+    def read_first(self, table: str, order: str, count: int) -> DataFrame:
+        """The first rows of a table in an order, which the database itself picks."""
+        first = f"(SELECT * FROM {table} ORDER BY {order} FETCH FIRST {count:d} ROWS ONLY) first_rows"
+        return self.spark.read.jdbc(self.url, first, properties=dict(self.properties))
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows from the executors; the database fills in the columns that they lack."""
         writer = rows.write.option("numPartitions", self.max_connections)

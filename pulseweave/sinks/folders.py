@@ -1,8 +1,8 @@
 """Tables in folders. They only ever gain files, so a failed or repeated write cannot damage what is stored."""
 
 import math
-import re
 import secrets
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulseweave import schemas
-from pulseweave.functions.clock import utc_date
+from pulseweave.functions.clock import LONG_AGO, utc_date
 from pulseweave.operators.latest import latest_per_key
 from pulseweave.sources.filesystem import Folder, OwnFolder
+from pulseweave.sources.layout import VERSION, LayoutError, is_versioned, live_folder, live_versions, versions
 from pulseweave.sources.tables import no_rows, stream_files
 
 # A batch is written by one task for this many rows, each with a range of times, so that streams leave few files.
 _ROWS_PER_TASK = 100_000
 
-_VERSION = re.compile(r"(\d{9})-(full|changes)")
 _CHANGES_BETWEEN_FULL_VERSIONS = 16
 
 
@@ -45,18 +45,18 @@ class DatedTable:
 
     @property
     def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
+        return live_folder(self.spark, self.path)
 
     @property
     def _dated_schema(self) -> StructType:
         return schemas.struct_of(self.schema, **{self.date_column: schemas.DATE})
 
-    def _load(self, path: str) -> DataFrame:
-        reader = self.spark.read.format(self.file_format)
+    def _load(self, pattern: str = "") -> DataFrame:
+        reader, root = self.spark.read.format(self.file_format), self._folder.path
         if self.file_format == "delta":
             # A Delta table knows its schema and files from its log and must be opened at its root.
-            return reader.load(self.path)
-        return reader.schema(self._dated_schema).option("basePath", self.path).load(path)
+            return reader.load(root)
+        return reader.schema(self._dated_schema).option("basePath", root).load(f"{root}/{pattern}")
 
     def create(self) -> None:
         """Make the table's folder if it is absent."""
@@ -68,7 +68,7 @@ class DatedTable:
 
     def read(self) -> DataFrame:
         """All rows, with their date; none if nothing has been written yet."""
-        return no_rows(self.spark, self._dated_schema) if self.is_empty() else self._load(self.path)
+        return no_rows(self.spark, self._dated_schema) if self.is_empty() else self._load()
 
     def read_dates(self, dates: Sequence[str]) -> DataFrame:
         """The rows of the given ISO dates. The folders of other dates are not even listed."""
@@ -76,7 +76,16 @@ class DatedTable:
         if not self._folder.holds(pattern):
             return no_rows(self.spark, self._dated_schema)
         wanted = F.col(self.date_column).between(min(dates), max(dates))
-        return self._load(f"{self.path}/{pattern}").where(wanted)
+        return self._load(pattern).where(wanted)
+
+    def newest_time(self) -> int:
+        """The microsecond of the newest row, from the last date alone; long ago if there is none."""
+        # Years beyond 9999 are written with a plus sign, which sorts first.
+        dates = sorted(self._folder.partition_values(self.date_column), key=lambda date: date.startswith("+"))
+        if not dates:
+            return LONG_AGO
+        newest = F.unix_micros(F.max(self.time_column))
+        return self.read_dates(dates[-1:]).agg(F.coalesce(newest, F.lit(-LONG_AGO))).first()[0]
 
     def unstored(self, rows: DataFrame) -> DataFrame:
         """Those of the rows that the table lacks. Only the dates and times that they cover are looked at."""
@@ -93,7 +102,10 @@ class DatedTable:
         """Append ``row_count`` rows, leaving out those that an earlier attempt may already have stored."""
         if not row_count:
             return
-        if maybe_stored and not self.is_empty():
+        folder = self._folder
+        if folder.holds("[!_.]*.parquet"):
+            raise LayoutError(f"{folder.path} is not divided by date; write a copy by date and add to that")
+        if maybe_stored and not folder.is_empty():
             rows = self.unstored(rows)
         tasks = math.ceil(row_count / _ROWS_PER_TASK)
         rows = rows.coalesce(1) if tasks == 1 else rows.repartitionByRange(tasks, self.time_column, *self.key)
@@ -104,7 +116,7 @@ class DatedTable:
             .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
             .partitionBy(self.date_column)
             .mode("append")
-            .save(self.path)
+            .save(folder.path)
         )
 
 
@@ -121,18 +133,9 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._written: dict[str, OwnFolder] = {}
 
-    def _versions(self) -> list[str]:
-        return [name for name in self._folder.names() if _VERSION.fullmatch(name)]
-
     def live_versions(self) -> list[str]:
-        """The complete folders that make up the table, newest first. Older ones are history."""
-        live = []
-        for name in reversed(self._versions()):
-            if (self._folder / f"{name}/_SUCCESS").exists():
-                live.append(name)
-                if name.endswith("full"):
-                    break
-        return live
+        """The complete folders that make up the table, newest first."""
+        return live_versions(self._folder)
 
     def _merge(self, newest_first: list[DataFrame]) -> DataFrame:
         if len(newest_first) < 2:
@@ -148,8 +151,8 @@ class VersionedTable:
         return [self.spark.read.schema(self.schema).parquet(f"{self._folder.path}/{name}") for name in versions]
 
     def _add_version(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> None:
-        versions = self._versions()
-        number = int(_VERSION.fullmatch(versions[-1])[1]) + 1 if versions else 1
+        earlier = versions(self._folder)
+        number = int(VERSION.fullmatch(earlier[-1])[1]) + 1 if earlier else 1
         name = f"{number:09d}-{kind}"
         target = OwnFolder(self.spark, f"{self._folder.path}/{name}")
         (
@@ -199,18 +202,28 @@ def read_folder(spark: SparkSession, path: str, schema: StructType, key: Sequenc
     Only a versioned table that was upserted needs its ``key``.
     """
     folder = Folder(spark, path)
-    if folder.is_empty() or folder.holds("[0-9]*-{full,changes}"):
+    if folder.is_empty() or is_versioned(folder):
         return VersionedTable(spark, path, schema, key).read()
     if folder.holds("_delta_log"):
         return spark.read.format("delta").load(path)
     return spark.read.schema(schema).parquet(path)
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of an append-only table as they are added, be it plain Parquet, dated or Delta."""
-    if Folder(spark, path).holds("_delta_log"):
-        return spark.readStream.format("delta").load(path).select(*schema.names)
-    return stream_files(spark, path, schema)
+def stream_folder(spark: SparkSession, path: str, schema: StructType, job_folder: str) -> DataFrame:
+    """The rows of a table as they are added, be it plain Parquet, dated, versioned or Delta.
+
+    The job's folder remembers which version it reads, since it would count all rows of a later one a second time.
+    """
+    folder = live_folder(spark, path)
+    if folder.holds("_delta_log"):
+        return spark.readStream.format("delta").load(folder.path).select(*schema.names)
+    table, _, version = folder.path.rpartition("/")
+    if VERSION.fullmatch(version):
+        followed = Folder(spark, f"{job_folder}/followed/{zlib.crc32(table.encode()):08x}")
+        if followed.names() not in ([], [version]):
+            raise LayoutError(f"{path} was replaced since the job in {job_folder} read it; start in a new folder")
+        (followed / version).create()
+    return stream_files(spark, folder.path, schema)
 
 
 def read_newest(spark: SparkSession, path: str, schema: StructType, at_least: int) -> DataFrame:
@@ -218,7 +231,7 @@ def read_newest(spark: SparkSession, path: str, schema: StructType, at_least: in
 
     Of a table with a folder per date, only the last few dates are read, however long its history is.
     """
-    folder = Folder(spark, path)
+    folder = live_folder(spark, path)
     is_dated = folder.holds("window_date=*") and not folder.holds("_delta_log")
     dates = folder.partition_values("window_date") if is_dated else []
     taken = 1

@@ -42,6 +42,14 @@ class Folder:
         """Whether anything directly in the folder matches a glob pattern."""
         return bool(self._storage.globStatus((self / pattern)._handle))
 
+    def read_text(self) -> str:
+        """The content of a small file at this path."""
+        stream = self._storage.open(self._handle)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the subfolders named ``column=value``, sorted as text."""
         return [name.removeprefix(f"{column}=") for name in self.names() if name.startswith(f"{column}=")]
@@ -60,6 +68,13 @@ class OwnFolder(Folder):
         if not self._storage.rename((self / source)._handle, (self / target)._handle):
             raise OSError(f"cannot move {source} to {target} in {self.path}")
 
+    def hand_over(self, name: str, target: Folder, modified_ms: int) -> None:
+        """Move a file out of the folder, to turn up at ``target`` with the given time of modification."""
+        source = (self / name)._handle
+        self._storage.setTimes(source, modified_ms, -1)
+        if not self._storage.rename(source, target._handle):
+            raise OSError(f"cannot move {name} from {self.path} to {target.path}")
+
     def remove(self) -> None:
         """Remove the folder with all that this run put into it."""
         self._storage.delete(self._handle, True)

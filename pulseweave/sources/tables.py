@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pulseweave import schemas
+from pulseweave.sources.layout import live_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,10 +23,13 @@ def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None, lossy: bool = False
 ) -> DataFrame:
-    """The rows of ``read_files`` as a stream. Without a cap, all files that wait form one batch."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    """The rows of ``read_files`` as a stream. Without a cap, all files that wait form one batch.
+
+    A file that vanishes before it is read stops the stream, unless the source is known to be ``lossy``.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, ignoreMissingFiles=lossy)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # The file source takes a single file only in the form of a pattern.
@@ -35,9 +39,9 @@ def stream_files(
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, read with its declared schema."""
-    return read_files(spark, table_path(data_dir, name), schemas.TABLES[name])
+    return read_files(spark, live_folder(spark, table_path(data_dir, name)).path, schemas.TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream."""
-    return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name])
+    return stream_files(spark, live_folder(spark, table_path(data_dir, name)).path, schemas.TABLES[name])

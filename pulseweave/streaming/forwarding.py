@@ -36,6 +36,9 @@ class StoreWithDowntime:
     def read(self) -> DataFrame:
         return self.store.read()
 
+    def read_newest(self, count: int) -> DataFrame:
+        return self.store.read_newest(count)
+
     def add(self, alerts: DataFrame) -> int:
         in_downtime = utc_hour("processing_ts") == self.hour
         written, refused = self.store.add(alerts.where(~in_downtime)), alerts.where(in_downtime)

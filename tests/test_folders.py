@@ -1,15 +1,26 @@
 """Folder tables survive repeated and interrupted writes, and never remove what they did not make."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pulseweave import schemas
-from pulseweave.sinks.folders import DatedTable, VersionedTable, read_folder, read_newest
+from pulseweave.sinks.folders import (
+    DatedTable,
+    VersionedTable,
+    read_folder,
+    read_newest,
+    replace_by_date,
+    stream_folder,
+)
 from pulseweave.sources.filesystem import OwnFolder
-from pulseweave.sources.workspace import shared_root, stage
+from pulseweave.sources.layout import LayoutError
+from pulseweave.sources.workspace import shared_root, stage, staging
+from pulseweave.streaming.runner import start_files
 from tests.builders import at, frame
 from tests.compare import assert_rows
 
@@ -80,6 +91,31 @@ def test_a_writer_removes_only_outdated_versions_of_its_own(spark, tmp_path):
     assert sorted(int(version.name.partition("-")[0]) for version in tmp_path.iterdir()) == [1, 3, 4]
 
 
+def test_a_replaced_table_takes_appends_and_every_reader_sees_just_its_live_version(spark, tmp_path):
+    path, job = str(tmp_path / "table"), str(tmp_path / "job")
+    versioned, dated = VersionedTable(spark, path, SCHEMA), DatedTable(spark, path, SCHEMA, ["name"])
+    for name in ("old", "new"):
+        replace_by_date(versioned, rows_of(spark, (name, 0)))
+    dated.append(rows_of(spark, ("new", 0), ("added", DAY_S)), 2)
+    streamed = start_files(stream_folder(spark, path, SCHEMA, job), job, None).finish()
+    for rows in (streamed, dated.read(), read_folder(spark, path, SCHEMA), read_newest(spark, path, SCHEMA, 2)):
+        assert_holds(rows, ("new", 0), ("added", DAY_S))
+
+    replace_by_date(versioned, rows_of(spark, ("newer", 0)))
+    with pytest.raises(LayoutError, match="was replaced"):
+        stream_folder(spark, path, SCHEMA, job)
+
+
+def test_layouts_are_never_mixed(spark, tmp_path):
+    rows, dated, flat = rows_of(spark, ("a", 0)), str(tmp_path / "dated"), str(tmp_path / "flat")
+    DatedTable(spark, dated, SCHEMA, ["name"]).append(rows, 1)
+    with pytest.raises(LayoutError, match="would hide"):
+        VersionedTable(spark, dated, SCHEMA).replace(rows)
+    rows.write.parquet(flat)
+    with pytest.raises(LayoutError, match="not divided by date"):
+        DatedTable(spark, flat, SCHEMA, ["name"]).append(rows, 1)
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
@@ -90,6 +126,13 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_the_tables_of_a_jobs_steps_go_when_it_ends(spark):
+    with staging(spark, "test") as keep:
+        files = [Path(urlsplit(file).path) for file in keep(rows_of(spark, ("a", 0))).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -12,6 +12,7 @@ from pulseweave import schemas
 from pulseweave.cli.options import open_alerts, open_reports
 from pulseweave.plans.reports.daily import backfill_reports, refresh_stale_reports, report_day
 from pulseweave.sinks.alert_stores import outgoing_alerts
+from pulseweave.sinks.database import Database
 from pulseweave.sinks.delivery import AlertDelivery, Receipt
 from tests.builders import alert, alerting_window, at, frame, window
 from tests.compare import assert_rows, tuples
@@ -51,6 +52,21 @@ def test_alerts_are_stored_once_with_unique_ids_and_a_creation_time(spark, addre
     assert len(set(tuples(stored.where("created_at IS NOT NULL"), "alert_id"))) == 3
 
 
+def test_a_database_hands_over_only_its_newest_alerts_and_reading_creates_nothing(spark):
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    store = open_alerts(spark, url, "alerts")
+    assert store.read().isEmpty() and store.read_newest(2).isEmpty() and not Database(spark, url).has_table("alerts")
+    store.add(alerts_for(spark, *(alerting_window(second, patient) for second in (0, 5) for patient in "cab")))
+    assert_rows(store.read_newest(2).select("patient_id", "window_start"), [("a", at(5)), ("b", at(5))])
+
+
+def test_alerts_without_a_patient_count_but_make_no_patient(spark, tmp_path):
+    store = open_reports(spark, str(tmp_path), "reports")
+    alerts = [alert(1, 0, None, severity="High"), alert(2, 5, None, severity="High"), alert(3, 0, severity="High")]
+    report_day(frame(spark, schemas.STORED_ALERT, alerts), store, day(0))
+    assert_rows(store.read().select("total_alerts", "unique_patients", "top_patient"), [(3, 1, "a")])
+
+
 def test_alerts_that_break_a_constraint_are_set_aside_once_and_spare_the_rest(spark, address, tmp_path):
     delivery = AlertDelivery(spark, open_alerts(spark, address, "alerts"), str(tmp_path))
     alerts = alerts_for(spark, *(alerting_window(0, patient) for patient in ("ü" * 20, "x" * 21, None)))
