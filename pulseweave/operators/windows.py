@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseweave import schemas
 from pulseweave.functions.clock import SECOND
 from pulseweave.functions.rules import STANDARD_LIMITS, Limits, verdict
 
@@ -23,6 +24,11 @@ WINDOW_FIELDS = ("patient_id", "channel_0", "annotation", "is_arrhythmia")
 # How far behind the newest event time a sample may be before a stream gives up waiting for it.
 LATENESS_S = 15
 
+PART_FIGURES = schemas.struct_of(
+    **dict.fromkeys(("sample_count", "beat_count", "arrhythmia_count", "value_count"), schemas.BIGINT),
+    **dict.fromkeys(("value_sum", "value_variance", "value_min", "value_max"), schemas.DOUBLE),
+)
+
 
 @dataclass(frozen=True)
 class WindowShape:
@@ -87,9 +93,12 @@ def with_squared_deviation(parts: DataFrame, *group: str) -> DataFrame:
 
 
 def pooled_deviation() -> Column:
-    """Aggregate: the sample standard deviation of the values behind parts from ``with_squared_deviation``."""
-    count = F.sum("value_count")
-    squares = F.when(F.min("value_min") == F.max("value_max"), 0.0).otherwise(F.sum("squared_deviation"))
+    """Aggregate: the sample standard deviation of the values behind parts from ``with_squared_deviation``.
+
+    Values so far apart that their squares overflow have an infinite deviation, however the parts were cut.
+    """
+    count, total = F.sum("value_count"), F.nanvl(F.sum("squared_deviation"), F.lit(math.inf))
+    squares = F.when(F.min("value_min") == F.max("value_max"), 0.0).otherwise(total)
     return F.when(count > 1, F.sqrt(F.try_divide(squares, count - 1)))
 
 
@@ -131,14 +140,23 @@ def merge_parts(parts: DataFrame, key: str, shape: WindowShape) -> DataFrame:
     )
 
 
+def pane_parts(samples: DataFrame, key: str, shape: WindowShape) -> DataFrame:
+    """The parts of each key's panes, which ``pane`` names by their start."""
+    return window_parts(samples, key, shape.pane("event_time").alias("pane"))
+
+
+def merge_panes(panes: DataFrame, key: str, shape: WindowShape) -> DataFrame:
+    """The finished figures of every window that holds one of the ``pane_parts``."""
+    return merge_parts(panes.withColumn("window", shape.covering("pane")), key, shape)
+
+
 def window_figures(samples: DataFrame, key: str = "patient_id", shape: WindowShape = STANDARD_WINDOW) -> DataFrame:
     """Figures of every window that holds a sample, in batch.
 
     A sample is aggregated once, into its pane; only the panes are repeated for the overlapping windows.
     Both shuffles are keyed by time as well, so a busy patient spreads over the cluster.
     """
-    panes = window_parts(samples, key, shape.pane("event_time").alias("pane"))
-    return merge_parts(panes.withColumn("window", shape.covering("pane")), key, shape)
+    return merge_panes(pane_parts(samples, key, shape), key, shape)
 
 
 def classify(figures: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataFrame:

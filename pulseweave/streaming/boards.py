@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from pulseweave import schemas
 from pulseweave.functions.rules import finding_or_unknown
-from pulseweave.operators.sizing import cached
 from pulseweave.plans.reports.daily import SEVERITY_COUNTERS, count_per_patient_day
 from pulseweave.sinks.folders import VersionedTable
 from pulseweave.sources.tables import stream_table
 from pulseweave.sources.workspace import scratch_path
+from pulseweave.streaming.carried_state import KeyedState
 from pulseweave.streaming.runner import TRIGGER_S, Batch, StreamJob, start_batches
 
 _COUNTERS = ("total_alerts", *SEVERITY_COUNTERS)
@@ -49,18 +49,19 @@ def start_daily_counts(alerts: DataFrame, folder: str, trigger_s: int | None = T
     """
     spark, key = alerts.sparkSession, ["report_date", "patient_id"]
     running = count_per_patient_day(alerts).select(*key, *_COUNTERS)
-    patient_days = VersionedTable(spark, f"{folder}/patient_days", running.schema, key)
+    patient_days = KeyedState(spark, f"{folder}/patient_days", running.schema, key)
     days = VersionedTable(spark, f"{folder}/days", _DAILY_COUNTS, key=["report_date"])
 
     def upsert(batch: Batch) -> None:
-        with cached(batch.rows) as changes:
-            patient_days.upsert(changes)
-            changed_dates = changes.agg(F.collect_set("report_date")).first()[0]
+        patient_days.save(batch.number, batch.rows)
+        changed = patient_days.after(batch.number).select("report_date")
+        # As a constant, the earliest changed date lets the scan skip the history before it.
+        since = F.lit(changed.agg(F.min("report_date").cast("string")).first()[0]).cast("date")
         days.upsert(
-            patient_days.read()
-            .where(F.col("report_date").isin(changed_dates))
+            patient_days.before(batch.number + 1, changed)
+            .where(F.col("report_date") >= since)
             .groupBy("report_date")
-            .agg(*[F.sum(name).alias(name) for name in _COUNTERS], F.count("*").alias("unique_patients"))
+            .agg(*[F.sum(name).alias(name) for name in _COUNTERS], F.count("patient_id").alias("unique_patients"))
         )
 
     return StreamJob(start_batches(running, upsert, folder, trigger_s, mode="update"), days.read)

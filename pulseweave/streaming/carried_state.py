@@ -4,11 +4,16 @@ Spark's own keyed state hands all of a key's rows to one task. A job whose keys
 aggregate expresses, can instead treat each batch with the full batch operators and keep its state here.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulseweave.sinks.folders import VersionedTable
 from pulseweave.sources.filesystem import Folder, OwnFolder
+from pulseweave.sources.tables import no_rows
 
 
 class CarriedState:
@@ -16,17 +21,77 @@ class CarriedState:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
-        self._written: dict[int, OwnFolder] = {}
+        self._written: dict[str, OwnFolder] = {}
 
     def after(self, number: int) -> DataFrame:
-        """The state that a batch left; empty before the first."""
-        return VersionedTable(self._spark, f"{self._folder.path}/{number}", self._schema).read()
+        """The rows that a batch saved; none before the first."""
+        return self._table(str(number)).read()
 
     def save(self, number: int, state: DataFrame) -> None:
         """Store the state that a batch leaves, and remove those of this run that no restart can need."""
-        folder = self._folder / str(number)
-        if not folder.exists():
-            self._written[number] = OwnFolder(self._spark, folder.path)
-        VersionedTable(self._spark, folder.path, self._schema).replace(state)
-        for outdated in [written for written in self._written if written < number - 1]:
+        self._write(str(number), state)
+        self._keep_only({str(number - 1), str(number)})
+
+    def _table(self, name: str) -> VersionedTable:
+        return VersionedTable(self._spark, f"{self._folder.path}/{name}", self._schema)
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        if not (self._folder / name).exists():
+            self._written[name] = OwnFolder(self._spark, f"{self._folder.path}/{name}")
+        self._table(name).replace(rows)
+
+    def _keep_only(self, needed: set[str]) -> None:
+        for outdated in self._written.keys() - needed:
             self._written.pop(outdated).remove()
+
+
+class KeyedState(CarriedState):
+    """State for ever more keys, of which a batch saves only those that it changed, each with all its rows.
+
+    The changes of ``fold`` batches are merged into one table, as many of those into one again, and so on. So few
+    tables make up the state, and a quiet key is rewritten only a handful of times in a year. Only the rows that
+    meet the SQL condition ``lasting`` matter to later batches, and every key must keep one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        lasting: str = "true",
+        fold: int = 16,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._key, self._lasting, self._fold = key, lasting, fold
+
+    def before(self, number: int, wanted: DataFrame) -> DataFrame:
+        """The lasting rows that the earlier batches left, of the keys that match the columns of ``wanted``."""
+        rows = self._union(self._tables_before(number))
+        return self._newest(rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+
+    def save(self, number: int, state: DataFrame) -> None:
+        self._write(str(number), state)
+        parts, merged = [*self._tables_before(number), str(number)], self._tables_before(number + 1)
+        if merged != parts:
+            self._write(merged[-1], self._newest(self._union(parts[len(merged) - 1 :])))
+        self._keep_only({*parts, *merged})
+
+    def _tables_before(self, end: int) -> list[str]:
+        """The names of the tables that hold the batches before ``end``, oldest first, such as 0-15, 16 and 17."""
+        names, size = [], 1
+        while end:
+            while end % (size * self._fold) == 0:
+                size *= self._fold
+            names.insert(0, f"{end - size}-{end - 1}" if size > 1 else str(end - 1))
+            end -= size
+        return names
+
+    def _union(self, names: list[str]) -> DataFrame:
+        tables = [self._table(name).read() for name in names] or [no_rows(self._spark, self._schema)]
+        numbered = (rows.where(self._lasting).withColumn("_table", F.lit(place)) for place, rows in enumerate(tables))
+        return reduce(DataFrame.union, numbered)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_table")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_table", "_age")

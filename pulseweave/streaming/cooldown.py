@@ -23,7 +23,7 @@ from pulseweave.sinks.folders import DatedTable
 from pulseweave.sources.replay import Replay, equal_deliveries
 from pulseweave.sources.tables import load_table
 from pulseweave.sources.workspace import scratch_path
-from pulseweave.streaming.carried_state import CarriedState
+from pulseweave.streaming.carried_state import KeyedState
 from pulseweave.streaming.runner import NO_PAUSE, TRIGGER_S, Batch, StreamJob, start_batches
 
 COOLDOWN_S = 300
@@ -97,14 +97,13 @@ def _wait_after(wait: Column, block: Column) -> Column:
     return F.coalesce(outcome.dropFields("at"), wait.withField("held", wait["held"] + block["count"]))
 
 
-def _chain_waits(blocks: DataFrame, earlier_waits: DataFrame, cooldown: int) -> DataFrame:
-    """Each key's wait before each of its blocks and after the last, carrying on from those of the batch before."""
+def _chain_waits(blocks: DataFrame, carried: DataFrame, cooldown: int) -> DataFrame:
+    """Each key's wait before each of its blocks and after the last, given those that earlier batches left."""
 
     @F.pandas_udf("array<struct<at: long, quiet_until: long, held: long>>")
     def outcomes(times: pd.Series, counts: pd.Series, start: pd.Series, carried_until: pd.Series) -> pd.Series:
         return pd.Series(map(_outcomes, times, counts, start, carried_until, repeat(cooldown)), dtype=object)
 
-    carried = earlier_waits.where(F.col("block").isNull()).drop("block")
     no_wait = F.struct(F.lit(LONG_AGO), F.lit(0)).cast(_WAITS["wait"].dataType)
     summaries = (
         lookup_join(blocks, carried, _FINDING, salt_by="block", how="left")
@@ -118,8 +117,7 @@ def _chain_waits(blocks: DataFrame, earlier_waits: DataFrame, cooldown: int) ->
         lambda so_far, block: F.array_append(so_far, _wait_after(F.element_at(so_far, -1), block)),
     )
     return (
-        summaries.unionByName(carried, allowMissingColumns=True)
-        .groupBy(*_FINDING)
+        summaries.groupBy(*_FINDING)
         .agg(F.any_value("wait").alias("wait"), F.sort_array(F.collect_list("summary")).alias("summaries"))
         .select(*_FINDING, F.inline(F.arrays_zip("summaries.block", waits)).alias("block", "wait"))
     )
@@ -149,12 +147,13 @@ def start_notifications(
     if cooldown_s <= 0:
         raise ValueError("the cooldown must be positive")
     spark, cooldown = alerts.sparkSession, cooldown_s * SECOND
-    waits = CarriedState(spark, f"{folder}/waits", _WAITS)
+    waits = KeyedState(spark, f"{folder}/waits", _WAITS, _FINDING, lasting="block IS NULL")
     output = DatedTable(spark, f"{folder}/rows", NOTIFICATION, ["alert_id"])
 
     def advance(batch: Batch) -> None:
         with cached(_pack_blocks(batch.rows, span)) as blocks:
-            waits.save(batch.number, _chain_waits(blocks, waits.after(batch.number - 1), cooldown))
+            carried = waits.before(batch.number, blocks.select(*_FINDING)).drop("block")
+            waits.save(batch.number, _chain_waits(blocks, carried, cooldown))
             with cached(_pick_notifications(blocks, waits.after(batch.number), cooldown)) as notifications:
                 output.append(notifications, notifications.count(), batch.maybe_repeated)
 

@@ -3,6 +3,7 @@
 A join of the two streams would pair every rewrite of a window with every copy of its alert. Instead, time is
 cut into slots as long as the deadline. A window written in one slot is delivered if that slot's last alert is
 not before it, or the next slot's first alert is within the deadline. So two times stand for any number of alerts.
+Those, and each version of a window, have a small state row of their own, and meet when their slots have passed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,23 @@ from pulseweave import schemas
 from pulseweave.functions.clock import SECOND, shifted
 from pulseweave.operators.latest import WINDOW_KEY
 from pulseweave.operators.windows import LATENESS_S, WindowShape
+from pulseweave.sinks.folders import DatedTable
 from pulseweave.sources.tables import load_table, stream_files, stream_table
-from pulseweave.sources.workspace import scratch_path
-from pulseweave.streaming.runner import TRIGGER_S, StreamJob, start_files
+from pulseweave.sources.workspace import scratch_path, staging
+from pulseweave.streaming.runner import TRIGGER_S, Batch, StreamJob, start_batches
 
 DEADLINE_S = 60
 
 TICK = schemas.struct_of(at=schemas.TIMESTAMP)
+UNDELIVERED = schemas.struct_of(
+    patient_id=schemas.STRING,
+    window_start=schemas.TIMESTAMP,
+    processing_ts=schemas.TIMESTAMP,
+    arrhythmia_type=schemas.STRING,
+    severity=schemas.STRING,
+)
+
+_SLOT = [*WINDOW_KEY, "window"]
 
 
 def start_delivery_watch(
@@ -51,21 +62,25 @@ def start_delivery_watch(
     delivered = (F.col("last_alert") >= F.col("processing_ts")) | (
         F.col("next_alert") <= shifted("processing_ts", deadline)
     )
-    undelivered = (
+    slots = (
         due.unionByName(stored, allowMissingColumns=True)
         .select("*", WindowShape(2 * deadline_s, deadline_s).covering("at"))
         .where(is_alert | in_first_slot)
-        .groupBy(*WINDOW_KEY, "window")
+        .groupBy(*_SLOT, "due")
         .agg(
-            F.collect_list("due").alias("written"),
-            F.max(F.when(is_alert & in_first_slot, at)).alias("last_alert"),
-            F.min(F.when(is_alert & ~in_first_slot, at)).alias("next_alert"),
+            F.max(F.when(in_first_slot, at)).alias("last_alert"), F.min(F.when(~in_first_slot, at)).alias("next_alert")
         )
-        .select("*", F.inline("written"))
-        .where(~F.coalesce(delivered, F.lit(False)))
-        .select(*WINDOW_KEY, "processing_ts", "arrhythmia_type", "severity")
     )
-    return start_files(undelivered, folder, trigger_s)
+    output = DatedTable(windows.sparkSession, f"{folder}/rows", UNDELIVERED, [*WINDOW_KEY, "processing_ts"])
+
+    def report(batch: Batch) -> None:
+        with staging(windows.sparkSession, "passed-slots") as keep:
+            passed = keep(batch.rows)
+            paired = passed.where(~is_alert).select(*_SLOT, "due.*").join(passed.where(is_alert), _SLOT, "left")
+            undelivered = paired.where(~F.coalesce(delivered, F.lit(False)))
+            output.append(undelivered, undelivered.count(), batch.maybe_repeated)
+
+    return StreamJob(start_batches(slots, report, folder, trigger_s), lambda: output.read().select(*UNDELIVERED.names))
 
 
 def clock_ticks(spark: SparkSession, lag_s: int = DEADLINE_S) -> DataFrame:

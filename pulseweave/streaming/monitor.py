@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseweave import schemas
-from pulseweave.functions.clock import SECOND, shifted
+from pulseweave.functions.clock import LONG_AGO, SECOND, shifted
 from pulseweave.functions.rules import STANDARD_LIMITS, Limits
 from pulseweave.operators.decoding import to_samples
 from pulseweave.operators.latest import WINDOW_KEY
@@ -24,7 +24,8 @@ from pulseweave.sinks.alert_stores import AlertStore, FolderAlertStore, outgoing
 from pulseweave.sinks.delivery import AlertDelivery, Receipt
 from pulseweave.sinks.folders import DatedTable
 from pulseweave.sources.topic import Topic
-from pulseweave.streaming.progress import BatchWatcher, ProgressTable, batch_figures
+from pulseweave.streaming.event_clock import on_stream_clock
+from pulseweave.streaming.progress import INTAKE, BatchWatcher, ProgressTable, batch_figures
 from pulseweave.streaming.runner import POLL_S, TRIGGER_S, Batch, StreamJob, start_batches
 from pulseweave.streaming.windowing import AnnotatedWindowing, RawSignalWindowing, Windowing
 
@@ -36,8 +37,8 @@ class MonitorSettings:
     """How the monitor windows, waits, judges and paces. Without a trigger it ends once it has caught up.
 
     With ``infer_beats`` it ignores annotations and finds the beats in the signal. Neither that nor the shape can
-    be changed for an existing checkpoint. With ``max_lead_s`` it skips samples dated more than that after their
-    arrival; otherwise a single clock set years ahead would close every window until then.
+    be changed for an existing checkpoint. With ``max_lead_s`` it skips and counts samples dated more than that after
+    their arrival; otherwise a single clock set years ahead would close every window until then.
     """
 
     shape: WindowShape = STANDARD_WINDOW
@@ -86,6 +87,7 @@ class Monitor:
         self._watcher: BatchWatcher | None = None
         self._unreported: dict[int, dict[str, int]] = {}
         self._stop_requested = threading.Event()
+        self._stored_until = LONG_AGO
 
     @classmethod
     def on_topic(
@@ -100,6 +102,8 @@ class Monitor:
     def start(self) -> StreamJob:
         """Start the stream and return at once. The job's output is the lake."""
         self.alerts.prepare()
+        # The lake may hold windows that this checkpoint does not know of, from a crash or from a batch run.
+        self._stored_until = self.lake.newest_time()
         windowing = self._windowing()
         state = windowing.aggregate(self._timely_samples())
         query = start_batches(state, partial(self._write, windowing), self._folder, self._settings.trigger_s)
@@ -135,22 +139,25 @@ class Monitor:
         return bool(batches)
 
     def _timely_samples(self) -> DataFrame:
-        samples, lead_s, lateness_s = self._samples, self._settings.max_lead_s, self._settings.lateness_s
+        samples, lead_s = self._samples, self._settings.max_lead_s
         if lead_s is not None:
-            samples = samples.where(F.col("event_time") <= shifted("arrived_at", lead_s * SECOND))
-        return samples.select("event_time", *WINDOW_FIELDS).withWatermark("event_time", f"{lateness_s} seconds")
+            is_ahead = F.col("event_time") > shifted("arrived_at", lead_s * SECOND)
+            samples = samples.observe(INTAKE, F.count_if(is_ahead).alias("too_far_ahead")).where(~is_ahead)
+        return on_stream_clock(samples.select("event_time", *WINDOW_FIELDS), self._settings.lateness_s)
 
     def _windowing(self) -> Windowing:
         if self._settings.infer_beats:
-            return RawSignalWindowing(self._samples.sparkSession, self._settings.shape, f"{self._folder}/closed_panes")
+            return RawSignalWindowing(self._samples.sparkSession, self._settings.shape, self._folder)
         return AnnotatedWindowing(self._settings.shape)
 
     def _write(self, windowing: Windowing, batch: Batch) -> None:
         shape, receipt = self._settings.shape, Receipt()
         finished = classify(windowing.finish(batch), self._settings.limits)
         with cached(finished.withColumn("processing_ts", F.current_timestamp())) as windows:
-            window_count, alert_count = windows.agg(F.count("*"), F.count_if("requires_alert")).first()
-            self.lake.append(windows, window_count, batch.maybe_repeated)
+            overlaps = F.unix_micros(F.min("window_start")) <= self._stored_until
+            totals = windows.agg(F.count("*"), F.count_if("requires_alert"), overlaps)
+            window_count, alert_count, maybe_stored = totals.first()
+            self.lake.append(windows, window_count, maybe_stored)
             if alert_count:
                 receipt = self.alerts.screen_and_send(outgoing_alerts(windows), shape.length_s)
         self._unreported[batch.number] = {

@@ -20,7 +20,7 @@ from pulseweave.sources.replay import Replay, equal_deliveries
 from pulseweave.sources.tables import load_table
 from pulseweave.sources.topic import load_samples
 from pulseweave.sources.workspace import scratch_path
-from pulseweave.streaming.carried_state import CarriedState
+from pulseweave.streaming.carried_state import KeyedState
 from pulseweave.streaming.runner import NO_PAUSE, TRIGGER_S, Batch, StreamJob, start_batches
 
 _COUNTS = schemas.struct_of(
@@ -71,8 +71,7 @@ def _advanced_windows(carried: DataFrame, added: DataFrame, clocks: DataFrame, w
         return F.coalesce(shifted("window_start", wait_s * SECOND) <= F.col(clock), F.lit(False))
 
     totals = (
-        carried.where(~F.col("final"))
-        .unionByName(added.withColumn("closed", F.lit(False)), allowMissingColumns=True)
+        carried.unionByName(added.withColumn("closed", F.lit(False)), allowMissingColumns=True)
         .groupBy(*WINDOW_KEY)
         .agg(
             F.sum("sample_count").alias("sample_count"),
@@ -94,17 +93,17 @@ def start_own_clock_windows(
 ) -> StreamJob:
     """Write each patient's windows as that patient's own event time closes them. Samples come in arrival order."""
     spark = samples.sparkSession
-    clocks = CarriedState(spark, f"{folder}/clocks", _CLOCK)
-    windows = CarriedState(spark, f"{folder}/open_windows", _OPEN_WINDOW)
+    clocks = KeyedState(spark, f"{folder}/clocks", _CLOCK, ["patient_id"])
+    windows = KeyedState(spark, f"{folder}/open_windows", _OPEN_WINDOW, ["patient_id"], lasting="NOT final")
     output = DatedTable(spark, f"{folder}/rows", _CLOSED_WINDOW, [*WINDOW_KEY, "sample_count"])
 
     def advance(batch: Batch) -> None:
-        now, before = batch.number, batch.number - 1
-        with cached(batch.rows) as rows, cached(_clocks_at_arrivals(rows, clocks.after(before))) as arrivals:
-            clocks.save(now, _advanced_clocks(arrivals))
-            added = _timely_counts(rows, arrivals, shape, lateness_s)
-            wait_s = shape.length_s + lateness_s
-            windows.save(now, _advanced_windows(windows.after(before), added, clocks.after(now), wait_s))
+        now, wait_s = batch.number, shape.length_s + lateness_s
+        with cached(batch.rows) as rows, cached(rows.select("patient_id").distinct()) as senders:
+            with cached(_clocks_at_arrivals(rows, clocks.before(now, senders))) as arrivals:
+                clocks.save(now, _advanced_clocks(arrivals))
+                added = _timely_counts(rows, arrivals, shape, lateness_s)
+                windows.save(now, _advanced_windows(windows.before(now, senders), added, clocks.after(now), wait_s))
         due = windows.after(now).where("due").withColumn("heart_rate_bpm", shape.heart_rate(F.col("beat_count")))
         output.append(due, due.count(), batch.maybe_repeated)
 

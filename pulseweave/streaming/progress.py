@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from pulseweave import schemas
 from pulseweave.sinks.folders import DatedTable
+from pulseweave.streaming.event_clock import true_watermark
 
 BATCH_PROGRESS = schemas.struct_of(
     batch_id=schemas.BIGINT,
@@ -20,13 +21,15 @@ BATCH_PROGRESS = schemas.struct_of(
     watermark=schemas.TIMESTAMP,
     state_rows=schemas.BIGINT,
     late_rows_dropped=schemas.BIGINT,
+    samples_too_far_ahead=schemas.BIGINT,
     windows_written=schemas.BIGINT,
     alerts_written=schemas.BIGINT,
     alerts_set_aside=schemas.BIGINT,
     alerts_parked=schemas.BIGINT,
 )
 
-_NO_WATERMARK_YET = "1970-01-01T00:00:00.000Z"
+# The name under which a stream observes figures of its own about what it takes in.
+INTAKE = "intake"
 
 
 class BatchWatcher:
@@ -47,18 +50,18 @@ class BatchWatcher:
 def batch_figures(entry: Mapping) -> dict:
     """The figures of a progress entry.
 
-    ``late_rows_dropped`` counts partly aggregated rows for closed windows, not the samples behind them. Times stay
+    ``late_rows_dropped`` counts partly aggregated rows for closed panes, not the samples behind them. Times stay
     ISO-8601 text, since a wrong clock can push the watermark beyond the years that Python knows.
     """
-    watermark = entry["eventTime"]["watermark"]
     return {
         "batch_id": entry["batchId"],
         "started_at": entry["timestamp"],
         "duration_ms": entry["durationMs"]["triggerExecution"],
         "messages_read": sum(source["numInputRows"] for source in entry["sources"]),
-        "watermark": None if watermark == _NO_WATERMARK_YET else watermark,
+        "watermark": true_watermark(entry["eventTime"]["watermark"]),
         "state_rows": sum(state["numRowsTotal"] for state in entry["stateOperators"]),
         "late_rows_dropped": sum(state["numRowsDroppedByWatermark"] for state in entry["stateOperators"]),
+        "samples_too_far_ahead": entry.get("observedMetrics", {}).get(INTAKE, {}).get("too_far_ahead", 0),
     }
 
 

@@ -11,6 +11,7 @@ from pulseweave.operators.windows import LATENESS_S, STANDARD_WINDOW, WindowShap
 from pulseweave.sources.replay import Replay
 from pulseweave.sources.topic import load_samples, stream_samples
 from pulseweave.sources.workspace import scratch_path
+from pulseweave.streaming.event_clock import on_stream_clock, stream_window, true_window
 from pulseweave.streaming.progress import BatchWatcher, batch_figures
 from pulseweave.streaming.runner import NO_PAUSE, TRIGGER_S, StreamJob, start_files
 
@@ -23,11 +24,11 @@ _INDEXES_PER_SET = 1024
 def _closed_windows(rows: DataFrame, time: str, samples: Column, beats: Column, shape: WindowShape) -> DataFrame:
     """Each patient's windows over the column ``time``, given the aggregates that count samples and beats."""
     return (
-        rows.groupBy("patient_id", shape.covering(time))
+        rows.groupBy("patient_id", stream_window(time, shape.length_s, shape.slide_s))
         .agg(samples.alias("sample_count"), beats.alias("beat_count"))
         .select(
             "patient_id",
-            F.col("window.start").alias("window_start"),
+            true_window()["start"].alias("window_start"),
             "sample_count",
             "beat_count",
             shape.heart_rate(F.col("beat_count")).alias("heart_rate_bpm"),
@@ -43,8 +44,8 @@ def start_rate_windows(
     lateness_s: int = LATENESS_S,
 ) -> StreamJob:
     """Write each window once it has closed. A late sample counts only in its windows that are still open."""
-    timely = samples.withWatermark("event_time", f"{lateness_s} seconds")
-    windows = _closed_windows(timely, "event_time", F.count("*"), F.count_if(is_annotated()), shape)
+    timely = on_stream_clock(samples, lateness_s)
+    windows = _closed_windows(timely, "stream_time", F.count("*"), F.count_if(is_annotated()), shape)
     return start_files(windows, folder, trigger_s)
 
 
@@ -65,9 +66,9 @@ def start_deduplicated_windows(
     time_in_pane = F.pmod(F.unix_micros("event_time"), F.lit(shape.pane_s * SECOND))
     identity = time_in_pane * _INDEXES_PER_SET + F.coalesce(F.pmod(index, F.lit(_INDEXES_PER_SET)), F.lit(0))
     panes = (
-        samples.withWatermark("event_time", f"{lateness_s} seconds")
+        on_stream_clock(samples, lateness_s)
         .withColumns({"index_range": floor_div(index, _INDEXES_PER_SET), "identity": identity})
-        .groupBy("patient_id", F.window("event_time", f"{shape.pane_s} seconds"), "index_range")
+        .groupBy("patient_id", stream_window("stream_time", shape.pane_s, shape.pane_s), "index_range")
         .agg(
             F.size(F.collect_set("identity")).alias("samples"),
             F.size(F.collect_set(F.when(is_annotated(), F.col("identity")))).alias("beats"),

@@ -1,5 +1,6 @@
 """Starts streams with a checkpoint, a trigger and state settings that suit many patients."""
 
+import re
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,10 @@ NO_PAUSE = 0
 # How often a waiting caller looks whether it has been asked to stop.
 POLL_S = 1
 
+# A checkpoint fixes the number of state partitions for good, while a cluster may start with just one executor.
+STATE_PARTITIONS_SETTING = "spark.pulseweave.statePartitions"
+FEWEST_STATE_PARTITIONS = 200
+
 _STATE_SETTINGS = {
     # State lives off the heap, and a batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -83,26 +88,42 @@ class StreamJob:
         return self.read()
 
 
+def checkpoint_of(folder: str) -> str:
+    """Where the job with this folder keeps its checkpoint."""
+    return f"{folder}/checkpoint"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many parts a new stream divides its state: as set, or else at least 200 anywhere but on one machine."""
+    context = spark.sparkContext
+    chosen = spark.conf.get(STATE_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions", None)
+    floor = 1 if re.fullmatch(r"local(\[.*\])?", context.master) else FEWEST_STATE_PARTITIONS
+    return int(chosen or max(context.defaultParallelism, floor))
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession, folder: str) -> Iterator[None]:
     """Apply defaults that the session has not chosen itself, just long enough for a stream to copy them."""
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if Folder(spark, folder).is_mounted():
-        defaults |= _MOUNTED_FOLDER_SETTINGS
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
+    defaults = _STATE_SETTINGS | (_MOUNTED_FOLDER_SETTINGS if Folder(spark, folder).is_mounted() else {})
+    applied = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    applied["spark.sql.shuffle.partitions"] = str(state_partitions(spark))
+    usual = {name: spark.conf.get(name, None) for name in applied}
+    for name, value in applied.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, trigger_s: int | None) -> StreamingQuery:
     trigger = {"availableNow": True} if trigger_s is None else {"processingTime": f"{trigger_s} seconds"}
     with _STARTING, _stream_defaults(spark, folder):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        return writer.option("checkpointLocation", checkpoint_of(folder)).trigger(**trigger).start()
 
 
 def start_batches(

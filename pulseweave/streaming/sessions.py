@@ -1,37 +1,78 @@
-"""Streams that notice when something ends: a patient's wearing session, or a device's signs of life."""
+"""Streams that notice when something ends: a patient's wearing session, or a device's signs of life.
+
+Spark keeps its watermark in whole milliseconds, while a session ends on any microsecond. So each batch merges its
+rows with the sessions that are still open, and compares their true ends with the newest time of all.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseweave.functions.clock import SECOND, shifted
+from pulseweave import schemas
+from pulseweave.functions.clock import LONG_AGO, SECOND
+from pulseweave.functions.numbers import floor_div
 from pulseweave.operators.windows import LATENESS_S, is_annotated
+from pulseweave.sinks.folders import DatedTable
 from pulseweave.sources.tables import stream_table
 from pulseweave.sources.topic import stream_samples
 from pulseweave.sources.workspace import scratch_path
-from pulseweave.streaming.runner import TRIGGER_S, StreamJob, start_files
+from pulseweave.streaming.carried_state import CarriedState
+from pulseweave.streaming.runner import TRIGGER_S, Batch, StreamJob, start_batches
 
 SESSION_GAP_S = 30
 SILENCE_S = 60
 
-# Spark keeps watermarks in whole milliseconds, while sessions end on any microsecond. So they run on a clock
-# that is a thousand times slower, which has room for the times up to the year 2255.
-_SLOWDOWN = 1000
-_LAST_MICROSECOND = 9 * 10**15
+
+def _merged(runs: DataFrame, key: str, gap: int) -> DataFrame:
+    """Join a key's runs, each from ``first`` to ``last``, that are at most ``gap`` apart, and add up their counts.
+
+    Runs that begin in one slot as long as the gap always belong together, which merges most before the shuffle.
+    """
+    counts = runs.drop(key, "first", "last").columns
+    figures = F.min("first").alias("first"), F.max("last").alias("last"), *(F.sum(name).alias(name) for name in counts)
+    slots = runs.groupBy(key, floor_div(F.col("first"), gap)).agg(*figures)
+    reach = F.concat(F.col("last") - F.col("first") + gap, F.lit(" microseconds"))
+    sessions = slots.withColumns({"opening": F.timestamp_micros("first"), "reach": reach})
+    return sessions.groupBy(key, F.session_window("opening", F.col("reach"))).agg(*figures)
 
 
-def _ended_sessions(rows: DataFrame, key: str, time: str, gap: int, wait: int, *figures: Column) -> DataFrame:
-    """The figures of each run of a key's rows at most ``gap`` microseconds apart.
+def _start_sessions(
+    rows: DataFrame,
+    counted: Mapping[str, Column],
+    times: Mapping[str, Column],
+    gap: int,
+    wait: int,
+    folder: str,
+    trigger_s: int | None,
+) -> StreamJob:
+    """Write each run of a key's rows at most ``gap`` microseconds apart, with the rows that meet each condition.
 
-    A run is given once the stream's newest time is ``gap + wait`` microseconds or more past its last row.
+    The key is the first column of ``rows`` and the time the second. A run ends once the stream's newest time is
+    ``gap + wait`` or more past its ``last`` row; a row that would have ended so before it came is late.
     """
-    micros = F.greatest(F.least(F.unix_micros(time), F.lit(_LAST_MICROSECOND)), F.lit(-_LAST_MICROSECOND))
-    return (
-        rows.withColumn("slow_time", F.timestamp_micros(micros * _SLOWDOWN))
-        .withWatermark("slow_time", f"{wait * _SLOWDOWN} microseconds")
-        .groupBy(key, F.session_window("slow_time", f"{gap * _SLOWDOWN} microseconds"))
-        .agg(*figures)
-        .drop("session_window")
-    )
+    spark, (key, time) = rows.sparkSession, rows.columns[:2]
+    numbers = dict.fromkeys(counted, schemas.BIGINT)
+    state_schema = schemas.struct_of(**{key: schemas.STRING}, first=schemas.BIGINT, last=schemas.BIGINT, **numbers)
+    schema = schemas.struct_of(**{key: schemas.STRING}, **dict.fromkeys(times, schemas.TIMESTAMP), **numbers)
+    state = CarriedState(spark, f"{folder}/sessions", state_schema)
+    output = DatedTable(spark, f"{folder}/rows", schema, schema.names[:2], schema.names[1], "session_date")
+
+    def ended_by(sessions: DataFrame) -> Column:
+        newest = sessions.agg(F.coalesce(F.max("last"), F.lit(LONG_AGO))).first()[0]
+        return F.col("last") <= newest - gap - wait
+
+    def advance(batch: Batch) -> None:
+        earlier = state.after(batch.number - 1)
+        state.save(batch.number, _merged(batch.rows.union(earlier).where(~ended_by(earlier)), key, gap))
+        sessions = state.after(batch.number)
+        ended = sessions.where(ended_by(sessions))
+        dated = ended.withColumns({name: F.timestamp_micros(at) for name, at in times.items()})
+        output.append(dated, ended.count(), batch.maybe_repeated)
+
+    ones = (F.when(condition, 1).otherwise(0) for condition in counted.values())
+    runs = rows.select(key, F.unix_micros(time), F.unix_micros(time), *ones).toDF(*state_schema.names)
+    return StreamJob(start_batches(runs, advance, folder, trigger_s), lambda: output.read().select(*schema.names))
 
 
 def start_wearing_sessions(
@@ -42,37 +83,19 @@ def start_wearing_sessions(
     lateness_s: int = LATENESS_S,
 ) -> StreamJob:
     """Write each patient's sessions, once each, when no timely sample can extend them any more."""
-    sessions = _ended_sessions(
-        samples,
-        "patient_id",
-        "event_time",
-        gap_s * SECOND,
-        lateness_s * SECOND,
-        F.min("event_time").alias("first_sample"),
-        F.max("event_time").alias("last_sample"),
-        F.count("*").alias("sample_count"),
-        F.count_if(is_annotated()).alias("beat_count"),
-        F.count_if("is_arrhythmia").alias("arrhythmia_count"),
-    )
-    return start_files(sessions, folder, trigger_s)
+    rows = samples.select("patient_id", "event_time", "annotation", "is_arrhythmia")
+    counted = {"sample_count": F.lit(True), "beat_count": is_annotated(), "arrhythmia_count": F.col("is_arrhythmia")}
+    times = {"first_sample": F.col("first"), "last_sample": F.col("last")}
+    return _start_sessions(rows, counted, times, gap_s * SECOND, lateness_s * SECOND, folder, trigger_s)
 
 
 def start_silence_alarms(
     messages: DataFrame, folder: str, trigger_s: int | None = TRIGGER_S, silence_s: int = SILENCE_S
 ) -> StreamJob:
     """Write an alarm when a key has been silent for too long. Other keys' messages move the clock."""
-    last_seen = F.max("arrived_at")
-    alarms = _ended_sessions(
-        messages.where(F.col("msg_key").isNotNull()).select("msg_key", "arrived_at"),
-        "msg_key",
-        "arrived_at",
-        silence_s * SECOND,
-        1,
-        last_seen.alias("last_seen"),
-        shifted(last_seen, silence_s * SECOND).alias("alarm_at"),
-        F.count("*").alias("messages_before"),
-    )
-    return start_files(alarms, folder, trigger_s)
+    rows = messages.where(F.col("msg_key").isNotNull()).select("msg_key", "arrived_at")
+    times = {"last_seen": F.col("last"), "alarm_at": F.col("last") + silence_s * SECOND}
+    return _start_sessions(rows, {"messages_before": F.lit(True)}, times, silence_s * SECOND, 1, folder, trigger_s)
 
 
 def stream_monitoring_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pulseweave import schemas
 from pulseweave.functions.clock import LONG_AGO, SECOND
 from pulseweave.operators.inference import REACH, infer_annotations
-from pulseweave.operators.windows import WindowShape, merge_parts, window_figures, window_parts
+from pulseweave.operators.windows import PART_FIGURES, WindowShape, merge_panes, merge_parts, pane_parts, window_parts
 from pulseweave.streaming.carried_state import CarriedState
-from pulseweave.streaming.runner import Batch
+from pulseweave.streaming.event_clock import stream_window, true_window, watermark_of
+from pulseweave.streaming.runner import Batch, checkpoint_of
 
-_READING = schemas.struct_of(
-    patient_id=schemas.STRING, pane_end=schemas.BIGINT, event_time=schemas.TIMESTAMP, channel_0=schemas.DOUBLE
+_READING = schemas.struct_of(patient_id=schemas.STRING, event_time=schemas.TIMESTAMP, channel_0=schemas.DOUBLE)
+_PANE_PART = schemas.struct_of(
+    PART_FIGURES, patient_id=schemas.STRING, pane=schemas.TIMESTAMP, flagged_symbol=schemas.STRING
 )
 
 
@@ -21,54 +23,72 @@ class Windowing(Protocol):
     """What the stream keeps in its state, and what a batch makes of the rows that the watermark releases."""
 
     def aggregate(self, samples: DataFrame) -> DataFrame:
-        """The stateful aggregation of samples that have a watermark."""
+        """The stateful aggregation of samples that are on the stream's clock."""
 
     def finish(self, batch: Batch) -> DataFrame:
         """The figures of the windows that the batch completes."""
 
 
 class AnnotatedWindowing:
-    """For samples that carry their annotations. The state holds only the fixed-width parts of open windows."""
+    """For samples that carry their annotations. The state holds only fixed-width parts of open panes and windows.
+
+    A sample is aggregated once, into its pane, and is late if that has closed. Only closed panes are repeated for
+    the overlapping windows.
+    """
 
     def __init__(self, shape: WindowShape) -> None:
         self._shape = shape
 
     def aggregate(self, samples: DataFrame) -> DataFrame:
-        return window_parts(samples, "patient_id", self._shape.covering("event_time"))
+        shape = self._shape
+        return (
+            window_parts(samples, "patient_id", stream_window("stream_time", shape.pane_s, shape.pane_s))
+            .groupBy("patient_id", stream_window("window", shape.length_s, shape.slide_s), "flagged_symbol")
+            .agg(F.collect_list(F.struct(*PART_FIGURES.names)).alias("parts"))
+        )
 
     def finish(self, batch: Batch) -> DataFrame:
-        return merge_parts(batch.rows, "patient_id", self._shape)
+        parts = batch.rows.select("patient_id", true_window().alias("window"), "flagged_symbol", F.inline("parts"))
+        return merge_parts(parts, "patient_id", self._shape)
 
 
 class RawSignalWindowing:
     """For samples whose beats must be found in the signal, which takes the seconds around each of them.
 
-    The state gathers the readings of each open pane. Closed panes are carried on for as long as an unwritten window
-    can need them, and a window is written once the panes within reach of its end have closed too. So it comes about
-    ten seconds later than an annotated one, and has just the figures that a batch run gives it.
+    The state gathers the readings of each open pane. A pane is settled once the watermark has closed all panes
+    within reach of it. From then on only its figures are carried, and its readings only while a pane that is not
+    settled is within their reach. So a window comes about ten seconds later than an annotated one, also when its
+    device has gone quiet, and has just the figures that a batch run gives it.
     """
 
-    def __init__(self, spark: SparkSession, shape: WindowShape, path: str) -> None:
-        self._shape, self._closed_panes = shape, CarriedState(spark, path, _READING)
+    def __init__(self, spark: SparkSession, shape: WindowShape, folder: str) -> None:
+        self._spark, self._shape, self._checkpoint = spark, shape, checkpoint_of(folder)
+        self._readings = CarriedState(spark, f"{folder}/readings", _READING)
+        self._panes = CarriedState(spark, f"{folder}/settled_panes", _PANE_PART)
 
-    @staticmethod
-    def _annotated_until(readings: DataFrame) -> int:
-        """The microsecond up to which no later pane can change an annotation."""
-        return readings.agg(F.coalesce(F.max("pane_end") - REACH, F.lit(LONG_AGO))).first()[0]
+    def _settled_until(self, batch_number: int) -> int:
+        """The end of the last pane whose annotations no sample after this batch can change."""
+        if batch_number < 0:
+            return LONG_AGO
+        pane = self._shape.pane_s * SECOND
+        closed_until = watermark_of(self._spark, self._checkpoint, batch_number) // pane * pane
+        return (closed_until - REACH) // pane * pane
 
     def aggregate(self, samples: DataFrame) -> DataFrame:
         return (
-            samples.groupBy("patient_id", F.window("event_time", f"{self._shape.pane_s} seconds"))
+            samples.groupBy("patient_id", stream_window("stream_time", self._shape.pane_s, self._shape.pane_s))
             .agg(F.collect_set(F.struct("event_time", "channel_0")).alias("readings"))
-            .select("patient_id", F.unix_micros("window.end").alias("pane_end"), F.inline("readings"))
+            .select("patient_id", F.inline("readings"))
         )
 
     def finish(self, batch: Batch) -> DataFrame:
-        carried = self._closed_panes.after(batch.number - 1)
-        written_until = self._annotated_until(carried)
-        still_needed = F.col("pane_end") > written_until - self._shape.length_s * SECOND - REACH
-        self._closed_panes.save(batch.number, batch.rows.unionByName(carried.where(still_needed)))
-
-        readings = self._closed_panes.after(batch.number)
-        is_due = F.unix_micros("window_end").between(written_until + 1, self._annotated_until(readings))
-        return window_figures(infer_annotations(readings), shape=self._shape).where(is_due)
+        now, before = batch.number, batch.number - 1
+        since, until, at = self._settled_until(before), self._settled_until(now), F.unix_micros("event_time")
+        self._readings.save(now, batch.rows.unionByName(self._readings.after(before).where(at >= since - REACH)))
+
+        settled = infer_annotations(self._readings.after(now)).where((at >= since) & (at < until))
+        still_needed = self._panes.after(before).where(F.unix_micros("pane") > since - self._shape.length_s * SECOND)
+        self._panes.save(now, pane_parts(settled, "patient_id", self._shape).unionByName(still_needed))
+
+        windows = merge_panes(self._panes.after(now), "patient_id", self._shape)
+        return windows.where(F.unix_micros("window_end").between(since + 1, until))

@@ -17,14 +17,19 @@ from pulseweave.sources.tables import table_path
 from pulseweave.sources.topic import load_samples
 from pulseweave.sql_specs import load_sql
 from pulseweave.streaming.boards import start_daily_counts, start_ward_board
+from pulseweave.streaming.carried_state import KeyedState
 from pulseweave.streaming.cooldown import start_notifications
 from pulseweave.streaming.delivery_watch import TICK, start_delivery_watch
 from pulseweave.streaming.forwarding import start_forwarding
 from pulseweave.streaming.ingest import count_outcomes, read_landed, start_ingest
 from pulseweave.streaming.own_clock import start_own_clock_windows
-from pulseweave.streaming.rate_windows import start_deduplicated_windows, stream_late_data_cutoff
+from pulseweave.streaming.rate_windows import (
+    start_deduplicated_windows,
+    stream_deduplicated_windows,
+    stream_late_data_cutoff,
+)
 from pulseweave.streaming.runner import start_files
-from pulseweave.streaming.sessions import start_silence_alarms, start_wearing_sessions
+from pulseweave.streaming.sessions import start_silence_alarms, start_wearing_sessions, stream_monitoring_sessions
 from tests.builders import Inbox, alert, alerting_window, at, frame, heartbeats, messages, payload, write_tables
 from tests.compare import assert_rows, assert_same_table, run_sql, tuples
 
@@ -108,6 +113,46 @@ def test_a_flood_of_alerts_notifies_as_if_followed_one_by_one(spark, tmp_path, s
     assert_rows(job.read().select("alert_id", "held_before"), expected)
 
 
+@pytest.mark.parametrize("year", [1, 1969, 2300, 9999])
+def test_sessions_end_on_the_microsecond_in_any_year(spark, tmp_path, year):
+    times = {
+        "a": ["01T00:00:00", "01T00:00:30", "01T00:01:00.000001", "02T00:00:00", "03T00:00:45.000500"],
+        "just ended": ["03T00:00:00.000500"],
+        "not yet": ["03T00:00:00.000501"],
+    }
+    values = [payload(0, patient, timestamp=f"{year:04}-06-{time}") for patient in times for time in times[patient]]
+    sessions = stream_monitoring_sessions(spark, write_tables(tmp_path, sample_messages=messages(values)))
+    assert_rows(sessions.select("patient_id", "sample_count"), [("a", 2), ("a", 1), ("a", 1), ("just ended", 1)])
+
+
+def test_a_clock_reset_to_before_1970_loses_no_rate_window(spark, tmp_path):
+    values = [payload(0, timestamp="1970-01-01T00:00:00+05:30")] * 2 + [payload(0)]
+    windows = stream_deduplicated_windows(spark, write_tables(tmp_path, sample_messages=messages(values)))
+    expected = [(-19_800 - 5 * step, 1) for step in range(6)]
+    assert_rows(windows.selectExpr("unix_seconds(window_start)", "sample_count"), expected)
+
+
+def test_keyed_state_saves_only_changes_and_folds_them_now_and_then(spark, tmp_path):
+    schema = schemas.struct_of(key=schemas.STRING, batch=schemas.INT)
+    state = KeyedState(spark, str(tmp_path), schema, ["key"], fold=2)
+    for number, keys in enumerate(["abc", "a", "b", "", "a", "d", "a"]):
+        state.save(number, frame(spark, schema, [{"key": key, "batch": number} for key in keys]))
+    wanted = frame(spark, schema, [{"key": key} for key in "aacdz"]).select("key")
+    assert_rows(state.after(6), [("a", 6)])
+    assert_rows(state.before(7, wanted), [("a", 6), ("c", 0), ("d", 5)])
+    assert_rows(state.before(6, wanted), [("a", 4), ("c", 0), ("d", 5)])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["0-3", "4-5", "6"]
+
+
+def test_a_batch_of_alerts_leaves_the_waits_of_other_patients_alone(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.STORED_ALERT)
+    for alerts in ([alert(1, 0, "a"), alert(2, 0, "b")], [alert(3, 5, "a")], [alert(4, 10, "b")]):
+        inbox.add(alerts)
+        job = start_notifications(inbox.stream, str(tmp_path), None).wait()
+    assert_rows(job.read().select("alert_id"), [(1,), (2,)])
+    assert set(tuples(spark.read.parquet(f"{tmp_path}/waits/1/*"), "patient_id")) == {("a",)}
+
+
 def test_a_copy_in_a_later_batch_counts_once_but_can_add_its_beat(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", schemas.MESSAGE)
     originals = [payload(1, sample_index=1), payload(1, sample_index=2), payload(2)]
