@@ -4,18 +4,20 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseweave import schemas
-from pulseweave.functions.clock import sample_time
-from pulseweave.functions.numbers import floor_div, json_safe
+from pulseweave.functions.clock import first_sample_from, sample_time
+from pulseweave.functions.numbers import json_safe
 from pulseweave.functions.payload import write_payload
-from pulseweave.operators.chunks import attach_annotations, unpack_annotated
+from pulseweave.operators.chunks import CHUNK_KEY, labelled_marks, marks_by_chunk, unpack_annotated
 from pulseweave.operators.decoding import decode
 from pulseweave.operators.sequences import Measure, accumulate
-from pulseweave.operators.sizing import lookup_join, shuffle_width
+from pulseweave.operators.sizing import fits_broadcast, lookup_join
+from pulseweave.sinks.folders import VersionedTable
 from pulseweave.sources.archive import Archive
 from pulseweave.sources.tables import load_table, read_files
 from pulseweave.sources.topic import FolderTopic, Topic
@@ -32,11 +34,13 @@ PUBLISHED_MESSAGE = schemas.struct_of(request_id=schemas.BIGINT, msg_key=schemas
 _NO_CAP = 2**62
 _COUNTING_SPAN = 2**22
 
-# One unit of publishing work is a block of this many samples for about this many requests.
-_PUBLISHING_SPAN = 2**16
-_REQUESTS_PER_LANE = 4
+# A recording with more requests than this is served in several lanes, if it is among the most popular.
+_REQUESTS_PER_LANE = 1000
+_MOST_POPULAR = 100
 
-_NAMES_IN_LOG = 20
+_MESSAGES_PER_TASK = 2_000_000
+_FEWEST_TASKS = 4
+_NAMES_PER_LINE = 50
 
 
 def requests_for(
@@ -60,6 +64,24 @@ def _matched(requests: DataFrame, archive: Archive, how: str) -> DataFrame:
     return matched.withColumn("cap", F.when(asked == 0, _NO_CAP).otherwise(asked))
 
 
+def _planned_samples() -> Column:
+    return F.when(F.col("record_id").isNotNull(), F.greatest(F.least("sig_len", "cap"), F.lit(0))).otherwise(0)
+
+
+def _with_status(matched: DataFrame, samples: Column) -> DataFrame:
+    """Matched requests with their status, given how many samples each gets; null counts as none."""
+    stored = F.coalesce(samples, F.lit(0))
+    status = F.when(F.col("record_id").isNull(), "not_found").when(stored == 0, "no_signal")
+    return matched.select(
+        "request_id",
+        "record_name",
+        "record_id",
+        status.when(stored < _planned_samples(), "partial").otherwise("ready").alias("status"),
+        _planned_samples().alias("planned_samples"),
+        stored.alias("stored_samples"),
+    )
+
+
 def request_status(requests: DataFrame, archive: Archive) -> DataFrame:
     """Per request, whether its recording is there, and how many samples it plans for and would get.
 
@@ -82,68 +104,68 @@ def request_status(requests: DataFrame, archive: Archive) -> DataFrame:
     below_cap = totals.where(length.isNull()).select(
         "record_id", at.alias("cap"), (F.col("begun") - F.greatest(F.col("reach") - at, F.lit(0))).alias("stored")
     )
-    found = F.col("record_id").isNotNull()
-    planned = F.when(found, F.greatest(F.least("sig_len", "cap"), F.lit(0))).otherwise(0)
-    stored = F.coalesce("stored", F.lit(0))
-    status = F.when(~found, "not_found").when(stored == 0, "no_signal").when(stored < planned, "partial")
-    return matched.join(below_cap, ["record_id", "cap"], "left").select(
-        "request_id",
-        "record_name",
-        "record_id",
-        status.otherwise("ready").alias("status"),
-        planned.alias("planned_samples"),
-        stored.alias("stored_samples"),
-    )
+    return _with_status(matched.join(below_cap, ["record_id", "cap"], "left"), F.col("stored"))
+
 
+def _lanes(wanted: DataFrame) -> Column:
+    """Over how many tasks the requests for one chunk of ``record_id`` are spread: one, unless it is very popular."""
+    demand = wanted.groupBy("record_id").agg(F.ceil(F.count("*") / _REQUESTS_PER_LANE).alias("lanes"))
+    popular = demand.where(F.col("lanes") > 1).orderBy(F.desc("lanes")).take(_MOST_POPULAR)
+    return F.coalesce(*(F.when(F.col("record_id") == record_id, lanes) for record_id, lanes in popular), F.lit(1))
 
-def _requested_chunks(requests: DataFrame, archive: Archive) -> DataFrame:
+
+def _requested_chunks(wanted: DataFrame, archive: Archive) -> DataFrame:
     """Each request with every annotated chunk that begins below its cap.
 
-    The two meet per block of samples and lane of requests, so neither a long nor a popular recording falls
-    to one task.
+    Requests and annotations first find the starts of their chunks. Only then does the waveform move, once, to meet
+    both and to lose its copies. Neither a long nor a popular recording falls to one task.
     """
-    wanted = _matched(requests, archive, "inner")
-    stored = archive.chunks.groupBy("record_id").agg(
-        F.min("start_index").alias("first_chunk"), F.max("start_index").alias("last_chunk")
-    )
-    demand = stage(
-        wanted.groupBy("record_id")
-        .agg(F.ceil(F.count("*") / _REQUESTS_PER_LANE).alias("lanes"), F.max("cap").alias("widest_cap"))
-        .join(stored, "record_id"),
-        "demand",
-    )
-    chunks = lookup_join(archive.chunks, demand.select("record_id", "lanes", "widest_cap"), "record_id", "start_index")
-    annotations = lookup_join(archive.annotations, demand.select("record_id"), "record_id", "sample_index")
-    supply = (
-        attach_annotations(
-            chunks.where(F.col("start_index") < F.col("widest_cap")), replace(archive, annotations=annotations)
-        )
-        .withColumn("block", floor_div(F.col("start_index"), _PUBLISHING_SPAN))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-        .repartition(shuffle_width(chunks), "record_id", "block", "lane")
-    )
-    first, last = F.col("first_chunk"), F.least("last_chunk", F.col("cap") - 1)
-    blocks = F.sequence(floor_div(first, _PUBLISHING_SPAN), floor_div(last, _PUBLISHING_SPAN))
+    chunks, annotations, lanes = archive.chunks, archive.annotations, _lanes(wanted)
+    if fits_broadcast(wanted):
+        requested = F.broadcast(wanted.select("record_id"))
+        chunks, annotations = (rows.join(requested, "record_id", "left_semi") for rows in (chunks, annotations))
+    marks = marks_by_chunk(chunks, labelled_marks(replace(archive, annotations=annotations)))
+    starts = chunks.select(*CHUNK_KEY).distinct().join(marks, CHUNK_KEY, "left")
     orders = (
-        lookup_join(wanted, demand, "record_id", salt_by="request_id")
-        .where(first <= last)
-        .withColumn("block", F.explode(blocks))
-        .withColumn("lane", F.pmod(F.hash("request_id"), "lanes"))
-        .drop("lanes", "widest_cap")
+        lookup_join(starts, wanted, "record_id", salt_by="start_index")
+        .where(F.col("start_index") < F.col("cap"))
+        .withColumn("lane", F.pmod(F.hash("request_id"), lanes))
     )
-    return supply.join(orders, ["record_id", "block", "lane"]).where(F.col("start_index") < F.col("cap"))
+    meeting = [*CHUNK_KEY, "lane"]
+    supply = chunks.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).dropDuplicates(meeting)
+    return supply.hint("merge").join(orders, meeting)
+
+
+def _by_second(chunks: DataFrame) -> DataFrame:
+    """Cut requested chunks at their cap, and wherever a new ``second`` of event time begins."""
+    start, origin, fs = F.col("start_index"), F.col("requested_at"), F.col("fs")
+    end = F.least(start + F.size("samples"), F.col("cap"))
+    seconds = F.sequence(*(F.unix_seconds(sample_time(origin, index, fs)) for index in (start, end - 1)))
+    first = F.greatest(start, first_sample_from(F.timestamp_seconds("second"), origin, fs))
+    length = F.least(end, first_sample_from(F.timestamp_seconds(F.col("second") + 1), origin, fs)) - first
+    piece = {"samples": F.slice("samples", (first - start + 1).cast("int"), length.cast("int")), "start_index": first}
+    return chunks.where(start < end).withColumn("second", F.explode(seconds)).withColumns(piece)
 
 
 def to_messages(requests: DataFrame, archive: Archive) -> DataFrame:
-    """One message per request and stored sample below its cap: the patient as key, the payload as value."""
-    chunks = _requested_chunks(requests, archive).sortWithinPartitions("request_id", "start_index")
+    """One message per request and stored sample below its cap: the patient as key, the payload as value.
+
+    Each partition covers a range of event time, in order, and no message is a second older than one of an earlier
+    partition. So a long recording is spread over many tasks, and yet a stream finds none of its samples late.
+    """
+    wanted = stage(_matched(requests, archive, "inner").drop("record_name", "max_samples"), "requests")
+    planned, widest_cap = wanted.agg(F.sum(_planned_samples()), F.max("cap")).first()
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    tasks = max((planned or 0) // _MESSAGES_PER_TASK, cores, _FEWEST_TASKS)
+    archive = replace(archive, chunks=archive.chunks.where(F.col("start_index") < F.lit(widest_cap)))
+    pieces = _by_second(_requested_chunks(wanted, archive)).repartitionByRange(tasks, "second", "patient_id")
     return (
-        unpack_annotated(chunks)
-        .where(F.col("sample_index") < F.col("cap"))
+        unpack_annotated(pieces)
+        .withColumn("event_time", sample_time(F.col("requested_at"), F.col("sample_index"), F.col("fs")))
+        .sortWithinPartitions("event_time")
         .withColumns(
             {
                 "device_id": F.concat(F.lit(DEVICE_PREFIX), "patient_id"),
-                "event_time": sample_time(F.col("requested_at"), F.col("sample_index"), F.col("fs")),
                 "channel_0": json_safe(F.col("sample.channel_0")),
                 "channel_1": json_safe(F.col("sample.channel_1")),
                 "sampling_rate": F.col("fs"),
@@ -153,20 +175,25 @@ def to_messages(requests: DataFrame, archive: Archive) -> DataFrame:
     )
 
 
-def publish(requests: DataFrame, archive: Archive, destination: Topic) -> DataFrame:
-    """Publish the requested recordings, and return each request's status with the samples published for it.
+def publish(requests: DataFrame, archive: Archive, destination: Topic, receipt_path: str | None = None) -> DataFrame:
+    """Publish the requested recordings in event-time order, and return the receipt.
 
-    A recording's blocks of about three minutes are sent side by side, so a live stream would find some of a longer
-    one late. Reprocess such recordings in batch.
+    The receipt has each request's status and the messages that were really written for it. It is kept at
+    ``receipt_path``, or else in a scratch folder. The log gives the total and every name that is unknown.
     """
-    destination.write(to_messages(requests, archive))
-    receipt = stage(request_status(requests, archive), "receipt").withColumnRenamed("stored_samples", "published")
-    is_unknown = F.col("status") == "not_found"
-    count, total, unknown = receipt.agg(F.count("*"), F.sum("published"), F.count_if(is_unknown)).first()
-    log.info("published %d samples for %d requests", total or 0, count)
-    if unknown:
-        names = [row.record_name for row in receipt.where(is_unknown).take(_NAMES_IN_LOG)]
-        log.warning("%d requests name no known recording; the receipt lists all, such as %s", unknown, names)
+    spark = requests.sparkSession
+    written = destination.write(to_messages(requests, archive)).groupBy("request_id").count()
+    counted = _matched(requests, archive, "left").join(written, "request_id", "left")
+    outcome = _with_status(counted, F.col("count")).withColumnRenamed("stored_samples", "published")
+    receipt_path = receipt_path or scratch_path(spark, "receipt")
+    kept = VersionedTable(spark, receipt_path, outcome.schema)
+    kept.replace(outcome)
+    receipt = kept.read()
+    count, total = receipt.agg(F.count("*"), F.sum("published")).first()
+    log.info("published %d samples for %d requests; the receipt is in %s", total or 0, count, receipt_path)
+    unknown = receipt.where(F.col("status") == "not_found").select("record_name").distinct().toLocalIterator()
+    while names := [row.record_name for row in islice(unknown, _NAMES_PER_LINE)]:
+        log.warning("no recordings are named %s", names)
     return receipt
 
 

@@ -1,8 +1,11 @@
 """The device topic: a Kafka topic, or a folder of Parquet files that archives one."""
 
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +14,10 @@ from pulseweave import schemas
 from pulseweave.functions.payload import SAMPLE_FIELDS
 from pulseweave.operators.decoding import to_samples
 from pulseweave.operators.sizing import leaves_cores_idle, over_all_cores
-from pulseweave.sources.filesystem import Folder
-from pulseweave.sources.tables import read_files, stream_files, table_path
+from pulseweave.sources.filesystem import Folder, OwnFolder
+from pulseweave.sources.layout import live_folder
+from pulseweave.sources.tables import no_rows, read_files, stream_files, table_path
+from pulseweave.sources.workspace import scratch_folder
 
 # Enough for a dozen devices at the usual trigger. A larger service needs a larger cap, or none.
 MESSAGES_PER_BATCH = 50_000
@@ -30,13 +35,23 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages from the start of the log on. Those that it has lost meanwhile are skipped."""
 
-    def write(self, messages: DataFrame) -> None:
-        """Append messages that have a ``msg_key`` and a ``msg_value``."""
+    def write(self, messages: DataFrame) -> DataFrame:
+        """Append messages that have a ``msg_key`` and a ``msg_value``, and return them as they were written.
+
+        All partitions are encoded side by side, but readers get them in their order, and the rows of each too.
+        """
 
     def backlog(self, spark: SparkSession, source_progress: Mapping, consumed: int) -> int:
         """How many messages wait, given a batch's progress entry and the number read up to and with it."""
 
 
+def _written_in_order(messages: DataFrame, folder: Folder) -> list[str]:
+    """Write each partition of the messages as a file in a new folder, and name the files in that order."""
+    messages.write.parquet(folder.path)
+    parts = (name for name in folder.names() if name.startswith("part-"))
+    return sorted(parts, key=lambda name: int(name.split("-")[1]))
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector on the class path."""
@@ -81,9 +96,18 @@ class KafkaTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return self.from_records(spark.readStream.format("kafka").options(**self.read_options(spark)).load())
 
-    def write(self, messages: DataFrame) -> None:
+    def write(self, messages: DataFrame) -> DataFrame:
+        """Send one partition after the other. Within each, the keys go side by side and each keeps its order."""
+        spark, numbered = messages.sparkSession, messages.withColumn("_place", F.monotonically_increasing_id())
+        outbox = scratch_folder(spark, "outbox") / "messages"
+        for name in _written_in_order(numbered, outbox):
+            part = read_files(spark, f"{outbox.path}/{name}", numbered.schema)
+            self._send(self.to_records(part.repartition("msg_key").sortWithinPartitions("_place")))
+        return read_files(spark, outbox.path, messages.schema)
+
+    def _send(self, records: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        self.to_records(messages).write.format("kafka").options(**options).save()
+        records.write.format("kafka").options(**options).save()
 
     def backlog(self, spark: SparkSession, source_progress: Mapping, consumed: int) -> int:
         newest, reached = (
@@ -98,9 +122,10 @@ class FolderTopic:
 
     path: str
     max_files_per_batch: int | None = None
+    _counted: dict[frozenset[str], int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def _files(self, spark: SparkSession) -> DataFrame:
-        return read_files(spark, self.path, schemas.MESSAGE)
+        return read_files(spark, live_folder(spark, self.path).path, schemas.MESSAGE)
 
     def _ready_to_parse(self, messages: DataFrame, files: DataFrame) -> DataFrame:
         """Payloads compress well and parse slowly, so a small log is spread. A large one is not shuffled."""
@@ -111,11 +136,29 @@ class FolderTopic:
         return self._ready_to_parse(files, files)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        messages = stream_files(spark, self.path, schemas.MESSAGE, self.max_files_per_batch)
-        return messages if Folder(spark, self.path).is_empty() else self._ready_to_parse(messages, self._files(spark))
-
-    def write(self, messages: DataFrame) -> None:
-        """Append messages as a broker would: each writing task is a partition, whose offsets carry on."""
+        folder = live_folder(spark, self.path)
+        messages = stream_files(spark, folder.path, schemas.MESSAGE, self.max_files_per_batch, lossy=True)
+        return messages if folder.is_empty() else self._ready_to_parse(messages, self._files(spark))
+
+    def write(self, messages: DataFrame) -> DataFrame:
+        """Write the files unseen, then let them turn up one by one, each dated after the one before.
+
+        A stream takes files in the order of these dates.
+        """
+        spark, run, modified_ms = messages.sparkSession, uuid.uuid4().hex, 0
+        topic, pending = live_folder(spark, self.path), OwnFolder(spark, f"{self.path}/_pending-{run}")
+        try:
+            for number, name in enumerate(_written_in_order(self._with_positions(messages), pending)):
+                modified_ms = max(modified_ms + 1, time.time_ns() // 10**6)
+                pending.hand_over(name, topic / f"{run}-{number:09d}.parquet", modified_ms)
+        finally:
+            pending.remove()
+        if not topic.holds(f"{run}-*"):
+            return no_rows(spark, messages.schema)
+        return read_files(spark, f"{topic.path}/{run}-*", messages.schema)
+
+    def _with_positions(self, messages: DataFrame) -> DataFrame:
+        """Place messages as a broker would: each writing task is a partition, whose offsets carry on."""
         ends = {}
         if not Folder(messages.sparkSession, self.path).is_empty():
             by_partition = self._files(messages.sparkSession).groupBy("topic_partition")
@@ -128,10 +171,13 @@ class FolderTopic:
             "topic_partition": partition,
             "arrived_at": F.current_timestamp(),
         }
-        messages.withColumns(positions).write.mode("append").parquet(self.path)
+        return messages.withColumns(positions)
 
     def backlog(self, spark: SparkSession, source_progress: Mapping, consumed: int) -> int:
-        return max(self._files(spark).count() - consumed, 0)
+        """Only the files that have turned up since the last call are opened and counted."""
+        if new := frozenset(self._files(spark).inputFiles()).difference(*self._counted):
+            self._counted[new] = spark.read.schema(schemas.MESSAGE).parquet(*map(unquote, new)).count()
+        return max(sum(self._counted.values()) - consumed, 0)
 
 
 def archived_topic(data_dir: str) -> FolderTopic:

@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseweave import schemas
+from pulseweave.functions.numbers import floor_div
 from pulseweave.operators.decoding import to_samples
 from pulseweave.operators.latest import WINDOW_KEY
 from pulseweave.operators.windows import WINDOW_FIELDS
+from pulseweave.plans.archive.publishing import publish
 from pulseweave.plans.reports.daily import backfill_reports, date_range_of
 from pulseweave.sinks.report_stores import FolderReportStore, ReportStore
+from pulseweave.sources.archive import Archive
 from pulseweave.sources.replay import Replay, equal_deliveries
 from pulseweave.sources.tables import load_table
-from pulseweave.sources.topic import Topic, archived_topic, load_samples
+from pulseweave.sources.topic import FolderTopic, Topic, archived_topic, load_samples
 from pulseweave.sources.workspace import scratch_path, stage
 from pulseweave.streaming.monitor import STANDARD_SETTINGS, Monitor, MonitorOutputs, MonitorSettings
 from pulseweave.streaming.progress import ProgressTable
 from pulseweave.streaming.runner import NO_PAUSE
 
-_PROGRESS_DELIVERIES = 3
+# Publishing leaves a file for each core or more, so this share of the cores makes a cap that takes several batches.
+_BATCHES_PER_REPLAY = 4
 
 
 def catch_up(
@@ -43,6 +47,21 @@ def stream_then_report(
     backfill_reports(alerts, reports, *date_range_of(topic.read(spark), "arrived_at"))
 
 
+def publish_then_monitor(
+    requests: DataFrame,
+    archive: Archive,
+    topic: Topic,
+    outputs: MonitorOutputs,
+    settings: MonitorSettings = STANDARD_SETTINGS,
+) -> Monitor:
+    """The main flow: publish recordings, and let the monitor work off the topic under the topic's intake cap.
+
+    The receipt of what was published lies in ``receipt`` in the folder of the outputs.
+    """
+    publish(requests, archive, topic, f"{outputs.folder}/receipt")
+    return catch_up(requests.sparkSession, topic, outputs, settings)
+
+
 def lake_with_alert_counts(monitor: Monitor) -> DataFrame:
     """The monitor's lake, with the number of rows that each window has among the stored and set-aside alerts."""
     stored, set_aside = monitor.alerts.store.read(), monitor.alerts.set_aside.read()
@@ -70,6 +89,17 @@ def stream_arrhythmia_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.select(*schemas.WINDOW_FIGURES.names, *schemas.VERDICT.names)
 
 
+def replay_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the requested recordings, and let the capped monitor turn them into windows and alerts without loss."""
+    files_per_batch = max(spark.sparkContext.defaultParallelism // _BATCHES_PER_REPLAY, 1)
+    topic = FolderTopic(scratch_path(spark, "published"), files_per_batch)
+    requests, archive = load_table(spark, data_dir, "replay_requests"), Archive.load(spark, data_dir)
+    return lake_with_alert_counts(publish_then_monitor(requests, archive, topic, _scratch_outputs(spark))).select(
+        *(*WINDOW_KEY, "sample_count", "beat_count", "arrhythmia_count", "heart_rate_bpm"),
+        *("arrhythmia_type", "severity", "requires_alert", "alert_rows"),
+    )
+
+
 def stream_raw_signal_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the device messages into windows and alerts without their annotations, and return the lake."""
     monitor = catch_up(spark, archived_topic(data_dir), _scratch_outputs(spark), MonitorSettings(infer_beats=True))
@@ -100,11 +130,13 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the messages as they arrived; return each batch's intake, backlog, watermark, losses and alerts."""
-    messages, outputs = load_table(spark, data_dir, "sample_messages"), _scratch_outputs(spark)
-    total, delivery = messages.count(), equal_deliveries(messages, "arrived_at", _PROGRESS_DELIVERIES)
-    replay = Replay(archived_topic(data_dir).read(spark), delivery)
+def stream_progress_report(spark: SparkSession, data_dir: str, delivery_s: int = 86_400) -> DataFrame:
+    """Replay the messages as they arrived; return each batch's intake, backlog, watermark, losses and alerts.
+
+    What is late depends on where batches are cut, so each holds a stated span of arrival time, by default a UTC day.
+    """
+    total, outputs = load_table(spark, data_dir, "sample_messages").count(), _scratch_outputs(spark)
+    replay = Replay(archived_topic(data_dir).read(spark), floor_div(F.unix_seconds("arrived_at"), delivery_s))
     progress = ProgressTable(spark, f"{outputs.folder}/progress", backlog=lambda _, consumed: total - consumed)
     samples = to_samples(replay.stream(), WINDOW_FIELDS)
     monitor = Monitor(samples, outputs, MonitorSettings(trigger_s=NO_PAUSE), progress)

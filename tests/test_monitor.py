@@ -1,5 +1,7 @@
 """The main stream through restarts, crashes, outages, late data and a request to stop."""
 
+import datetime as dt
+import re
 import sys
 import threading
 from contextlib import nullcontext
@@ -15,7 +17,8 @@ from pulseweave.operators.windows import WindowShape, classify, window_figures
 from pulseweave.plans.messages.detection import detect_without_annotations
 from pulseweave.sinks.alert_stores import FolderAlertStore
 from pulseweave.sinks.delivery import AlertDelivery
-from pulseweave.sources.topic import FolderTopic
+from pulseweave.sources.topic import FolderTopic, load_samples
+from pulseweave.streaming.event_clock import on_stream_clock
 from pulseweave.streaming.monitor import STANDARD_SETTINGS, Monitor, MonitorOutputs, MonitorSettings
 from pulseweave.streaming.monitor_runs import (
     catch_up,
@@ -23,8 +26,9 @@ from pulseweave.streaming.monitor_runs import (
     stream_progress_report,
     stream_raw_signal_monitor,
 )
+from pulseweave.streaming.windowing import AnnotatedWindowing
 from tests.builders import add_file, at, heartbeats, messages, payload, waveform, write_tables
-from tests.compare import assert_rows, tuples, wait_until
+from tests.compare import assert_rows, plan_of, tuples, wait_until
 
 pytestmark = pytest.mark.usefixtures("two_partitions")
 
@@ -111,13 +115,32 @@ def test_extreme_but_valid_messages_do_not_stop_the_stream(spark, topic, send, o
     haywire += [payload(0, "b", timestamp=text) for text in ("0001-01-01T00:00:00+18:00", "9999-12-31T23:59:59-18:00")]
     send(heartbeats(0, 60) + haywire)
     monitor = catch_up(spark, topic, outputs)
-    assert dict(tuples(monitor.lake.read().groupBy("patient_id").count())) == {"a": 18, "b": 7}
+    assert dict(tuples(monitor.lake.read().groupBy("patient_id").count())) == {"a": 18, "b": 7 + 6}
     assert monitor.progress.read().where("year(watermark) = 10000").count() == 1
 
 
 def test_a_clock_far_ahead_can_be_kept_from_closing_everybodys_windows(spark, topic, send, outputs):
     send([*heartbeats(0, 60), payload(10**8, "ahead")])
-    assert_equals_batch_run(spark, catch_up(spark, topic, outputs, MonitorSettings(max_lead_s=60)), topic, closed_s=45)
+    monitor = catch_up(spark, topic, outputs, MonitorSettings(max_lead_s=60))
+    assert_equals_batch_run(spark, monitor, topic, closed_s=45)
+    assert sorted(tuples(monitor.progress.read(), "batch_id", "samples_too_far_ahead")) == [(0, 1), (1, 0)]
+
+
+def test_a_clock_reset_to_before_1970_still_gives_its_windows(spark, topic, send, outputs):
+    send([payload(0, "reset", timestamp="1970-01-01T00:00:00+05:30"), *heartbeats(0, 60)])
+    settings = MonitorSettings(WindowShape(33, 11))
+    monitor = catch_up(spark, topic, outputs, settings)
+    starts = monitor.lake.read().where("patient_id = 'reset'").selectExpr("unix_seconds(window_start)")
+    assert_rows(starts, [(-19_822,), (-19_811,), (-19_800,)])
+    assert_equals_batch_run(spark, monitor, topic, closed_s=45, settings=settings)
+
+
+def test_a_sample_is_aggregated_once_and_only_panes_are_repeated(spark, topic, send):
+    send(heartbeats(0, 1))
+    samples = on_stream_clock(to_samples(topic.stream(spark)), lateness_s=15)
+    plan = plan_of(AnnotatedWindowing(WindowShape()).aggregate(samples))
+    steps = re.findall(r"\) (Expand|StateStoreSave)", plan)
+    assert steps == ["StateStoreSave", "Expand", "StateStoreSave"]
 
 
 def test_window_lateness_limits_and_intake_cap_are_settings(spark, topic, send, outputs):
@@ -144,9 +167,17 @@ def test_beats_are_found_across_batches_holes_and_restarts(spark, topic, send, o
 
 def test_stored_raw_signals_give_the_same_windows_live_as_in_batch(spark, medium_data):
     live, batch = stream_raw_signal_monitor(spark, medium_data), tuples(detect_without_annotations(spark, medium_data))
-    last_end = max(end for (end,) in tuples(live, "window_end"))
-    assert_rows(live, [row for row in batch if row[2] <= last_end])
-    assert live.count() > 0.9 * len(batch)
+    [(newest,)] = tuples(load_samples(spark, medium_data, ()).selectExpr("max(event_time)"))
+    # A window waits for the lateness limit and for the two panes after its end.
+    assert_rows(live, [row for row in batch if row[2] <= newest - dt.timedelta(seconds=15 + 10)])
+
+
+def test_the_last_windows_of_a_device_that_went_quiet_are_not_withheld(spark, topic, send, outputs):
+    fast = waveform([(0.5 * number + 0.25, "N") for number in range(120)], 100, 60)
+    send([*(payload(index / 100, channel_0=mv) for index, mv in enumerate(fast)), payload(3600, "b")])
+    lake = catch_up(spark, topic, outputs, MonitorSettings(infer_beats=True)).lake.read()
+    expected = [(at(start), 2 * (min(start + 30, 60) - max(start, 0))) for start in range(-25, 60, 5)]
+    assert_rows(lake.select("window_start", "beat_count"), expected)
 
 
 def test_a_running_monitor_takes_new_messages_and_stops_on_request(spark, topic, send, outputs, job_log):
@@ -165,7 +196,7 @@ def test_a_running_monitor_takes_new_messages_and_stops_on_request(spark, topic,
 
 def test_the_progress_report_accounts_for_every_message(spark, tmp_path):
     packets = [heartbeats(0, 59), heartbeats(60, 119), [None, *heartbeats(0, 58, "late")]]
-    log = [row for number, packet in enumerate(packets) for row in messages(packet, number, first_offset=60 * number)]
+    log = [row for day, packet in enumerate(packets) for row in messages(packet, day * 86_400, first_offset=60 * day)]
     report = stream_progress_report(spark, write_tables(tmp_path, sample_messages=log)).orderBy("batch_id")
 
     intake = tuples(report.where("messages_read > 0"), "messages_read", "backlog_messages", "watermark")

@@ -1,6 +1,9 @@
 """What lets the jobs grow: narrow scans, one parse, work before the shuffle, and hot keys that spread."""
 
 import re
+from functools import partial
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,15 +11,23 @@ from pyspark.sql import functions as F
 from pulseweave.catalog import find_queries
 from pulseweave.operators.inference import infer_annotations
 from pulseweave.operators.sequences import Measure, accumulate, merge_runs
-from pulseweave.operators.sizing import lookup_join
+from pulseweave.operators.sizing import lookup_join, shuffle_width
 from pulseweave.operators.windows import window_figures
+from pulseweave.plans.archive.exploration import strips
+from pulseweave.plans.archive.publishing import to_messages
 from pulseweave.plans.reports.daily import alerts_between
+from pulseweave.plans.waveform.conditioning import judge_seconds, without_drift
+from pulseweave.plans.waveform.hum import hum_levels
+from pulseweave.plans.waveform.r_peaks import r_peaks
+from pulseweave.sources.archive import Archive
 from pulseweave.sources.tables import load_table
 from pulseweave.sources.topic import load_samples
+from pulseweave.streaming.runner import STATE_PARTITIONS_SETTING, state_partitions
 from tests.builders import START
 from tests.compare import plan_of, tuples
 
 ROWS = 100_000
+WAVEFORM_JOBS = [r_peaks, without_drift, judge_seconds, hum_levels, partial(strips, start_s=0, end_s=10)]
 
 
 @pytest.fixture
@@ -32,6 +43,11 @@ def hot_rows(spark, no_broadcasts):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def exchanges_with_samples(rows) -> int:
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows))
+    return sum(bool(re.search(r"\b(samples|sample|first)#", columns)) for columns in exchanges)
+
+
 def assert_spread(rows) -> None:
     sizes = [size for (size,) in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]
     assert max(sizes) < sum(sizes) / 3
@@ -51,6 +67,37 @@ def test_jobs_on_the_first_lead_do_not_read_the_second(plan, name):
     assert "channel_1" not in "".join(re.findall("ReadSchema: .*", plan(name)))
 
 
+@pytest.mark.parametrize("job", WAVEFORM_JOBS)
+def test_the_waveform_moves_only_once_even_without_broadcasts(spark, small_data, no_broadcasts, job):
+    assert exchanges_with_samples(job(Archive.load(spark, small_data))) == 1
+
+
+def test_publishing_moves_the_waveform_to_its_requests_and_then_into_order(spark, small_data, no_broadcasts):
+    messages = to_messages(load_table(spark, small_data, "replay_requests"), Archive.load(spark, small_data))
+    assert exchanges_with_samples(messages) == 2
+
+
+def test_the_end_of_a_strip_reaches_the_scans(plan):
+    scans = re.findall(r"(signal_chunks|beat_annotations)\.parquet\]\nPushedFilters: (.*)", plan("signal_strip"))
+    assert len(dict(scans)) == 2 and all(re.search(r"LessThan\(\w+_index,3600\)", pushed) for _, pushed in scans)
+
+
+def test_partitions_follow_the_size_of_the_files(spark, small_data, monkeypatch):
+    chunks = load_table(spark, small_data, "signal_chunks")
+    size = Path(small_data, "signal_chunks.parquet").stat().st_size
+    monkeypatch.setattr("pulseweave.operators.sizing._STORED_BYTES_PER_TASK", size // 100)
+    assert (shuffle_width(chunks), shuffle_width(chunks.join(chunks, "record_id"))) == (100, 200)
+
+
+@pytest.mark.parametrize(
+    "master, settings, expected",
+    [("yarn", {}, 200), ("local[2]", {}, 2), ("yarn", {STATE_PARTITIONS_SETTING: "48"}, 48)],
+)
+def test_a_cluster_that_starts_small_still_gets_a_wide_state(master, settings, expected):
+    session = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, defaultParallelism=2))
+    assert state_partitions(session) == expected
+
+
 def test_superseded_windows_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(plan):
     steps = plan("rhythm_transitions")
     assert "row_number(), 1, Partial" in steps
