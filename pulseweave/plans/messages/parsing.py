@@ -1,6 +1,6 @@
 """What the devices sent: samples, rejects, resent copies and the flags that the rules will trust."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseweave import schemas
@@ -24,18 +24,16 @@ def quarantine(messages: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def last_copies(samples: DataFrame) -> DataFrame:
-    """Each sample once, as it last arrived, with its number of ``copies`` and whether they disagree."""
+def last_copies(samples: DataFrame, *figures: Column) -> DataFrame:
+    """Each sample once, as it last arrived, with its number of ``copies``, whether they disagree, and any figures."""
     content = F.struct(*_CORRECTABLE)
-    return (
-        samples.groupBy(*SAMPLE_KEY)
-        .agg(
-            F.max_by(content, F.struct("arrived_at", "topic_partition", "log_offset")).alias("last"),
-            F.count("*").alias("copies"),
-            (F.min(content) != F.max(content)).alias("corrected"),
-        )
-        .select(*SAMPLE_KEY, "last.*", "copies", "corrected")
+    merged = samples.groupBy(*SAMPLE_KEY).agg(
+        F.max_by(content, F.struct("arrived_at", "topic_partition", "log_offset")).alias("last"),
+        F.count("*").alias("copies"),
+        (F.min(content) != F.max(content)).alias("corrected"),
+        *figures,
     )
+    return merged.select(*SAMPLE_KEY, "last.*", *merged.drop(*SAMPLE_KEY, "last").columns)
 
 
 def audit_flags(samples: DataFrame, symbols: DataFrame) -> DataFrame:

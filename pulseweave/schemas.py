@@ -52,12 +52,19 @@ RECORDING = struct_of(
     note=STRING,
 )
 
+# A recording made from device messages also tells which of their sample indexes became its first.
+CAPTURED_RECORDING = struct_of(RECORDING, first_index=BIGINT)
+
 SIGNAL_CHUNK = struct_of(
     record_id=BIGINT, start_index=BIGINT, samples=T.ArrayType(struct_of(channel_0=DOUBLE, channel_1=DOUBLE))
 )
 
 ANNOTATION = struct_of(record_id=BIGINT, ann_seq=BIGINT, sample_index=BIGINT, symbol=STRING)
 
+LONG_RECORDING = struct_of(record_id=BIGINT, patient_id=STRING, started_at=TIMESTAMP, fs=INT, sig_len=BIGINT)
+
+RHYTHM_CHANGE = struct_of(record_id=BIGINT, sample_index=BIGINT, rhythm_label=STRING)
+
 SYMBOL = struct_of(symbol=STRING, label=STRING, short_label=STRING, is_beat=BOOLEAN, is_arrhythmia=BOOLEAN)
 
 RAW_FILE = struct_of(file_name=STRING, size_bytes=BIGINT, modified_at=TIMESTAMP)
@@ -142,4 +149,7 @@ TABLES = {
     "window_history": LAKE_WINDOW,
     "alert_log": STORED_ALERT,
     "daily_reports": STORED_REPORT,
+    "long_recordings": LONG_RECORDING,
+    "long_annotations": ANNOTATION,
+    "rhythm_changes": RHYTHM_CHANGE,
 }
