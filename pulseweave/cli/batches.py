@@ -3,6 +3,7 @@
 import datetime as dt
 import threading
 from argparse import Namespace
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from pulseweave.operators.decoding import to_samples
 from pulseweave.operators.inference import infer_annotations
 from pulseweave.operators.windows import WINDOW_FIELDS
 from pulseweave.plans.alerts.integrity import repair_copy
+from pulseweave.plans.archive.capture import capture
 from pulseweave.plans.archive.exploration import STRIP_S, explore
 from pulseweave.plans.archive.files import check_files, list_files, report_outcome
 from pulseweave.plans.archive.publishing import DEFAULT_MAX_SAMPLES, publish, requests_for
-from pulseweave.plans.lake.dashboard import ALERT_LIMIT, WINDOW_LIMIT, build_dashboard
+from pulseweave.plans.erasure import erase, load_patient_tables
+from pulseweave.plans.lake.dashboard import ALERT_LIMIT, REFRESH_S, WINDOW_LIMIT, LiveDashboard
 from pulseweave.plans.lake.upkeep import compact
 from pulseweave.plans.learning.beat_classes import beat_examples, score_beats, train_beat_classifier
 from pulseweave.plans.learning.early_warning import onset_examples, score_onset, train_onset_model
@@ -33,8 +36,13 @@ from pulseweave.sources.tables import load_table
 _SHOWN_ROWS = 40
 
 
-def _hand_over(rows: DataFrame, path: str | None = None) -> None:
-    """Write a result to a new Parquet folder, or without one show its first rows."""
+def _show_whole(rows: DataFrame) -> None:
+    """Show every row of a result that a limit or the calendar bounds."""
+    rows.show(max(rows.count(), 1), truncate=False)
+
+
+def _hand_over(rows: DataFrame, path: str | None) -> None:
+    """Write a result of any size to a new Parquet folder, or without one show its first rows."""
     if path:
         rows.write.parquet(path)
     else:
@@ -45,12 +53,9 @@ def _lake(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return read_folder(spark, arguments.lake, schemas.LAKE_WINDOW)
 
 
-def _alerts(spark: SparkSession, arguments: Namespace, newest: int | None = None) -> DataFrame:
-    """The alert table, or enough of it to hold its ``newest`` rows."""
+def _alerts(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if options.is_database(arguments.alerts):
         return options.open_alerts(spark, arguments.alerts, arguments.alert_table).read()
-    if newest:
-        return read_newest(spark, arguments.alerts, schemas.STORED_ALERT, newest)
     return read_folder(spark, arguments.alerts, schemas.STORED_ALERT)
 
 
@@ -80,7 +85,7 @@ def _backfill(spark: SparkSession, arguments: Namespace) -> None:
 
 def _refresh_reports(spark: SparkSession, arguments: Namespace) -> None:
     """Upsert the reports that are missing or were overtaken by late alerts."""
-    _hand_over(refresh_stale_reports(_alerts(spark, arguments), _reports(spark, arguments)))
+    _show_whole(refresh_stale_reports(_alerts(spark, arguments), _reports(spark, arguments)))
 
 
 def _publish(spark: SparkSession, arguments: Namespace) -> None:
@@ -89,21 +94,38 @@ def _publish(spark: SparkSession, arguments: Namespace) -> None:
         requests = requests_for(spark, arguments.records, dt.datetime.now(dt.UTC), arguments.max_samples)
     else:
         requests = load_table(spark, arguments.data, "replay_requests")
-    receipt = publish(requests, Archive.load(spark, arguments.data), options.open_topic(arguments.topic))
-    _hand_over(receipt, arguments.output)
+    topic = options.open_topic(arguments.topic)
+    receipt = publish(requests, Archive.load(spark, arguments.data), topic, arguments.receipt)
+    if not arguments.receipt:
+        for request in receipt.orderBy("request_id").toLocalIterator():
+            print(*(f"{name}={value}" for name, value in request.asDict().items()))
 
 
-def _dashboard(spark: SparkSession, arguments: Namespace) -> None:
-    """Show key figures, heart rates and the newest alerts."""
+def _dashboard(spark: SparkSession, arguments: Namespace) -> int:
+    """Show key figures, every heart rate and the newest alerts, also while a store is down.
+
+    The exit status is 1 if the last refresh could not read both stores.
+    """
+    read_lake = partial(read_newest, spark, arguments.lake, schemas.LAKE_WINDOW)
+    read_alerts = options.open_alerts(spark, arguments.alerts, arguments.alert_table).read_newest
+    live = LiveDashboard(spark, read_lake, read_alerts, arguments.window_limit, arguments.alert_limit)
     stop = threading.Event()
     with options.on_stop_signal(stop.set):
-        while True:
-            lake = read_newest(spark, arguments.lake, schemas.LAKE_WINDOW, arguments.window_limit)
-            alerts = _alerts(spark, arguments, newest=arguments.alert_limit)
-            for part in vars(build_dashboard(lake, alerts, arguments.window_limit, arguments.alert_limit)).values():
-                _hand_over(part)
-            if arguments.every is None or stop.wait(arguments.every):
-                return
+        for shown in [live.refresh()] if arguments.every is None else live.refreshes(stop, arguments.every):
+            for part in (shown.panels, shown.heart_rates, shown.displayed_alerts):
+                _show_whole(part)
+    return 0 if shown.lake_ok and shown.alerts_ok else 1
+
+
+def _archive_topic(spark: SparkSession, arguments: Namespace) -> None:
+    """Store the messages of a topic as recordings, with the symbol list of DATA, in place of the last such run."""
+    samples = to_samples(options.open_topic(arguments.topic, max_per_batch=0).read(spark))
+    capture(samples, load_table(spark, arguments.data, "beat_symbols"), arguments.output)
+
+
+def _erase(spark: SparkSession, arguments: Namespace) -> None:
+    """Write a copy of all tables that hold patient data without some patients, and show a receipt."""
+    _show_whole(erase(arguments.patients, load_patient_tables(spark, arguments.data), arguments.output))
 
 
 def _explore(spark: SparkSession, arguments: Namespace) -> None:
@@ -127,13 +149,13 @@ def _verify_files(spark: SparkSession, arguments: Namespace) -> int:
 
 def _compact(spark: SparkSession, arguments: Namespace) -> None:
     """Write a copy of the lake by date, without superseded rows."""
-    _hand_over(compact(_lake(spark, arguments), arguments.output))
+    _show_whole(compact(_lake(spark, arguments), arguments.output))
 
 
 def _repair_alerts(spark: SparkSession, arguments: Namespace) -> None:
     """Write a copy of the alert table that agrees with the lake."""
     repaired = repair_copy(_alerts(spark, arguments), _lake(spark, arguments), arguments.output)
-    _hand_over(repaired.groupBy("action").count())
+    _show_whole(repaired.groupBy("action").count())
 
 
 def _classify_beats(spark: SparkSession, arguments: Namespace) -> None:
@@ -174,16 +196,18 @@ _DAYS = (
 _PUBLISHED = (
     option("--records", "the recordings' names, if not those in the table replay_requests", nargs="+"),
     option("--max-samples", "the cap on each named recording; 0 for none", type=int, default=DEFAULT_MAX_SAMPLES),
+    option("--receipt", "the folder that keeps the receipt; without it, the receipt is printed"),
 )
 _REFRESH = (
     option("--window-limit", "how many of the newest windows count", type=int, default=WINDOW_LIMIT),
     option("--alert-limit", "how many of the newest alerts count", type=int, default=ALERT_LIMIT),
-    option("--every", "refresh again after this many seconds, until stopped", type=int),
+    option("--every", "refresh again after this many seconds, until stopped", type=int, nargs="?", const=REFRESH_S),
 )
 _EXPLORED = (
     option("--records", "the recordings' names, if not all", nargs="+"),
     option("--strip", "the seconds that a strip covers", type=int, nargs=2, metavar=("START", "END"), default=STRIP_S),
 )
+_ERASED = option("--patients", "the ids of the patients, exactly as stored", nargs="+", required=True)
 _DOWNLOADS = option("--downloads", "the download folder, if not the listing in the table raw_files")
 _MODEL = (
     option("--model", "the model's folder", required=True),
@@ -198,8 +222,10 @@ COMMANDS = {
     "report": Command(_report, [*_REPORTING, _DAY]),
     "backfill": Command(_backfill, [*_REPORTING, *_DAYS]),
     "refresh-reports": Command(_refresh_reports, _REPORTING),
-    "publish": Command(_publish, [DATA, TOPIC, *_PUBLISHED, _RESULT]),
+    "publish": Command(_publish, [DATA, TOPIC, *_PUBLISHED]),
     "dashboard": Command(_dashboard, [LAKE, ALERTS, ALERT_TABLE, *_REFRESH]),
+    "archive-topic": Command(_archive_topic, [DATA, TOPIC, _TARGET]),
+    "erase": Command(_erase, [DATA, _ERASED, _TARGET]),
     "explore": Command(_explore, [DATA, *_EXPLORED, _RESULT]),
     "verify-files": Command(_verify_files, [DATA, _DOWNLOADS, _RESULT]),
     "compact": Command(_compact, [LAKE, _TARGET]),

@@ -1,7 +1,9 @@
 """Checks that the download folder holds all files of every recording."""
 
 import logging
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,16 @@ EXTENSIONS = ("dat", "hea", "atr")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A download folder in the form of the table ``raw_files``. No file is opened; empty ones are not listed."""
+    """A download folder in the form of the table ``raw_files``. No file is opened; an empty one has no time."""
     listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    return listing.select(
+    filled = listing.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+    # A scan passes over empty files, but Spark's listing for it still has their names.
+    names = pa.array({unquote(path.rpartition("/")[2]) for path in listing.inputFiles()}, pa.string())
+    return spark.createDataFrame(pa.table({"file_name": names})).join(filled, "file_name", "left").fillna(0)
 
 
 def check_files(recordings: DataFrame, files: DataFrame) -> DataFrame:

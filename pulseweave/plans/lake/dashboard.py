@@ -1,30 +1,40 @@
 """The live dashboard's data: key figures, breakdowns, heart-rate series and the newest alerts."""
 
+import logging
+import threading
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulseweave import schemas
 from pulseweave.functions.clock import utc_time_text
 from pulseweave.functions.rules import CRITICAL, finding_or_unknown
 from pulseweave.sinks.folders import read_newest
-from pulseweave.sources.tables import load_table, table_path
+from pulseweave.sources.tables import load_table, no_rows, table_path
+
+log = logging.getLogger(__name__)
 
 WINDOW_LIMIT = 600
 ALERT_LIMIT = 200
 DISPLAYED_ALERTS = 8
+REFRESH_S = 10
 
 _NO_WINDOW_YET = "—"
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """One refresh. All three parts describe the same windows and alerts."""
+    """One refresh. All three parts describe the same windows and alerts, as far as the stores could be read."""
 
     panels: DataFrame
     heart_rates: DataFrame
     displayed_alerts: DataFrame
+    lake_ok: bool
+    alerts_ok: bool
 
 
 def newest_windows(lake: DataFrame, limit: int = WINDOW_LIMIT) -> DataFrame:
@@ -90,13 +100,42 @@ def _pinned(newest: DataFrame) -> DataFrame:
     return newest.sparkSession.createDataFrame(newest.toArrow(), newest.schema).coalesce(1)
 
 
-def build_dashboard(
-    lake: DataFrame, alerts: DataFrame, window_limit: int = WINDOW_LIMIT, alert_limit: int = ALERT_LIMIT
-) -> Dashboard:
-    """The dashboard over the newest rows of a lake and an alert table."""
-    windows = _pinned(newest_windows(lake, window_limit))
-    alerts = _pinned(newest_alerts(alerts, alert_limit))
-    return Dashboard(panels(windows, alerts), heart_rate_series(windows), alerts.where("displayed"))
+@dataclass(frozen=True)
+class LiveDashboard:
+    """The dashboard over two stores, each given as a way to read enough of it to hold so many of its newest rows.
+
+    A store that cannot be read is reported and shows as empty, and the next refresh tries it again.
+    """
+
+    spark: SparkSession
+    read_lake: Callable[[int], DataFrame]
+    read_alerts: Callable[[int], DataFrame]
+    window_limit: int = WINDOW_LIMIT
+    alert_limit: int = ALERT_LIMIT
+
+    def refresh(self) -> Dashboard:
+        """The dashboard as the stores stand now. Nothing is created or changed in them."""
+        windows, lake_ok = self._fetch("lake", self.read_lake, newest_windows, self.window_limit, schemas.LAKE_WINDOW)
+        alerts, alerts_ok = self._fetch(
+            "alert store", self.read_alerts, newest_alerts, self.alert_limit, schemas.STORED_ALERT
+        )
+        shown = panels(windows, alerts), heart_rate_series(windows), alerts.where("displayed")
+        return Dashboard(*shown, lake_ok, alerts_ok)
+
+    def refreshes(self, stop: threading.Event, every_s: float = REFRESH_S) -> Iterator[Dashboard]:
+        """A refresh at once, and another after each pause until ``stop`` is set."""
+        yield self.refresh()
+        while not stop.wait(every_s):
+            yield self.refresh()
+
+    def _fetch(
+        self, store: str, read: Callable[[int], DataFrame], newest: Callable, limit: int, schema: StructType
+    ) -> tuple[DataFrame, bool]:
+        try:
+            return _pinned(newest(read(limit), limit)), True
+        except Exception as error:
+            log.error("the %s could not be read and shows as empty: %s", store, error)
+            return newest(no_rows(self.spark, schema), limit), False
 
 
 def refresh_dashboard(
@@ -107,9 +146,9 @@ def refresh_dashboard(
     alert_limit: int = ALERT_LIMIT,
 ) -> Dashboard:
     """The dashboard over two folder tables. One that is missing or still empty shows as empty."""
-    lake = read_newest(spark, lake_path, schemas.LAKE_WINDOW, window_limit)
-    alerts = read_newest(spark, alerts_path, schemas.STORED_ALERT, alert_limit)
-    return build_dashboard(lake, alerts, window_limit, alert_limit)
+    read_lake = partial(read_newest, spark, lake_path, schemas.LAKE_WINDOW)
+    read_alerts = partial(read_newest, spark, alerts_path, schemas.STORED_ALERT)
+    return LiveDashboard(spark, read_lake, read_alerts, window_limit, alert_limit).refresh()
 
 
 def monitor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

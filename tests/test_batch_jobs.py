@@ -3,6 +3,9 @@
 import json
 import math
 import sys
+import threading
+
+from pyspark.sql import functions as F
 
 from pulseweave import schemas
 from pulseweave.operators.decoding import to_samples
@@ -11,7 +14,7 @@ from pulseweave.plans.alerts.integrity import repair_copy
 from pulseweave.plans.archive.exploration import explore, heart_rates
 from pulseweave.plans.archive.files import check_files, list_files, report_outcome
 from pulseweave.plans.archive.publishing import publish, requests_for
-from pulseweave.plans.lake.dashboard import refresh_dashboard
+from pulseweave.plans.lake.dashboard import LiveDashboard, refresh_dashboard
 from pulseweave.plans.lake.upkeep import compact
 from pulseweave.plans.messages.detection import reprocess
 from pulseweave.plans.messages.transport import audit_offsets
@@ -54,6 +57,21 @@ def test_a_dashboard_without_tables_shows_zeros(spark, tmp_path):
     assert_rows(panels, [("kpi", item, 0, "—") for item in ("windows", "patients", "alerts", "critical")])
 
 
+def test_the_dashboard_asks_for_its_limit_and_tries_a_failed_store_again(spark):
+    lake, alerts = frame(spark, schemas.LAKE_WINDOW, [window(0)]), frame(spark, schemas.STORED_ALERT, [alert(1, 0)])
+    asked, stop = [], threading.Event()
+
+    def read_alerts(count):
+        asked.append(count)
+        if len(asked) == 3:
+            stop.set()
+        return alerts.where(F.assert_true(F.lit(len(asked) != 2)).isNull())
+
+    shown = LiveDashboard(spark, lambda _: lake, read_alerts).refreshes(stop, every_s=0)
+    outcomes = [(one.lake_ok, one.alerts_ok, one.heart_rates.count(), one.displayed_alerts.count()) for one in shown]
+    assert outcomes == [(True, True, 1, 1), (True, False, 1, 0), (True, True, 1, 1)] and asked == [200] * 3
+
+
 def test_compaction_keeps_whole_last_versions_and_then_finds_nothing_more(spark, tmp_path):
     last = [window(-5, None, processing_ts=at(99), sample_count=7), alerting_window(0, processing_ts=at(99))]
     lake = frame(spark, schemas.LAKE_WINDOW, [window(-5, None), window(0), *last])
@@ -82,7 +100,7 @@ def test_published_messages_carry_all_fields_and_unknown_names_are_reported(spar
     assert_rows(receipt.select("record_name", "status", "published"), [("r1", "ready", 3), ("R1", "not_found", 0)])
     assert "published 3 samples" in job_log.text and "'R1'" in job_log.text
 
-    keys, values = zip(*tuples(topic.read(spark).orderBy("log_offset"), "msg_key", "msg_value"))
+    keys, values = zip(*tuples(topic.read(spark).orderBy("topic_partition", "log_offset"), "msg_key", "msg_value"))
     payloads = [json.loads(value) for value in values]
     assert keys == ("a",) * 3 and [payload["channel_0"] for payload in payloads] == [0, sys.float_info.max, None]
     assert payloads[1] == {
@@ -130,8 +148,8 @@ def test_heart_rates_along_a_recording_follow_the_window_shape(spark):
 
 def test_a_download_folder_is_checked_by_its_listing(spark, tmp_path, job_log):
     for name in ("r1.dat", "r1.hea", "r1.atr", "r 2.hea", "r 2.DAT"):
-        (tmp_path / name).write_bytes(bytes(512))
+        (tmp_path / name).write_bytes(bytes(0 if name == "r1.atr" else 512))
     recordings = frame(spark, schemas.RECORDING, [recording(1), recording(2, record_name="r 2")])
     checked = check_files(recordings, list_files(spark, str(tmp_path)))
-    assert_rows(checked, [(1, "r1", True, "", 0.5, 0.5, 0.5), (2, "r 2", False, "dat,atr", None, 0.5, None)])
+    assert_rows(checked, [(1, "r1", True, "", 0.5, 0.5, 0.0), (2, "r 2", False, "dat,atr", None, 0.5, None)])
     assert report_outcome(checked) == (1, 1) and "1 recordings passed, 1 failed" in job_log.text

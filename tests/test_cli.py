@@ -19,7 +19,20 @@ from pulseweave.sinks.report_stores import FolderReportStore
 from pulseweave.sources.topic import KafkaTopic
 from pulseweave.sql_specs import load_sql
 from pulseweave.streaming.runner import read_stream_files
-from tests.builders import alerting_window, at, chunks, frame, marks, messages, recording, write_tables
+from tests.builders import (
+    add_file,
+    alerting_window,
+    at,
+    chunks,
+    frame,
+    heartbeats,
+    marks,
+    messages,
+    payload,
+    recording,
+    window,
+    write_tables,
+)
 from tests.compare import assert_rows, assert_same_table, run_sql, tuples, wait_until
 
 pytestmark = pytest.mark.usefixtures("two_partitions")
@@ -52,6 +65,31 @@ def test_from_a_recording_to_alerts_a_report_and_the_dashboard(spark, tmp_path,
     assert "Ventricular_Premature_Contraction" in capsys.readouterr().out
 
 
+def test_reprocessed_and_repaired_tables_go_back_into_service(spark, tmp_path):
+    topic, lake, alerts = tmp_path / "topic", f"{tmp_path}/batch/lake", f"{tmp_path}/repaired"
+    add_file(topic, schemas.MESSAGE, messages(heartbeats(100, 158, every_s=2)))
+    for _ in range(2):
+        command(spark, f"reprocess --topic {topic} --output {tmp_path}/batch")
+    command(spark, f"repair-alerts --lake {lake} --alerts {tmp_path}/batch/alerts --output {alerts}")
+    add_file(topic, schemas.MESSAGE, messages([*heartbeats(1000, 1058, "b", every_s=2), payload(2000)]))
+    command(spark, f"monitor --topic {topic} --output {tmp_path}/monitor --lake {lake} --alerts {alerts} --once")
+    command(spark, f"daily-counts --alerts {alerts} --output {tmp_path}/counts --once")
+    command(spark, f"backfill --alerts {alerts} --reports {tmp_path}/reports")
+
+    # A minute at 30 beats a minute lies in 17 windows, and all but the last, with two beats, are too slow.
+    assert read_folder(spark, lake, schemas.LAKE_WINDOW).count() == 2 * 17
+    assert sorted(tuples(read_folder(spark, alerts, schemas.STORED_ALERT), "alert_id")) == [(n + 1,) for n in range(32)]
+    counts = spark.read.parquet(*map(str, sorted((tmp_path / "counts" / "days").iterdir())))
+    for figures in (counts, FolderReportStore(spark, f"{tmp_path}/reports").read()):
+        assert tuples(figures, "total_alerts", "critical_alerts", "unique_patients") == [(32, 32, 2)]
+
+
+def test_the_dashboard_shows_every_point_even_while_the_database_is_down(spark, tmp_path, capsys, job_log):
+    data = write_tables(tmp_path, window_history=[window(5 * step, heart_rate_bpm=71.5) for step in range(700)])
+    assert command(spark, f"dashboard {LAKE.format(data=data)} --alerts jdbc:derby:memory:absent") == 1
+    assert capsys.readouterr().out.count("71.5") == 600 and "alert store could not be read" in job_log.text
+
+
 @pytest.mark.parametrize(
     "line, written",
     [
@@ -70,6 +108,8 @@ def test_from_a_recording_to_alerts_a_report_and_the_dashboard(spark, tmp_path,
         (f"refresh-reports {ALERTS} --reports {{out}}", ""),
         (f"compact {LAKE} --output {{out}}", ""),
         (f"repair-alerts {LAKE} {ALERTS} --output {{out}}", ""),
+        (f"archive-topic --data {{data}} {TOPIC} --output {{out}}", "signal_chunks.parquet"),
+        ("erase --data {data} --patients P777 --output {out}", "alert_log.parquet"),
         ("explore --data {data} --output {out}", "strips"),
         ("query latest_alerts --data {data} --output {out}/result", "result"),
     ],
