@@ -1,5 +1,6 @@
 """Prepares text corpora for training language models: filtering, deduplication, mixing, packing and search.
 
 Operators take a table of documents with the columns ``doc_id`` and ``text``. Unless one says otherwise, it returns
-each input row with further columns, and these replace input columns of the same name.
+each input row with further columns, and these replace input columns of the same name. Some read their
+input more than once, so give them a stored table and not the result of a costly or random step.
 """

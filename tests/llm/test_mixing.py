@@ -40,7 +40,7 @@ def assert_meets_the_targets(planned, rows):
 
 def test_the_query_comes_within_half_a_document_of_every_target(spark, medium_data):
     planned = source_mix(spark, medium_data)
-    assert "Exchange hashpartitioning" not in plan_of(planned) and "hashpartitioning" not in plan_of(planned)
+    assert "hashpartitioning" not in plan_of(planned)
     assert_meets_the_targets(planned.collect(), stored_rows(medium_data))
 
 
@@ -52,7 +52,7 @@ def test_odd_rows(spark):
 
 def test_preferred_documents_are_drawn_by_their_inclusion_odds(spark):
     docs = documents(spark, [(number, "word", "only") for number in range(6000)])
-    planned = plan_mix(docs, F.lit(1), share=0.5, preference=lambda row, size: F.when(row.doc_id < 3000, 9).otherwise(1))
+    planned = plan_mix(docs, F.lit(1), share=0.5, preference=lambda row, _: F.when(row.doc_id < 3000, 9).otherwise(1))
     drawn = [row.doc_id for row in planned.where("copies = 1").collect()]
     # Odds of 3 and of 1/3 are in the proportion 9 to 1 and take half the documents.
     assert len(drawn) == 3000

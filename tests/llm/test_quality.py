@@ -56,8 +56,8 @@ def test_odd_rows(spark):
 
 def test_each_rule_sets_its_own_bit(spark):
     ledger = quality.build_ledger(documents(spark, list(enumerate(SAMPLES))))
-    failed = {row.text: {name for name, bit in quality.BITS.items() if row.failure_bits & bit} for row in ledger.collect()}
-    assert failed == SAMPLES
+    expected = {text: sum(quality.BITS[name] for name in failed) for text, failed in SAMPLES.items()}
+    assert dict(ledger.select("text", "failure_bits").collect()) == expected
 
 
 def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
@@ -69,7 +69,7 @@ def test_policies_and_ablations_need_only_the_stored_ledger(spark, tmp_path):
     }
     assert kept == {1: 8, 2: 5, 3: 3}
     effects = {row.rule: row for row in quality.ablations(ledger).collect()}
-    figures = {rule: (row.enforced, row.n_failed, row.n_docs_changed, row.n_words_changed) for rule, row in effects.items()}
+    figures = {rule: (of.enforced, of.n_failed, of.n_docs_changed, of.n_words_changed) for rule, of in effects.items()}
     assert figures["few_words"] == (True, 2, 1, 49)
     assert figures["cut_off_lines"] == (False, 1, 1, 60)
     assert figures["many_words"] == (False, 0, 0, 0)

@@ -54,14 +54,16 @@ def base_by_hand(text):
     return [span for _, _, span in sorted(found)]
 
 
-def test_the_query_agrees_with_the_plain_patterns(spark, large_data):
+def test_the_query_agrees_with_the_plain_patterns(spark, medium_data, tmp_path):
+    rows = [*stored_rows(medium_data), (-1, f"😀 {ACCESS_KEY} {ACCESS_KEY[:-1]} Secret: '{ACCESS_KEY}'", None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     expected = Counter()
-    for doc_id, text, _ in stored_rows(large_data):
+    for doc_id, text, _ in rows:
         spans = ",".join(base_by_hand(text))
         counts = (spans.count(kind) for kind, _, _ in BASE_PATTERNS)
         expected[doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans] += 1
     assert all(any(row[place] for row in expected) for place in (1, 2, 3))
-    assert counted(secret_findings(spark, large_data)) == expected
+    assert counted(secret_findings(spark, str(tmp_path))) == expected
 
 
 @settings(deadline=None, max_examples=400)

@@ -48,7 +48,7 @@ def points():
     """Scattered fingerprints, neighbours of them, and a dense crowd."""
     chance = np.random.default_rng(3)
     scattered = chance.integers(0, 2**64, 1200, np.uint64)
-    flips = np.bitwise_or.reduce(np.uint64(1) << chance.integers(0, 64, (3, 1200), np.uint64) * (scattered % 4 > 0), axis=0)
+    flips = np.bitwise_or.reduce(np.uint64(1) << chance.integers(0, 64, (3, 1200), np.uint64), axis=0)
     near = scattered[:600] ^ (np.uint64(5) << chance.integers(0, 60, 600, np.uint64))
     crowd = scattered[0] ^ chance.integers(0, 2**11, 900, np.uint64)
     return chance.permutation(np.unique(np.concatenate([scattered, scattered ^ flips, near, crowd])))
@@ -103,7 +103,8 @@ def test_no_rows_give_no_rows(spark):
 
 def test_components_of_long_paths_and_a_star(spark):
     nodes = random.Random(5).sample(range(120), 120)
-    pairs = [*zip(nodes[:59], nodes[1:60]), *((nodes[60], leaf) for leaf in nodes[61:100]), *zip(nodes[100:110], nodes[110:])]
+    star = [(nodes[60], leaf) for leaf in nodes[61:100]]
+    pairs = [*zip(nodes[:59], nodes[1:60]), *star, *zip(nodes[100:110], nodes[110:])]
     links = spark.createDataFrame([(max(pair), min(pair)) for pair in pairs], "node long, parent long")
     expected = Counter((node, root) for node, root in enumerate(lowest_reachable(120, pairs)) if node != root)
     assert counted(component_roots(links)) == expected

@@ -1,4 +1,5 @@
 import math
+import operator
 from collections import Counter
 
 import duckdb
@@ -18,7 +19,7 @@ VECTORS = "vec_id long, vector array<long>"
 def by_brute_force(vectors, queries, k):
     found = Counter()
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        scores = [(-sum(map(operator.mul, query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
         found.update((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
     return found
 

@@ -64,11 +64,13 @@ def test_held_out_labels_change_no_score(spark, small_data, tmp_path):
 
 
 def test_a_stem_is_learned_and_a_harmless_seed_word_loses_its_weight(spark):
-    rows = [(100 + n, f"{prose(80, n)} " + (f"grubn{'aeiouwxyzk'[n // 4 % 10]}" if n % 4 == 0 else "clown")) for n in range(200)]
+    endings = ["clown" if number % 4 else "grubn" + "aeiouwxyzk"[number // 4 % 10] for number in range(200)]
+    rows = [(100 + number, f"{prose(80, number)} {ending}") for number, ending in enumerate(endings)]
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows] + [(None, 1), (3, None), (0, 0), (6, 0), (6, 0)]
     lexicon = learn_lexicon(documents(spark, [*rows, *ODD_ROWS], clashing=True), spark.createDataFrame(labels, LABELS))
     assert set(lexicon.weights) - set(Lexicon().weights) == {"grubn*"}
-    assert Matcher(lexicon).score(f"{prose(80)} GRU8NEST")[0] > 0.9 > 0.1 > Matcher(lexicon).score(f"{prose(80)} clown")[0]
+    (unseen_form, _), (harmless, _) = (Matcher(lexicon).score(f"{prose(80)} {word}") for word in ("GRU8NEST", "clown"))
+    assert unseen_form > 0.9 and harmless < 0.1
 
 
 @pytest.mark.parametrize("labels", [[], [(6, 1), (8, 1)]])
