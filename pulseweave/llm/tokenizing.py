@@ -19,7 +19,8 @@ ID_BYTES = 4
 _DOCS_AT_ONCE = 512
 _PIECES = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "ids": pa.binary()})
 
-# A tokenizer with these first steps ignores case and blanks, and never joins a letter with the punctuation after it.
+# A tokenizer with these first steps ignores case and blanks, never joins a letter with the punctuation after it, and
+# hands a word of the letters a to z to its model as it is.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -31,7 +32,7 @@ _WORDWISE_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_PUNCTUATED_WORD = re.compile(rb"(.*[A-Za-z])([.,;:!?]+)", re.DOTALL)
+_MARKS_AFTER_LETTERS = {b" .": re.compile(rb"\.(?<=[a-z]\.)"), b" ,": re.compile(rb",(?<=[a-z],)")}
 
 
 class Encoder:
@@ -45,31 +46,37 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._words = Memo(self._encode_word) if _is_wordwise(json.loads(definition)) else None
 
     def __call__(self, text: bytes) -> bytes:
         if self._words is None:
             return self._encode(text)
+        # Special tokens such as <|endoftext|> are the one thing whose case matters.
+        text = text if b"<|" in text else text.lower()
+        for set_apart, mark in _MARKS_AFTER_LETTERS.items():
+            text = mark.sub(set_apart, text)
         return b"".join(map(self._words.__getitem__, text.split()))
 
     def _encode(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
     def _encode_word(self, word: bytes) -> bytes:
-        if parts := _PUNCTUATED_WORD.fullmatch(word):
-            return self._words[parts[1]] + self._words[parts[2]]
-        if word.isalpha() and not word.islower():
-            return self._words[word.lower()]
+        if word.isalpha() and word.islower():
+            return _packed([token.id for token in self._model.tokenize(word.decode())])
         return self._encode(word)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _is_wordwise(definition: dict) -> bool:
     steps = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and steps[:1] == [_WORDWISE_SPLIT]
-        and all(step["type"] == "ByteLevel" for step in steps[1:])
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in steps[1:])
         and all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
