@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseweave.llm.corpus import compacted
 from pulseweave.sources.workspace import stage, staging
 
 
@@ -14,16 +15,18 @@ def component_roots(links: DataFrame) -> DataFrame:
     The joins are between written tables, which lets adaptive execution split the links of a huge component.
     """
     with staging(links.sparkSession, "components") as keep:
-        links = keep(links.select("node", "parent").distinct())
+        links = keep(links.select("node", "parent"))
+        count = links.count()
         while True:
-            smallest = keep(links.groupBy("node").agg(F.min("parent").alias("smallest")))
+            smallest = keep(compacted(links.groupBy("node").agg(F.min("parent").alias("smallest")), count))
             ends = links.join(smallest, "node").join(smallest.toDF("parent", "above"), "parent", "left")
             is_main = F.col("parent") == F.col("smallest")
             one, other = F.when(is_main, F.col("node")).otherwise(F.col("smallest")), F.coalesce("above", "parent")
-            links = keep(
+            relinked = (
                 ends.where(one != other)
                 .groupBy(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
                 .agg(F.bool_or(~is_main | F.col("above").isNotNull()).alias("moved"))
             )
+            links = keep(compacted(relinked, count))
             if links.where("moved").isEmpty():
                 return stage(links.select("node", F.col("parent").alias("root")), "component-roots")

@@ -12,6 +12,8 @@ BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{BLANKS}]+"
 LAST_ID = 2**63 - 1
 
+_NARROW_ROWS_PER_TASK = 1_000_000
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``labels`` and ``embeddings``."""
@@ -44,6 +46,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def compacted(rows: DataFrame, count: int) -> DataFrame:
+    """Narrow rows, about ``count`` of them, in no more tasks and files than they need."""
+    return rows.coalesce(max(count // _NARROW_ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def boxed(docs: DataFrame) -> DataFrame:
     """Each row as the one column ``row``, so that no working column can clash with a column of the input."""
     return docs.select(F.struct("*").alias("row"))

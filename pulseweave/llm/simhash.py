@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseweave.llm.components import component_roots
-from pulseweave.llm.corpus import LAST_ID, boxed, bytes_of, identity, unboxed
+from pulseweave.llm.corpus import LAST_ID, boxed, bytes_of, compacted, identity, unboxed
 from pulseweave.llm.vantage_trees import ShardTree, lowest_linked
 from pulseweave.llm.workers import per_worker
 from pulseweave.sources.workspace import stage, staging
@@ -84,7 +84,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, shard_size:
     fingerprint = _fingerprint(bytes_of(), shingle_words).alias("fingerprint")
     prints = stage(docs.select("doc_id", identity().alias("doc"), fingerprint), "fingerprints")
     with staging(docs.sparkSession, "simhash") as keep:
-        nodes = keep(prints.groupBy("fingerprint").agg(F.min("doc").alias("node")))
+        count = prints.count()
+        nodes = keep(compacted(prints.groupBy("fingerprint").agg(F.min("doc").alias("node")), count))
         rooted = nodes.join(component_roots(_links(nodes, max_distance, shard_size)), "node", "left")
         groups = stage(rooted.select("fingerprint", F.coalesce("root", "node").alias("root")), "simhash-groups")
     return prints.join(groups, "fingerprint")
@@ -111,7 +112,7 @@ def _links(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             members, shards = map(np.concatenate, zip(*shared_tree().route(_points(batch))))
-            yield batch.take(members).append_column("shard", pa.array(shards))
+            yield batch.take(members).append_column("shard", pa.array(shards, pa.int32()))
 
     def link(shard: pa.Table) -> pa.Table:
         shard = shard.take(np.lexsort([field.to_numpy() for field in reversed(shard["node"].flatten())]))
@@ -120,6 +121,6 @@ def _links(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
         return pa.table({"node": shard["node"].take(linked), "parent": shard["node"].take(lowest[linked])})
 
     node = nodes.schema["node"].dataType.simpleString()
-    dealt = nodes.mapInArrow(deal, f"fingerprint long, node {node}, shard long")
-    shards = dealt.repartition(tree.shard_count, "shard").groupBy("shard")
+    dealt = nodes.mapInArrow(deal, f"fingerprint long, node {node}, shard int")
+    shards = dealt.repartitionById(tree.shard_count, "shard").groupBy("shard")
     return shards.applyInArrow(link, f"node {node}, parent {node}")
