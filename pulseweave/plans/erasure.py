@@ -25,9 +25,9 @@ BY_RECORDING = {
 PATIENT_TABLES = (MESSAGES, REPORTS, *BY_PATIENT, *BY_RECORDING)
 
 
-def load_patient_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def load_patient_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The ``PATIENT_TABLES`` of a data folder with all their stored columns, declared or not."""
-    return {name: spark.read.parquet(live_folder(spark, table_path(data_dir, name)).path) for name in PATIENT_TABLES}
+    return {name: spark.read.parquet(live_folder(spark, table_path(folder, name)).path) for name in PATIENT_TABLES}
 
 
 def erase(patient_ids: Sequence[str], tables: Mapping[str, DataFrame], target_dir: str) -> DataFrame:
