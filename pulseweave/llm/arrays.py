@@ -34,3 +34,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def portions(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive values that hold about ``size`` bytes; only the last value of a range may jut out."""
     return pairwise([*run_starts(offsets[:-1] // size).tolist(), len(offsets) - 1])
+
+
+def portions_of(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches that hold about ``size`` bytes in a binary column; none of them is empty."""
+    for batch in batches:
+        for first, last in portions(flat_bytes(batch[column])[1], size):
+            yield batch.slice(first, last - first)

@@ -8,19 +8,21 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pulseweave.llm.arrays import portions_of
 from pulseweave.llm.corpus import text_of
 from pulseweave.llm.workers import Memo, per_worker
 
 ID_BYTES = 4
-_DOCS_AT_ONCE = 512
+_TEXT_BYTES_AT_ONCE = 2**22
 _PIECES = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "ids": pa.binary()})
 
 # A tokenizer with these first steps ignores case and blanks, never joins a letter with the punctuation after it, and
-# hands a word of the letters a to z to its model as it is.
+# hands a word of small letters to its model in one piece.
 _WORDWISE_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -32,7 +34,10 @@ _WORDWISE_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_MARKS_AFTER_LETTERS = {b" .": re.compile(rb"\.(?<=[a-z]\.)"), b" ,": re.compile(rb",(?<=[a-z],)")}
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+# The same letters in UTF-8, just before the mark that was matched.
+_AFTER_LETTER = rb"(?:(?<=[a-z].)|(?<=\xc3[\x9f-\xb6\xb8-\xbf].))"
+_MARKS_AFTER_LETTERS = {b" " + mark: re.compile(re.escape(mark) + _AFTER_LETTER) for mark in (b".", b",")}
 
 
 class Encoder:
@@ -46,25 +51,37 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._words = Memo(self._encode_word) if _is_wordwise(json.loads(definition)) else None
-
-    def __call__(self, text: bytes) -> bytes:
-        if self._words is None:
-            return self._encode(text)
-        # Special tokens such as <|endoftext|> are the one thing whose case matters.
-        text = text if b"<|" in text else text.lower()
-        for set_apart, mark in _MARKS_AFTER_LETTERS.items():
-            text = mark.sub(set_apart, text)
-        return b"".join(map(self._words.__getitem__, text.split()))
-
-    def _encode(self, text: bytes) -> bytes:
-        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            return _packed([token.id for token in self._model.tokenize(word.decode())])
-        return self._encode(word)
+        self._is_wordwise, self._words = _is_wordwise(json.loads(definition)), Memo(self._encode_word)
+        if self._is_wordwise:
+            self._tokenize, spell = self._tokenizer.model.tokenize, self._tokenizer.pre_tokenizer.pre_tokenize_str
+            self._spelling = {ord(letter): spell(letter)[0][0] for letter in _SMALL_LETTERS}
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        if not self._is_wordwise:
+            return [self._encode(text.decode()) for text in texts]
+        words = pc.ascii_split_whitespace(pa.array(map(_with_fewer_forms, texts), pa.string()))
+        coded = words.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(map(self._words.__getitem__, distinct), pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _encode(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_word(self, data: bytes) -> bytes:
+        word = data.decode()
+        if word.strip(_SMALL_LETTERS):
+            return self._encode(word)
+        tokens = self._tokenize(word if word.isascii() else word.translate(self._spelling))
+        return _packed([token.id for token in tokens])
+
+
+def _with_fewer_forms(text: bytes) -> bytes:
+    """A text with the same ids but fewer distinct words. Case matters only in special tokens such as <|endoftext|>."""
+    text = text if b"<|" in text else text.lower()
+    for set_apart, mark in _MARKS_AFTER_LETTERS.items():
+        text = mark.sub(set_apart, text)
+    return text
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -93,16 +110,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 4096, e
     end, step = struct.pack("<I", end_id), max_tokens * ID_BYTES
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        encode = encoder()
-        for doc_id, text in zip(*batch.to_pydict().values()):
-            ids = encode(text) + end
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder()(batch["text"].to_pylist())):
+            ids += end
             for piece, at in enumerate(range(0, len(ids), step)):
                 yield doc_id, piece, at // ID_BYTES, ids[at : at + step]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _DOCS_AT_ONCE):
-                yield pa.record_batch(list(zip(*pieces_of(batch.slice(first, _DOCS_AT_ONCE)))), schema=_PIECES)
+        for batch in portions_of(batches, "text", _TEXT_BYTES_AT_ONCE):
+            yield pa.record_batch(list(zip(*pieces_of(batch))), schema=_PIECES)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text"))
     pieces = texts.mapInArrow(cut, "doc_id long, piece int, start long, ids binary")

@@ -17,7 +17,7 @@ from pulseweave.llm.tokenizing import Encoder, token_pieces
 from pulseweave.llm.workers import Memo
 from tests.llm.corpora import ODD_ROWS, counted, documents, stored_rows
 
-FRAGMENTS = [*"aB.,!? \n\t'sé1İΣ漢😀́ \x1c\x00", "'ll", "...", "The", "<|endoftext|>", "<|EndOfText|>"]
+FRAGMENTS = [*"aB.,!? \n\t'séÉßàí÷1İΣ漢😀́ \x1c\x00", "'ll", "...", "The", "<|endoftext|>", "<|EndOfText|>"]
 
 
 def packed(ids):
@@ -51,10 +51,11 @@ def encoders(request):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
-def test_the_encoder_gives_the_ids_of_the_library(encoders, text):
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4))
+def test_the_encoder_gives_the_ids_of_the_library(encoders, texts):
     encoder, tokenizer = encoders
-    assert encoder(text.encode()) == packed(tokenizer.encode(text, add_special_tokens=False).ids)
+    expected = [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert encoder([text.encode() for text in texts]) == expected
 
 
 def test_a_memo_stays_within_its_capacity():
