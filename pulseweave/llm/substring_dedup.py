@@ -32,7 +32,7 @@ _DOC = "doc struct<id: long, variant: long>"
 _RANGES = f"{_DOC}, start int, end int"
 _FRAGMENTS = f"{_DOC}, start int, anchor long, bytes binary"
 _PARCELS = (
-    "bucket long, id array<long>, variant array<long>, start array<int>, end array<int>, "
+    "bucket int, id array<long>, variant array<long>, start array<int>, end array<int>, "
     "anchor array<long>, recurs array<boolean>"
 )
 _PARCEL_TEXT_BYTES = 2**23
@@ -90,7 +90,7 @@ def _windows_with_shared_anchors(texts: DataFrame, width: int, bucket_bytes: int
     """The ranges of windows whose anchor occurs more than once."""
     buckets = _bucket_count(texts, bucket_bytes)
     parcels = texts.mapInArrow(partial(_parcel_anchors, width=width, buckets=buckets), _PARCELS)
-    return parcels.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_shared_runs, _RANGES)
+    return parcels.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(_shared_runs, _RANGES)
 
 
 def _repeats(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +113,7 @@ def _parcel_anchors(batches: Iterator[pa.RecordBatch], width: int, buckets: int)
         runs = anchor_runs(*flat_bytes(texts["bytes"]), width, _grams(width)[0])
         ids, variants = (field.to_numpy()[runs.row] for field in texts["doc"].flatten())
         repeated, envoys = _repeats(runs.anchor)
-        bucket = (ids ^ variants) % buckets
+        bucket = ((ids ^ variants) % buckets).astype(np.int32)
         bucket[envoys] = runs.anchor[envoys] % buckets
         order = np.argsort(bucket, kind="stable")
         starts = run_starts(bucket[order])
@@ -211,8 +211,8 @@ def _first_occurrences(fragments: DataFrame, width: int, bucket_bytes: int, shar
         return pa.table({"doc": bucket["doc"].take(rows), "start": starts, "end": ends})
 
     buckets = _bucket_count(fragments, bucket_bytes)
-    dealt = fragments.select(F.pmod("anchor", F.lit(buckets)).alias("bucket"), "doc", "start", "bytes")
-    return dealt.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(search, _RANGES)
+    dealt = fragments.select(F.pmod("anchor", F.lit(buckets)).cast("int").alias("bucket"), "doc", "start", "bytes")
+    return dealt.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(search, _RANGES)
 
 
 def _covered_bytes(width: int) -> Column:
