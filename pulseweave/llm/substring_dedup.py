@@ -4,8 +4,9 @@ A window is a string of ``min_bytes`` bytes. Searching every shard for the windo
 quadratic time, so windows are dealt to buckets by an anchor that equal windows share:
 
 1. Only anchors are shuffled at first. A window whose anchor occurs once in the corpus has no copy.
-2. The other windows are cut out as fragments, of which equal ones are reduced to the earliest before they move.
-   Anchors that still gather too many bytes are replaced by longer ones, at last by the whole window.
+2. The passages with the other windows are cut into fragments, one for each anchor. Equal passages and fragments are
+   reduced to the earliest before they move. Anchors that still gather too many bytes are replaced by longer ones,
+   at last by the whole window.
 3. Each bucket is cut into shards in corpus order. A shard's suffix array and common prefixes give its distinct
    windows, and binary search merges them with those of the earlier shards.
 
@@ -59,7 +60,8 @@ def remove_repeated_passages(
     texts = docs.where(F.length(bytes_of()) >= min_bytes).select(identity().alias("doc"), bytes_of().alias("bytes"))
     with staging(spark, "passages") as keep, releasing_shuffles(spark):
         suspects = keep(_united(_windows_with_shared_anchors(texts, min_bytes, bucket_bytes)))
-        fragments = _spread_fragments(_passages(texts, suspects, min_bytes), min_bytes, bucket_bytes, keep)
+        passages = keep(_earliest(_passages(texts, suspects, min_bytes), F.xxhash64("bytes").alias("anchor")))
+        fragments = _spread_fragments(passages, min_bytes, bucket_bytes, keep)
         firsts = _first_occurrences(fragments, min_bytes, bucket_bytes, shard_bytes)
         suspected = suspects.select("doc", F.inline(F.arrays_zip("starts", "ends"))).toDF("doc", "start", "end")
         repeats = _united(suspected.union(firsts.select("doc", "end", "start"))).where(F.size("starts") > 0)
@@ -163,6 +165,12 @@ def _passages(texts: DataFrame, windows: DataFrame, width: int) -> DataFrame:
     return texts.join(windows, "doc").select("doc", F.inline(F.flatten(passages)))
 
 
+def _earliest(pieces: DataFrame, anchor: Column) -> DataFrame:
+    """Of pieces with equal bytes only the earliest, since the others hold no first occurrence of anything."""
+    places = pieces.groupBy(anchor, "bytes").agg(F.min(F.struct("doc", "start")).alias("place"))
+    return places.select("anchor", "bytes", "place.*")
+
+
 def _cut_fragments(batches: Iterator[pa.RecordBatch], width: int, gram: int) -> Iterator[pa.RecordBatch]:
     for passages in _portions_of(batches, _FRAGMENT_TEXT_BYTES * (width - gram + 1) // width):
         data, offsets = flat_bytes(passages["bytes"])
@@ -184,8 +192,7 @@ def _spread_fragments(
     settled = []
     for gram in _grams(width):
         cut = passages.mapInArrow(partial(_cut_fragments, width=width, gram=gram), _FRAGMENTS)
-        earliest = cut.groupBy("anchor", "bytes").agg(F.min(F.struct("doc", "start")).alias("place"))
-        fragments = keep(earliest.select("anchor", "bytes", "place.*"))
+        fragments = keep(_earliest(cut, F.col("anchor")))
         loads = fragments.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("load"))
         crowded = keep(loads.where(F.col("load") > bucket_bytes))
         if gram == width or crowded.isEmpty():
