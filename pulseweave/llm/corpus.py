@@ -13,6 +13,7 @@ WORD = f"[^{BLANKS}]+"
 LAST_ID = 2**63 - 1
 
 _NARROW_ROWS_PER_TASK = 1_000_000
+_MOST_TASKS = 2**17
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,6 +47,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def tasks_for(groups: int) -> int:
+    """A task for each group, up to as many as a shuffle bears. Beyond that, a task takes several in turn."""
+    return min(groups, _MOST_TASKS)
+
+
 def compacted(rows: DataFrame, count: int) -> DataFrame:
     """Narrow rows, about ``count`` of them, in no more tasks and files than they need."""
     return rows.coalesce(max(count // _NARROW_ROWS_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism))

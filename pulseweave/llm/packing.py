@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseweave.llm.bin_evolution import Island
+from pulseweave.llm.corpus import tasks_for
 from pulseweave.sources.workspace import stage
 
 PIECE_KEY = ("doc_id", "piece", "start", "length", "ids_crc32")
@@ -47,9 +48,9 @@ def plan_sequences(
     lengths = F.sort_array(F.collect_list(F.col("length").cast("int")), asc=False)
     herd = items.groupBy("pool").agg(lengths.alias("lengths"))
     herd = herd.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))))
-    tasks = max(pools, min(pools * islands, pieces.sparkSession.sparkContext.defaultParallelism))
+    tasks = tasks_for(max(pools, min(pools * islands, pieces.sparkSession.sparkContext.defaultParallelism)))
     for epoch in range(epochs):
-        live = _epoch(max_tokens, islands, generations, (seed, epoch))
+        live = evolver(max_tokens, islands, generations, (seed, epoch))
         herd = herd.repartition(tasks, "pool", "island").groupBy("pool", "island").applyInArrow(live, _INDIVIDUALS)
     champions = herd.groupBy("pool").agg(F.min(F.struct("n_bins", "spread", "bins")).alias("best"))
     places = champions.select("pool", F.posexplode("best.bins").alias("item", "bin"))
@@ -78,7 +79,7 @@ def _with_checksum(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def _epoch(capacity: int, islands: int, generations: int, seed: tuple[int, int]) -> Callable[[pa.Table], pa.Table]:
+def evolver(capacity: int, islands: int, generations: int, seed: tuple[int, int]) -> Callable[[pa.Table], pa.Table]:
     """Evolves one island, and gives its population and a copy of its champion that is bound for the next island."""
 
     def live(herd: pa.Table) -> pa.Table:

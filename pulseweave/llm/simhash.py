@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseweave.llm.components import component_roots
-from pulseweave.llm.corpus import LAST_ID, boxed, bytes_of, compacted, identity, unboxed
+from pulseweave.llm.corpus import LAST_ID, boxed, bytes_of, compacted, identity, tasks_for, unboxed
 from pulseweave.llm.vantage_trees import ShardTree, lowest_linked
 from pulseweave.llm.workers import per_worker
 from pulseweave.sources.workspace import stage, staging
@@ -122,5 +122,5 @@ def _links(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
 
     node = nodes.schema["node"].dataType.simpleString()
     dealt = nodes.mapInArrow(deal, f"fingerprint long, node {node}, shard int")
-    shards = dealt.repartitionById(tree.shard_count, "shard").groupBy("shard")
+    shards = dealt.repartitionById(tasks_for(tree.shard_count), "shard").groupBy("shard")
     return shards.applyInArrow(link, f"node {node}, parent {node}")

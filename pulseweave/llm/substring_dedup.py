@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseweave.llm.anchors import SLICE_WINDOWS, anchor_runs
-from pulseweave.llm.arrays import flat_bytes, portions, ranges, run_starts
-from pulseweave.llm.corpus import boxed, bytes_of, identity, let, unboxed
+from pulseweave.llm.arrays import flat_bytes, portions_of, ranges, run_starts
+from pulseweave.llm.corpus import boxed, bytes_of, identity, let, tasks_for, unboxed
 from pulseweave.llm.suffix_arrays import MAX_SHARD_BYTES, first_windows
 from pulseweave.sources.workspace import releasing_shuffles, stage, staging
 
@@ -82,17 +82,11 @@ def _bucket_count(texts: DataFrame, bucket_bytes: int) -> int:
     return (texts.agg(F.sum(F.length("bytes"))).first()[0] or 0) // bucket_bytes + 1
 
 
-def _portions_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, last in portions(flat_bytes(batch["bytes"])[1], size):
-            yield batch.slice(first, last - first)
-
-
 def _windows_with_shared_anchors(texts: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
     """The ranges of windows whose anchor occurs more than once."""
     buckets = _bucket_count(texts, bucket_bytes)
     parcels = texts.mapInArrow(partial(_parcel_anchors, width=width, buckets=buckets), _PARCELS)
-    return parcels.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(_shared_runs, _RANGES)
+    return parcels.repartitionById(tasks_for(buckets), "bucket").groupBy("bucket").applyInArrow(_shared_runs, _RANGES)
 
 
 def _repeats(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +105,7 @@ def _parcel_anchors(batches: Iterator[pa.RecordBatch], width: int, buckets: int)
     Of the runs that share an anchor here, one goes to the anchor's bucket. The others are already known to recur,
     so they go where their document says, and a frequent anchor floods no bucket.
     """
-    for texts in _portions_of(batches, _PARCEL_TEXT_BYTES):
+    for texts in portions_of(batches, "bytes", _PARCEL_TEXT_BYTES):
         runs = anchor_runs(*flat_bytes(texts["bytes"]), width, _grams(width)[0])
         ids, variants = (field.to_numpy()[runs.row] for field in texts["doc"].flatten())
         repeated, envoys = _repeats(runs.anchor)
@@ -144,7 +138,7 @@ def _united(windows: DataFrame) -> DataFrame:
 
     A range that is given backwards is taken out of the range that holds it.
     """
-    starts, ends = F.collect_list("start"), F.collect_list("end")
+    starts, ends = F.collect_set("start"), F.collect_set("end")
     return windows.groupBy("doc").agg(
         F.sort_array(F.array_except(starts, ends)).alias("starts"),
         F.sort_array(F.array_except(ends, starts)).alias("ends"),
@@ -172,7 +166,7 @@ def _earliest(pieces: DataFrame, anchor: Column) -> DataFrame:
 
 
 def _cut_fragments(batches: Iterator[pa.RecordBatch], width: int, gram: int) -> Iterator[pa.RecordBatch]:
-    for passages in _portions_of(batches, _FRAGMENT_TEXT_BYTES * (width - gram + 1) // width):
+    for passages in portions_of(batches, "bytes", _FRAGMENT_TEXT_BYTES * (width - gram + 1) // width):
         data, offsets = flat_bytes(passages["bytes"])
         runs = anchor_runs(data, offsets, width, gram)
         lengths = runs.end - runs.start + width - 1
@@ -219,7 +213,7 @@ def _first_occurrences(fragments: DataFrame, width: int, bucket_bytes: int, shar
 
     buckets = _bucket_count(fragments, bucket_bytes)
     dealt = fragments.select(F.pmod("anchor", F.lit(buckets)).cast("int").alias("bucket"), "doc", "start", "bytes")
-    return dealt.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(search, _RANGES)
+    return dealt.repartitionById(tasks_for(buckets), "bucket").groupBy("bucket").applyInArrow(search, _RANGES)
 
 
 def _covered_bytes(width: int) -> Column:

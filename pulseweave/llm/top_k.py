@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseweave.llm.corpus import tasks_for
+
 _MAX_SQUARED_NORM = 9.2e18
 _QUERIES_AT_ONCE = 32
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
@@ -44,7 +46,7 @@ def top_k(
     def in_cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
         rows = rows.withColumn(own, F.pmod(F.hash("vec_id", "vector"), F.lit(own_count)))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        return rows.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
+        return rows.repartition(tasks_for(shards * blocks), "shard", "block").groupBy("shard", "block")
 
     cells = in_cells(vectors, "shard", shards, "block", blocks).cogroup(
         in_cells(queries, "block", blocks, "shard", shards)

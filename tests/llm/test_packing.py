@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from pulseweave.llm.bin_evolution import Island
 from pulseweave.llm.corpus import tokenizer_file
-from pulseweave.llm.packing import PIECE_KEY, assemble_sequences, plan_sequences
+from pulseweave.llm.packing import PIECE_KEY, assemble_sequences, evolver, plan_sequences
 from pulseweave.llm.queries import PACKING_TOKENIZER, packed_sequences
 from pulseweave.llm.tokenizing import Encoder, token_pieces
 from pulseweave.llm.workers import Memo
@@ -90,6 +91,19 @@ def test_evolution_beats_both_seeds_on_triplets_that_fill_their_bins_exactly():
     assert island.costs[0] < founded and 40 <= island.costs[0][0] <= 42 < by_best_fit
 
 
+def test_champions_migrate_and_save_bins_where_no_short_item_fills_the_gaps():
+    lengths = np.sort(np.random.default_rng(1).integers(1000, 2000, 300))[::-1]
+    founders = Island(lengths, 4096, np.random.default_rng(0))
+    founders.found()
+    founding = pa.table({"pool": [0], "island": [2], "lengths": [lengths.astype(np.int32)]})
+    herd = evolver(4096, islands=3, generations=75, seed=(0, 0))(founding)
+    migrants = herd.filter(np.equal(herd["island"], 0))
+    assert migrants["n_bins"].to_pylist() == [min(herd["n_bins"].to_pylist())] < [founders.costs[0][0] - 1]
+    offspring = evolver(4096, islands=3, generations=5, seed=(0, 1))(migrants)
+    assert set(offspring["island"].to_pylist()) == {0, 1}
+    assert min(offspring["n_bins"].to_pylist()) <= migrants["n_bins"][0].as_py()
+
+
 def test_the_query_needs_no_more_sequences_than_the_tokens_fill(spark, small_data):
     plan = packed_sequences(spark, small_data).collect()
     assert sequences_used(plan, stored_rows(small_data), 4096) == -(-sum(row.length for row in plan) // 4096)
