@@ -32,7 +32,8 @@ SEED_EXCEPTIONS = (
     "pond scum",
     "soap scum",
     "trash bag*",
-    "trash can*",
+    "trash can",
+    "trash cans",
 )
 # For each letter: the digits and signs that stand in for it, and its Cyrillic and Greek look-alikes.
 LOOK_ALIKES = {
@@ -97,7 +98,7 @@ class Lexicon:
     background: float = 0.2
 
     def to_json(self) -> str:
-        """The lexicon as text that people can review and amend."""
+        """The lexicon as text that people can read and amend."""
         return json.dumps(asdict(self), ensure_ascii=False, indent=1)
 
     @classmethod

@@ -106,12 +106,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return unboxed(boxed(docs).withColumn("secrets", findings(text_of("row.text"))), "secrets")
 
 
-def redact_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
-    """The same rows and columns, with what ``find_secrets`` finds masked. A text without any, or null, stays as is."""
+def redact_secrets(docs: DataFrame, mask: str = MASK, length_column: str = "n_chars") -> DataFrame:
+    """The same rows and columns, with what ``find_secrets`` finds masked. A row without any stays as it is.
+
+    If the table has a ``length_column``, it gets the new length of each text that changed.
+    """
 
     @F.arrow_udf("string")
     def changed(texts: pa.Array) -> pa.Array:
         pairs = ((text, redact(text, mask)) for text in (text.as_py() for text in texts))
         return pa.array([None if after == before else after for before, after in pairs], pa.string())
 
-    return docs.withColumn("text", F.coalesce(changed(text_of()), "text"))
+    masked = changed(text_of())
+    updates = {"text": masked, length_column: F.length(masked)}
+    return docs.withColumns({name: F.coalesce(new, name) for name, new in updates.items() if name in docs.columns})

@@ -40,8 +40,7 @@ def test_every_stage_takes_odd_rows_on_its_own(spark):
     clean, distinct, masked, mixed, plan = (function(spark, docs, "") for _, function in corpus_pipeline.STAGES)
     assert counted(clean, "doc_id") == Counter((doc_id,) for doc_id in (6, 6, 7, 8, 8, None, -9))
     assert distinct.count() == 11
-    lengths = Counter((text, None if text is None else len(text)) for _, text, _ in ODD_ROWS)
-    assert counted(masked, "text", "n_chars") == lengths
+    assert counted(masked) == counted(docs)
     assert set(counted(mixed, "doc_id", "text", "source")) == set(ODD_ROWS)
     assert sequences_used(plan.collect(), ODD_ROWS, 4096) > 1
     for result in (clean, distinct, masked, mixed):
