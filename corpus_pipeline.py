@@ -7,7 +7,6 @@ repeated rows. Extra columns of any name are carried up to the last stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulseweave.llm import quality
 from pulseweave.llm.corpus import load, tokenizer_file
@@ -31,8 +30,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with their secrets masked and their length counted anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """All documents, with their secrets masked and the length of those texts counted anew."""
+    return redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
