@@ -6,7 +6,7 @@ distinct combination of failures.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,18 +137,30 @@ def _measurements(text: Column) -> Column:
     return let(all_words, lambda words: let(worded_lines, lambda lines: measure(words, lines)))
 
 
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another one has too. Sorting must put those with equal keys side by side."""
+
+    def twinned(ordered: Column, keys: Column) -> Column:
+        return F.filter(ordered, lambda _, at: (keys[at] == F.get(keys, at - 1)) | (keys[at] == F.get(keys, at + 1)))
+
+    return let(F.sort_array(values), lambda ordered: let(F.transform(ordered, key), partial(twinned, ordered)))
+
+
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs more than once. Sorting puts equal windows together."""
+    """How many words lie in a three-word window that occurs more than once.
 
-    def window(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("phrase"), at.alias("at"))
+    Numbers that hold a window's hash and place sort quickly, and leave few windows whose words must be compared.
+    """
 
-    def covered(windows: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            return (own.phrase == F.get(windows, place - 1).phrase) | (own.phrase == F.get(windows, place + 1).phrase)
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32) + at
 
-        places = F.transform(F.filter(windows, has_twin), lambda own: F.array(own.at, own.at + 1, own.at + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelled_out(code: Column) -> Column:
+        at = code.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("phrase"), at.alias("at"))
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, let(in_order, covered)).otherwise(0)
+    codes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = _with_twins(codes, lambda code: F.shiftright(code, 32))
+    repeated = _with_twins(F.transform(suspects, spelled_out), lambda window: window.phrase)
+    places = F.transform(repeated, lambda window: F.sequence(window.at, window.at + 2))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
