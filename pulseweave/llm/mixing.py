@@ -1,7 +1,8 @@
 """Mixes sources to target weights, by whole copies and a Pareto order sample (Rosén) of the remainder.
 
 No source is ever sorted or gathered. The place at which its ranking is cut is narrowed down with histograms, and
-the documents then only look up their source's row, so their texts are not shuffled.
+the documents then only look up their source's row, so their texts are not shuffled. Only the table with one row for
+each source is put in order by a single task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,9 +14,9 @@ from pulseweave.llm.corpus import WORD, boxed, text_of, unboxed
 from pulseweave.operators.sizing import lookup_join
 from pulseweave.sources.workspace import stage, staging
 
-# A rank is the logarithm of the Pareto quotient in fixed point. Each histogram resolves it down to one of these bits.
+# A rank is the logarithm of the Pareto quotient in fixed point. Each histogram resolves eight more of its bits.
 _RANK_SCALE = 2.0**42
-_HISTOGRAM_SHIFTS = (32, 16, 0)
+_HISTOGRAM_SHIFTS = range(40, -1, -8)
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
@@ -131,8 +132,11 @@ def _cuts(ranked: DataFrame, targets: DataFrame, keep: Callable[[DataFrame], Dat
         undecided = lookup_join(ranked, borders, "stratum", salt_by="rank").where(in_border)
         bins = undecided.groupBy("stratum", "wanted", F.shiftright("rank", shift).alias("border"))
         before = F.sum("words").over(Window.partitionBy("stratum").orderBy("border")) - F.col("words")
-        bins = bins.agg(F.sum("size").alias("words")).withColumn("wanted", F.col("wanted") - before)
+        bins = bins.agg(F.sum("size").alias("words"), F.min("rank").alias("lowest"), F.max("rank").alias("highest"))
+        bins = bins.withColumn("wanted", F.col("wanted") - before)
         borders = keep(bins.where((F.col("wanted") > 0) & (F.col("wanted") <= F.col("words"))))
+        if borders.where(F.col("lowest") < F.col("highest")).isEmpty():
+            break
         in_border = F.shiftright("rank", shift) == F.col("border")
     takes_border = (2 * F.col("wanted") >= F.col("words")).cast("long")
-    return borders.select("stratum", (F.col("border") + takes_border).alias("cut"))
+    return borders.select("stratum", (F.col("lowest") + takes_border).alias("cut"))
