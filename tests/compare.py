@@ -10,9 +10,6 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from pulseweave import schemas
-from pulseweave.sources.tables import table_path
-
 
 def to_table(rows) -> pa.Table:
     """A DataFrame or an Arrow table as an Arrow table whose timestamps are plain UTC."""
@@ -71,8 +68,6 @@ def wait_until(condition: Callable[[], object], most_seconds: int = 120) -> None
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over those of the tables that the folder holds."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
