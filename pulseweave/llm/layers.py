@@ -8,8 +8,9 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_to_bytes
 
 import numpy as np
 import zstandard
@@ -18,25 +19,38 @@ _HEX = "[0-9A-Fa-f]"
 _PERCENT_ESCAPE = re.compile(f"%(?:[0-7]{_HEX}|[C-Fc-f]{_HEX}(?:%[89ABab]{_HEX})+)")
 _UNICODE_ESCAPE = re.compile(
     rf"""[\\&\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e](?:
-        (?<=\\)(?:u{_HEX}{{4}}|U000{_HEX}{{5}}|x{_HEX}{{2}}|["'/\\])   # as in source code and JSON
-        | (?<=&)(?:\#[0-9]{{1,7}}|\#[xX]{_HEX}{{1,6}}|amp|apos|quot);  # as in HTML
-        | (?<![\\&])                                                   # invisible and full-width characters
+        (?<=\\)(?:u{_HEX}{{4}}|U000{_HEX}{{5}}|x{_HEX}{{2}}|["'/\\nrt])  # as in source code and JSON
+        | (?<=&)(?:\#[0-9]{{1,7}}|\#[xX]{_HEX}{{1,6}}|amp|apos|quot);    # as in HTML
+        | (?<![\\&])                                                     # invisible and full-width characters
     )""",
     re.VERBOSE,
 )
 # Either alphabet; a line of 60 or more characters may go on in the next.
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:(?<=[A-Za-z0-9+/]{60})\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
 _READABLE = re.compile(rb"[\t\n\r -~]{12}")
+# Plain characters in UTF-16 or UTF-32, in either byte order.
+_WIDE = re.compile(rb"(?:\0{1,3}[\t\n\r -~]){11}")
 _STANDARD_DIGITS = str.maketrans("-_", "+/", "=\r\n")
 
-# Each format's first bytes, and how to get at most so many bytes out of it.
-_COMPRESSIONS: dict[str, tuple[tuple[bytes, ...], Callable[[bytes, int], bytes]]] = {
-    "gzip": ((b"\x1f\x8b",), lambda data, most: zlib.decompressobj(31).decompress(data, most)),
-    "zlib": ((b"x\x01", b"x\x5e", b"x\x9c", b"x\xda"), lambda data, most: zlib.decompressobj().decompress(data, most)),
-    "bzip2": ((b"BZh",), lambda data, most: bz2.BZ2Decompressor().decompress(data, most)),
-    "xz": ((b"\xfd7zXZ",), lambda data, most: lzma.LZMADecompressor(memlimit=2**27).decompress(data, most)),
-    "zstd": ((b"\x28\xb5\x2f\xfd",), lambda data, most: zstandard.ZstdDecompressor().stream_reader(data).read(most)),
+# Each format's first bytes, and how to make a decompressor for one of its members.
+_COMPRESSIONS: dict[str, tuple[tuple[bytes, ...], Callable]] = {
+    "gzip": ((b"\x1f\x8b",), lambda: zlib.decompressobj(31)),
+    "zlib": ((b"x\x01", b"x\x5e", b"x\x9c", b"x\xda"), zlib.decompressobj),
+    "bzip2": ((b"BZh",), bz2.BZ2Decompressor),
+    "xz": ((b"\xfd7zXZ",), lambda: lzma.LZMADecompressor(memlimit=2**27)),
+    "zstd": ((b"\x28\xb5\x2f\xfd",), lambda: zstandard.ZstdDecompressor().decompressobj()),
 }
+_MAGICS = tuple(magic for magics, _ in _COMPRESSIONS.values() for magic in magics)
+# No longer than a checksum, so that all content is out before a wrong one is noticed.
+_BYTES_PER_STEP = 4
+
+
+def _maybe_escaped(magic: bytes) -> str:
+    return "".join(f"(?:%(?i:{byte:02x})|{re.escape(chr(byte))})" for byte in magic)
+
+
+_PERCENT_BLOB = re.compile(f"(?:{'|'.join(map(_maybe_escaped, _MAGICS))})[%A-Za-z0-9_.~/!*'()-]+")
 
 
 class Layer(NamedTuple):
@@ -48,10 +62,10 @@ class Layer(NamedTuple):
     ends: np.ndarray
 
     @classmethod
-    def outermost(cls, text: str) -> "Layer":
-        """The text as it stands."""
-        places = np.arange(len(text) + 1, dtype=np.int32)
-        return cls(text, (), places[:-1], places[1:])
+    def outermost(cls, text: str, start: int, end: int) -> "Layer":
+        """A stretch of the text as it stands."""
+        places = np.arange(start, end + 1, dtype=np.int32)
+        return cls(text[start:end], (), places[:-1], places[1:])
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         """The span of the original text that a span of this layer stems from."""
@@ -71,29 +85,44 @@ def unwrap(layer: Layer, most: int) -> Iterator[tuple[Layer, tuple[int, int]]]:
         return
     yield from _unescaped(layer, "url", _PERCENT_ESCAPE, unquote)
     yield from _unescaped(layer, "unicode", _UNICODE_ESCAPE, _unicode_character)
+    for match in _PERCENT_BLOB.finditer(layer.content) if "%" in layer.content else ():
+        if "%" in match[0]:
+            yield layer.block("url", unquote_to_bytes(match[0]), *match.span()), layer.origin(*match.span())
     for match in _BASE64.finditer(layer.content):
         digits = match[0].translate(_STANDARD_DIGITS)
         # Letters in front of the encoded part shift its groups of four.
         for shifted in (digits[shift:] for shift in range(4)):
             data = base64.b64decode(shifted[: len(shifted) - (len(shifted) % 4 == 1)] + "==")
-            if _READABLE.search(data) or any(data.startswith(magic) for magic, _ in _COMPRESSIONS.values()):
+            if _READABLE.search(data) or data.startswith(_MAGICS) or _WIDE.search(data):
                 yield layer.block("base64", data, *match.span()), layer.origin(*match.span())
 
 
 def _opened(layer: Layer, most: int) -> Iterator[Layer]:
-    for name, (magic, inflate) in _COMPRESSIONS.items():
-        if layer.content.startswith(magic):
-            try:
-                inflated = inflate(layer.content, most)
-            except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-                break
-            yield layer.block(name, inflated, 0, 1)
+    for name, (magics, _) in _COMPRESSIONS.items():
+        if layer.content.startswith(magics):
+            yield layer.block(name, _inflated(layer.content, name, most), 0, 1)
+    if _WIDE.search(layer.content):
+        yield layer.block("unicode", layer.content.replace(b"\0", b"").decode(errors="replace"), 0, 1)
     yield layer.block("", layer.content.decode(errors="replace"), 0, 1)
 
 
+def _inflated(data: bytes, name: str, most: int) -> bytes:
+    """What all members of compressed data hold before any damage. It stops once it has ``most`` bytes."""
+    new_member = _COMPRESSIONS[name][1]
+    member, content, at = new_member(), bytearray(), 0
+    with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
+        while (step := data[at : at + _BYTES_PER_STEP]) and len(content) < most:
+            # Zstandard takes no limit, and needs none: so few bytes end at most one block of 128 KiB.
+            content += member.decompress(step) if name == "zstd" else member.decompress(step, most - len(content))
+            at += len(step)
+            if member.eof:
+                member, at = new_member(), at - len(member.unused_data)
+    return bytes(content)
+
+
 def _unicode_character(escape: str) -> str:
     if escape[0] == "\\":
-        return chr(int(escape[2:], 16)) if len(escape) > 2 else escape[1]
+        return chr(int(escape[2:], 16)) if len(escape) > 2 else _CONTROLS.get(escape[1], escape[1])
     if escape[0] == "&":
         return html.unescape(escape)
     return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)

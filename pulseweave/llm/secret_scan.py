@@ -25,7 +25,10 @@ PATTERNS = {
     "access": (re.compile("AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile("[0-9a-f][0-9a-f]{23,}"), 0, 24),
     "private_key": (
-        re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\r\n]+)(?:-----END [A-Z ]{1,31}-----)?"),
+        re.compile(
+            r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++(?:Proc-Type|DEK-Info): \S+)*\s*+"
+            r"((?:[A-Za-z0-9+/=]+|[\r\n]\s*)++)(?:-----END [A-Z ]{1,31}-----)?"
+        ),
         1,
         32,
     ),
@@ -38,6 +41,10 @@ MASK = "[REDACTED]"
 MAX_GROWTH = 32
 SPARE_LENGTH = 2**24
 
+# A blank between letters that belong to no escape. No pattern and no encoding spans one, at any depth.
+_WORD_GAP = re.compile("[g-z][g-z] (?=[a-z])")
+_STRETCH_LENGTH = 8192
+
 _FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "layers": pa.string()}))
 
 
@@ -55,30 +62,45 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if len(match[group]) >= least)
 
 
-def scan(text: str, spare_length: int = SPARE_LENGTH) -> list[Finding]:
+def _stretches(text: str, length: int) -> Iterator[Layer]:
+    """The whole text in parts of at least ``length``, cut only where no secret can lie."""
+    start = 0
+    while start < len(text):
+        gap = _WORD_GAP.search(text, start + length)
+        end = gap.end() if gap else len(text)
+        yield Layer.outermost(text, start, end)
+        start = end
+
+
+def scan(text: str, spare_length: int = SPARE_LENGTH, stretch_length: int = _STRETCH_LENGTH) -> list[Finding]:
     """All secrets of a text, by start and then in the order of ``KINDS``.
 
     A worklist unwraps and scans layer after layer until no new one appears; one that was already seen at the same
-    place ends its branch. Together they may be ``MAX_GROWTH`` times as long as the text, and ``spare_length`` more.
-    What would exceed that, such as a compression bomb, is reported as opaque and not passed over.
+    place ends its branch. It takes a stretch at a time, so that one escape does not have a long text read again.
+    The layers may be ``MAX_GROWTH`` times as long as the text, and ``spare_length`` more. What would exceed that,
+    such as a compression bomb, is reported as opaque and not passed over. It costs half of what is still allowed,
+    so that even a text full of bombs takes linear time.
     """
-    worklist, seen, found = deque([Layer.outermost(text)]), set(), {}
-    allowance = MAX_GROWTH * len(text) + spare_length
-    while worklist:
-        layer = worklist.popleft()
-        if isinstance(layer.content, str):
-            for kind, start, end in _matches(layer.content):
-                found.setdefault((kind, *layer.origin(start, end)), layer.path)
-        for inner, encoded in unwrap(layer, allowance + 1):
-            visit = inner.origin(0, len(inner.content)), type(inner.content), inner.content
-            if visit in seen:
-                continue
-            if len(inner.content) > allowance:
-                found.setdefault((OPAQUE, *encoded), inner.path)
-                continue
-            seen.add(visit)
-            allowance -= len(inner.content)
-            worklist.append(inner)
+    found, allowance = {}, spare_length
+    for stretch in _stretches(text, stretch_length):
+        worklist, seen = deque([stretch]), set()
+        allowance += MAX_GROWTH * len(stretch.content)
+        while worklist:
+            layer = worklist.popleft()
+            if isinstance(layer.content, str):
+                for kind, start, end in _matches(layer.content):
+                    found.setdefault((kind, *layer.origin(start, end)), layer.path)
+            for inner, encoded in unwrap(layer, allowance + 1):
+                visit = inner.origin(0, len(inner.content)), type(inner.content), inner.content
+                if visit in seen:
+                    continue
+                if len(inner.content) > allowance:
+                    found.setdefault((OPAQUE, *encoded), inner.path)
+                    allowance //= 2
+                    continue
+                seen.add(visit)
+                allowance -= len(inner.content)
+                worklist.append(inner)
     findings = (Finding(*place, ">".join(path)) for place, path in found.items())
     return sorted(findings, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end))
 

@@ -4,10 +4,12 @@ import base64
 import bz2
 import gzip
 import hashlib
+import json
 import lzma
 import re
 import zlib
 from collections import Counter
+from urllib.parse import quote
 
 import pytest
 import zstandard
@@ -15,12 +17,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pulseweave.llm import secret_scan
+from pulseweave.llm.layers import unwrap
 from pulseweave.llm.queries import secret_findings
 from pulseweave.llm.secret_scan import Finding, find_secrets, redact, redact_secrets, scan
 from tests.llm.corpora import ODD_ROWS, assert_extras_carried, counted, documents, prose, stored_rows
 
 SECRET = "password=made-up-for-tests"
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
+PRIVATE_KEY = "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *["Made+Up/" * 8] * 3, "-----END RSA PRIVATE KEY-----"])
+COMPRESSORS = gzip.compress, zlib.compress, bz2.compress, lzma.compress, zstandard.compress
 BASE_PATTERNS = (
     ("assign", r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     ("access", "(AKIA[A-Z0-9]+)", 20),
@@ -41,6 +46,8 @@ WRAPPERS = {
     "base64>bzip2": lambda text: base64.encodebytes(bz2.compress(text.encode())).decode().strip(),
     "base64>xz": lambda text: in_base64(lzma.compress(text.encode(), preset=0)),
     "base64>zstd": lambda text: in_base64(zstandard.compress(text.encode())),
+    "base64>unicode": lambda text: in_base64(text.encode("utf-16-le")),
+    "url>gzip": lambda text: quote(gzip.compress(text.encode())),
 }
 
 
@@ -101,6 +108,65 @@ def test_findings_name_their_layers(text, finding):
     assert scan(text) == [finding]
 
 
+@pytest.mark.parametrize(
+    "text, redacted",
+    [
+        (json.dumps({"key": PRIVATE_KEY}), '{"key": "[REDACTED]"}'),
+        ("key: |\n  " + PRIVATE_KEY.replace("\n", "\n  ") + "\nnext: 1", "key: |\n  [REDACTED]\nnext: 1"),
+        (PRIVATE_KEY.replace("\n", "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n", 1), "[REDACTED]"),
+        (json.dumps(base64.encodebytes(b"x " * 25 + SECRET.encode()).decode().strip()), '"[REDACTED]"'),
+    ],
+    ids=["key in JSON", "key in YAML", "key with headers", "lines of base64 in JSON"],
+)
+def test_secrets_over_several_lines_go_whole(text, redacted):
+    assert redact(text) == redacted
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "utf-16-le", "utf-16-be", "utf-32"])
+def test_wide_characters_are_read(encoding):
+    hidden = in_base64("token=abcdef".encode(encoding))
+    assert scan(hidden) == [Finding("assign", 0, len(hidden), "base64>unicode")]
+
+
+@pytest.mark.parametrize("compress", COMPRESSORS)
+def test_a_secret_that_spans_two_compressed_members_is_found(compress):
+    hidden = in_base64(compress(b"") + compress(b"a pass") + compress(b"word=made-up-for-tests") + b"trailing")
+    assert [finding[:3] for finding in scan(hidden)] == [("assign", 0, len(hidden))]
+
+
+@pytest.mark.parametrize("padding", range(4))
+@pytest.mark.parametrize("compress, trailer", [(gzip.compress, 8), (zlib.compress, 4)])
+def test_a_wrong_or_missing_checksum_hides_nothing(compress, trailer, padding):
+    content = compress(f"{'.,;'[:padding]}{ACCESS_KEY}".encode())[:-trailer]
+    assert redact(f"{in_base64(content)} {in_base64(content + bytes(trailer))}") == "[REDACTED] [REDACTED]"
+
+
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.sampled_from([*" =\\n", "token", "you ", "us", "%3d", "%5c", "%20", PRIVATE_KEY, "abcdef"])))
+def test_stretches_do_not_change_the_findings(parts):
+    text = "".join(parts)
+    assert [one[:3] for one in scan(text, stretch_length=1)] == [one[:3] for one in scan(text)]
+
+
+def test_deeply_nested_escapes_do_not_make_a_long_text_opaque():
+    text = " ".join(["\\" * 128, prose(50_000), "token%2525252525253Dabcdef"])
+    assert [one[:3] for one in scan(text, spare_length=10**6)] == [("assign", len(text) - 26, len(text))]
+
+
+def test_a_text_full_of_bombs_takes_linear_work(monkeypatch):
+    lengths = []
+
+    def measured(layer, most):
+        for inner, encoded in unwrap(layer, most):
+            lengths.append(len(inner.content))
+            yield inner, encoded
+
+    monkeypatch.setattr(secret_scan, "unwrap", measured)
+    text = " ".join([in_base64(bz2.compress(bytes(10**7)))] * 200)
+    assert [one.kind for one in scan(text, spare_length=10**5)] == ["opaque"] * 200
+    assert sum(lengths) < 3 * (secret_scan.MAX_GROWTH * len(text) + 10**5)
+
+
 def test_harmless_and_broken_encodings_give_nothing():
     assert scan(f"100%25 \\u12 &#0; {in_base64(b'just an ordinary sentence')} {in_base64(b'BZh' + bytes(20))} ​") == []
 
