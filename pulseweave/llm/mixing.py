@@ -1,8 +1,8 @@
 """Mixes sources to target weights, by whole copies and a Pareto order sample (Rosén) of the remainder.
 
 No source is ever sorted or gathered. The place at which its ranking is cut is narrowed down with histograms, and
-the documents then only look up their source's row, so their texts are not shuffled. Only the table with one row for
-each source is put in order by a single task.
+the documents then only look up their source's row, so no texts are shuffled but those that tie at a cut. Only the
+table with one row for each source is put in order by a single task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseweave.llm.corpus import WORD, boxed, text_of, unboxed
+from pulseweave.operators.sequences import Measure, accumulate
 from pulseweave.operators.sizing import lookup_join
 from pulseweave.sources.workspace import stage, staging
 
 # A rank is the logarithm of the Pareto quotient in fixed point. Each histogram resolves eight more of its bits.
 _RANK_SCALE = 2.0**42
 _HISTOGRAM_SHIFTS = range(40, -1, -8)
+_TIES_PER_BLOCK = 2**14
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
@@ -52,9 +54,10 @@ def plan_mix(
     over inclusion odds, which are in proportion to the positive ``preference(row, size)``. The sample's size is
     fixed in words: the ranking is cut where it comes nearest the target, so at most half a document away.
 
-    The draw depends only on seed, id and text, so reruns agree on any cluster. Rows equal in id and text tie, and
-    are taken or left together. A null id or source is a value like any other, a null text has no words, and texts
-    of any length count whole. A source without words or weight gets nothing. No rows give no rows.
+    The draw depends only on seed, id and text, so reruns agree on any cluster. Rows equal in id and text tie. If the
+    cut falls among them, just as many are taken as the target needs, in the order in which they are stored. A null
+    id or source is a value like any other, a null text has no words, and texts of any length count whole. A source
+    without words or weight gets nothing. No rows give no rows.
     """
     results = "size", "source_size", "target", "copies", "taken"
     return unboxed(_planned(docs, weight, share, max_copies, preference, seed), *results)
@@ -90,12 +93,24 @@ def _planned(
         sizes = ranked.groupBy("stratum").agg(F.sum("size").alias("source_size"))
         targets = keep(_targets(sizes, weight, share, max_copies))
         sources = stage(targets.join(_cuts(ranked, targets, keep), "stratum", "left"), "mixing-targets")
-    sampled = F.coalesce(F.col("rank") < F.col("cut"), F.lit(False))
     rows = lookup_join(rows, sources, "stratum", salt_by="draw")
+    if not sources.where("is_tied").isEmpty():
+        ties = F.col("rank").eqNullSafe(F.col("cut")) & F.col("is_tied")
+        rows = rows.where(~ties).unionByName(_in_turn(rows.where(ties)))
+    comes_nearer = (F.col("rank") == F.col("cut")) & (2 * F.col("still_wanted") >= F.col("size"))
+    sampled = F.coalesce((F.col("rank") < F.col("cut")) | comes_nearer, F.lit(False))
     rows = rows.withColumn("copies", (F.col("whole") + sampled.cast("int")).cast("int"))
     return rows.withColumn("taken", F.col("copies") * F.col("size"))
 
 
+def _in_turn(ties: DataFrame) -> DataFrame:
+    """The rows that tie at a cut, each with the words ``still_wanted`` after those before it, counted in blocks."""
+    placed = stage(ties.withColumn("place", F.monotonically_increasing_id()), "mixing-ties")
+    words = {"before": Measure(F.sum, F.col("size"))}
+    queued = accumulate(placed, ["stratum"], F.col("place"), _TIES_PER_BLOCK, earlier=words)
+    return queued.withColumn("still_wanted", F.col("still_wanted") - F.zeroifnull("before")).select(ties.columns)
+
+
 def _pareto_rank(draw: Column, preference: Column) -> Column:
     """Random odds over inclusion odds. The factor that a source's inclusion odds share cannot change its order."""
     uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52
@@ -125,18 +140,25 @@ def _targets(sizes: DataFrame, weight: Column, share: float, max_copies: int) ->
 
 
 def _cuts(ranked: DataFrame, targets: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """For each source that wants more words, the rank ``cut`` below which its documents are sampled."""
+    """For each source that wants more words, the rank ``cut`` at which it has enough.
+
+    ``still_wanted`` is what the lower ranks leave to be taken, and ``is_tied`` whether several rows have that rank.
+    """
     borders = targets.where(F.col("wanted") > 0).select("stratum", "wanted")
     in_border = F.lit(True)
     for shift in _HISTOGRAM_SHIFTS:
         undecided = lookup_join(ranked, borders, "stratum", salt_by="rank").where(in_border)
         bins = undecided.groupBy("stratum", "wanted", F.shiftright("rank", shift).alias("border"))
         before = F.sum("words").over(Window.partitionBy("stratum").orderBy("border")) - F.col("words")
-        bins = bins.agg(F.sum("size").alias("words"), F.min("rank").alias("lowest"), F.max("rank").alias("highest"))
+        bins = bins.agg(
+            F.sum("size").alias("words"),
+            F.min("rank").alias("lowest"),
+            F.max("rank").alias("highest"),
+            (F.count("*") > 1).alias("is_tied"),
+        )
         bins = bins.withColumn("wanted", F.col("wanted") - before)
         borders = keep(bins.where((F.col("wanted") > 0) & (F.col("wanted") <= F.col("words"))))
         if borders.where(F.col("lowest") < F.col("highest")).isEmpty():
             break
         in_border = F.shiftright("rank", shift) == F.col("border")
-    takes_border = (2 * F.col("wanted") >= F.col("words")).cast("long")
-    return borders.select("stratum", (F.col("lowest") + takes_border).alias("cut"))
+    return borders.select("stratum", F.col("lowest").alias("cut"), F.col("wanted").alias("still_wanted"), "is_tied")

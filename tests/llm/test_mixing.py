@@ -50,6 +50,16 @@ def test_odd_rows(spark):
     assert_extras_carried(planned, "size", "copies")
 
 
+def test_a_cut_among_repeated_rows_takes_just_as_many_as_the_target_needs(spark, monkeypatch):
+    monkeypatch.setattr("pulseweave.llm.mixing._TIES_PER_BLOCK", 64)
+    rows = [(7, "two words", "a")] * 1000 + [(None, "here are four words", None)] * 500 + [(1, "w " * 2000, "b")]
+    weight = named_weights({"a": 3000, None: 2401, "b": 3599})
+    planned = plan_mix(documents(spark, [*rows, (2, None, "c")], clashing=True), weight)
+    expected = {("a", 1): 500, ("a", 2): 500, (None, 1): 400, (None, 2): 100, ("b", 2): 1, ("c", 0): 1}
+    assert counted(planned, "source", "copies") == expected
+    assert_extras_carried(planned, "size", "copies")
+
+
 def test_preferred_documents_are_drawn_by_their_inclusion_odds(spark):
     docs = documents(spark, [(number, "word", "only") for number in range(6000)])
     planned = plan_mix(docs, F.lit(1), share=0.5, preference=lambda row, _: F.when(row.doc_id < 3000, 9).otherwise(1))
