@@ -51,8 +51,15 @@ def _monitor_outputs(spark: SparkSession, arguments: Namespace) -> MonitorOutput
 
 
 def _monitor_settings(arguments: Namespace, trigger_s: int | None) -> MonitorSettings:
-    shape, limits = options.window_shape(arguments), options.rule_limits(arguments)
-    return MonitorSettings(shape, arguments.lateness, limits, trigger_s, arguments.infer_beats, arguments.max_lead)
+    return MonitorSettings(
+        shape=options.window_shape(arguments),
+        lateness_s=arguments.lateness,
+        limits=options.rule_limits(arguments),
+        trigger_s=trigger_s,
+        infer_beats=arguments.infer_beats,
+        max_lead_s=arguments.max_lead,
+        count_stragglers=arguments.count_stragglers,
+    )
 
 
 def _keep_running(job: StreamJob) -> None:
@@ -168,6 +175,7 @@ _MONITORING = (
     *WINDOWING,
     _LATENESS,
     option("--max-lead", "skip and count samples dated over this many seconds after their arrival", type=int),
+    option("--count-stragglers", "count a late sample in its windows that are still open", action="store_true"),
     LIMITS,
     options.INFER_BEATS,
 )

@@ -36,9 +36,11 @@ log = logging.getLogger(__name__)
 class MonitorSettings:
     """How the monitor windows, waits, judges and paces. Without a trigger it ends once it has caught up.
 
-    With ``infer_beats`` it ignores annotations and finds the beats in the signal. Neither that nor the shape can
-    be changed for an existing checkpoint. With ``max_lead_s`` it skips and counts samples dated more than that after
-    their arrival; otherwise a single clock set years ahead would close every window until then.
+    With ``infer_beats`` it ignores annotations and finds the beats in the signal. With ``count_stragglers``, a
+    sample whose pane has closed still counts in its open windows, at the price of aggregating every sample
+    once per window. Neither these nor the shape can be changed for an existing checkpoint. With ``max_lead_s`` it
+    skips and counts samples dated more than that after their arrival; otherwise a single clock set years ahead would
+    close every window until then.
     """
 
     shape: WindowShape = STANDARD_WINDOW
@@ -47,6 +49,11 @@ class MonitorSettings:
     trigger_s: int | None = TRIGGER_S
     infer_beats: bool = False
     max_lead_s: int | None = None
+    count_stragglers: bool = False
+
+    def __post_init__(self) -> None:
+        if self.infer_beats and self.count_stragglers:
+            raise ValueError("beats are inferred from closed panes, so stragglers cannot be counted as well")
 
 
 STANDARD_SETTINGS = MonitorSettings()
@@ -148,7 +155,7 @@ class Monitor:
     def _windowing(self) -> Windowing:
         if self._settings.infer_beats:
             return RawSignalWindowing(self._samples.sparkSession, self._settings.shape, self._folder)
-        return AnnotatedWindowing(self._settings.shape)
+        return AnnotatedWindowing(self._settings.shape, self._settings.count_stragglers)
 
     def _write(self, windowing: Windowing, batch: Batch) -> None:
         shape, receipt = self._settings.shape, Receipt()

@@ -33,18 +33,22 @@ class AnnotatedWindowing:
     """For samples that carry their annotations. The state holds only fixed-width parts of open panes and windows.
 
     A sample is aggregated once, into its pane, and is late if that has closed. Only closed panes are repeated for
-    the overlapping windows.
+    the overlapping windows. With ``count_stragglers``, each sample is repeated instead, and so a late one still
+    counts in those of its windows that are open.
     """
 
-    def __init__(self, shape: WindowShape) -> None:
-        self._shape = shape
+    def __init__(self, shape: WindowShape, count_stragglers: bool = False) -> None:
+        self._shape, self._count_stragglers = shape, count_stragglers
 
     def aggregate(self, samples: DataFrame) -> DataFrame:
-        shape = self._shape
+        shape, figures = self._shape, F.struct(*PART_FIGURES.names)
+        if self._count_stragglers:
+            parts = window_parts(samples, "patient_id", stream_window("stream_time", shape.length_s, shape.slide_s))
+            return parts.withColumn("parts", F.array(figures))
         return (
             window_parts(samples, "patient_id", stream_window("stream_time", shape.pane_s, shape.pane_s))
             .groupBy("patient_id", stream_window("window", shape.length_s, shape.slide_s), "flagged_symbol")
-            .agg(F.collect_list(F.struct(*PART_FIGURES.names)).alias("parts"))
+            .agg(F.collect_list(figures).alias("parts"))
         )
 
     def finish(self, batch: Batch) -> DataFrame:

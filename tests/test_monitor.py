@@ -143,6 +143,24 @@ def test_a_sample_is_aggregated_once_and_only_panes_are_repeated(spark, topic, s
     assert steps == ["StateStoreSave", "Expand", "StateStoreSave"]
 
 
+@pytest.mark.parametrize("count_stragglers, warned", [(False, []), (True, [20, 25, 30])])
+def test_a_straggler_can_count_in_its_open_windows(spark, topic, send, outputs, count_stragglers, warned):
+    # The watermark stands at 45 when the beat at 32.5 comes: of its six windows, those from 20 on are open.
+    straggler = payload(32.5, annotation="V", is_arrhythmia=True)
+    for values in (heartbeats(0, 60), [straggler, *heartbeats(61, 80)]):
+        send(values)
+        monitor = catch_up(spark, topic, outputs, MonitorSettings(count_stragglers=count_stragglers))
+    expected = [(at(start), min(start + 30, 30) + (start in warned)) for start in range(-25, 40, 5)]
+    assert_rows(monitor.lake.read().select("window_start", "beat_count"), expected)
+    ventricular = monitor.alerts.store.read().where("arrhythmia_type = 'Ventricular_Premature_Contraction'")
+    assert sorted(tuples(ventricular, "window_start")) == [(at(start),) for start in warned]
+
+
+def test_stragglers_cannot_be_counted_in_inferred_beats():
+    with pytest.raises(ValueError, match="stragglers"):
+        MonitorSettings(infer_beats=True, count_stragglers=True)
+
+
 def test_window_lateness_limits_and_intake_cap_are_settings(spark, topic, send, outputs):
     settings = MonitorSettings(WindowShape(10, 4), lateness_s=2, limits=Limits(fast_bpm=55.0, slow_bpm=45.0))
     send(heartbeats(0, 30))
