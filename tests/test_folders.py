@@ -5,7 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from pulseweave import schemas
@@ -19,9 +19,10 @@ from pulseweave.sinks.folders import (
 )
 from pulseweave.sources.filesystem import OwnFolder
 from pulseweave.sources.layout import LayoutError
+from pulseweave.sources.topic import FolderTopic
 from pulseweave.sources.workspace import shared_root, stage, staging
-from pulseweave.streaming.runner import start_files
-from tests.builders import at, frame
+from pulseweave.streaming.runner import start_batches, start_files
+from tests.builders import add_file, at, frame, messages
 from tests.compare import assert_rows
 
 SCHEMA = schemas.struct_of(name=schemas.STRING, window_start=schemas.TIMESTAMP)
@@ -106,6 +107,28 @@ def test_a_replaced_table_takes_appends_and_every_reader_sees_just_its_live_vers
         stream_folder(spark, path, SCHEMA, job)
 
 
+def test_only_the_topic_may_lose_a_file_under_a_stream(spark, tmp_path):
+    def read_while_a_file_vanishes(name, open_stream):
+        folder, keys = tmp_path / name, []
+        folder.mkdir()
+        # A stream that starts on an empty folder is not shuffled, so its files are read only inside the handler.
+        stream = open_stream(str(folder))
+        add_file(folder, schemas.MESSAGE, messages([b"{}"], key="lost"))
+        [doomed] = folder.iterdir()
+        add_file(folder, schemas.MESSAGE, messages([b"{}"], key="kept"))
+
+        def handle(batch):
+            doomed.unlink()
+            keys.extend(row.msg_key for row in batch.rows.collect())
+
+        start_batches(stream, handle, f"{folder}-job", None).awaitTermination()
+        return keys
+
+    assert read_while_a_file_vanishes("topic", lambda path: FolderTopic(path).stream(spark)) == ["kept"]
+    with pytest.raises(StreamingQueryException, match="FILE_NOT_EXIST"):
+        read_while_a_file_vanishes("table", lambda path: stream_folder(spark, path, schemas.MESSAGE, f"{path}-job"))
+
+
 def test_layouts_are_never_mixed(spark, tmp_path):
     rows, dated, flat = rows_of(spark, ("a", 0)), str(tmp_path / "dated"), str(tmp_path / "flat")
     DatedTable(spark, dated, SCHEMA, ["name"]).append(rows, 1)
