@@ -1,6 +1,9 @@
-"""The Spark session that the command line uses. The library itself works in any session."""
+"""The Spark session that the command line uses, and defaults for single jobs. The library works in any session."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +15,10 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# How many blocks rely on each default that ``session_default`` has put into a session.
+_HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
+_HOLDING = threading.RLock()
+
 
 def build_session(
     app_name: str = "pulseweave", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,3 +35,22 @@ def build_session(
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def session_default(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Apply a setting that the session has not chosen itself, until the last block that asked for it has ended."""
+    key = (spark, name)
+    with _HOLDING:
+        if applied := key in _HOLDERS or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _HOLDERS[key] += 1
+    try:
+        yield
+    finally:
+        with _HOLDING:
+            if applied:
+                _HOLDERS[key] -= 1
+                if not _HOLDERS[key]:
+                    del _HOLDERS[key]
+                    spark.conf.unset(name)

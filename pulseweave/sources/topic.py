@@ -1,5 +1,6 @@
 """The device topic: a Kafka topic, or a folder of Parquet files that archives one."""
 
+import math
 import time
 import uuid
 from collections.abc import Mapping, Sequence
@@ -118,10 +119,15 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in a Parquet file, or in a folder where further files may turn up."""
+    """Messages in a Parquet file, or in a folder where further files may turn up.
+
+    A batch takes at most ``max_files_per_batch`` files, and at most ``max_share_per_batch`` of those that the folder
+    holds when the stream starts, rounded up. The share has no effect if it holds none.
+    """
 
     path: str
     max_files_per_batch: int | None = None
+    max_share_per_batch: float | None = None
     _counted: dict[frozenset[str], int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def _files(self, spark: SparkSession) -> DataFrame:
@@ -131,13 +137,19 @@ class FolderTopic:
         """Payloads compress well and parse slowly, so a small log is spread. A large one is not shuffled."""
         return over_all_cores(messages, "log_offset") if leaves_cores_idle(files) else messages
 
+    def _intake_cap(self, spark: SparkSession) -> int | None:
+        caps = [self.max_files_per_batch]
+        if self.max_share_per_batch and not live_folder(spark, self.path).is_empty():
+            caps.append(math.ceil(self.max_share_per_batch * len(self._files(spark).inputFiles())))
+        return min(filter(None, caps), default=None)
+
     def read(self, spark: SparkSession) -> DataFrame:
         files = self._files(spark)
         return self._ready_to_parse(files, files)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         folder = live_folder(spark, self.path)
-        messages = stream_files(spark, folder.path, schemas.MESSAGE, self.max_files_per_batch, lossy=True)
+        messages = stream_files(spark, folder.path, schemas.MESSAGE, self._intake_cap(spark), lossy=True)
         return messages if folder.is_empty() else self._ready_to_parse(messages, self._files(spark))
 
     def write(self, messages: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pulseweave.operators.latest import WINDOW_KEY
 from pulseweave.operators.windows import WINDOW_FIELDS
 from pulseweave.plans.archive.publishing import publish
 from pulseweave.plans.reports.daily import backfill_reports, date_range_of
+from pulseweave.session import session_default
 from pulseweave.sinks.report_stores import FolderReportStore, ReportStore
 from pulseweave.sources.archive import Archive
 from pulseweave.sources.replay import Replay, equal_deliveries
@@ -22,8 +23,12 @@ from pulseweave.streaming.monitor import STANDARD_SETTINGS, Monitor, MonitorOutp
 from pulseweave.streaming.progress import ProgressTable
 from pulseweave.streaming.runner import NO_PAUSE
 
-# Publishing leaves a file for each core or more, so this share of the cores makes a cap that takes several batches.
+# Every batch pays for commits of state, lake and alerts, so a longer topic makes larger batches, up to a bound.
 _BATCHES_PER_REPLAY = 4
+_MOST_FILES_PER_CORE = 32
+
+# Payloads compress well and parse slowly. With a single scan task each, all cores would wait for one left over.
+_SCAN_TASKS_PER_CORE = 4
 
 
 def catch_up(
@@ -58,8 +63,11 @@ def publish_then_monitor(
 
     The receipt of what was published lies in ``receipt`` in the folder of the outputs.
     """
+    spark = requests.sparkSession
     publish(requests, archive, topic, f"{outputs.folder}/receipt")
-    return catch_up(requests.sparkSession, topic, outputs, settings)
+    scan_tasks = _SCAN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    with session_default(spark, "spark.sql.files.minPartitionNum", scan_tasks):
+        return catch_up(spark, topic, outputs, settings)
 
 
 def lake_with_alert_counts(monitor: Monitor) -> DataFrame:
@@ -91,8 +99,8 @@ def stream_arrhythmia_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the requested recordings, and let the capped monitor turn them into windows and alerts without loss."""
-    files_per_batch = max(spark.sparkContext.defaultParallelism // _BATCHES_PER_REPLAY, 1)
-    topic = FolderTopic(scratch_path(spark, "published"), files_per_batch)
+    most_files = _MOST_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    topic = FolderTopic(scratch_path(spark, "published"), most_files, max_share_per_batch=1 / _BATCHES_PER_REPLAY)
     requests, archive = load_table(spark, data_dir, "replay_requests"), Archive.load(spark, data_dir)
     return lake_with_alert_counts(publish_then_monitor(requests, archive, topic, _scratch_outputs(spark))).select(
         *(*WINDOW_KEY, "sample_count", "beat_count", "arrhythmia_count", "heart_rate_bpm"),

@@ -1,6 +1,7 @@
 """Recordings reach the topic in order, spread over tasks, and the receipt tells what really arrived."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pulseweave.plans.archive.publishing import publish, requests_for, to_messag
 from pulseweave.sinks.folders import read_folder
 from pulseweave.sources.topic import FolderTopic, KafkaTopic
 from pulseweave.streaming.monitor import MonitorOutputs
-from pulseweave.streaming.monitor_runs import lake_with_alert_counts, publish_then_monitor
-from tests.builders import UTC_START, add_file, archive, at, chunks, frame, marks, messages, recording
+from pulseweave.streaming.monitor_runs import lake_with_alert_counts, publish_then_monitor, replay_to_alerts
+from pulseweave.streaming.runner import start_files
+from tests.builders import UTC_START, add_file, archive, at, chunks, frame, marks, messages, recording, write_tables
 from tests.compare import assert_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("two_partitions")
@@ -32,6 +34,26 @@ def test_a_full_length_recording_loses_nothing_under_an_intake_cap(spark, tmp_pa
     assert max(shares) < (length / 3,)
 
 
+def test_a_topic_of_many_files_is_replayed_in_a_few_batches(spark, tmp_path, monkeypatch, job_log):
+    monkeypatch.setattr("pulseweave.plans.archive.publishing._MESSAGES_PER_TASK", 50)
+    request = {"request_id": 1, "record_name": "r1", "requested_at": at(0)}
+    tables = {"recordings": [recording(1, fs=10)], "signal_chunks": chunks(1, [0.1] * 1000)}
+    lake = replay_to_alerts(spark, write_tables(tmp_path, replay_requests=[request], **tables))
+    expected = [(at(start), 10 * min(start + 30, 30)) for start in range(-25, 55, 5)]
+    assert_rows(lake.select("window_start", "sample_count"), expected)
+    intakes = [int(count) for count in re.findall(r"messages_read=([1-9]\d*)", job_log.text)]
+    assert (len(intakes), sum(intakes)) == (4, 1000)
+
+
+@pytest.mark.parametrize("most_files, expected", [(None, [3, 2]), (4, [3, 2]), (2, [2, 2, 1])])
+def test_the_tighter_of_a_topics_two_caps_holds(spark, tmp_path, most_files, expected):
+    for offset in range(5):
+        add_file(tmp_path / "topic", schemas.MESSAGE, messages([None], first_offset=offset))
+    topic = FolderTopic(str(tmp_path / "topic"), most_files, max_share_per_batch=0.5)
+    job = start_files(topic.stream(spark), str(tmp_path / "job"), None).wait()
+    assert [entry["numInputRows"] for entry in job.query.recentProgress] == expected
+
+
 def test_the_receipt_counts_what_was_written_and_keeps_every_unknown_name(spark, tmp_path, job_log):
     class LeakyTopic(FolderTopic):
         def write(self, sent):
