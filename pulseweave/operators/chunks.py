@@ -25,6 +25,9 @@ _TILE = 1024
 SIGNAL_SPAN = 2**14
 _MARGINS_PER_BLOCK = 8
 
+# A sample takes a byte or two in a file and some hundred as a row. A task can sort this many rows in memory.
+_UNPACKED_SAMPLES_PER_TASK = 400_000
+
 
 def distinct_chunks(chunks: DataFrame) -> DataFrame:
     """Each stored chunk once."""
@@ -164,19 +167,27 @@ def rate_range(archive: Archive) -> tuple[int, int]:
     return lowest or 1, highest or 1
 
 
-def signal_blocks(archive: Archive, margin_s: float, span: int | None = None) -> DataFrame:
+def _unpacked_width(chunks: DataFrame) -> int:
+    """How many partitions the samples need as rows. They are counted, since a flat signal takes no room in a file."""
+    samples = chunks.agg(F.sum(F.size("samples"))).first()[0] or 0
+    return max(shuffle_width(chunks), math.ceil(samples / _UNPACKED_SAMPLES_PER_TASK))
+
+
+def signal_blocks(archive: Archive, margin_s: float, span: int | None = None, to_unpack: bool = False) -> DataFrame:
     """The distinct chunks of ``first_lead``, partitioned by recording and ``block`` of ``span`` samples.
 
     A block is named by its first sample and lasts until ``block_end``. It also gets the chunks within ``margin_s``
     of it, so a filter sees across its borders. The waveform moves once: copies are removed where they land, and
-    headers that are too many to broadcast are brought to the blocks.
+    headers that are too many to broadcast are brought to the blocks. With ``to_unpack``, the partitions are small
+    enough to be sorted with a row per sample.
     """
     margin = math.ceil(margin_s * rate_range(archive)[1])
     span = span or max(SIGNAL_SPAN, _MARGINS_PER_BLOCK * margin)
     first, last = (floor_div(edge, span) * span for edge in (F.col("start_index") - margin, _last_index() + margin))
     chunks = archive.chunks.withColumn("samples", F.col("samples.channel_0")).where(F.size("samples") > 0)
     placed = chunks.withColumn("block", F.explode(F.sequence(first, last, F.lit(span))))
-    blocks = placed.repartition(shuffle_width(chunks), *BLOCK_KEY).dropDuplicates([*BLOCK_KEY, "start_index"])
+    width = _unpacked_width(chunks) if to_unpack else shuffle_width(chunks)
+    blocks = placed.repartition(width, *BLOCK_KEY).dropDuplicates([*BLOCK_KEY, "start_index"])
     headers = archive.recordings.select("record_id", "fs")
     if fits_broadcast(headers):
         blocks = blocks.join(F.broadcast(headers), "record_id")

@@ -70,7 +70,7 @@ def without_drift(archive: Archive, span: int | None = None) -> DataFrame:
     """The first lead's finite samples less their baseline: the mean of those within half a second."""
     index, value, count = F.col("sample_index"), F.col("sample"), F.col("neighbours")
     reach = floor_div(F.col("fs"), 2)
-    samples = unpack(signal_blocks(archive, margin_s=0.5, span=span))
+    samples = unpack(signal_blocks(archive, margin_s=0.5, span=span, to_unpack=True))
     samples = samples.where(is_finite(value) & index.between(F.col("block") - reach, F.col("block_end") + reach))
 
     # A frame's bounds must be constants. In units of half a sample more than the reach, a neighbour is less than

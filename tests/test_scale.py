@@ -23,6 +23,7 @@ from pulseweave.sources.archive import Archive
 from pulseweave.sources.tables import load_table
 from pulseweave.sources.topic import load_samples
 from pulseweave.streaming.runner import STATE_PARTITIONS_SETTING, state_partitions
+from tests import builders
 from tests.builders import START
 from tests.compare import plan_of, tuples
 
@@ -89,6 +90,14 @@ def test_partitions_follow_the_size_of_the_files(spark, small_data, monkeypatch)
     assert (shuffle_width(chunks), shuffle_width(chunks.join(chunks, "record_id"))) == (100, 200)
 
 
+def test_drift_is_removed_from_few_samples_per_task_however_well_they_compress(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pulseweave.operators.chunks._UNPACKED_SAMPLES_PER_TASK", ROWS // 50, raising=False)
+    tables = {"recordings": [builders.recording(1, fs=4)], "signal_chunks": builders.chunks(1, [0.5] * ROWS)}
+    corrected = without_drift(Archive.load(spark, builders.write_tables(tmp_path, **tables)), span=100)
+    sizes = [size for (size,) in tuples(corrected.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 25
+
+
 @pytest.mark.parametrize(
     "master, settings, expected",
     [("yarn", {}, 200), ("local[2]", {}, 2), ("yarn", {STATE_PARTITIONS_SETTING: "48"}, 48)],
