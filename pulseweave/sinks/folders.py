@@ -108,7 +108,8 @@ class DatedTable:
         if maybe_stored and not folder.is_empty():
             rows = self.unstored(rows)
         tasks = math.ceil(row_count / _ROWS_PER_TASK)
-        rows = rows.coalesce(1) if tasks == 1 else rows.repartitionByRange(tasks, self.time_column, *self.key)
+        # Coalescing would pull the search for stored rows into the writing task, with the sorts of all its partitions.
+        rows = rows.repartition(1) if tasks == 1 else rows.repartitionByRange(tasks, self.time_column, *self.key)
         (
             rows.select(*self.schema.names, utc_date(self.time_column).alias(self.date_column))
             .write.format(self.file_format)
