@@ -3,14 +3,18 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseweave.session import session_default
 from pulseweave.sources.filesystem import OwnFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Each open file has buffers of its own. A task that meets more folders than this sorts the rest of its rows.
+_OPEN_FILES_PER_TASK = 32
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a session that runs on a single machine may fall back to a local one."""
@@ -63,6 +67,11 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, usual)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have tasks keep a file open for each folder of a divided table, instead of first sorting all their rows."""
+    return session_default(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
+
+
 def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     path = f"{folder.path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)

@@ -6,6 +6,10 @@ from collections.abc import Callable
 import pytest
 
 from pulseweave.sinks.folders import DatedTable
+from pulseweave.sources.replay import Replay
+from pulseweave.streaming.runner import start_files
+
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture
@@ -52,3 +56,17 @@ def test_a_small_batch_is_not_compared_with_the_stored_rows_in_one_task(spark, t
     for_one_partition = peak_bytes(table.unstored(rows).count)
     assert peak_bytes(lambda: table.append(rows, 2000)) < 2 * for_one_partition
     assert (table.read().count(), len(table.read().inputFiles())) == (2000, 2)
+
+
+def test_a_replay_deals_rows_into_deliveries_without_holding_them(spark, peak_bytes):
+    rows = spark.range(1000)
+    assert peak_bytes(lambda: Replay(rows, rows.id % 9)) == 0
+    assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_a_replay_with_more_deliveries_than_open_files_loses_nothing(spark, tmp_path):
+    rows = spark.range(400, numPartitions=1)
+    replay = Replay(rows, rows.id % 40)
+    assert list(replay) == list(range(40))
+    delivered = start_files(replay.stream(), str(tmp_path), None).finish()
+    assert sorted(row.id for row in delivered.collect()) == list(range(400))
