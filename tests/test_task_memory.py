@@ -5,9 +5,13 @@ from collections.abc import Callable
 
 import pytest
 
+from pulseweave import schemas
 from pulseweave.sinks.folders import DatedTable
 from pulseweave.sources.replay import Replay
-from pulseweave.streaming.runner import start_files
+from pulseweave.sources.workspace import unsorted_writes
+from pulseweave.streaming.ingest import read_landed, start_ingest
+from pulseweave.streaming.runner import NO_PAUSE, start_files
+from tests.builders import Inbox, messages, payload
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -70,3 +74,28 @@ def test_a_replay_with_more_deliveries_than_open_files_loses_nothing(spark, tmp_
     assert list(replay) == list(range(40))
     delivered = start_files(replay.stream(), str(tmp_path), None).finish()
     assert sorted(row.id for row in delivered.collect()) == list(range(400))
+
+
+def test_ingest_holds_no_messages_even_after_another_ingest_has_ended(spark, tmp_path, peak_bytes):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.MESSAGE)
+    other, job = (start_ingest(inbox.stream, str(tmp_path / name), NO_PAUSE) for name in ("other", "job"))
+    other.stop()
+
+    def land_two_days():
+        inbox.add(messages([payload(0), None]) + messages([payload(1)], arrived=86_400, first_offset=2))
+        job.query.processAllAvailable()
+
+    try:
+        assert peak_bytes(land_two_days) == 0
+    finally:
+        job.stop()
+    assert [rows.count() for rows in read_landed(spark, str(tmp_path / "job"))] == [2, 1]
+    assert spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_a_session_keeps_its_own_number_of_open_files(spark):
+    session = spark.newSession()
+    session.conf.set(OPEN_FILES, "3")
+    with unsorted_writes(session):
+        assert session.conf.get(OPEN_FILES) == "3"
+    assert session.conf.get(OPEN_FILES) == "3"
