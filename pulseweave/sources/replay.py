@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseweave.sources.tables import stream_files
-from pulseweave.sources.workspace import scratch_folder, unsorted_writes
+from pulseweave.sources.workspace import allow_unsorted_writes, scratch_folder
 
 # Like a live stream, a replay takes in a bounded amount at a time: a larger table makes more deliveries.
 ROWS_PER_CORE = 5_000_000
@@ -36,8 +36,8 @@ class Replay:
     def __init__(self, rows: DataFrame, delivery: Column) -> None:
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._folder = scratch_folder(self._spark, "replay")
-        with unsorted_writes(self._spark):
-            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{self._folder.path}/due")
+        allow_unsorted_writes(self._spark)
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{self._folder.path}/due")
         (self._folder / "inbox").create()
 
     def stream(self) -> DataFrame:

@@ -3,11 +3,10 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseweave.session import session_default
 from pulseweave.sources.filesystem import OwnFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -67,9 +66,14 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, usual)
 
 
-def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have tasks keep a file open for each folder of a divided table, instead of first sorting all their rows."""
-    return session_default(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
+def allow_unsorted_writes(spark: SparkSession) -> None:
+    """Have tasks keep a file open for each folder of a divided table, instead of first sorting all their rows.
+
+    The setting stays: taking it back would fail writes that other threads have already planned without a sort.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, _OPEN_FILES_PER_TASK)
 
 
 def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:

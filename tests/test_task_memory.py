@@ -8,7 +8,7 @@ import pytest
 from pulseweave import schemas
 from pulseweave.sinks.folders import DatedTable
 from pulseweave.sources.replay import Replay
-from pulseweave.sources.workspace import unsorted_writes
+from pulseweave.sources.workspace import allow_unsorted_writes
 from pulseweave.streaming.ingest import read_landed, start_ingest
 from pulseweave.streaming.runner import NO_PAUSE, start_files
 from tests.builders import Inbox, messages, payload
@@ -65,7 +65,7 @@ def test_a_small_batch_is_not_compared_with_the_stored_rows_in_one_task(spark, t
 def test_a_replay_deals_rows_into_deliveries_without_holding_them(spark, peak_bytes):
     rows = spark.range(1000)
     assert peak_bytes(lambda: Replay(rows, rows.id % 9)) == 0
-    assert spark.conf.get(OPEN_FILES, None) is None
+    assert spark.conf.get(OPEN_FILES) == "32"
 
 
 def test_a_replay_with_more_deliveries_than_open_files_loses_nothing(spark, tmp_path):
@@ -79,7 +79,7 @@ def test_a_replay_with_more_deliveries_than_open_files_loses_nothing(spark, tmp_
 def test_ingest_holds_no_messages_even_after_another_ingest_has_ended(spark, tmp_path, peak_bytes):
     inbox = Inbox(spark, tmp_path / "inbox", schemas.MESSAGE)
     other, job = (start_ingest(inbox.stream, str(tmp_path / name), NO_PAUSE) for name in ("other", "job"))
-    other.stop()
+    other.query.stop()
 
     def land_two_days():
         inbox.add(messages([payload(0), None]) + messages([payload(1)], arrived=86_400, first_offset=2))
@@ -88,14 +88,13 @@ def test_ingest_holds_no_messages_even_after_another_ingest_has_ended(spark, tmp
     try:
         assert peak_bytes(land_two_days) == 0
     finally:
-        job.stop()
+        job.query.stop()
     assert [rows.count() for rows in read_landed(spark, str(tmp_path / "job"))] == [2, 1]
-    assert spark.conf.get(OPEN_FILES, None) is None
+    assert spark.conf.get(OPEN_FILES) == "32"
 
 
 def test_a_session_keeps_its_own_number_of_open_files(spark):
     session = spark.newSession()
     session.conf.set(OPEN_FILES, "3")
-    with unsorted_writes(session):
-        assert session.conf.get(OPEN_FILES) == "3"
+    allow_unsorted_writes(session)
     assert session.conf.get(OPEN_FILES) == "3"
